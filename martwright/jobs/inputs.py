@@ -1,0 +1,28 @@
+"""The staging models applied straight to the source tables, for jobs that publish no views."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.plans.staging import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS
+from martwright.sources.tables import read_table
+
+
+def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customers, with ``id`` as ``customer_id``."""
+    return STG_CUSTOMERS.transform(read_table(spark, data_dir, "raw_customers"))
+
+
+def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders, with ``id`` as ``order_id`` and ``user_id`` as ``customer_id``."""
+    return STG_ORDERS.transform(read_table(spark, data_dir, "raw_orders"))
+
+
+def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw payments, with ``id`` as ``payment_id`` and ``amount`` in dollars."""
+    return STG_PAYMENTS.transform(read_table(spark, data_dir, "raw_payments"))
+
+
+def orders_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged orders and payments, which most models take together."""
+    return staged_orders(spark, data_dir), staged_payments(spark, data_dir)
