@@ -32,7 +32,8 @@ class SequentialValues(Check):
 
     def _violations(self, rows: DataFrame) -> DataFrame:
         value, name = to_column(self.column), f"previous_{slugify_name(self.column)}"
-        pairs = previous_value(rows.select(value).where(value.isNotNull()), name, value, self.column)
+        values = rows.select(value).where(value.isNotNull())
+        pairs = previous_value(values, name, self.column, order_by=self.column)
         previous = F.col(name)
         if self.datepart:
             value = value.cast("timestamp_ntz")

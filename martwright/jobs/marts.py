@@ -13,8 +13,9 @@ from martwright.jobs.inputs import orders_and_payments, staged_customers
 from martwright.operators.sets import stack, union_relations
 from martwright.plans import shop
 from martwright.plans.changes import current_orders, current_payments
-from martwright.plans.marts import CUSTOMERS, MONEY, ORDERS, customers_model, orders_model, total
+from martwright.plans.marts import CUSTOMERS, ORDERS, customers_model, orders_model
 from martwright.plans.models import model_name
+from martwright.plans.money import MONEY
 from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import load_incremental
 from martwright.sinks.warehouse import Warehouse
@@ -116,7 +117,9 @@ def _reloaded_orders_mart(spark: SparkSession, data_dir: str, full_refresh: bool
 
 
 def _contents(name: str, model: DataFrame) -> DataFrame:
-    dollars = total(DOLLAR_COLUMNS[name]) if name in DOLLAR_COLUMNS else F.lit(None).cast(MONEY)
+    dollars = F.sum(DOLLAR_COLUMNS[name]) if name in DOLLAR_COLUMNS else F.lit(None)
     return model.agg(
-        F.lit(name).alias("step_id"), F.count("*").alias("row_count"), dollars.alias("total_amount")
+        F.lit(name).alias("step_id"),
+        F.count("*").alias("row_count"),
+        dollars.cast(MONEY).alias("total_amount"),
     )

@@ -17,7 +17,8 @@ from martwright.functions.dates import (
 )
 from martwright.jobs.inputs import orders_and_payments
 from martwright.operators.temporal import count_active_per_day
-from martwright.plans.marts import total, valued_orders
+from martwright.plans.marts import valued_orders
+from martwright.plans.money import total
 from martwright.sources.generators import date_spine
 from martwright.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def date_spine_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = (
         valued_orders(dated, payments)
         .groupBy(F.col("order_date").alias("date_day"))
-        .agg(F.count("*").alias("n_orders"), total("amount").alias("revenue"))
+        .agg(F.count("*").alias("n_orders"), total("cents").alias("revenue"))
     )
     span = dated.agg(
         F.min("order_date").cast("string"), F.date_add(F.max("order_date"), 1).cast("string")

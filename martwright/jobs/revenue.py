@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 from martwright.columns import is_true
 from martwright.functions import pivot, safe_add, width_bucket
 from martwright.jobs.inputs import orders_and_payments, staged_customers, staged_payments
-from martwright.plans.marts import (
-    METHOD_AMOUNTS,
-    MONEY,
-    PAYMENT_METHODS,
-    order_payments,
-    total,
-    total_or_zero,
-    valued_orders,
-)
+from martwright.plans.marts import METHOD_AMOUNTS, PAYMENT_METHODS, order_payments, valued_orders
+from martwright.plans.money import MONEY, dollars, in_cents, total, total_or_zero
 from martwright.plans.returns import score_returns
 
 log = logging.getLogger(__name__)
@@ -32,7 +25,7 @@ QUANTILE_ACCURACY = 2_000
 
 def payments_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid under each order id, known or not, in total and by payment method."""
-    paid = order_payments(staged_payments(spark, data_dir), PAYMENT_METHODS)
+    paid = order_payments(staged_payments(spark, data_dir))
     return paid.withColumnRenamed("amount", "total_amount")
 
 
@@ -43,11 +36,12 @@ def safe_add_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_method",
         PAYMENT_METHODS,
         agg=total,
-        then_value=F.col("amount"),
+        then_value=F.col("cents"),
         else_value=None,
         suffix="_amount",
     )
-    return orders.join(payments.groupBy("order_id").agg(*by_method), "order_id", "left").select(
+    paid = in_cents(payments).groupBy("order_id").agg(*by_method)
+    return orders.join(paid, "order_id", "left").select(
         "order_id", *METHOD_AMOUNTS, safe_add(*METHOD_AMOUNTS).cast(MONEY).alias("listed_amount")
     )
 
@@ -56,18 +50,18 @@ def width_bucket_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their value in twenty buckets from 0 to 200 dollars, and below and above them."""
     return (
         valued_orders(*orders_and_payments(spark, data_dir))
-        .groupBy(width_bucket("amount", 0, 200, 20).alias("bucket"))
-        .agg(F.count("*").alias("n_orders"), total("amount").alias("total_amount"))
+        .groupBy(width_bucket(dollars("cents"), 0, 200, 20).alias("bucket"))
+        .agg(F.count("*").alias("n_orders"), total("cents").alias("total_amount"))
     )
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of the paid orders' value in each month."""
-    paid = valued_orders(*orders_and_payments(spark, data_dir)).dropna(subset="amount")
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    paid = valued_orders(*orders_and_payments(spark, data_dir)).dropna(subset="cents")
+    estimates = F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return paid.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         F.count("*").alias("n_orders"),
-        *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+        *(dollars(estimates[index]).alias(name) for index, name in enumerate(QUANTILES)),
     )
 
 
@@ -78,14 +72,11 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     the customers, so neither join sees a frequent key.
     """
     orders, payments = orders_and_payments(spark, data_dir)
-    sums = [
-        F.sum("n_payments").alias("n_payments"),
-        F.sum("n_null_amounts").alias("n_null_amounts"),
-        total_or_zero("amount").alias("amount"),
-    ]
+    counts = [F.sum(name).alias(name) for name in ("n_payments", "n_null_amounts")]
+    sums = [*counts, F.sum("cents").alias("cents")]
     listed = is_true(F.col("payment_method").isin(*PAYMENT_METHODS)).alias("listed_method")
-    counted = payments.withColumns(
-        {"n_payments": F.lit(1), "n_null_amounts": F.isnull("amount").cast("int")}
+    counted = in_cents(payments).withColumns(
+        {"n_payments": F.lit(1), "n_null_amounts": F.isnull("cents").cast("int")}
     )
     per_customer = (
         counted.groupBy("order_id", listed)
@@ -99,7 +90,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         per_customer.join(customers, "customer_id", "left")
         .groupBy(fate.otherwise("no_order").alias("fate"), "listed_method")
-        .agg(*sums)
+        .agg(*counts, total_or_zero("cents").alias("amount"))
     )
 
 

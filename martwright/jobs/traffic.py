@@ -11,7 +11,8 @@ from martwright.operators.reshape import latest_per_key
 from martwright.operators.sketches import frequent_values, profile_columns
 from martwright.operators.skew import lookup_join
 from martwright.operators.temporal import as_of_join
-from martwright.plans.marts import total_or_zero, valued_orders
+from martwright.plans.marts import valued_orders
+from martwright.plans.money import total_or_zero
 from martwright.sources.tables import read_table
 
 CAMPAIGN_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign")
@@ -75,7 +76,7 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         credited.join(valued_orders(*orders_and_payments(spark, data_dir)), "order_id")
         .groupBy("utm_source")
-        .agg(F.count("*").alias("n_orders"), total_or_zero("amount").alias("revenue"))
+        .agg(F.count("*").alias("n_orders"), total_or_zero("cents").alias("revenue"))
     )
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from martwright.columns import Expression, Names, to_column, to_expression, to_names
 from martwright.functions.casts import spark_type
@@ -52,14 +53,16 @@ def add_managed_columns(
 ) -> DataFrame:
     """Append the managed columns to rows that are about to be inserted.
 
-    Identities are given out along ``order_by``, or along all columns, so that the same rows always
-    get the same ids. They continue after the ids in the ``stored`` table, if there is one.
+    Identities are given out along ``order_by`` and then along the other columns, so that the same
+    rows get the same ids. They continue after the ids in the ``stored`` table, if there is one.
     """
     clashes = {column.name.lower() for column in managed} & set(map(str.lower, rows.columns))
     if clashes:
         raise ValueError(f"the rows already have the managed columns {sorted(clashes)}")
     if has_identity(managed):
-        rows = number_rows(rows, _POSITION, to_names(order_by) or rows.columns, start=0)
+        sortable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        keys = to_names(order_by) or sortable
+        rows = number_rows(rows, _POSITION, keys, start=0, tie_break=sortable)
     added = []
     for column in managed:
         if column.identity:

@@ -13,16 +13,18 @@ Keys always sort ascending with nulls last, and rows with equal keys come in any
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from martwright.columns import ColumnOrName, Names, to_column, to_names
-from martwright.session import min_task_rows
+from martwright.columns import Names, to_column, to_names
+from martwright.session import fits_one_task, min_task_rows
 from martwright.storage import pin
 
 TARGET_BLOCK_ROWS = 5_000_000
@@ -53,48 +55,56 @@ def cluster(df: DataFrame, keys: Names) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, name: str, order_by: Names, start: int = 1, step: int = 1
+    df: DataFrame, name: str, order_by: Names, start: int = 1, tie_break: Names = ()
 ) -> DataFrame:
     """Add a column that counts the rows in order from ``start``, without gaps.
 
-    Each partition of the result holds one key range, so it can be stored clustered as it is.
+    ``tie_break`` orders rows with equal keys but, unlike the keys, is read only once. Each
+    partition of the result is one sorted key range, so it can be stored clustered as it is.
     """
     blocks = _Blocks.cut(df, [], to_names(order_by))
-    rows = blocks.stitched(
-        name,
-        within=F.row_number().over(blocks.window()),
-        summary=F.count("*"),
-        carry=_sum_of_earlier,
+    sizes = dict(blocks.placed().groupBy(_BLOCK).count().collect()) if blocks.edges else {}
+    firsts = accumulate((sizes.get(block, 0) for block in range(len(blocks.edges))), initial=start)
+    first_of_block = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>"), _BLOCK)
+    # The low bits of this id count the rows of a partition, which here is a block.
+    inside_block = F.monotonically_increasing_id() % 2**33
+    return (
+        blocks.partitioned()
+        .sortWithinPartitions(*ascending([*blocks.order, *to_names(tie_break)]))
+        .withColumn(name, first_of_block + inside_block)
+        .drop(_BLOCK, _TIE)
     )
-    earlier_rows = to_column(name) - 1 + F.coalesce(_CARRIED, F.lit(0)).cast("bigint")
-    return rows.withColumn(name, start + earlier_rows * step).drop(_CARRIED)
 
 
 def running_total(
-    df: DataFrame, name: str, value: ColumnOrName, order_by: Names, partition_by: Names = ()
+    df: DataFrame, name: str, column: str, order_by: Names, partition_by: Names = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over each row and those before it in its group; null adds 0."""
+    """Add the sum of ``column`` over each row and those before it in its group; null adds 0."""
     blocks = _Blocks.cut(df, to_names(partition_by), to_names(order_by))
-    value = F.coalesce(to_column(value), F.lit(0))
+    value = F.zeroifnull(to_column(column))
     rows = blocks.stitched(
         name,
         within=F.sum(value).over(_up_to(blocks.window(), Window.currentRow)),
         summary=F.sum(value),
-        carry=_sum_of_earlier,
+        carry=lambda sums, across: F.sum(sums).over(_up_to(across, -1)),
     )
-    return rows.withColumn(name, to_column(name) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
+    return rows.withColumn(name, to_column(name) + F.zeroifnull(_CARRIED)).drop(_CARRIED)
 
 
 def previous_value(
-    df: DataFrame, name: str, value: ColumnOrName, order_by: Names, partition_by: Names = ()
+    df: DataFrame, name: str, column: str, order_by: Names, partition_by: Names = ()
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the rows before each row in its group."""
+    """Add the last non-null value of ``column`` among the rows before each row in its group."""
     blocks = _Blocks.cut(df, to_names(partition_by), to_names(order_by))
-    value = to_column(value)
+    value = to_column(column)
+    if to_names(order_by) == [column]:
+        last_in_block = F.max(value)
+    else:
+        last_in_block = F.max_by(value, F.when(value.isNotNull(), _comparable(blocks.order)))
     rows = blocks.stitched(
         name,
         within=_last_of_earlier(value, blocks.window()),
-        summary=F.max_by(value, F.when(value.isNotNull(), _comparable(blocks.order))),
+        summary=last_in_block,
         carry=_last_of_earlier,
     )
     return rows.withColumn(name, F.coalesce(to_column(name), _CARRIED)).drop(_CARRIED)
@@ -110,33 +120,48 @@ def next_row(
         name,
         within=F.lead(row).over(blocks.window()),
         summary=F.min_by(row, _comparable(blocks.order)),
-        carry=lambda first_row, across: F.lead(first_row).over(across),
+        carry=lambda first_rows, across: F.lead(first_rows).over(across),
     )
     return rows.withColumn(name, F.coalesce(to_column(name), _CARRIED)).drop(_CARRIED)
 
 
 @dataclass(frozen=True)
 class _Blocks:
-    """A table and the sorted key values that cut it into ``count`` blocks."""
+    """A table and the ``edges`` that cut it: sorted values of ``group + order``, as JSON."""
 
     rows: DataFrame
     group: list[str]
     order: list[str]
-    edges: Column
-    count: int
+    edges: list[str]
 
     @classmethod
     def cut(cls, df: DataFrame, group: list[str], order: list[str]) -> _Blocks:
-        spark = df.sparkSession
-        total = df.count()
-        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / TARGET_BLOCK_ROWS))
-        count = max(1, min(wanted, math.ceil(total / min_task_rows(spark)), MAX_BLOCKS))
-        edges, tied = _sample_edges(df.select(_key(group, order).alias("key")), total, count)
-        if tied:
+        total = 0 if fits_one_task(df) else df.count()
+        edges = _sample_edges(df, group + order, total)
+        if len(set(edges)) < len(edges):
             # One key fills more than a block. Only a stored row id can cut through it.
             df, order = pin(df.withColumn(_TIE, F.monotonically_increasing_id())), [*order, _TIE]
-            edges, _ = _sample_edges(df.select(_key(group, order).alias("key")), total, count)
-        return cls(df, group, order, edges, count)
+            edges = _sample_edges(df, group + order, total)
+        return cls(df, group, order, edges)
+
+    def placed(self) -> DataFrame:
+        """The rows with their _BLOCK: the number of edges at or below their key.
+
+        This is a binary search that finds one bit of that number per projection, so that Spark
+        compiles it and a row meets at most sixteen edges.
+        """
+        rows, path = self.rows.withColumn(_BLOCK, F.lit(0)), F.col(_BLOCK)
+        for bit in reversed(range(len(self.edges).bit_length())):
+            middles = self.edges[2**bit - 1 :: 2 ** (bit + 1)]
+            upper_half = (path < len(middles)) & self._has_reached(middles, path)
+            rows = rows.withColumn(_BLOCK, 2 * path + F.when(upper_half, 1).otherwise(0))
+        return rows
+
+    def partitioned(self) -> DataFrame:
+        """The rows with their _BLOCK, in one partition per block."""
+        if not self.edges:
+            return self.rows.coalesce(1).withColumn(_BLOCK, F.spark_partition_id())
+        return self.placed().repartitionById(len(self.edges) + 1, _BLOCK)
 
     def window(self) -> WindowSpec:
         """The rows of one group inside one block, in order."""
@@ -155,19 +180,19 @@ class _Blocks:
         ``summary`` aggregates a group's rows in one block. ``carry`` combines these summaries
         over a window that holds the group's blocks in order.
         """
-        placed = self.rows.withColumn(_BLOCK, self._block_number())
-        rows = placed.repartitionById(self.count, _BLOCK).withColumn(name, within)
-        if self.count == 1:
-            return rows.withColumn(_CARRIED, F.lit(None)).drop(_BLOCK, _TIE)
+        rows = self.partitioned().withColumn(name, within)
+        if not self.edges:
+            return rows.withColumn(_CARRIED, F.lit(None)).drop(_BLOCK)
 
-        # Only the groups that an edge cuts through need a summary. That leaves at most two rows
-        # per block, which bounds both the window over them and the broadcast.
+        # Only the groups that an edge cuts through need summaries. That leaves at most two per
+        # block, which bounds both the window over them and the broadcast.
         group = _comparable(self.group)
-        edge_groups = (F.get(self.edges, F.col(_BLOCK) - side)["group"] for side in (0, 1))
         summaries = (
-            placed.where(group.isin(*edge_groups))
-            .groupBy(F.col(_BLOCK).alias("_of_block"), group.alias("_of_group"))
+            replace(self, rows=self._rows_of_cut_groups())
+            .placed()
+            .groupBy(_BLOCK, *map(to_column, self.group))
             .agg(summary.alias(_CARRIED))
+            .select(F.col(_BLOCK).alias("_of_block"), group.alias("_of_group"), _CARRIED)
         )
         across = Window.partitionBy("_of_group").orderBy("_of_block")
         carried = summaries.withColumn(_CARRIED, carry(F.col(_CARRIED), across))
@@ -175,48 +200,59 @@ class _Blocks:
         joined = rows.join(F.broadcast(carried), own, "left")
         return joined.drop(_BLOCK, _TIE, "_of_block", "_of_group")
 
-    def _block_number(self) -> Column:
-        """The number of edges at or below the row's key, found by binary search."""
-        key = _key(self.group, self.order)
-        strides = [1 << bit for bit in reversed(range(max(1, (self.count - 1).bit_length())))]
+    def _has_reached(self, edges: list[str], index: Column) -> Column:
+        """Whether the row sorts at or after the edge with this index."""
+        keys = self.group + self.order
+        fields, reached = self._comparable_type(keys), F.lit(True)
+        for position, key in reversed(list(enumerate(map(to_column, keys)))):
+            field = fields[f"value_{position}"]
+            edge = F.get(_parse(edges, StructType([field])), index)[field.name]
+            reached = F.when(edge.eqNullSafe(key), reached).otherwise(key.isNull() | (edge < key))
+        return reached
 
-        def advance(passed: Column, stride: Column) -> Column:
-            edge = F.get(self.edges, passed + stride - 1)
-            return F.when(edge <= key, passed + stride).otherwise(passed)
+    def _rows_of_cut_groups(self) -> DataFrame:
+        if not self.group:
+            return self.rows
+        at_edges = _parse(self.edges, self._comparable_type(self.group))
+        cut_groups = self.rows.sparkSession.tvf.explode(at_edges).toDF("_cut")
+        is_cut = _comparable(self.group) == F.col("_cut")
+        return self.rows.join(F.broadcast(cut_groups), is_cut, "left_semi")
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _comparable_type(self, keys: list[str]) -> StructType:
+        return self.rows.select(_comparable(keys)).schema[0].dataType
 
 
-def _sample_edges(keys: DataFrame, total: int, blocks: int) -> tuple[Column, bool]:
-    """A literal array of evenly spaced keys, and whether two of them are equal.
+def _sample_edges(df: DataFrame, keys: list[str], total: int) -> list[str]:
+    """Fewer than MAX_BLOCKS evenly spaced keys; none if the ``total`` rows suit one task.
 
     The size of the sample depends on the number of blocks alone. It only balances the blocks:
     any edges at all give the same results.
     """
-    text, tied = "[]", False
-    if blocks > 1:
-        fraction = min(1.0, max(MIN_SAMPLES, SAMPLES_PER_BLOCK * blocks) / total)
-        sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("all"))
-        spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(blocks - 1)),
-            lambda edge: F.get("all", (edge / blocks * F.size("all")).cast("int")),
-        )
-        text, tied = sample.select(
-            F.to_json(spaced, _EXACT_JSON), F.size(F.array_distinct(spaced)) < blocks - 1
-        ).first()
-    edge_type = ArrayType(keys.schema["key"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), edge_type, _EXACT_JSON)), tied
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / TARGET_BLOCK_ROWS))
+    blocks = min(wanted, math.ceil(total / min_task_rows(spark)), MAX_BLOCKS)
+    if blocks < 2:
+        return []
+    fraction = min(1.0, max(MIN_SAMPLES, SAMPLES_PER_BLOCK * blocks) / total)
+    sample = df.select(*map(to_column, dict.fromkeys(keys))).sample(fraction, seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(_comparable(keys))).alias("keys"))
+
+    def edge(number: Column) -> Column:
+        return F.to_json(F.get("keys", (number / blocks * F.size("keys")).cast("int")), _EXACT_JSON)
+
+    return in_order.select(F.transform(F.sequence(F.lit(1), F.lit(blocks - 1)), edge)).first()[0]
 
 
-def _key(group: list[str], order: list[str]) -> Column:
-    return F.struct(_comparable(group).alias("group"), _comparable(order).alias("order"))
+def _parse(edges: list[str], fields: StructType) -> Column:
+    """Some fields of the edges, as an array that the optimizer folds into a constant."""
+    return F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(fields), _EXACT_JSON)
 
 
 def _comparable(keys: list[str]) -> Column:
     """The keys as one struct that compares like :func:`ascending` sorts."""
     fields = []
-    for index, key in enumerate(map(to_column, keys)):
-        fields += [key.isNull().alias(f"null_{index}"), key.alias(f"value_{index}")]
+    for position, key in enumerate(map(to_column, keys)):
+        fields += [key.isNull().alias(f"null_{position}"), key.alias(f"value_{position}")]
     return F.struct(*fields)
 
 
@@ -224,9 +260,5 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _sum_of_earlier(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(_up_to(window, -1))
-
-
 def _last_of_earlier(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(_up_to(window, -1))

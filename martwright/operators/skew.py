@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.columns import Names, to_column, to_names
-from martwright.session import min_task_rows
+from martwright.session import fits_one_task, min_task_rows
 
 # Every key outside the 1,000 most frequent ones holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
@@ -30,6 +30,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left"
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = to_names(on)
+    if fits_one_task(rows):
+        return rows.join(lookup, keys, how)
     fingerprint = _fingerprint(rows, lookup, keys)
     hot, salts = _hot_values(rows, fingerprint)
     if not hot:

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.columns import ColumnOrName, to_column
 from martwright.functions.aggregates import pivot
 from martwright.operators.managed import Identity, ManagedColumn
 from martwright.operators.skew import lookup_join
 from martwright.plans.models import TableModel
+from martwright.plans.money import in_cents, total
 from martwright.plans.staging import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import TableSpec
 
@@ -24,25 +24,14 @@ PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 
 METHOD_AMOUNTS = tuple(f"{method}_amount" for method in PAYMENT_METHODS)
-MONEY = "decimal(28,2)"
 
 
-def total(amount: ColumnOrName) -> Column:
-    """The exact sum of dollar amounts; null with nothing to add."""
-    return F.sum(to_column(amount)).cast(MONEY)
-
-
-def total_or_zero(amount: ColumnOrName) -> Column:
-    """The exact sum of dollar amounts; 0 with nothing to add."""
-    return F.zeroifnull(total(amount))
-
-
-def order_payments(payments: DataFrame, methods: Sequence[str] = ()) -> DataFrame:
-    """Per ``order_id``: ``<method>_amount`` for each given method, and ``amount`` for all methods."""
+def order_payments(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
+    """Per ``order_id``: ``<method>_amount`` for each listed method, and ``amount`` for all of them."""
     per_method = pivot(
-        "payment_method", methods, agg=total, then_value=F.col("amount"), suffix="_amount"
+        "payment_method", methods, agg=total, then_value=F.col("cents"), suffix="_amount"
     )
-    return payments.groupBy("order_id").agg(*per_method, total("amount").alias("amount"))
+    return in_cents(payments).groupBy("order_id").agg(*per_method, total("cents").alias("amount"))
 
 
 def orders_model(
@@ -53,8 +42,9 @@ def orders_model(
 
 
 def valued_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each order with only its total ``amount``."""
-    return orders_model(orders, payments, methods=())
+    """Each order with the sum of its payments in ``cents``; null with nothing to add."""
+    paid = in_cents(payments).groupBy("order_id").agg(F.sum("cents").alias("cents"))
+    return lookup_join(orders, paid, "order_id")
 
 
 def customer_orders(orders: DataFrame, *more: Column) -> DataFrame:
@@ -69,19 +59,21 @@ def customer_orders(orders: DataFrame, *more: Column) -> DataFrame:
 
 def customer_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per ``customer_id``: ``n_payments`` and ``total_amount``; null for those of unknown orders."""
-    per_order = payments.groupBy("order_id").agg(
-        F.count("*").alias("n_payments"), total("amount").alias("amount")
+    per_order = (
+        in_cents(payments)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("n_payments"), F.sum("cents").alias("cents"))
     )
     return (
         per_order.join(orders, "order_id", "left")
         .groupBy("customer_id")
-        .agg(F.sum("n_payments").alias("n_payments"), total("amount").alias("total_amount"))
+        .agg(F.sum("n_payments").alias("n_payments"), total("cents").alias("total_amount"))
     )
 
 
 def customers_model(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each customer with their order history and lifetime value, all null without orders."""
-    lifetime_value = total("amount").alias("customer_lifetime_value")
+    lifetime_value = total("cents").alias("customer_lifetime_value")
     history = customer_orders(valued_orders(orders, payments), lifetime_value)
     return lookup_join(customers, history, "customer_id")
 

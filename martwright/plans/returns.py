@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.skew import lookup_join
 from martwright.plans.marts import PAYMENT_METHODS
+from martwright.plans.money import in_cents
 from martwright.storage import pin, pinned
 
 RETURNED_STATUSES = ("returned", "return_pending")
@@ -67,10 +68,11 @@ def _examples(orders: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame
 
     method = F.col("payment_method")
     charges = (
-        payments.where(F.col("amount") > 0)
+        in_cents(payments)
+        .where(F.col("cents") > 0)
         .groupBy("order_id")
         .agg(
-            F.log1p(F.sum("amount")).alias("log_paid"),
+            F.log(F.sum("cents")).alias("log_paid"),
             *(F.bool_or(method == name).alias(name) for name in PAYMENT_METHODS),
         )
     )

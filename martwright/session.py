@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 MIN_TASK_ROWS_SETTING = "spark.martwright.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 200_000
+STORED_BYTES_PER_ROW = 20
 
 
 def build_session(
@@ -31,6 +32,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
@@ -42,6 +45,18 @@ def min_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is a few megabytes, judged from file sizes without a job.
+
+    Operators use this to skip probing for skew. It never changes a result.
+    """
+    budget = min_task_rows(df.sparkSession) * STORED_BYTES_PER_ROW
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while budget >= 0 and inputs.hasNext():
+        budget -= int(str(inputs.next().stats().sizeInBytes()))
+    return budget >= 0
+
+
 def local_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

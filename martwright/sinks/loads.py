@@ -19,8 +19,9 @@ from martwright.operators.merge import (
     merge,
     most_rows_per_stored_key,
 )
-from martwright.operators.ordering import ascending, cluster
+from martwright.operators.ordering import cluster
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
+from martwright.session import fits_one_task
 from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
 
@@ -143,18 +144,16 @@ def _ready_to_insert(
     rows: DataFrame, spec: TableSpec, stored: DataFrame | None = None
 ) -> DataFrame:
     rows = add_managed_columns(rows, spec.managed, spec.cluster_by or spec.unique_key, stored)
-    if not spec.cluster_by:
-        return rows
-    if has_identity(spec.managed):
-        # Numbering has already put one key range into each partition.
-        return rows.sortWithinPartitions(*ascending(spec.cluster_by))
-    return cluster(rows, spec.cluster_by)
+    # Numbering leaves the rows clustered already.
+    if spec.cluster_by and not has_identity(spec.managed):
+        return cluster(rows, spec.cluster_by)
+    return rows
 
 
 def _rewrite(
     warehouse: Warehouse, name: str, outcome: Outcome, spec: TableSpec, label: str
 ) -> None:
-    read_again = has_identity(spec.managed)
+    read_again = has_identity(spec.managed) and not fits_one_task(outcome.inserted)
     with pinned(outcome.inserted) if read_again else nullcontext(outcome.inserted) as inserted:
         order = spec.cluster_by or spec.unique_key
         inserted = add_managed_columns(inserted, spec.managed, order, warehouse.read(name))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.skew import lookup_join
-from martwright.plans.marts import PAYMENT_METHODS, customer_payments, total
+from martwright.plans.marts import PAYMENT_METHODS, customer_payments
+from martwright.plans.money import MONEY
 from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.session import side_by_side
 from martwright.sinks.warehouse import Warehouse
@@ -28,7 +29,11 @@ def total_by_customer(
     def apply(delivery: Delivery) -> None:
         added = customer_payments(orders, delivery.rows)
         delivery.accumulate(
-            CUSTOMER_TOTALS, added, "customer_id", n_payments=F.sum, total_amount=total
+            CUSTOMER_TOTALS,
+            added,
+            "customer_id",
+            n_payments=F.sum,
+            total_amount=lambda amounts: F.sum(amounts).cast(MONEY),
         )
 
     payments = STG_PAYMENTS.transform(raw_payments).select("order_id", "amount")
