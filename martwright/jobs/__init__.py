@@ -9,7 +9,9 @@ compare the two.
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,6 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def all_jobs() -> dict[str, Job]:
+    """The public functions of this package's public modules, by name."""
+    names = (info.name for info in pkgutil.iter_modules(__path__) if not info.name.startswith("_"))
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_of(job: Job) -> str | None:
     """The SQL that states the job's result, if there is any."""
     path = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"

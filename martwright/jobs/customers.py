@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import datediff, pivot
-from martwright.jobs.inputs import orders_and_payments, staged_customers, staged_orders
+from martwright.jobs._inputs import orders_and_payments, staged_customers, staged_orders
 from martwright.operators.components import linked_groups
 from martwright.operators.ordering import running_total
 from martwright.plans.marts import customer_orders, customer_payments, customers_model

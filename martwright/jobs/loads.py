@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions import current_timestamp_in_utc, timestamp_literal
 from martwright.operators.managed import Identity, ManagedColumn
 from martwright.operators.merge import MergeOptions, ambiguous_keys
+from martwright.operators.projection import cast_columns
 from martwright.operators.sets import stack
 from martwright.plans.changes import (
     current_payments,
@@ -116,8 +117,8 @@ def merge_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply payment corrections: each batch replaces all stored rows of the ids that it has."""
     batches = in_batches(read_table(spark, data_dir, "payment_batches"))
-    spec = TableSpec(unique_key="id", strategy="delete+insert")
-    return _loaded(read_table(spark, data_dir, "raw_payments"), batches, spec)
+    payments = cast_columns(read_table(spark, data_dir, "raw_payments"), {"amount": "bigint"})
+    return _loaded(payments, batches, TableSpec(unique_key="id", strategy="delete+insert"))
 
 
 def insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.audit import DETAILS, HEADERS
 from martwright.checks import run_suite
-from martwright.jobs.inputs import orders_and_payments, staged_customers
+from martwright.jobs._inputs import orders_and_payments, staged_customers
 from martwright.operators.sets import stack, union_relations
 from martwright.plans import shop
 from martwright.plans.changes import current_orders, current_payments

@@ -15,7 +15,7 @@ from martwright.functions.dates import (
     datediff,
     last_day,
 )
-from martwright.jobs.inputs import orders_and_payments
+from martwright.jobs._inputs import orders_and_payments
 from martwright.operators.temporal import count_active_per_day
 from martwright.plans.marts import valued_orders
 from martwright.plans.money import total

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright import checks
 from martwright.functions import date_trunc, timestamp_literal
-from martwright.jobs.inputs import orders_and_payments, staged_customers
+from martwright.jobs._inputs import orders_and_payments, staged_customers
 from martwright.operators.sets import stack, union_relations
 from martwright.operators.skew import lookup_join
 from martwright.plans.marts import METHOD_AMOUNTS, ORDER_STATUSES, orders_model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.columns import is_true
 from martwright.functions import pivot, safe_add, width_bucket
-from martwright.jobs.inputs import orders_and_payments, staged_customers, staged_payments
+from martwright.jobs._inputs import orders_and_payments, staged_customers, staged_payments
 from martwright.plans.marts import METHOD_AMOUNTS, PAYMENT_METHODS, order_payments, valued_orders
 from martwright.plans.money import MONEY, dollars, in_cents, total, total_or_zero
 from martwright.plans.returns import score_returns

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import haversine_distance, url_host, url_parameter, url_path
-from martwright.jobs.inputs import orders_and_payments
+from martwright.jobs._inputs import orders_and_payments
 from martwright.operators.reshape import latest_per_key
 from martwright.operators.sketches import frequent_values, profile_columns
 from martwright.operators.skew import lookup_join

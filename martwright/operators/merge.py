@@ -64,9 +64,9 @@ def merge(
     A null key matches nothing, and without a key no row matches. Nothing is deleted. The source
     must have no :func:`ambiguous_keys`.
 
-    The two halves are a left join and an anti join rather than one full join, so that Spark can
-    broadcast a small source instead of shuffling the target's rows, and can split skewed
-    partitions.
+    The two halves are a left join and an anti join rather than one full join. That way a source
+    small enough for Spark to broadcast is merged without any shuffle of the target, and skewed
+    partitions of a larger join can be split.
     """
     changeable = {name.lower() for name in to_names(options.update_columns) or source.columns}
     unknown = changeable - set(map(str.lower, target.columns))
@@ -76,9 +76,9 @@ def merge(
     if update_when is None:
         update_when = any_of(_differs(name, options.null_safe) for name in sorted(changeable))
 
-    stored = target.alias("target")
-    match = _match(to_names(unique_key), options.predicates)
-    pairs = stored.join(source.withColumn("_found", F.lit(True)).alias("source"), match, "left")
+    keys = to_names(unique_key)
+    delivered = source.withColumn("_found", F.lit(True)).alias("source")
+    pairs = target.alias("target").join(delivered, _match(keys, options.predicates), "left")
     pairs = pairs.withColumn("_changed", F.col("_found") & to_expression(update_when))
     changed = F.col("_changed")
     values = [
@@ -88,7 +88,7 @@ def merge(
         for name in target.columns
     ]
     kept = pairs.select(*values, changed)
-    inserted = source.alias("source").join(stored, match, "left_anti")
+    inserted = _unmatched(target, source, keys, options.predicates)
     if options.action_column:
         action = F.when(changed, "updated").otherwise("unchanged")
         kept = kept.withColumn(options.action_column, action)
@@ -119,13 +119,17 @@ def insert_overwrite(
     return Outcome(target.alias("target").where(~is_true(all_of(predicates))), source)
 
 
-def most_rows_per_stored_key(target: DataFrame, source: DataFrame, unique_key: Names) -> int:
-    """The greatest number of source rows under one key of the target; 0 if they share no key."""
+def under_keys_of(target: DataFrame, source: DataFrame, unique_key: Names) -> DataFrame:
+    """The target rows whose key occurs in the source: the only ones that a delivery can match."""
     keys = to_names(unique_key)
-    if not keys:
-        return 0
-    counts = source.groupBy(*map(to_column, keys)).agg(F.count("*").alias("_rows"))
-    return target.join(counts, keys).agg(F.max("_rows")).first()[0] or 0
+    return target.join(source.select(*map(to_column, keys)).distinct(), keys, "left_semi")
+
+
+def repeats_a_key(source: DataFrame, unique_key: Names) -> bool:
+    """Whether a key without nulls occurs twice; if not, no merge of the source is ambiguous."""
+    keys = to_names(unique_key)
+    per_key = source.where(_has_key(keys)).groupBy(*map(to_column, keys))
+    return per_key.agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).count() > 0
 
 
 def ambiguous_keys(
@@ -138,12 +142,31 @@ def ambiguous_keys(
     keys = to_names(unique_key)
     versions = source.groupBy(*map(to_column, source.columns)).agg(F.count("*").alias("_copies"))
     if predicates:
-        match = _match(keys, predicates)
-        versions = versions.alias("source").join(target.alias("target"), match, "left_semi")
-    per_key = versions.groupBy(*map(to_column, keys)).agg(
-        F.sum("_copies").alias("source_rows"), F.count("*").alias("n_versions")
+        nearby = under_keys_of(target, source, keys).alias("target")
+        versions = versions.alias("source").join(nearby, _match(keys, predicates), "left_semi")
+    repeated = (
+        versions.groupBy(*map(to_column, keys))
+        .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("n_versions"))
+        .where(F.col("source_rows") > 1)
+    )
+    return repeated.join(under_keys_of(target, repeated, keys), keys, "left_semi")
+
+
+def _unmatched(
+    target: DataFrame, source: DataFrame, keys: list[str], predicates: Sequence[Expression]
+) -> DataFrame:
+    if not keys:
+        return source
+    nearby = under_keys_of(target, source, keys).alias("target")
+    keyed = source.where(_has_key(keys)).alias("source")
+    # Rows without a key bypass the join, in which they would all meet in one task.
+    return keyed.join(nearby, _match(keys, predicates), "left_anti").unionByName(
+        source.where(~_has_key(keys))
     )
-    return per_key.where(F.col("source_rows") > 1).join(target, keys, "left_semi")
+
+
+def _has_key(keys: list[str]) -> Column:
+    return all_of(to_column(key).isNotNull() for key in keys)
 
 
 def _match(keys: list[str], predicates: Sequence[Expression]) -> Column:

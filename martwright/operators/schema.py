@@ -25,8 +25,8 @@ from martwright.columns import to_column
 SCHEMA_CHANGE_MODES = ("ignore", "append_new_columns")
 MAX_DECIMAL_DIGITS = 38
 
-# The decimal digits needed for every value of each integer type.
-_INTEGER_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 20}
+# The digits that a decimal needs to read each integer type; Parquet stores at least 32 bits.
+_INTEGER_DIGITS = {ByteType(): 10, ShortType(): 10, IntegerType(): 10, LongType(): 20}
 
 # Along each of these chains, a type holds every value of those before it.
 _LOSSLESS_CHAINS = (

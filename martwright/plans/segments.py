@@ -35,10 +35,10 @@ def segment_customers(customers: DataFrame, as_of: date, segments: int = 5) -> D
             F.zeroifnull("customer_lifetime_value").alias("lifetime_value"),
         )
     )
-    count, point = _standardised(measured)
-    if not count:
+    count, scaled = _standardised(measured)
+    if not scaled:
         return measured.withColumn("segment", F.lit(0))
-    features = array_to_vector(point).alias("features")
+    features = array_to_vector(F.array(*scaled)).alias("features")
     # Seeding samples by position, so the layout has to follow from the customers alone.
     partitions = math.ceil(count / CUSTOMERS_PER_PARTITION)
     laid_out = measured.repartition(partitions, "customer_id").sortWithinPartitions(*MEASURES)
@@ -46,22 +46,24 @@ def segment_customers(customers: DataFrame, as_of: date, segments: int = 5) -> D
     return model.transform(measured.select("*", features)).drop("features")
 
 
-def _standardised(measured: DataFrame) -> tuple[int, Column]:
-    """The number of customers, and the array of a customer's scaled features."""
+def _standardised(measured: DataFrame) -> tuple[int, list[Column]]:
+    """The number of customers, and the scaled features in which they differ at all."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = (F.array(F.avg(value), F.stddev_pop(value)) for value in logs)
     count, *spreads = measured.agg(F.count("*"), *moments).first()
     scaled = []
     for value, spread in zip(logs, spreads):
         mean, deviation = (round(moment or 0.0, SCALE_PLACES) for moment in spread)
-        scaled.append((value - mean) / deviation if deviation else F.lit(0.0))
-    return count, F.array(*scaled)
+        if deviation:
+            scaled.append((value - mean) / deviation)
+    return count, scaled
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Fit k-means, seeding it again while it leaves a segment empty that could be filled."""
+    kmeans = KMeans(k=segments, initSteps=3, maxIter=50, tol=0.01, predictionCol="segment")
     for seed in range(MAX_SEEDS):
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+        model = kmeans.setSeed(seed).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == segments or filled == points.distinct().count():
             break

@@ -17,11 +17,12 @@ from martwright.operators.merge import (
     delete_insert,
     insert_overwrite,
     merge,
-    most_rows_per_stored_key,
+    repeats_a_key,
+    under_keys_of,
 )
 from martwright.operators.ordering import cluster
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
-from martwright.session import fits_one_task
+from martwright.session import fits_one_task, side_by_side
 from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
 
@@ -99,17 +100,20 @@ def load_incremental(
         write_table(warehouse, name, rows, spec, label)
         return
     target, delivery = _aligned(warehouse.read(name), rows, spec)
-    merging = spec.strategy == "merge"
-    with pinned(delivery) if spec.unique_key else nullcontext(delivery) as source:
-        overlap = most_rows_per_stored_key(target, source, spec.unique_key)
-        if merging and overlap > 1:
-            ambiguous = pin(ambiguous_keys(target, source, spec.unique_key, spec.merge.predicates))
-            if not ambiguous.isEmpty():
-                raise AmbiguousMerge(name, ambiguous)
-        if not overlap and not spec.merge.action_column:
-            inserted = _ready_to_insert(source, spec, target)
-            warehouse.append(name, conform(inserted, target.schema), label)
-        elif merging:
+    if not spec.unique_key:
+        _append(warehouse, name, target, delivery, spec, label)
+        return
+    with pinned(delivery) as source:
+        overlaps, _ = side_by_side(
+            warehouse.spark,
+            [
+                lambda: not under_keys_of(target, source, spec.unique_key).isEmpty(),
+                lambda: _refuse_ambiguity(name, target, source, spec),
+            ],
+        )
+        if not overlaps and not spec.merge.action_column:
+            _append(warehouse, name, target, source, spec, label)
+        elif spec.strategy == "merge":
             outcome = merge(target, source, spec.unique_key, spec.merge)
             _rewrite(warehouse, name, outcome, spec, label)
         else:
@@ -150,6 +154,19 @@ def _ready_to_insert(
     return rows
 
 
+def _refuse_ambiguity(name: str, target: DataFrame, source: DataFrame, spec: TableSpec) -> None:
+    if spec.strategy == "merge" and repeats_a_key(source, spec.unique_key):
+        ambiguous = pin(ambiguous_keys(target, source, spec.unique_key, spec.merge.predicates))
+        if not ambiguous.isEmpty():
+            raise AmbiguousMerge(name, ambiguous)
+
+
+def _append(
+    warehouse: Warehouse, name: str, target: DataFrame, rows: DataFrame, spec: TableSpec, label: str
+) -> None:
+    warehouse.append(name, conform(_ready_to_insert(rows, spec, target), target.schema), label)
+
+
 def _rewrite(
     warehouse: Warehouse, name: str, outcome: Outcome, spec: TableSpec, label: str
 ) -> None:

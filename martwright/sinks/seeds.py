@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,13 +45,13 @@ def load_seeds(
 
 
 def infer_seed_tables(
-    warehouse: Warehouse, folder: CsvFolder, column_types: Mapping[str, str] | None = None
+    spark: SparkSession, folder: CsvFolder, column_types: Mapping[str, str] | None = None
 ) -> dict[str, str]:
     """Column definitions for :func:`load_seeds`, inferred from all files of each table.
 
     ``column_types`` overrides the types of the columns that it names.
     """
-    with find_headers(folder.read(warehouse.spark)) as lines:
+    with find_headers(folder.read(spark)) as lines:
         by_table = lines.withColumn("file_name", F.col("table_name"))
         columns = infer_column_types(by_table, column_types).collect()
     definitions: dict[str, list[str]] = {}

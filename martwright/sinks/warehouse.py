@@ -136,10 +136,11 @@ class Warehouse:
         that: Spark widens their values and fills in their missing columns as it reads them.
         """
         version = self._current_version(load.table)
+        if version is None and self.is_table(load.table):
+            # Files that lie elsewhere are never added to, so the table moves in first.
+            self.replace_table(load.table, self.read(load.table))
+            version = self._current_version(load.table)
         if version is None:
-            if self.is_table(load.table):
-                load.discard()
-                raise ValueError(f"{load.table} lies outside this warehouse; replace it first")
             self._start_version(load)
             return
         if not self._has_schema(load.table, load.schema):
@@ -173,8 +174,8 @@ class Warehouse:
         """Free a name in the catalog without deleting any file."""
         qualified, kind = self.qualified(name), self._describe(name).get("Type")
         if kind is None:
-            folder = self.root / name.lower().split(".")[0]
             schema = qualified.split(".")[0]
+            folder = self.root / "_managed" / schema
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION ?", [folder.path])
         elif kind == "MANAGED":
             aside = f"{qualified}_replaced_{uuid.uuid4().hex[:8]}"

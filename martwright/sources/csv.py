@@ -47,7 +47,7 @@ class CsvFolder:
     line_sep: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All lines as ``table_name``, ``file_name`` and ``line_text``, for :func:`find_headers`."""
+        """Each line's ``table_name``, ``file_name`` and ``line_text``, for :func:`find_headers`."""
         return self._lines(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -60,8 +60,8 @@ class CsvFolder:
             # A partition folder cannot tell an empty name from a missing one.
             table, file = (F.coalesce(name, F.lit("")) for name in ("table_name", "file_name"))
         else:
-            reader = reader.option("pathGlobFilter", "*.csv*")
-            file = F.col("_metadata.file_name")
+            reader = reader.option("pathGlobFilter", "{*.csv,*.csv.*}")
+            file = _unescape(F.col("_metadata.file_name"))
             table = F.regexp_replace(file, FILE_NAME_TAIL, "")
         opens_file = F.col("_metadata.file_block_start") == 0
         return reader.text(self.path, lineSep=self.line_sep).select(
@@ -93,11 +93,16 @@ def find_headers(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line as an array; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(quoted, _unquote)
-    )
+    """The fields of a line as an array, still in their quotes; null if its quoting is broken."""
+    well_quoted = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_field(text: Column, type_name: str) -> Column:
@@ -118,16 +123,16 @@ def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
     ``schemas`` gives the fields of each ``table_name``. The reasons are ``unknown_table``,
     ``empty_line``, ``bad_quoting``, ``field_count`` and ``bad_value``.
     """
+    width = max(len(schema) for schema in schemas.values())
     fields, records, bad_values = F.col("_fields"), {}, []
+    texts = {f"_text_{index}": unquote(F.get(fields, index)) for index in range(width)}
     for table, schema in schemas.items():
-        values = []
-        for index, field in enumerate(schema):
-            text = F.get(fields, index)
-            values.append(parse_field(text, field.dataType.simpleString()).alias(field.name))
-            lost = (text != "") & record_column(table)[field.name].isNull()
-            bad_values.append(record_column(table).isNotNull() & lost)
+        record, pairs = record_column(table), list(zip(map(F.col, texts), schema))
+        values = (parse_field(text, f.dataType.simpleString()).alias(f.name) for text, f in pairs)
         fits = (F.col("table_name") == table) & (F.array_size(fields) == len(schema))
         records[f"record_{table}"] = F.when(fits, F.struct(*values))
+        lost = any_of((text != "") & record[field.name].isNull() for text, field in pairs)
+        bad_values.append(record.isNotNull() & lost)
     reason = (
         F.when(~F.col("table_name").isin(list(schemas)), "unknown_table")
         .when(F.col("line_text") == "", "empty_line")
@@ -135,8 +140,8 @@ def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
         .when(~any_of(record_column(table).isNotNull() for table in schemas), "field_count")
         .when(any_of(bad_values), "bad_value")
     )
-    split = lines.withColumn("_fields", split_fields(F.col("line_text")))
-    return split.withColumns(records).withColumn("reject_reason", reason).drop("_fields")
+    split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumns(texts)
+    return split.withColumns(records).withColumn("reject_reason", reason).drop("_fields", *texts)
 
 
 def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
@@ -158,7 +163,7 @@ def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = N
         F.array_size("fields").alias("width"),
         F.posexplode_outer("fields").alias("index", "text"),
     )
-    text = F.col("text")
+    cells, text = cells.withColumn("text", unquote(F.col("text"))), F.col("text")
     is_value = ~F.col("is_header") & (text != "")
     fitting = [
         F.bool_and(F.when(is_value, parse_field(text, name).isNotNull())).alias(name)
@@ -188,6 +193,6 @@ def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = N
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unescape(uri_part: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -43,8 +42,7 @@ class Folder:
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
     def _entries(self, pattern: str) -> Sequence:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         return self._files.globStatus(glob) or []
 
 

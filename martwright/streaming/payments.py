@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.merge import under_keys_of
 from martwright.operators.skew import lookup_join
 from martwright.plans.marts import PAYMENT_METHODS, customer_payments
 from martwright.plans.money import MONEY
@@ -27,7 +28,7 @@ def total_by_customer(
     orders = STG_ORDERS.transform(raw_orders)
 
     def apply(delivery: Delivery) -> None:
-        added = customer_payments(orders, delivery.rows)
+        added = customer_payments(under_keys_of(orders, delivery.rows, "order_id"), delivery.rows)
         delivery.accumulate(
             CUSTOMER_TOTALS,
             added,
@@ -65,7 +66,9 @@ def with_failed_checks(payments: DataFrame, known_orders: DataFrame) -> DataFram
 
     ``known_orders`` has an ``id`` column, whose values may repeat.
     """
-    known = known_orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
+    asked_for = payments.select("order_id").distinct()
+    known = lookup_join(known_orders.selectExpr("id AS order_id"), asked_for, "order_id", "left_semi")
+    known = known.distinct().withColumn("_known", F.lit(True))
     rules = {
         "id_null": F.col("id").isNull(),
         "amount_null": F.col("amount").isNull(),
@@ -73,6 +76,6 @@ def with_failed_checks(payments: DataFrame, known_orders: DataFrame) -> DataFram
         "order_unknown": F.col("order_id").isNotNull() & F.col("_known").isNull(),
     }
     broken = F.concat_ws(",", *(F.when(rule, name) for name, rule in rules.items()))
-    return lookup_join(payments, known.distinct(), "order_id").select(
+    return lookup_join(payments, known, "order_id").select(
         *payments.columns, F.nullif(broken, F.lit("")).alias("failed_checks")
     )
