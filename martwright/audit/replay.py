@@ -98,7 +98,7 @@ def close_runs(headers: DataFrame, calls: DataFrame) -> DataFrame:
         ends.select("run_id", "call_id", "invoke_id", "called_at", "metadata"), "run_id", "call_id"
     )
     failed = calls.where(is_failed_result()).select("invoke_id", F.lit("fail").alias("verdict"))
-    closings = last_ends.join(failed.distinct(), "invoke_id", "left").select(
+    closings = lookup_join(last_ends, failed.distinct(), "invoke_id").select(
         "run_id",
         F.struct(
             F.col("called_at").alias("run_end"),
@@ -135,7 +135,7 @@ def store_calls(
 
 
 def _attempt_patches(details: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per attempt that calls touch: whether it ``is_new``, and how it last ``began`` and ``ended``."""
+    """Per attempt called on: whether it ``is_new``, and how it last ``began`` and ``ended``."""
     hook, called_at = F.col("hook"), F.col("called_at")
     is_entry, is_exit, is_result = (hook == name for name in STEP_HOOKS)
     start = F.when(is_result, F.col("step_start")).otherwise(called_at)

@@ -37,7 +37,8 @@ def _load(args: argparse.Namespace) -> int:
 
 def _run(args: argparse.Namespace) -> int:
     """Build the staging views and marts as an audited run."""
-    shop.run(_warehouse(args), args.data, full_refresh=args.full_refresh, restart_id=args.restart_id)
+    warehouse = _warehouse(args)
+    shop.run(warehouse, args.data, full_refresh=args.full_refresh, restart_id=args.restart_id)
     return 0
 
 

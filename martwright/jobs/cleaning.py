@@ -31,7 +31,7 @@ def hash_personal_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments, which have no primary key, with a repeatable key made from all their columns."""
+    """The payments, which have no primary key, with a repeatable key over all their columns."""
     payments = read_table(spark, data_dir, "raw_payments")
     return payments.select(M.surrogate_key(*payments.columns).alias("payment_key"), "*")
 
@@ -45,7 +45,7 @@ def slugify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_cast_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles' numbers and times, kept as text, in standard types; null where they don't fit."""
+    """The profiles' textual numbers and times in standard types; null where they don't fit."""
     return read_table(spark, data_dir, "customer_profiles").select(
         "profile_id",
         M.parse_text("points", "int").alias("points_int"),

@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.csv import infer_column_types
+from martwright.plans.shop import EXPORTED_TABLES
+from martwright.sources.csv import infer_column_types, parse_lines
 from martwright.sources.tables import read_table
 
 
 def seed_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each exported file, inferred from all values; amounts are cents."""
+    """Each exported file's column types, inferred from all values; amounts are whole cents."""
     lines = read_table(spark, data_dir, "csv_lines").withColumn("is_header", F.col("line_no") == 1)
     return infer_column_types(lines, overrides={"amount": "bigint"})
+
+
+def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each file a load would reject, why, and where the first of them is."""
+    body = read_table(spark, data_dir, "csv_lines").where(F.col("line_no") != 1)
+    return (
+        parse_lines(body, EXPORTED_TABLES)
+        .groupBy("file_name", "table_name", "reject_reason")
+        .agg(F.count("reject_reason").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("n_lines") > 0)
+    )

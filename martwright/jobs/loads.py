@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import current_timestamp_in_utc, timestamp_literal
+from martwright.jobs._inputs import staged_orders
 from martwright.operators.managed import Identity, ManagedColumn
 from martwright.operators.merge import MergeOptions, ambiguous_keys
 from martwright.operators.projection import cast_columns
-from martwright.operators.sets import stack
+from martwright.operators.sets import union_relations
 from martwright.plans.changes import (
     current_payments,
     in_batches,
@@ -142,17 +143,18 @@ def incremental_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     batches = in_batches(read_table(spark, data_dir, "order_changes"))
     deliveries = (STG_ORDERS.transform(latest_saved_orders(batch)) for batch in batches)
-    return _loaded(STG_ORDERS.transform(read_table(spark, data_dir, "raw_orders")), deliveries, spec)
+    return _loaded(staged_orders(spark, data_dir), deliveries, spec)
 
 
 def remaining_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the rest of 2024's backfill of the web events by day, by week and by month."""
     events = read_table(spark, data_dir, "web_events")
-    plans = {
-        period: period_boundaries(events, Backfill("received_at", "2024-01-01", "2025-01-01", period))
+    backfills = (
+        Backfill("received_at", start_date="2024-01-01", stop_date="2025-01-01", period=period)
         for period in ("day", "week", "month")
-    }
-    return stack(plan.select(F.lit(period).alias("period"), "*") for period, plan in plans.items())
+    )
+    plans = {backfill.period: period_boundaries(events, backfill) for backfill in backfills}
+    return union_relations(plans, source_column="period")
 
 
 def weekly_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from martwright.audit import DETAILS, HEADERS
 from martwright.checks import run_suite
 from martwright.jobs._inputs import orders_and_payments, staged_customers
+from martwright.operators.merge import missed_updates
 from martwright.operators.sets import stack, union_relations
 from martwright.plans import shop
-from martwright.plans.changes import current_orders, current_payments
+from martwright.plans.changes import current_orders, current_payments, status_history
 from martwright.plans.marts import CUSTOMERS, ORDERS, customers_model, orders_model
 from martwright.plans.models import model_name
 from martwright.plans.money import MONEY
@@ -20,6 +22,7 @@ from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import load_incremental
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table
+from martwright.storage import pin
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +66,20 @@ def orders_mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reloaded_orders_mart(spark, data_dir, full_refresh=True)
 
 
+def orders_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that a merge of the later data would leave out of date, and in which columns.
+
+    This tells when the orders mart is due for a full refresh.
+    """
+    earlier = orders_model(*orders_and_payments(spark, data_dir))
+    return missed_updates(earlier, _later_orders_model(spark, data_dir), "order_id")
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells that each order spent in each status, from the order log."""
+    return status_history(read_table(spark, data_dir, "order_changes"))
+
+
 def shop_run_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five models, and list the logged attempts with each model's rows and dollars."""
     warehouse = Warehouse.scratch(spark)
@@ -105,17 +122,19 @@ def _staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def _reloaded_orders_mart(spark: SparkSession, data_dir: str, full_refresh: bool) -> DataFrame:
     warehouse = _staged_warehouse(spark, data_dir)
     ORDERS.build(warehouse)
-    orders = current_orders(
-        warehouse.read(STG_ORDERS.source), read_table(spark, data_dir, "order_changes")
-    )
-    payments = current_payments(
-        warehouse.read(STG_PAYMENTS.source), read_table(spark, data_dir, "payment_batches")
-    )
-    rows = orders_model(STG_ORDERS.transform(orders), STG_PAYMENTS.transform(payments))
+    rows = _later_orders_model(spark, data_dir)
     load_incremental(warehouse, ORDERS.target, rows, ORDERS.spec, full_refresh=full_refresh)
     return warehouse.read(ORDERS.target)
 
 
+def _later_orders_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = partial(read_table, spark, data_dir)
+    # The mart reads the order ids several times to find hot keys and number its rows.
+    orders = pin(current_orders(table("raw_orders"), table("order_changes")))
+    payments = current_payments(table("raw_payments"), table("payment_batches"))
+    return orders_model(STG_ORDERS.transform(orders), STG_PAYMENTS.transform(payments))
+
+
 def _contents(name: str, model: DataFrame) -> DataFrame:
     dollars = F.sum(DOLLAR_COLUMNS[name]) if name in DOLLAR_COLUMNS else F.lit(None)
     return model.agg(

@@ -39,7 +39,8 @@ def dateadd_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datediff_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar boundaries that each event crossed on its way to the collector, in ten units."""
-    lags = (datediff("created_at", "received_at", part).alias(f"lag_{part}s") for part in DATE_PARTS)
+    times = ("created_at", "received_at")
+    lags = (datediff(*times, part).alias(f"lag_{part}s") for part in DATE_PARTS)
     return read_table(spark, data_dir, "web_events").select("event_id", *lags)
 
 

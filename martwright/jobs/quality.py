@@ -75,7 +75,8 @@ def check_not_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose device time is before 2024 or after they were received."""
-    check = checks.AcceptedRange("created_at", timestamp_literal("2024-01-01"), F.col("received_at"))
+    earliest = timestamp_literal("2024-01-01")
+    check = checks.AcceptedRange("created_at", min_value=earliest, max_value=F.col("received_at"))
     events = read_table(spark, data_dir, "web_events")
     return check.violations(events).select("event_id", "created_at", "received_at")
 
@@ -183,7 +184,7 @@ def check_sequential_timestamps(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def check_mutually_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscription periods that are invalid or clash with the next, under each rule for ``gaps``."""
+    """Subscription periods that are invalid or clash with the next, under each ``gaps`` rule."""
     check = checks.MutuallyExclusiveRanges(
         "valid_from", "coalesce(valid_to, DATE'2099-01-01')", partition_by="subscription_id"
     )
@@ -204,3 +205,30 @@ def check_exclusive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "upper_bound AS run_end",
         "next_lower_bound AS next_run_start",
     )
+
+
+def source_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report, passing checks included, on the feeds that the marts' own checks don't cover."""
+    customers = read_table(spark, data_dir, "raw_customers")
+    known_customer = checks.Relationships("customer_id", to=customers, field="id")
+    declared = {
+        "web_events": [
+            checks.Unique("event_id"),
+            checks.NotNullProportion("created_at", at_least=0.99),
+            checks.AcceptedRange("lat", -90, 90),
+            checks.AcceptedRange("lon", -180, 180),
+        ],
+        "customer_profiles": [
+            known_customer,
+            checks.NotEmptyString("email"),
+            checks.ExpressionIsTrue(">= 0", column="trial_months"),
+            checks.NotConstant("segment"),
+        ],
+        "subscription_periods": [
+            known_customer,
+            checks.NotNull("valid_from"),
+            checks.UniqueCombination(["subscription_id", "valid_from"]),
+        ],
+    }
+    tables = {name: read_table(spark, data_dir, name) for name in declared}
+    return checks.run_suite(tables, declared).report

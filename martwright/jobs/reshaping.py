@@ -41,7 +41,7 @@ def pivot_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily event counts with one column per event label found, and list the table's cells."""
+    """Store daily event counts with a column per event label found, and list the cells."""
     events = read_table(spark, data_dir, "web_events")
     daily = events.groupBy(F.col("received_at").cast("date").alias("event_date"), "event").count()
     warehouse, table = Warehouse.scratch(spark), "curated.daily_events"
@@ -68,7 +68,7 @@ def unpivot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and year: the number of orders, whether any was returned, and one of the statuses."""
+    """Per user and year: the order count, whether any was returned, and one of the statuses."""
     orders = read_table(spark, data_dir, "raw_orders").select(
         "user_id", F.year("order_date").alias("order_year"), "status"
     )
@@ -103,7 +103,7 @@ def unstored_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_with_orders_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of a user and a date that occur both in the orders and in the web events."""
+    """The distinct pairs of a user and a date that are in both the orders and the web events."""
     ordered = read_table(spark, data_dir, "raw_orders").select(
         "user_id", F.col("order_date").alias("activity_date")
     )

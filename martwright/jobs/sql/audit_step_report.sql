@@ -4,7 +4,9 @@ WITH attempts AS (
         d.*,
         date_trunc('month', run_start)::DATE AS run_month,
         date_diff(
-            'millisecond', date_trunc('millisecond', step_start), date_trunc('millisecond', step_end)
+            'millisecond',
+            date_trunc('millisecond', step_start),
+            date_trunc('millisecond', step_end)
         ) AS ms
     FROM run_log_details d
     JOIN run_log_header h ON h.run_id = d.run_id

@@ -24,7 +24,8 @@ credited AS (
     LEFT JOIN touches t
         ON t.user_id = p.user_id
         AND t.created_at BETWEEN p.created_at - INTERVAL 7 DAY AND p.created_at
-    QUALIFY row_number() OVER (PARTITION BY p.order_id ORDER BY t.created_at DESC, event_id DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY p.order_id ORDER BY t.created_at DESC, event_id DESC) = 1
 )
 SELECT utm_source, count(*) AS n_orders, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS revenue
 FROM credited

@@ -6,7 +6,8 @@ WITH valued AS (
     GROUP BY o.id, o.order_date
 ),
 spine AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS date_day
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+        AS date_day
     FROM raw_orders
 )
 SELECT date_day, count(id) AS n_orders, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS revenue

@@ -1,7 +1,10 @@
 -- Payments by how far they can be attributed.
 SELECT
-    CASE WHEN o.id IS NULL THEN 'no_order' WHEN c.id IS NULL THEN 'no_customer' ELSE 'attributed' END
-        AS fate,
+    CASE
+        WHEN o.id IS NULL THEN 'no_order'
+        WHEN c.id IS NULL THEN 'no_customer'
+        ELSE 'attributed'
+    END AS fate,
     (payment_method IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')) IS TRUE
         AS listed_method,
     count(*) AS n_payments,

@@ -2,7 +2,8 @@
 WITH labelled AS (
     SELECT
         received_at::DATE AS event_date,
-        'n_' || regexp_replace(regexp_replace(lower(event), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g')
+        'n_'
+        || regexp_replace(regexp_replace(lower(event), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g')
             AS label
     FROM web_events
 ),

@@ -10,8 +10,8 @@ SELECT
     (sum(CASE WHEN payment_method = 'gift_card' THEN amount END) * 0.01)
         ::DECIMAL(28, 2) AS gift_card_amount,
     coalesce(
-        sum(amount) FILTER (payment_method IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card'))
-        * 0.01,
+        sum(amount * 0.01)
+        FILTER (payment_method IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')),
         0
     )::DECIMAL(28, 2) AS listed_amount
 FROM raw_orders o

@@ -76,7 +76,8 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    ends = edges.select(winner.alias("winner"), F.explode(F.array("node", "neighbour")).alias("node"))
+    either_end = F.explode(F.array("node", "neighbour"))
+    ends = edges.select(winner.alias("winner"), either_end.alias("node"))
     return ends.groupBy("node").agg(F.min_by("winner", rank("winner")).alias("parent"))
 
 

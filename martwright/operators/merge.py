@@ -24,6 +24,8 @@ from martwright.columns import (
 )
 from martwright.operators.skew import lookup_join
 
+_CHANGED = "_changed"
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -68,32 +70,17 @@ def merge(
     small enough for Spark to broadcast is merged without any shuffle of the target, and skewed
     partitions of a larger join can be split.
     """
-    changeable = {name.lower() for name in to_names(options.update_columns) or source.columns}
-    unknown = changeable - set(map(str.lower, target.columns))
-    if unknown:
-        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
-    update_when = options.update_when
-    if update_when is None:
-        update_when = any_of(_differs(name, options.null_safe) for name in sorted(changeable))
-
     keys = to_names(unique_key)
-    delivered = source.withColumn("_found", F.lit(True)).alias("source")
-    pairs = target.alias("target").join(delivered, _match(keys, options.predicates), "left")
-    pairs = pairs.withColumn("_changed", F.col("_found") & to_expression(update_when))
-    changed = F.col("_changed")
-    values = [
-        F.when(changed, _source(name)).otherwise(_target(name)).alias(name)
-        if name.lower() in changeable
-        else _target(name)
-        for name in target.columns
-    ]
-    kept = pairs.select(*values, changed)
-    inserted = _unmatched(target, source, keys, options.predicates)
+    if keys:
+        kept = _updated(target, source, keys, options)
+        inserted = _unmatched(target, source, keys, options.predicates)
+    else:
+        kept, inserted = target.withColumn(_CHANGED, F.lit(False)), source
     if options.action_column:
-        action = F.when(changed, "updated").otherwise("unchanged")
+        action = F.when(F.col(_CHANGED), "updated").otherwise("unchanged")
         kept = kept.withColumn(options.action_column, action)
         inserted = inserted.withColumn(options.action_column, F.lit("inserted"))
-    return Outcome(kept.drop("_changed"), inserted)
+    return Outcome(kept.drop(_CHANGED), inserted)
 
 
 def delete_insert(target: DataFrame, source: DataFrame, unique_key: Names) -> Outcome:
@@ -119,6 +106,20 @@ def insert_overwrite(
     return Outcome(target.alias("target").where(~is_true(all_of(predicates))), source)
 
 
+def missed_updates(target: DataFrame, source: DataFrame, unique_key: Names) -> DataFrame:
+    """The keys whose rows differ only by nulls, so that a merge must be null-safe to update them.
+
+    ``stale_columns`` lists the columns that differ, separated by commas.
+    """
+    keys = to_names(unique_key)
+    seen = any_of(_differs(name, null_safe=False) for name in source.columns)
+    differing = (F.when(_differs(name, null_safe=True), name) for name in source.columns)
+    stale = F.concat_ws(",", *differing)
+    pairs = target.alias("target").join(source.alias("source"), _match(keys, ()))
+    missed = pairs.where(~is_true(seen) & (stale != ""))
+    return missed.select(*map(_target, keys), stale.alias("stale_columns"))
+
+
 def under_keys_of(target: DataFrame, source: DataFrame, unique_key: Names) -> DataFrame:
     """The target rows whose key occurs in the source: the only ones that a delivery can match."""
     keys = to_names(unique_key)
@@ -152,17 +153,40 @@ def ambiguous_keys(
     return repeated.join(under_keys_of(target, repeated, keys), keys, "left_semi")
 
 
+def _updated(
+    target: DataFrame, source: DataFrame, keys: list[str], options: MergeOptions
+) -> DataFrame:
+    """The target's rows with the source's updates, and whether each was _CHANGED."""
+    changeable = {name.lower() for name in to_names(options.update_columns) or source.columns}
+    unknown = changeable - set(map(str.lower, target.columns))
+    if unknown:
+        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
+    update_when = options.update_when
+    if update_when is None:
+        update_when = any_of(_differs(name, options.null_safe) for name in sorted(changeable))
+
+    def value(name: str) -> Column:
+        if name.lower() not in changeable:
+            return _target(name)
+        return F.when(F.col(_CHANGED), _source(name)).otherwise(_target(name)).alias(name)
+
+    delivered = source.withColumn("_found", F.lit(True)).alias("source")
+    return (
+        target.alias("target")
+        .join(delivered, _match(keys, options.predicates), "left")
+        .withColumn(_CHANGED, F.col("_found") & to_expression(update_when))
+        .select(*map(value, target.columns), _CHANGED)
+    )
+
+
 def _unmatched(
     target: DataFrame, source: DataFrame, keys: list[str], predicates: Sequence[Expression]
 ) -> DataFrame:
-    if not keys:
-        return source
-    nearby = under_keys_of(target, source, keys).alias("target")
-    keyed = source.where(_has_key(keys)).alias("source")
-    # Rows without a key bypass the join, in which they would all meet in one task.
-    return keyed.join(nearby, _match(keys, predicates), "left_anti").unionByName(
-        source.where(~_has_key(keys))
-    )
+    # Rows without a key bypass the joins, in which they would all meet in one task.
+    keyed, keyless = source.where(_has_key(keys)), source.where(~_has_key(keys))
+    nearby = target.join(keyed, keys, "left_semi").alias("target")
+    new = keyed.alias("source").join(nearby, _match(keys, predicates), "left_anti")
+    return new.unionByName(keyless)
 
 
 def _has_key(keys: list[str]) -> Column:
@@ -170,8 +194,6 @@ def _has_key(keys: list[str]) -> Column:
 
 
 def _match(keys: list[str], predicates: Sequence[Expression]) -> Column:
-    if not keys:
-        return F.lit(False)
     return all_of([*(_target(key) == _source(key) for key in keys), *predicates])
 
 

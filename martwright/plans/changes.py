@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import delete_insert
+from martwright.operators.ordering import next_row, previous_value
 from martwright.operators.reshape import latest_per_key, list_column_values
+from martwright.storage import pin
 
 
 def latest_changes(order_changes: DataFrame) -> DataFrame:
@@ -28,6 +30,26 @@ def current_orders(raw_orders: DataFrame, order_changes: DataFrame) -> DataFrame
     return delete_insert(raw_orders, saved.drop("change_id"), "id").rows()
 
 
+def status_history(order_changes: DataFrame) -> DataFrame:
+    """One row per spell that an order spent in a status, according to the log.
+
+    A spell starts with the change that sets its status and lasts until the next spell starts;
+    ``valid_to`` is null for the latest. Saves that keep the status start none.
+    """
+    changes = order_changes.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("order_id"),
+        "change_id",
+        F.col("changed_at").alias("valid_from"),
+        # Wrapped, so that a null status is carried and compared like any other.
+        F.struct("status").alias("state"),
+    )
+    compared = previous_value(changes, "before", "state", "change_id", "order_id")
+    spells = pin(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    return next_row(spells, "next", "valid_from", "change_id", "order_id").selectExpr(
+        "order_id", "change_id", "state.status", "valid_from", "next.valid_from AS valid_to"
+    )
+
+
 def current_payments(raw_payments: DataFrame, payment_batches: DataFrame) -> DataFrame:
     """The raw payments together with all that were delivered later."""
     return raw_payments.unionByName(payment_batches.select(raw_payments.columns))

@@ -27,7 +27,7 @@ METHOD_AMOUNTS = tuple(f"{method}_amount" for method in PAYMENT_METHODS)
 
 
 def order_payments(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
-    """Per ``order_id``: ``<method>_amount`` for each listed method, and ``amount`` for all of them."""
+    """Per ``order_id``: ``<method>_amount`` for each listed method, and the whole ``amount``."""
     per_method = pivot(
         "payment_method", methods, agg=total, then_value=F.col("cents"), suffix="_amount"
     )
@@ -48,7 +48,7 @@ def valued_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def customer_orders(orders: DataFrame, *more: Column) -> DataFrame:
-    """Per ``customer_id``: first and latest order date, number of orders and ``more`` aggregates."""
+    """Per ``customer_id``: first and latest order date, order count and ``more`` aggregates."""
     return orders.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),
@@ -58,7 +58,7 @@ def customer_orders(orders: DataFrame, *more: Column) -> DataFrame:
 
 
 def customer_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per ``customer_id``: ``n_payments`` and ``total_amount``; null for those of unknown orders."""
+    """Per ``customer_id``: ``n_payments`` and ``total_amount``; unknown orders count under null."""
     per_order = (
         in_cents(payments)
         .groupBy("order_id")

@@ -29,7 +29,7 @@ WEIGHT_PLACES = 5
 
 @dataclass(frozen=True)
 class ReturnScores:
-    """``order_id``, ``label`` and ``score`` of the later orders, and how well the scores rank them."""
+    """``order_id``, ``label`` and ``score`` of the later orders, and how good the scores are."""
 
     scores: DataFrame
     area_under_roc: float

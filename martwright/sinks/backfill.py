@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.columns import to_column
@@ -95,7 +95,7 @@ def insert_by_period(
     *,
     full_refresh: bool = False,
     max_slices: int | None = None,
-    slices_in_flight: int = 4,
+    slices_in_flight: int = 8,
 ) -> dict[Slice, int]:
     """Run ``model`` on each slice of ``source`` and append the results; return the rows per slice.
 
@@ -124,10 +124,13 @@ def insert_by_period(
 
         def prepare(time_slice: Slice) -> tuple[PendingLoad, int]:
             rows = sliced.where(F.col(_SLICE) == time_slice.number).drop(_SLICE)
-            load = warehouse.prepare(name, conform(model(rows, time_slice), schema))
-            return load, load.count()
+            written = Observation()
+            result = conform(model(rows, time_slice), schema)
+            load = warehouse.prepare(name, result.observe(written, F.count("*").alias("rows")))
+            return load, written.get.get("rows", 0)
 
-        filled = [slices[number] for (number,) in sorted(sliced.select(_SLICE).distinct().collect())]
+        numbers = sliced.select(_SLICE).distinct().collect()
+        filled = [slices[number] for (number,) in sorted(numbers)]
         with closing(_prepared_in_order(warehouse, filled, prepare, slices_in_flight)) as loads:
             for time_slice, (load, rows) in zip(filled, loads):
                 warehouse.commit(load)

@@ -22,7 +22,7 @@ from martwright.operators.merge import (
 )
 from martwright.operators.ordering import cluster
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
-from martwright.session import fits_one_task, side_by_side
+from martwright.session import fits_one_task
 from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
 
@@ -90,7 +90,7 @@ def load_incremental(
     Otherwise its columns are widened and extended as the delivery needs, and the strategy is
     applied. Stored rows keep their managed columns and inserted rows get new ones.
 
-    A delivery that meets no stored key is appended; any other rewrites the table.
+    Parquet files cannot be changed, so a delivery that meets a stored key rewrites the table.
 
     Raises:
         AmbiguousMerge: Several delivered rows would be merged into one stored row.
@@ -104,14 +104,8 @@ def load_incremental(
         _append(warehouse, name, target, delivery, spec, label)
         return
     with pinned(delivery) as source:
-        overlaps, _ = side_by_side(
-            warehouse.spark,
-            [
-                lambda: not under_keys_of(target, source, spec.unique_key).isEmpty(),
-                lambda: _refuse_ambiguity(name, target, source, spec),
-            ],
-        )
-        if not overlaps and not spec.merge.action_column:
+        _refuse_ambiguity(name, target, source, spec)
+        if _is_better_appended(target, source, spec):
             _append(warehouse, name, target, source, spec, label)
         elif spec.strategy == "merge":
             outcome = merge(target, source, spec.unique_key, spec.merge)
@@ -161,6 +155,13 @@ def _refuse_ambiguity(name: str, target: DataFrame, source: DataFrame, spec: Tab
             raise AmbiguousMerge(name, ambiguous)
 
 
+def _is_better_appended(target: DataFrame, source: DataFrame, spec: TableSpec) -> bool:
+    """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
+    if spec.merge.action_column or fits_one_task(target):
+        return False
+    return under_keys_of(target, source, spec.unique_key).isEmpty()
+
+
 def _append(
     warehouse: Warehouse, name: str, target: DataFrame, rows: DataFrame, spec: TableSpec, label: str
 ) -> None:

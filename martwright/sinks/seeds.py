@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.columns import quote
 from martwright.functions.casts import spark_type
@@ -66,10 +65,10 @@ def infer_seed_tables(
 @contextmanager
 def sort_lines(lines: DataFrame, tables: Mapping[str, str]) -> Iterator[dict[str, DataFrame]]:
     """Parse the lines once and give the rows of each table, the quarantine and the ledger."""
-    schemas = {table: StructType.fromDDL(columns) for table, columns in tables.items()}
     rejected = F.col("reject_reason").isNotNull()
-    parsed = parse_lines(lines, schemas)
-    with find_headers(parsed.withColumn("line_text", F.when(rejected, F.col("line_text")))) as marked:
+    only_if_rejected = F.when(rejected, F.col("line_text"))
+    parsed = parse_lines(lines, tables).withColumn("line_text", only_if_rejected)
+    with find_headers(parsed) as marked:
         body = marked.where(~F.col("is_header"))
         outputs = {
             table: body.where(~rejected & (F.col("table_name") == table))

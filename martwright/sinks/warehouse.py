@@ -42,9 +42,6 @@ class PendingLoad:
     def files(self) -> OwnFolder:
         return self.folder / _load_name(1, self.label)
 
-    def count(self) -> int:
-        return self.folder.spark.read.schema(self.schema).parquet(self.files.path).count()
-
     def discard(self) -> None:
         self.folder.remove()
 
@@ -58,7 +55,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder.at(spark, root)
         self.prefix = prefix
         self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
@@ -90,7 +87,7 @@ class Warehouse:
         return self._describe(name).get("Type", "VIEW") != "VIEW"
 
     def has_load(self, name: str, label: str) -> bool:
-        """Whether a load with this label wrote the table's current version or was appended to it."""
+        """Whether a load with this label is part of the table's current version."""
         version = self._current_version(name)
         return version is not None and version.last_child(f"{'?' * 8}-{label}") is not None
 
@@ -100,9 +97,8 @@ class Warehouse:
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet files readable by name, without copying or ever changing them."""
         self._vacate(name)
-        self.spark.catalog.createTable(
-            self.qualified(name), Folder(self.spark, path).path, "parquet", StructType.fromDDL(schema)
-        )
+        location, columns = Folder.at(self.spark, path).path, StructType.fromDDL(schema)
+        self.spark.catalog.createTable(self.qualified(name), location, "parquet", columns)
 
     def replace_view(self, name: str, query: str) -> None:
         """Publish a SQL query as a view, in place of whatever has the name."""
@@ -195,7 +191,7 @@ class Warehouse:
         details = self._describe(name)
         if details.get("Type") != "EXTERNAL":
             return None
-        version = Folder(self.spark, details["Location"])
+        version = Folder.at(self.spark, details["Location"])
         return version if version.path.startswith(f"{self._folder(name).path}/v") else None
 
     def _has_schema(self, name: str, schema: StructType) -> bool:

@@ -117,12 +117,13 @@ def record_column(table: str) -> Column:
     return to_column(f"record_{table}")
 
 
-def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+def parse_lines(lines: DataFrame, tables: Mapping[str, str]) -> DataFrame:
     """Add each line's typed record, or the ``reject_reason`` why it has none.
 
-    ``schemas`` gives the fields of each ``table_name``. The reasons are ``unknown_table``,
-    ``empty_line``, ``bad_quoting``, ``field_count`` and ``bad_value``.
+    ``tables`` gives the column definitions of each ``table_name``. The reasons are
+    ``unknown_table``, ``empty_line``, ``bad_quoting``, ``field_count`` and ``bad_value``.
     """
+    schemas = {table: StructType.fromDDL(columns) for table, columns in tables.items()}
     width = max(len(schema) for schema in schemas.values())
     fields, records, bad_values = F.col("_fields"), {}, []
     texts = {f"_text_{index}": unquote(F.get(fields, index)) for index in range(width)}
@@ -169,7 +170,7 @@ def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = N
         F.bool_and(F.when(is_value, parse_field(text, name).isNotNull())).alias(name)
         for name in FIELD_SHAPES
     ]
-    # Keeping the name among the keys leaves only fixed-width aggregates for the pass over all cells.
+    # With the name among the keys, the pass over all cells is a hash aggregate and needs no sort.
     keys, name = ["file_name", "width", "index"], F.col("column_name")
     partial = cells.groupBy(*keys, F.when(F.col("is_header"), text).alias("column_name")).agg(
         F.count_if(is_value).alias("n_values"), *fitting

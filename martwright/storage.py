@@ -6,27 +6,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+@dataclass(frozen=True)
 class Folder:
     """A folder on any Hadoop file system that the session can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(location)
-        self.path: str = self._location.toString()
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder under its full name, with the scheme of its file system."""
+        files, location = _hadoop_path(spark, path)
+        return Folder(spark, files.makeQualified(location).toString())
 
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        files, location = _hadoop_path(self.spark, self.path)
+        return files.exists(location)
 
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names in the folder that match a glob; none if the folder is missing."""
@@ -41,9 +47,9 @@ class Folder:
         """A folder inside this one whose name has never been used."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def _entries(self, pattern: str) -> Sequence:
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        return self._files.globStatus(glob) or []
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        files, glob = _hadoop_path(self.spark, f"{self.path}/{pattern}")
+        return files.globStatus(glob) or []
 
 
 class OwnFolder(Folder):
@@ -51,19 +57,23 @@ class OwnFolder(Folder):
 
     def move_to(self, destination: Folder) -> OwnFolder:
         """Rename the folder, refusing to move it into or over something that exists."""
-        if destination.exists():
+        files, old = _hadoop_path(self.spark, self.path)
+        _, new = _hadoop_path(self.spark, destination.path)
+        if files.exists(new):
             raise FileExistsError(f"{destination.path} exists; is another writer running?")
-        if not self._files.rename(self._location, destination._location):
+        if not files.rename(old, new):
             raise OSError(f"could not rename {self.path} to {destination.path}")
         return OwnFolder(self.spark, destination.path)
 
     def remove(self) -> None:
-        self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
+        files, location = _hadoop_path(self.spark, self.path)
+        files.cancelDeleteOnExit(location)
+        files.delete(location, True)
 
     def remove_at_exit(self) -> None:
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
+        files, location = _hadoop_path(self.spark, self.path)
+        files.mkdirs(location)
+        files.deleteOnExit(location)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -74,10 +84,10 @@ def shared_folder(spark: SparkSession) -> Folder:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
-        return Folder(spark, path)
+        return Folder.at(spark, path)
     if spark.sparkContext.master.split("[")[0] == "local":
-        return Folder(spark, Path(tempfile.gettempdir()).as_uri())
-    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
+        return Folder.at(spark, Path(tempfile.gettempdir()).as_uri())
+    return Folder.at(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -110,3 +120,9 @@ def _write_and_read(df: DataFrame, folder: Folder, partition_by: tuple[str, ...]
     path = f"{folder.path}/rows"
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as it wants it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

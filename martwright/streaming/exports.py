@@ -21,7 +21,7 @@ def ingest_exports(
     schema: str = "raw",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each new file to the tables that :func:`martwright.sinks.seeds.load_seeds` replaces."""
+    """Append each new file to its table, the quarantine of rejected lines and the file ledger."""
 
     def apply(delivery: Delivery) -> None:
         with sort_lines(delivery.rows, tables) as outputs:

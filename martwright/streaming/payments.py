@@ -67,8 +67,8 @@ def with_failed_checks(payments: DataFrame, known_orders: DataFrame) -> DataFram
     ``known_orders`` has an ``id`` column, whose values may repeat.
     """
     asked_for = payments.select("order_id").distinct()
-    known = lookup_join(known_orders.selectExpr("id AS order_id"), asked_for, "order_id", "left_semi")
-    known = known.distinct().withColumn("_known", F.lit(True))
+    order_ids = known_orders.selectExpr("id AS order_id", "true AS _known")
+    known = lookup_join(order_ids, asked_for, "order_id", "left_semi").distinct()
     rules = {
         "id_null": F.col("id").isNull(),
         "amount_null": F.col("amount").isNull(),

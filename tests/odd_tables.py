@@ -104,7 +104,9 @@ def odd_tables(seed=7):
     batches, steps, invocations = [1, 2, 5], ["orders", "customers"], list("abcdefg")
     maybe_times, flags = [None, *TIMES], [None, True, False, False]
     events = [None, "", "view", "View", "purchase", "purchase", "add-to  cart", "add_to_cart", "?"]
-    emails = [None, "", " ", "none", "a@@b", " A@X.example", *(f"{c}@x.example" for c in "abcdefgh")]
+    emails = [None, "", " ", "none", "a@@b", " A@X.example"]
+    emails += [f"{letter}@x.example" for letter in "abcdefgh"]
+    place, trial_months = (DEGREES, DEGREES), [None, 0, 1, -13]
     addresses = [None, None, "", *(f"2001:db8::{number}" for number in range(25))]
     cities = [None, "", "n/a", "Unknown", "test", "Port - Ulv", "port ulv", "İz é ", "K"]
     attempt_statuses, results = ["entry", "end", "success", "error"], [None, "error", "success"]
@@ -125,12 +127,12 @@ def odd_tables(seed=7):
             for number, line in enumerate(lines, 1)
         ],
         "web_events": with_copies(
-            rows(range(200), users, events, maybe_times, TIMES, URLS, URLS, orders, DEGREES, DEGREES)
+            rows(range(200), users, events, maybe_times, TIMES, URLS, URLS, orders, *place)
         ),
         "customer_profiles": rows(
             range(60),
             *(users, NAMES, NAMES, emails, addresses, maybe_times, flags, NAMES, cities),
-            *(DEGREES, DEGREES, [None, 0, 1, -13], NUMBERS, NUMBERS, LOGINS, ["AUD"], [None], flags),
+            *(*place, trial_months, NUMBERS, NUMBERS, LOGINS, ["AUD"], [None], flags),
         ),
         "subscription_periods": with_copies(
             rows(rng.choices(range(12), k=40), users, NAMES, DATES, DATES)

@@ -60,13 +60,23 @@ def test_late_rows_wait_for_a_full_refresh(warehouse, source, table):
     assert_rows(warehouse.read(NAME), *rows(*IN_RANGE, "2024-02-02"))
 
 
+def test_slices_that_the_model_empties_count_as_zero(warehouse, source):
+    def repeated_moments(events, _):
+        return events.groupBy("moment").count().where("count > 1").join(events, "moment")
+
+    for model in (repeated_moments, lambda events, _: events.where("false")):
+        inserted = insert_by_period(warehouse, NAME, source, MONTHLY, model, full_refresh=True)
+        assert list(inserted.values()) == [0] * 4
+
+
 def test_a_table_that_is_past_the_stop_date_takes_no_slice(warehouse, source, table):
     warehouse.replace_table(NAME, table("moment timestamp_ntz", *rows("2025-01-01")))
     assert insert_by_period(warehouse, NAME, source, MONTHLY) == {}
 
 
 def test_without_a_stop_date_the_backfill_runs_until_now(source):
-    plan = period_boundaries(source.limit(0), Backfill("moment", "2024-01-01", period="year")).first()
+    yearly = Backfill("moment", "2024-01-01", period="year")
+    plan = period_boundaries(source.limit(0), yearly).first()
     assert plan.start_timestamp == at("2024-01-01")
     assert plan.num_periods == plan.stop_timestamp.year - 2023
 

@@ -65,8 +65,8 @@ def test_recency(table):
         return table("t timestamp_ntz", *((moment and at(moment),) for moment in moments))
 
     check = checks.Recency("t", "day", 1, as_of="2024-03-11 02:30")
-    stale = loaded("2024-03-10 02:29", "2020-01-01")
-    assert failures(check, loaded("2024-03-10 02:30"), stale, loaded(None), loaded()) == (0, 1, 0, 0)
+    fresh, stale = loaded("2024-03-10 02:30"), loaded("2024-03-10 02:29", "2020-01-01")
+    assert failures(check, fresh, stale, loaded(None), loaded()) == (0, 1, 0, 0)
     assert_rows(check.violations(stale), (at("2024-03-10 02:29"), at("2024-03-10 02:30")))
     assert failures(checks.Recency("t", "hour", 1), stale, loaded("2999-01-01")) == (1, 0)
 
@@ -103,9 +103,8 @@ def test_sequence_checks_look_across_tasks(spark, splitting):
     assert_rows(checks.SequentialValues("v").violations(values), (8, 6), *[(29, 29)] * 30)
     touching = checks.MutuallyExclusiveRanges("v", "v + 1", "everyone", gaps="not_allowed")
     clashes = touching.violations(values.withColumn("everyone", F.lit(None).cast("int")))
-    assert_rows(
-        clashes.drop("everyone"), (6, 7, 8), *[(29, 30, 29)] * 30, (29, 30, None), (None, None, None)
-    )
+    at_the_end = [(29, 30, None), (None, None, None)]
+    assert_rows(clashes.drop("everyone"), (6, 7, 8), *[(29, 30, 29)] * 30, *at_the_end)
 
 
 def test_a_suite_runs_on_past_checks_that_cannot_run(table):

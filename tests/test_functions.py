@@ -101,7 +101,8 @@ def test_dateadd(value, part, count, start, expected):
 def test_one_microsecond_can_cross_every_boundary(value, part, sunday_new_year):
     after = at(sunday_new_year)
     first, second = map(M.timestamp_literal, (after - timedelta(microseconds=1), after))
-    assert value(F.array(M.datediff(first, second, part), M.datediff(second, first, part))) == [1, -1]
+    both_ways = F.array(M.datediff(first, second, part), M.datediff(second, first, part))
+    assert value(both_ways) == [1, -1]
 
 
 def test_datediff_weeks_and_skipped_hours(value):
@@ -175,7 +176,7 @@ def test_url_pieces(table, url, host, path, source):
 
 
 def test_pivot_with_other_aggregates_comparisons_and_names(table):
-    shirts = table("colour string, size int", ("it's red", 1), ("it's red", 1), ("v1.0", 3), (None, 5))
+    shirts = table("colour string, size int", *[("it's red", 1)] * 2, ("v1.0", 3), (None, 5))
     wide = shirts.agg(
         *M.pivot("colour", ["v1.0", "green"]),
         *M.pivot(

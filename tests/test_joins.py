@@ -18,7 +18,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result_even_across_key_types(table, splitting, skewed, how):
-    lookup = table("key long, name string", (7, "hot"), (10, "cold"), (None, "null"), (11, "unused"))
+    lookup = table("key long, name string", (7, "hot"), (10, "cold"), (None, "null"), (11, "idle"))
     salted = lookup_join(skewed, lookup, "key", how)
     assert "_salt" in plan_of(salted)
     assert_rows(salted, *skewed.join(lookup, "key", how).collect())

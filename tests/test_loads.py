@@ -67,7 +67,7 @@ def test_large_loads_number_and_cluster_across_tasks(load, splitting):
     assert_rows(merged, *((k, "new", None, k // 2 + 1 + 20 * (k % 2)) for k in range(40)))
 
 
-def test_a_delivery_of_new_keys_rewrites_no_file(load):
+def test_a_delivery_of_new_keys_rewrites_no_file_of_a_large_table(load, splitting):
     files = set(load(KEYED, (1, "x", "x")).inputFiles())
     extended = load(KEYED, (2, "y", "y"), (2, "y", "y"))
     assert files < set(extended.inputFiles())
@@ -117,7 +117,7 @@ def test_deliveries_may_lack_and_add_columns(load, mode, added):
 
 
 @pytest.mark.parametrize(
-    "stored_type, old, new_type, new, widened, old_widened",
+    "stored_type, old, new_type, new, widened, old_after",
     [
         ("smallint", -1, "bigint", 2**40, "bigint", -1),
         ("bigint", 2**40, "int", 1, "bigint", 2**40),
@@ -129,11 +129,11 @@ def test_deliveries_may_lack_and_add_columns(load, mode, added):
         ("date", date(2024, 3, 10), "timestamp_ntz", at("2024-03-10 02:30"), "timestamp_ntz", None),
     ],
 )
-def test_columns_widen_without_a_rewrite(load, stored_type, old, new_type, new, widened, old_widened):
+def test_columns_widen_without_a_rewrite(load, stored_type, old, new_type, new, widened, old_after):
     files = set(load(TableSpec(), (old,), schema=f"v {stored_type}").inputFiles())
     both = load(TableSpec(), (new,), schema=f"v {new_type}")
     assert both.dtypes == [("v", widened)] and files < set(both.inputFiles())
-    assert_rows(both, (old_widened or at(str(old)),), (new,))
+    assert_rows(both, (old_after or at(str(old)),), (new,))
     assert_rows(both.where(f"v = CAST('{new}' AS {widened})"), (new,))
 
 
@@ -150,7 +150,7 @@ def test_a_view_is_replaced_by_a_table_with_managed_columns(load, warehouse):
     assert_rows(load(KEYED, (2, "x", "x")), (2, "x", "x", 1))
 
 
-def test_an_attached_table_is_taken_over_without_touching_its_files(load, warehouse, table, tmp_path):
+def test_an_attached_table_is_copied_in_rather_than_added_to(load, warehouse, table, tmp_path):
     outside = str(tmp_path / "outside")
     table(SCHEMA, (1, "x", "x")).write.parquet(outside)
     warehouse.attach(NAME, outside, SCHEMA)

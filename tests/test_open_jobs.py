@@ -45,7 +45,8 @@ def test_groups_form_across_tasks_along_a_chain_and_around_a_hub(table, splittin
     chain = [(ids[n], f"a{n // 2}", f"b{(n + 1) // 2}") for n in range(40)]
     hub = [(row_id, "shared", None) for row_id in ids[40:68]]
     rows = [*chain, *hub, (ids[68], None, "shared"), (ids[69], None, None)]
-    linked = linked_groups(table("id long, a string, b string", *rows), "id", [F.col("a"), F.col("b")])
+    profiles = table("id long, a string, b string", *rows)
+    linked = linked_groups(profiles, "id", [F.col("a"), F.col("b")])
     assert_rows(linked, *groups_by_brute_force(rows))
 
 
@@ -109,7 +110,8 @@ def test_every_later_settled_order_gets_a_probability(spark, data_dir):
         SELECT id, (status <> 'completed')::INTEGER FROM raw_orders
         WHERE order_date >= '2024-03-01' AND status IN ('completed', 'returned', 'return_pending')
     """
-    assert_rows(scores.where("score BETWEEN 0 AND 1").drop("score"), *tuples(run_sql(data_dir, sql)))
+    in_range = scores.where("score BETWEEN 0 AND 1")
+    assert_rows(in_range.drop("score"), *tuples(run_sql(data_dir, sql)))
 
 
 def test_return_scores_rank_held_out_orders_and_ignore_their_labels(spark, medium_data):
@@ -160,7 +162,8 @@ def test_as_many_segments_are_used_as_there_are_distinct_customers(table, values
         "customer_lifetime_value decimal(28,2)",
         *((number, AS_OF, 1, Decimal(10_000 + value)) for number, value in enumerate(values)),
     )
-    assert len({row.segment for row in segment_customers(mart, AS_OF).collect()}) == len(set(values))
+    used = {row.segment for row in segment_customers(mart, AS_OF).collect()}
+    assert len(used) == len(set(values))
 
 
 def test_copied_table_gets_its_managed_columns(spark, data_dir):

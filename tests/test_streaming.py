@@ -58,7 +58,8 @@ def feed(spark, table, tmp_path, crash_after):
 
 
 def test_an_older_change_never_overwrites_a_newer_one(warehouse, feed, raw_orders):
-    newer, older = (5, 1, NOON, 1, None, DAY, "shipped", "app"), (4, 2, NOON, 1, 10, DAY, "old", None)
+    newer = (5, 1, NOON, 1, None, DAY, "shipped", "app")
+    older = (4, 2, NOON, 1, 10, DAY, "placed", None)
     draft, new = (6, 2, NOON, None, 10, DAY, "draft", None), (7, 2, NOON, 3, 30, DAY, None, "web")
     feed(
         SCHEMAS["order_changes"],
