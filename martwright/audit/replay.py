@@ -26,7 +26,7 @@ from martwright.operators.reshape import latest_per_key
 from martwright.operators.skew import lookup_join
 from martwright.session import side_by_side
 from martwright.sinks.warehouse import Warehouse
-from martwright.storage import pin
+from martwright.storage import pin_if_large
 
 STEP_HOOKS = ("entry", "exit", "result")
 STEP = ["run_id", "step_id"]
@@ -71,7 +71,7 @@ def apply_step_calls(details: DataFrame, calls: DataFrame) -> DataFrame:
 
     Calls without a run or a step change nothing.
     """
-    patches = _attempt_patches(details, calls)
+    patches = pin_if_large(_attempt_patches(details, calls))
     ending = ("step_end", "status", "step_metadata")
     added = patches.where("is_new").select(
         *ATTEMPT, "began.step_start", *(f"ended.{name}" for name in ending)
@@ -116,7 +116,7 @@ def close_runs(headers: DataFrame, calls: DataFrame) -> DataFrame:
 
 def replay(warehouse: Warehouse, headers: DataFrame, details: DataFrame, calls: DataFrame) -> None:
     """Store both audit tables as they are after all of the calls."""
-    opened = headers.unionByName(pin(new_headers(headers, calls)))
+    opened = headers.unionByName(pin_if_large(new_headers(headers, calls)))
     store_calls(warehouse, opened, details, calls)
 
 
@@ -161,7 +161,7 @@ def _attempt_patches(details: DataFrame, calls: DataFrame) -> DataFrame:
     stored = details.groupBy(*STEP).agg(
         F.lit(False).alias("is_call"), F.max("version_id").alias("attempts")
     )
-    sequence = pin(effects.unionByName(stored, allowMissingColumns=True))
+    sequence = pin_if_large(effects.unionByName(stored, allowMissingColumns=True))
     numbered = running_total(sequence, "version", "attempts", ["is_call", "call_id"], STEP)
     return (
         numbered.where("is_call")

@@ -16,7 +16,7 @@ from martwright.plans.marts import customer_orders, customer_payments, customers
 from martwright.plans.segments import segment_customers
 from martwright.sources.generators import generate_series
 from martwright.sources.tables import read_table
-from martwright.storage import pin
+from martwright.storage import pin_if_large
 
 
 def orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def generate_series_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFra
     """For every number up to the greatest order count, the users with at least that many orders."""
     orders = read_table(spark, data_dir, "raw_orders").dropna(subset="user_id")
     per_user = orders.groupBy("user_id").agg(F.count("*").alias("generated_number"))
-    exactly = pin(per_user.groupBy("generated_number").agg(F.count("*").alias("n_customers")))
+    users = F.count("*").alias("n_customers")
+    exactly = pin_if_large(per_user.groupBy("generated_number").agg(users))
     most = exactly.agg(F.max("generated_number")).first()[0]
     if most is None:
         return exactly

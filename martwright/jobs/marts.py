@@ -22,7 +22,7 @@ from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import load_incremental
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table
-from martwright.storage import pin
+from martwright.storage import pin_if_large
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +130,7 @@ def _reloaded_orders_mart(spark: SparkSession, data_dir: str, full_refresh: bool
 def _later_orders_model(spark: SparkSession, data_dir: str) -> DataFrame:
     table = partial(read_table, spark, data_dir)
     # The mart reads the order ids several times to find hot keys and number its rows.
-    orders = pin(current_orders(table("raw_orders"), table("order_changes")))
+    orders = pin_if_large(current_orders(table("raw_orders"), table("order_changes")))
     payments = current_payments(table("raw_payments"), table("payment_batches"))
     return orders_model(STG_ORDERS.transform(orders), STG_PAYMENTS.transform(payments))
 

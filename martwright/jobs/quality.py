@@ -15,7 +15,7 @@ from martwright.operators.sets import stack, union_relations
 from martwright.operators.skew import lookup_join
 from martwright.plans.marts import METHOD_AMOUNTS, ORDER_STATUSES, orders_model
 from martwright.sources.tables import read_table
-from martwright.storage import pin
+from martwright.storage import pin, pin_if_large
 
 log = logging.getLogger(__name__)
 
@@ -179,7 +179,8 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sequential_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's outages: hours with events that follow an hour without any."""
     events = read_table(spark, data_dir, "web_events")
-    hours = pin(events.select(date_trunc("hour", "received_at").alias("received_hour")).distinct())
+    hour = date_trunc("hour", "received_at").alias("received_hour")
+    hours = pin_if_large(events.select(hour).distinct())
     return checks.SequentialValues("received_hour", datepart="hour").violations(hours)
 
 

@@ -22,7 +22,7 @@ from martwright.columns import (
     to_expression,
     to_names,
 )
-from martwright.operators.skew import lookup_join
+from martwright.operators.skew import lookup_join, under_keys_of
 
 _CHANGED = "_changed"
 
@@ -120,12 +120,6 @@ def missed_updates(target: DataFrame, source: DataFrame, unique_key: Names) -> D
     return missed.select(*map(_target, keys), stale.alias("stale_columns"))
 
 
-def under_keys_of(target: DataFrame, source: DataFrame, unique_key: Names) -> DataFrame:
-    """The target rows whose key occurs in the source: the only ones that a delivery can match."""
-    keys = to_names(unique_key)
-    return target.join(source.select(*map(to_column, keys)).distinct(), keys, "left_semi")
-
-
 def repeats_a_key(source: DataFrame, unique_key: Names) -> bool:
     """Whether a key without nulls occurs twice; if not, no merge of the source is ambiguous."""
     keys = to_names(unique_key)

@@ -44,14 +44,18 @@ def ascending(keys: Names) -> list[Column]:
     return [to_column(key).asc_nulls_last() for key in to_names(keys)]
 
 
-def cluster(df: DataFrame, keys: Names) -> DataFrame:
-    """Sort the rows into partitions whose key ranges overlap at most in an edge value.
+def cluster(df: DataFrame, keys: Names, like: DataFrame | None = None) -> DataFrame:
+    """Sort the rows into even partitions whose key ranges overlap at most in an edge value.
 
-    The input partition breaks ties, so even rows with one and the same key are spread out.
+    ``repartitionByRange`` would compute all columns once more to sample them. This samples only
+    the keys, or those of ``like``: a table that is cheaper to read and has about the same keys.
     """
-    origin = df.withColumn(_TIE, F.spark_partition_id())
-    ranges = origin.repartitionByRange(*ascending(keys), F.col(_TIE)).drop(_TIE)
-    return ranges.sortWithinPartitions(*ascending(keys))
+    # The input partition breaks ties, so even rows with one and the same key are spread out.
+    origin, order = F.hash(F.spark_partition_id()), [*to_names(keys), _TIE]
+    measured = (df if like is None else like).select(*map(to_column, to_names(keys)))
+    edges = _sample_keys(measured.withColumn(_TIE, origin), order, _count(measured))[1::2]
+    blocks = _Blocks(df.withColumn(_TIE, origin), [], order, edges)
+    return blocks.partitioned().drop(_BLOCK, _TIE).sortWithinPartitions(*ascending(keys))
 
 
 def number_rows(
@@ -136,13 +140,13 @@ class _Blocks:
 
     @classmethod
     def cut(cls, df: DataFrame, group: list[str], order: list[str]) -> _Blocks:
-        total = 0 if fits_one_task(df) else df.count()
-        edges = _sample_edges(df, group + order, total)
-        if len(set(edges)) < len(edges):
-            # One key fills more than a block. Only a stored row id can cut through it.
+        total = _count(df)
+        keys = _sample_keys(df, group + order, total)
+        if len(set(keys)) < len(keys):
+            # One key fills about a block or more. Only a stored row id can cut through it.
             df, order = pin(df.withColumn(_TIE, F.monotonically_increasing_id())), [*order, _TIE]
-            edges = _sample_edges(df, group + order, total)
-        return cls(df, group, order, edges)
+            keys = _sample_keys(df, group + order, total)
+        return cls(df, group, order, edges=keys[1::2])
 
     def placed(self) -> DataFrame:
         """The rows with their _BLOCK: the number of edges at or below their key.
@@ -222,11 +226,16 @@ class _Blocks:
         return self.rows.select(_comparable(keys)).schema[0].dataType
 
 
-def _sample_edges(df: DataFrame, keys: list[str], total: int) -> list[str]:
-    """Fewer than MAX_BLOCKS evenly spaced keys; none if the ``total`` rows suit one task.
+def _count(df: DataFrame) -> int:
+    """The number of rows, or 0 if they are plainly too few to be split."""
+    return 0 if fits_one_task(df) else df.count()
 
-    The size of the sample depends on the number of blocks alone. It only balances the blocks:
-    any edges at all give the same results.
+
+def _sample_keys(df: DataFrame, keys: list[str], total: int) -> list[str]:
+    """The sorted keys at every half block, so that every second one is an edge.
+
+    There are at most MAX_BLOCKS blocks, and the size of the sample depends on their number alone.
+    It only balances them: any edges at all give the same results.
     """
     spark = df.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / TARGET_BLOCK_ROWS))
@@ -237,10 +246,12 @@ def _sample_edges(df: DataFrame, keys: list[str], total: int) -> list[str]:
     sample = df.select(*map(to_column, dict.fromkeys(keys))).sample(fraction, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(_comparable(keys))).alias("keys"))
 
-    def edge(number: Column) -> Column:
-        return F.to_json(F.get("keys", (number / blocks * F.size("keys")).cast("int")), _EXACT_JSON)
+    def key_at(half_block: Column) -> Column:
+        index = (half_block / (2 * blocks) * F.size("keys")).cast("int")
+        return F.to_json(F.get("keys", index), _EXACT_JSON)
 
-    return in_order.select(F.transform(F.sequence(F.lit(1), F.lit(blocks - 1)), edge)).first()[0]
+    half_blocks = F.sequence(F.lit(1), F.lit(2 * blocks - 1))
+    return in_order.select(F.transform(half_blocks, key_at)).first()[0]
 
 
 def _parse(edges: list[str], fields: StructType) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,51 +10,49 @@ from martwright.session import fits_one_task, min_task_rows
 
 # Every key outside the 1,000 most frequent ones holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
-_SALT = "_salt"
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key, salting frequent keys.
+    """Join ``rows`` to a ``lookup`` that has at most one row per key, without gathering hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregated lookup does not. So the frequent keys of ``rows``, null among them, are found in
-    a sample. Their rows are spread over several salts and their lookup row is repeated for each.
-    The sample decides only where rows are joined, never which; without frequent keys this is a
-    plain join.
+    a sample. Their rows stay where they are and meet a broadcast of their few lookup rows, while
+    all other rows take an ordinary join. The sample decides only how a row is joined, never
+    whether.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how!r} join")
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup is one of the joins {LOOKUP_JOINS}, not {how!r}")
     keys = to_names(on)
-    if fits_one_task(rows):
-        return rows.join(lookup, keys, how)
-    fingerprint = _fingerprint(rows, lookup, keys)
-    hot, salts = _hot_values(rows, fingerprint)
-    if not hot:
+    is_hot = None if fits_one_task(rows) else _hot_key_test(rows, lookup, keys)
+    if is_hot is None:
         return rows.join(lookup, keys, how)
-    is_hot = fingerprint.isin(hot)
-    # Unlike a hash of the row, the input partition also tells identical copies apart.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, salt)
-    return salted.join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).union(hot)
+
+
+def under_keys_of(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
+    """The rows whose key occurs in ``other``. Keys may repeat on both sides.
 
+    Narrowing a large table like this before joining it to a small one spares it a shuffle.
+    """
+    keys = to_names(on)
+    return lookup_join(rows, other.select(*map(to_column, keys)).distinct(), keys, "left_semi")
 
-def _fingerprint(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
-    """A hash of the key that is equal on both sides even if their types differ."""
+
+def _hot_key_test(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column | None:
+    """True for the up to MAX_HOT_KEYS keys with more rows than a task should take, if any."""
     columns = [to_column(key) for key in keys]
+    # Equal keys must hash alike on both sides, even if their types differ.
     common = rows.select(columns).union(lookup.select(columns)).schema
-    return F.xxhash64(*(column.cast(field.dataType) for column, field in zip(columns, common)))
-
+    key_hash = F.xxhash64(*(column.cast(field.dataType) for column, field in zip(columns, common)))
 
-def _hot_values(df: DataFrame, value: Column) -> tuple[list[int], int]:
-    """The values with more rows than a task should take, and the tasks that the largest needs."""
-    limit = min_task_rows(df.sparkSession)
+    limit = min_task_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = df.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    counts = rows.select(columns).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     frequent = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    hot = frequent.limit(MAX_HOT_KEYS).collect()
-    largest = hot[0]["count"] / fraction if hot else 0
-    return [row["value"] for row in hot], min(MAX_SALTS, math.ceil(largest / limit))
+    hashes = [row["hash"] for row in frequent.limit(MAX_HOT_KEYS).collect()]
+    return key_hash.isin(hashes) if hashes else None

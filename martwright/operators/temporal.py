@@ -14,7 +14,7 @@ from martwright.functions.dates import dateadd
 from martwright.operators.ordering import previous_value
 from martwright.operators.sets import stack
 from martwright.sources.generators import date_spine
-from martwright.storage import pin
+from martwright.storage import pin_if_large
 
 
 def as_of_join(
@@ -44,7 +44,7 @@ def as_of_join(
         F.struct(*map(to_column, [on, *to_names(tie_break)])).alias("_rank"),
     )
     # Left rows have no rank, so they sort after the offers of their own time.
-    sequence = pin(left.unionByName(offers, allowMissingColumns=True))
+    sequence = pin_if_large(left.unionByName(offers, allowMissingColumns=True))
     carried = previous_value(sequence, "_match", "_offer", [on, "_rank"], by)
 
     match, usable = F.col("_match"), matchable

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.merge import delete_insert
 from martwright.operators.ordering import next_row, previous_value
 from martwright.operators.reshape import latest_per_key, list_column_values
-from martwright.storage import pin
+from martwright.storage import pin_if_large
 
 
 def latest_changes(order_changes: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def status_history(order_changes: DataFrame) -> DataFrame:
         F.struct("status").alias("state"),
     )
     compared = previous_value(changes, "before", "state", "change_id", "order_id")
-    spells = pin(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    spells = pin_if_large(compared.where("state IS DISTINCT FROM before").drop("before"))
     return next_row(spells, "next", "valid_from", "change_id", "order_id").selectExpr(
         "order_id", "change_id", "state.status", "valid_from", "next.valid_from AS valid_to"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +18,10 @@ from martwright.operators.merge import (
     insert_overwrite,
     merge,
     repeats_a_key,
-    under_keys_of,
 )
 from martwright.operators.ordering import cluster
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
+from martwright.operators.skew import under_keys_of
 from martwright.session import fits_one_task
 from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
@@ -55,6 +55,11 @@ class TableSpec:
         if self.on_schema_change not in SCHEMA_CHANGE_MODES:
             raise ValueError(f"on_schema_change must be one of {SCHEMA_CHANGE_MODES}")
 
+    @property
+    def id_order(self) -> Names:
+        """The columns along which inserted rows get their identity values."""
+        return self.cluster_by or self.unique_key
+
 
 class AmbiguousMerge(ValueError):
     """Several delivered rows match one stored row. ``keys`` lists the keys concerned."""
@@ -99,19 +104,19 @@ def load_incremental(
     if full_refresh or not warehouse.is_table(name):
         write_table(warehouse, name, rows, spec, label)
         return
-    target, delivery = _aligned(warehouse.read(name), rows, spec)
+    load = _Load.plan(warehouse, name, rows, spec, label)
     if not spec.unique_key:
-        _append(warehouse, name, target, delivery, spec, label)
+        load.append()
         return
-    with pinned(delivery) as source:
-        _refuse_ambiguity(name, target, source, spec)
-        if _is_better_appended(target, source, spec):
-            _append(warehouse, name, target, source, spec, label)
+    with pinned(load.source) as source:
+        load = replace(load, source=source)
+        load.refuse_ambiguity()
+        if load.is_better_appended():
+            load.append()
         elif spec.strategy == "merge":
-            outcome = merge(target, source, spec.unique_key, spec.merge)
-            _rewrite(warehouse, name, outcome, spec, label)
+            load.rewrite(merge(load.target, source, spec.unique_key, spec.merge))
         else:
-            _rewrite(warehouse, name, delete_insert(target, source, spec.unique_key), spec, label)
+            load.rewrite(delete_insert(load.target, source, spec.unique_key))
 
 
 def overwrite_where(
@@ -125,57 +130,68 @@ def overwrite_where(
     if not warehouse.is_table(name):
         write_table(warehouse, name, rows, spec)
         return
-    target, source = _aligned(warehouse.read(name), rows, spec)
-    _rewrite(warehouse, name, insert_overwrite(target, source, predicates), spec, DEFAULT_LABEL)
-
-
-def _aligned(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The table and the delivery in the schema that the table has after the load."""
-    missing = {column.name.lower() for column in spec.managed} - set(map(str.lower, stored.columns))
-    if missing:
-        raise ValueError(f"adding the managed columns {sorted(missing)} takes a full refresh")
-    schema = evolve_schema(stored.schema, rows.schema, spec.on_schema_change)
-    return conform(stored, schema), conform(rows, schema, fill_missing=False)
+    load = _Load.plan(warehouse, name, rows, spec, DEFAULT_LABEL)
+    load.rewrite(insert_overwrite(load.target, load.source, predicates))
+
+
+@dataclass(frozen=True)
+class _Load:
+    """A stored table and a delivery for it, both in the schema that the table has afterwards."""
+
+    warehouse: Warehouse
+    name: str
+    target: DataFrame
+    source: DataFrame
+    spec: TableSpec
+    label: str
+
+    @classmethod
+    def plan(
+        cls, warehouse: Warehouse, name: str, rows: DataFrame, spec: TableSpec, label: str
+    ) -> _Load:
+        stored = warehouse.read(name)
+        present = {column.lower() for column in stored.columns}
+        missing = [column.name for column in spec.managed if column.name.lower() not in present]
+        if missing:
+            raise ValueError(f"adding the managed columns {missing} takes a full refresh")
+        schema = evolve_schema(stored.schema, rows.schema, spec.on_schema_change)
+        target, source = conform(stored, schema), conform(rows, schema, fill_missing=False)
+        return cls(warehouse, name, target, source, spec, label)
+
+    def refuse_ambiguity(self) -> None:
+        key = self.spec.unique_key
+        if self.spec.strategy == "merge" and repeats_a_key(self.source, key):
+            keys = pin(ambiguous_keys(self.target, self.source, key, self.spec.merge.predicates))
+            if not keys.isEmpty():
+                raise AmbiguousMerge(self.name, keys)
+
+    def is_better_appended(self) -> bool:
+        """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
+        if self.spec.merge.action_column or fits_one_task(self.target):
+            return False
+        return under_keys_of(self.target, self.source, self.spec.unique_key).isEmpty()
+
+    def append(self) -> None:
+        rows = _ready_to_insert(self.source, self.spec, self.target)
+        self.warehouse.append(self.name, conform(rows, self.target.schema), self.label)
+
+    def rewrite(self, outcome: Outcome) -> None:
+        spec, inserted = self.spec, outcome.inserted
+        read_again = has_identity(spec.managed) and not fits_one_task(inserted)
+        with pinned(inserted) if read_again else nullcontext(inserted) as inserted:
+            inserted = add_managed_columns(inserted, spec.managed, spec.id_order, self.target)
+            rows = replace(outcome, inserted=inserted).rows()
+            if spec.cluster_by:
+                unmerged = Outcome(self.target, self.source).rows()
+                rows = cluster(rows, spec.cluster_by, like=unmerged)
+            self.warehouse.replace_table(self.name, rows, self.label)
 
 
 def _ready_to_insert(
     rows: DataFrame, spec: TableSpec, stored: DataFrame | None = None
 ) -> DataFrame:
-    rows = add_managed_columns(rows, spec.managed, spec.cluster_by or spec.unique_key, stored)
+    rows = add_managed_columns(rows, spec.managed, spec.id_order, stored)
     # Numbering leaves the rows clustered already.
     if spec.cluster_by and not has_identity(spec.managed):
         return cluster(rows, spec.cluster_by)
     return rows
-
-
-def _refuse_ambiguity(name: str, target: DataFrame, source: DataFrame, spec: TableSpec) -> None:
-    if spec.strategy == "merge" and repeats_a_key(source, spec.unique_key):
-        ambiguous = pin(ambiguous_keys(target, source, spec.unique_key, spec.merge.predicates))
-        if not ambiguous.isEmpty():
-            raise AmbiguousMerge(name, ambiguous)
-
-
-def _is_better_appended(target: DataFrame, source: DataFrame, spec: TableSpec) -> bool:
-    """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
-    if spec.merge.action_column or fits_one_task(target):
-        return False
-    return under_keys_of(target, source, spec.unique_key).isEmpty()
-
-
-def _append(
-    warehouse: Warehouse, name: str, target: DataFrame, rows: DataFrame, spec: TableSpec, label: str
-) -> None:
-    warehouse.append(name, conform(_ready_to_insert(rows, spec, target), target.schema), label)
-
-
-def _rewrite(
-    warehouse: Warehouse, name: str, outcome: Outcome, spec: TableSpec, label: str
-) -> None:
-    read_again = has_identity(spec.managed) and not fits_one_task(outcome.inserted)
-    with pinned(outcome.inserted) if read_again else nullcontext(outcome.inserted) as inserted:
-        order = spec.cluster_by or spec.unique_key
-        inserted = add_managed_columns(inserted, spec.managed, order, warehouse.read(name))
-        rows = Outcome(outcome.kept, inserted).rows()
-        if spec.cluster_by:
-            rows = cluster(rows, spec.cluster_by)
-        warehouse.replace_table(name, rows, label)

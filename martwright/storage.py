@@ -13,6 +13,8 @@ from typing import Self
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import fits_one_task
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -106,6 +108,11 @@ def pin(df: DataFrame, *partition_by: str) -> DataFrame:
     return _write_and_read(df, scratch_folder(df.sparkSession), partition_by)
 
 
+def pin_if_large(df: DataFrame) -> DataFrame:
+    """:func:`pin` repeatable rows that are read several times, unless recomputing is cheaper."""
+    return df if fits_one_task(df) else pin(df)
+
+
 @contextmanager
 def pinned(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`pin`, for rows that are needed only until the block ends."""

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.merge import under_keys_of
-from martwright.operators.skew import lookup_join
+from martwright.operators.skew import lookup_join, under_keys_of
 from martwright.plans.marts import PAYMENT_METHODS, customer_payments
 from martwright.plans.money import MONEY
 from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
@@ -66,9 +65,8 @@ def with_failed_checks(payments: DataFrame, known_orders: DataFrame) -> DataFram
 
     ``known_orders`` has an ``id`` column, whose values may repeat.
     """
-    asked_for = payments.select("order_id").distinct()
     order_ids = known_orders.selectExpr("id AS order_id", "true AS _known")
-    known = lookup_join(order_ids, asked_for, "order_id", "left_semi").distinct()
+    known = under_keys_of(order_ids, payments, "order_id").distinct()
     rules = {
         "id_null": F.col("id").isNull(),
         "amount_null": F.col("amount").isNull(),

@@ -1,4 +1,4 @@
-"""Salted lookups, as-of joins and coverage counts."""
+"""Lookups with hot keys, as-of joins and coverage counts."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.skew import lookup_join
 from martwright.operators.temporal import as_of_join, count_active_per_day
-from tests.support import assert_rows, at, plan_of, settings
+from tests.support import assert_rows, at, plan_of
 
 
 @pytest.fixture
@@ -17,21 +17,22 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_result_even_across_key_types(table, splitting, skewed, how):
+def test_hot_keys_change_no_result_even_across_key_types(table, splitting, skewed, how):
     lookup = table("key long, name string", (7, "hot"), (10, "cold"), (None, "null"), (11, "idle"))
-    salted = lookup_join(skewed, lookup, "key", how)
-    assert "_salt" in plan_of(salted)
-    assert_rows(salted, *skewed.join(lookup, "key", how).collect())
+    joined = lookup_join(skewed, lookup, "key", how)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert_rows(joined, *skewed.join(lookup, "key", how).collect())
 
 
-def test_copies_of_a_hot_row_are_joined_by_several_tasks(spark, table, splitting, skewed):
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = lookup_join(skewed, table("key int", (7,)), "key", "inner")
-        assert joined.select(F.spark_partition_id()).distinct().count() >= 4
+@pytest.mark.parametrize("hot", ["key = 7", "key IS NULL"])
+def test_copies_of_a_hot_row_stay_spread_over_their_tasks(table, splitting, skewed, hot):
+    joined = lookup_join(skewed, table("key int, name string", (7, "hot")), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).where(hot).select("task")
+    assert tasks.distinct().count() == 16
 
 
-def test_evenly_spread_keys_are_not_salted(spark, splitting):
-    assert "_salt" not in plan_of(lookup_join(spark.range(100), spark.range(10), "id"))
+def test_evenly_spread_keys_take_a_plain_join(spark, splitting):
+    assert "Union" not in plan_of(lookup_join(spark.range(100), spark.range(10), "id"))
 
 
 def test_lookup_rows_cannot_be_preserved(spark):

@@ -33,6 +33,12 @@ ROWS = st.lists(
 )
 
 
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    """Gives these tests several blocks however few cores the machine has."""
+    monkeypatch.setattr("martwright.operators.ordering.TARGET_BLOCK_ROWS", 1_000)
+
+
 def nulls_last(values):
     return [(value is None, value) for value in values]
 
@@ -74,7 +80,7 @@ def test_identical_rows_are_numbered_by_several_tasks(spark, hot_key):
     in_order = sorted(numbered.collect(), key=lambda row: row.n)
     assert [row.n for row in in_order] == list(range(1, 9_001))
     assert in_order == sorted(in_order, key=lambda row: nulls_last([row.key]))
-    assert largest_share(numbered) < 0.6
+    assert largest_share(numbered) < 0.25
 
 
 def test_numbering_copes_with_hundreds_of_blocks(spark, monkeypatch, splitting):
@@ -83,10 +89,10 @@ def test_numbering_copes_with_hundreds_of_blocks(spark, monkeypatch, splitting):
     assert number_rows(rows, "n", ["high", "low"], start=0).where("n = id").count() == 3_000
 
 
-def test_clustering_spreads_one_key_and_keeps_ranges_apart(spark):
+@pytest.mark.parametrize("similar", [False, True])
+def test_clustering_spreads_one_key_and_keeps_ranges_apart(spark, splitting, similar):
     rows = spark.range(0, 9_000, 1, 9).selectExpr("if(id % 10 > 0, 500, id) AS key")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        placed = cluster(rows, "key").select("key", F.spark_partition_id().alias("part")).collect()
-    keys, parts = zip(*placed)
-    assert list(keys) == sorted(keys)
-    assert max(map(parts.count, set(parts))) < 0.4 * len(parts)
+    clustered = cluster(rows, "key", like=rows.where("key < 8000") if similar else None)
+    keys = [row.key for row in clustered.collect()]
+    assert keys == sorted(keys) and len(keys) == 9_000
+    assert largest_share(clustered) < 0.4
