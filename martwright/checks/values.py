@@ -84,7 +84,9 @@ class Relationships(Check):
     def failures(self, table: DataFrame) -> DataFrame:
         children = self._children(self.rows_in_scope(table))
         per_key = children.groupBy(to_column(self.column)).agg(F.count("*").alias("_rows"))
-        orphans = per_key.join(self._parent_keys(), self.column, "left_anti")
+        # Not an anti join, which Spark may move below the aggregate, back among the hot keys.
+        parents = self._parent_keys().withColumn("_found", F.lit(True))
+        orphans = per_key.join(parents, self.column, "left").where("_found IS NULL")
         return orphans.agg(F.zeroifnull(F.sum("_rows")).alias("failures"))
 
     def _violations(self, rows: DataFrame) -> DataFrame:

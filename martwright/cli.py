@@ -11,6 +11,7 @@ from martwright.jobs import all_jobs
 from martwright.plans import shop
 from martwright.plans.models import RunFailed
 from martwright.session import build_session
+from martwright.sinks.seeds import infer_seed_tables, load_seeds
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import CsvFolder
 
@@ -31,7 +32,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(args: argparse.Namespace) -> int:
     """Load CSV exports into the raw tables."""
-    shop.load(_warehouse(args), CsvFolder(args.csv))
+    warehouse, exports = _warehouse(args), CsvFolder(args.csv)
+    if args.infer:
+        load_seeds(warehouse, exports, infer_seed_tables(warehouse.spark, exports))
+    else:
+        shop.load(warehouse, exports)
     return 0
 
 
@@ -94,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         sub[name].add_argument("--csv", required=True, help="folder of the CSV exports")
     for name in ("run", "build"):
         sub[name].add_argument("--full-refresh", action="store_true", help="rebuild, don't merge")
+    sub["load"].add_argument("--infer", action="store_true", help="infer tables and their types")
     sub["run"].add_argument("--data", help="folder of Parquet raw tables; default: the loaded ones")
     sub["run"].add_argument("--restart-id", type=int, help="the failed run to try again")
     sub["job"].add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")

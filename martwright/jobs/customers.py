@@ -52,7 +52,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("customer_id", F.trunc("order_date", "month").alias("month"))
         .dropna()
         .distinct()
-        .join(staged_customers(spark, data_dir), "customer_id", "left_semi")
+        .join(staged_customers(spark, data_dir), "customer_id")
     )
     # A customer has at most one row per calendar month here, however many orders.
     cohort_month = F.min("month").over(Window.partitionBy("customer_id"))

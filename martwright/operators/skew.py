@@ -22,7 +22,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left"
     an aggregated lookup does not. So the frequent keys of ``rows``, null among them, are found in
     a sample. Their rows stay where they are and meet a broadcast of their few lookup rows, while
     all other rows take an ordinary join. The sample decides only how a row is joined, never
-    whether.
+    whether. Both sides may be read more than once, so they must be repeatable.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup is one of the joins {LOOKUP_JOINS}, not {how!r}")

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +18,11 @@ from martwright.storage import pin, pinned
 
 RETURNED_STATUSES = ("returned", "return_pending")
 KEPT_STATUS = "completed"
+FEATURES = ("excess_return_rate", "log_paid", "unpaid", *PAYMENT_METHODS)
 
 # A customer's return rate is pulled towards the shop's as if by this many average orders.
 PRIOR_ORDERS = 10
 
-# Sums of doubles differ in their last bits with the order of the rows. Keeping this many decimal
-# places of the weights keeps that noise out of the scores.
-WEIGHT_PLACES = 5
-
 
 @dataclass(frozen=True)
 class ReturnScores:
@@ -40,15 +37,20 @@ def score_returns(orders: DataFrame, payments: DataFrame, cutoff: date) -> Retur
 
     It uses what was paid and how, and the customer's return rate in their other training orders.
     Refunds are left out, since they follow a return rather than foretell it.
+
+    The features have only so many values, so equal orders are counted rather than repeated. The
+    orders are read once, and the iterations of the fit cost the same however many there are.
     """
-    with pinned(_examples(orders, payments, cutoff)) as examples:
-        score = _fit(examples.where("is_training"))
-        scores = pin(examples.where("NOT is_training").select("order_id", "label", score))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
-    return ReturnScores(scores, evaluator.evaluate(scores))
+    examples = pin(_examples(orders, payments, cutoff))
+    with pinned(examples.where("is_training").groupBy("label", *FEATURES).count()) as training:
+        score = _fit(training)
+    scores = examples.where("NOT is_training").select("order_id", "label", score.alias("score"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+    return ReturnScores(scores, evaluator.evaluate(scores.groupBy("score", "label").count()))
 
 
 def _examples(orders: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame:
+    """The settled orders with their ``label``, their FEATURES and whether each ``is_training``."""
     status, label, is_training = F.col("status"), F.col("label"), F.col("is_training")
     settled = orders.select(
         "order_id",
@@ -65,32 +67,37 @@ def _examples(orders: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame
     other_orders = F.col("orders") - is_training.cast("int")
     other_returns = F.col("returns") - F.when(is_training, label).otherwise(0)
     excess_rate = (other_returns - shop_rate * other_orders) / (other_orders + PRIOR_ORDERS)
+    with_history = lookup_join(settled, history, "customer_id")
+    joined = with_history.join(_charges(payments), "order_id", "left")
+    return joined.select(
+        "order_id",
+        label,
+        is_training,
+        (F.rint(excess_rate * 100) / 100).alias("excess_return_rate"),
+        (F.rint(F.log("cents") * 10) / 10).alias("log_paid"),
+        F.isnull("cents").cast("int").alias("unpaid"),
+        *PAYMENT_METHODS,
+    ).fillna(0, subset=FEATURES)
 
+
+def _charges(payments: DataFrame) -> DataFrame:
+    """Per order: the ``cents`` paid before refunds, and 1 or 0 for each method."""
     method = F.col("payment_method")
-    charges = (
-        in_cents(payments)
-        .where(F.col("cents") > 0)
-        .groupBy("order_id")
-        .agg(
-            F.log(F.sum("cents")).alias("log_paid"),
-            *(F.bool_or(method == name).alias(name) for name in PAYMENT_METHODS),
-        )
-    )
-    signals = [excess_rate, F.isnull("log_paid"), *map(F.col, ["log_paid", *PAYMENT_METHODS])]
-    features = F.array(*(F.zeroifnull(signal.cast("double")) for signal in signals))
-    joined = lookup_join(settled, history, "customer_id").join(charges, "order_id", "left")
-    return joined.select("order_id", label, is_training, features.alias("features"))
+    used = (F.max((method == name).cast("int")).alias(name) for name in PAYMENT_METHODS)
+    charges = in_cents(payments).where(F.col("cents") > 0)
+    return charges.groupBy("order_id").agg(F.sum("cents").alias("cents"), *used)
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted model as an expression over ``features``."""
-    orders, returns = training.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-    if returns in (0, orders):
+    """The model of counted examples, as an expression over the FEATURES."""
+    orders = dict(training.groupBy("label").sum("count").collect())
+    if len(orders) < 2:
         # With one class or none there is nothing to learn but the base rate.
-        return F.lit((returns + 1) / (orders + 2)).alias("score")
-    vectors = training.select("label", array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(vectors)
-    log_odds = F.lit(round(model.intercept, WEIGHT_PLACES))
-    for index, weight in enumerate(model.coefficients.toArray().tolist()):
-        log_odds += round(weight, WEIGHT_PLACES) * F.col("features")[index]
-    return (1 / (1 + F.exp(-log_odds))).alias("score")
+        return F.lit((orders.get(1, 0) + 1) / (sum(orders.values()) + 2))
+    # Adding the few rows in a fixed order makes the weights repeatable to the last bit.
+    in_order = training.coalesce(1).sortWithinPartitions("label", *FEATURES)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(in_order)
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(vectors)
+    weights = zip(FEATURES, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

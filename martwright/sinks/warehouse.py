@@ -8,7 +8,9 @@ Every load is written to a pending folder and becomes visible by one rename::
 An append adds a folder to the table's current version. A replacement starts the next version and
 points the catalog at it, so a table can be rebuilt from its own rows while others read it.
 
-Each table takes one writer at a time. A load is as atomic as the file system's rename.
+Each table takes one writer at a time. A load is as atomic as the file system's rename. One that
+changes the schema declares the table anew, so for a moment the name is missing from the catalog;
+:meth:`Warehouse.open` restores it after a crash just then.
 """
 
 from __future__ import annotations

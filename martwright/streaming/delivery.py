@@ -54,9 +54,13 @@ class Delivery:
         return not self.warehouse.has_load(table, self.label)
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
+    """The Parquet files that arrive in a folder or below it, as a stream with a declared schema.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    return reader.parquet(folder)
 
 
 def start_load(

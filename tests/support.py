@@ -2,9 +2,8 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -53,9 +52,8 @@ def assert_matches_sql(df, data_dir, sql):
 
 
 def plan_of(df):
-    with redirect_stdout(StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(df._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every job gives the result that its SQL states, on real, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.jobs import all_jobs, sql_of
@@ -9,15 +11,32 @@ JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if sql_of(job)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = JOBS_WITH_SQL[name]
+def compare(spark, job, data_dir):
     result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, sql_of(job))
     plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons, several at a time: on tiny tables a job mostly waits."""
+    tests = (item for item in request.session.items if item.function is test_job_matches_its_sql)
+    pool, started = ThreadPoolExecutor(6), {}
+    for test in tests:
+        name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+        data_dir = request.getfixturevalue(f"{tables}_data")
+        started[name, tables] = pool.submit(compare, spark, JOBS_WITH_SQL[name], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 def test_only_jobs_with_open_results_lack_sql():
     assert set(all_jobs()) - set(JOBS_WITH_SQL) == {
         "approx_column_profile",
