@@ -49,7 +49,7 @@ def _run(args: argparse.Namespace) -> int:
 
 def _check(args: argparse.Namespace) -> int:
     """Run the declared checks on the built models."""
-    return _show(shop.check(_warehouse(args)))
+    return _show(shop.check(_warehouse(args), args.data))
 
 
 def _build(args: argparse.Namespace) -> int:
@@ -99,8 +99,9 @@ def _parser() -> argparse.ArgumentParser:
         sub[name].add_argument("--csv", required=True, help="folder of the CSV exports")
     for name in ("run", "build"):
         sub[name].add_argument("--full-refresh", action="store_true", help="rebuild, don't merge")
+    for name in ("run", "check"):
+        sub[name].add_argument("--data", help="folder of Parquet raw tables; default: loaded ones")
     sub["load"].add_argument("--infer", action="store_true", help="infer tables and their types")
-    sub["run"].add_argument("--data", help="folder of Parquet raw tables; default: the loaded ones")
     sub["run"].add_argument("--restart-id", type=int, help="the failed run to try again")
     sub["job"].add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")
     sub["job"].add_argument("--data", required=True, help="folder of the Parquet source tables")

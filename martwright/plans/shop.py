@@ -84,8 +84,13 @@ def run(
     return run_models(warehouse, MODELS, full_refresh=full_refresh, restart_id=restart_id)
 
 
-def check(warehouse: Warehouse) -> SuiteResult:
-    """Run the declared checks on the built models and store the report. No model is changed."""
+def check(warehouse: Warehouse, data_dir: str | None = None) -> SuiteResult:
+    """Run the declared checks on the built models and store the report. No mart is changed.
+
+    ``data_dir`` is as for :func:`run`.
+    """
+    if data_dir:
+        attach(warehouse, data_dir)
     for view in STAGING_MODELS:
         # A catalog without a metastore forgets its views when the session ends.
         if not warehouse.exists(view.target):
