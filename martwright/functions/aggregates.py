@@ -29,7 +29,7 @@ def pivot(
     values: Sequence[Any],
     *,
     agg: Callable[[Column], Column] = F.sum,
-    compare: Callable[[Column, Any], Column] = operator.eq,
+    compare: Callable[[Column, Column], Column] = operator.eq,
     then_value: Any = 1,
     else_value: Any = 0,
     prefix: str = "",
@@ -43,7 +43,7 @@ def pivot(
     ``else_value=None`` to keep the other rows out of counts and averages, and an aggregate such
     as ``F.count_distinct`` for distinct values.
 
-    Unlike ``GroupedData.pivot`` this takes any comparison and needs only one shuffle.
+    Unlike ``GroupedData.pivot`` this takes any comparison, such as ``F.ilike``, and shuffles once.
     """
     names = [f"{prefix}{value}{suffix}" for value in values]
     if slug_names:
@@ -53,6 +53,6 @@ def pivot(
         raise ValueError(f"several pivot values would share the column names {clashes}")
     column = to_column(column)
     return [
-        agg(F.when(compare(column, value), then_value).otherwise(else_value)).alias(name)
+        agg(F.when(compare(column, F.lit(value)), then_value).otherwise(else_value)).alias(name)
         for value, name in zip(values, names)
     ]

@@ -18,10 +18,11 @@ STANDARD_TYPES = {
 }
 
 DATE_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d"
+TIME_SHAPE = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # How a value of each standard type must be written for parse_text to accept it.
 TEXT_SHAPES = {
-    "timestamp": DATE_SHAPE + r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?",
+    "timestamp": f"{DATE_SHAPE}(?:[ T]{TIME_SHAPE})?",
     "float": r"[+-]?\d+(?:\.\d+)?",
     "numeric": r"[+-]?\d+(?:\.\d+)?",
     "bigint": r"[+-]?\d+",

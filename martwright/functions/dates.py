@@ -2,7 +2,8 @@
 
 Everything here works on timestamps without a zone. Spark's own ``date_trunc`` and
 ``timestamp_diff`` pass through the session's zone, which moves times that fall into a
-daylight-saving gap, so these functions avoid them.
+daylight-saving gap, so these functions avoid them. A date counts as its midnight, and a timestamp
+that has a zone is read off the session's clock.
 """
 
 from __future__ import annotations

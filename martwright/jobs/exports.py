@@ -13,7 +13,7 @@ from martwright.sources.tables import read_table
 def seed_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported file's column types, inferred from all values; amounts are whole cents."""
     lines = read_table(spark, data_dir, "csv_lines").withColumn("is_header", F.col("line_no") == 1)
-    return infer_column_types(lines, overrides={"amount": "bigint"})
+    return infer_column_types(lines, {"amount": "bigint"}, candidates=("bigint", "double", "date"))
 
 
 def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

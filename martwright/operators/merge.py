@@ -22,7 +22,7 @@ from martwright.columns import (
     to_expression,
     to_names,
 )
-from martwright.operators.skew import lookup_join, under_keys_of
+from martwright.operators.skew import lookup_join, narrowed_for, under_keys_of
 
 _CHANGED = "_changed"
 
@@ -136,15 +136,15 @@ def ambiguous_keys(
     """
     keys = to_names(unique_key)
     versions = source.groupBy(*map(to_column, source.columns)).agg(F.count("*").alias("_copies"))
+    nearby = under_keys_of(target, source, keys).alias("target")
     if predicates:
-        nearby = under_keys_of(target, source, keys).alias("target")
         versions = versions.alias("source").join(nearby, _match(keys, predicates), "left_semi")
     repeated = (
         versions.groupBy(*map(to_column, keys))
         .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("n_versions"))
         .where(F.col("source_rows") > 1)
     )
-    return repeated.join(under_keys_of(target, repeated, keys), keys, "left_semi")
+    return repeated.join(nearby.select(*map(to_column, keys)).distinct(), keys)
 
 
 def _updated(
@@ -176,9 +176,9 @@ def _updated(
 def _unmatched(
     target: DataFrame, source: DataFrame, keys: list[str], predicates: Sequence[Expression]
 ) -> DataFrame:
-    # Rows without a key bypass the joins, in which they would all meet in one task.
+    # Rows without a key bypass the join, in which they would all meet in one task.
     keyed, keyless = source.where(_has_key(keys)), source.where(~_has_key(keys))
-    nearby = target.join(keyed, keys, "left_semi").alias("target")
+    nearby = narrowed_for(target, keyed, keys).alias("target")
     new = keyed.alias("source").join(nearby, _match(keys, predicates), "left_anti")
     return new.unionByName(keyless)
 

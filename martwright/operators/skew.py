@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.columns import Names, to_column, to_names
-from martwright.session import fits_one_task, min_task_rows
+from martwright.session import fits_one_task, is_broadcastable, min_task_rows
 
 # Every key outside the 1,000 most frequent ones holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
@@ -35,14 +35,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left"
 
 
 def under_keys_of(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
-    """The rows whose key occurs in ``other``. Keys may repeat on both sides.
-
-    Narrowing a large table like this before joining it to a small one spares it a shuffle.
-    """
+    """The rows whose key occurs in ``other``. Keys may be hot on both sides."""
     keys = to_names(on)
     return lookup_join(rows, other.select(*map(to_column, keys)).distinct(), keys, "left_semi")
 
 
+def narrowed_for(table: DataFrame, delivery: DataFrame, on: Names) -> DataFrame:
+    """At least those rows of a table that a delivery can be joined to.
+
+    Spark cannot broadcast the preserved side of a join, so joining even a tiny delivery to a large
+    table shuffles all of the table. A semi join first drops the other rows without a shuffle.
+    """
+    if fits_one_task(table) or not is_broadcastable(delivery):
+        return table
+    return table.join(delivery, to_names(on), "left_semi")
+
+
 def _hot_key_test(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column | None:
     """True for the up to MAX_HOT_KEYS keys with more rows than a task should take, if any."""
     columns = [to_column(key) for key in keys]

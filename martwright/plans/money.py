@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from martwright.columns import ColumnOrName, to_column
 
 MONEY = "decimal(28,2)"
 
-# The digits that 32-bit cents have once they are staged as dollars.
-_NARROW_AMOUNT_DIGITS = 13
+# The type that 32-bit cents have once they are staged as dollars.
+_NARROW_DOLLARS = DecimalType(13, 2)
 
 
 def in_cents(payments: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def in_cents(payments: DataFrame) -> DataFrame:
     It takes over four billion of the largest 32-bit amounts to overflow a 64-bit sum. Two wider
     ones could, so those stay decimal.
     """
-    narrow = payments.schema["amount"].dataType.precision <= _NARROW_AMOUNT_DIGITS
+    narrow = payments.schema["amount"].dataType == _NARROW_DOLLARS
     cents = (F.col("amount") * 100).cast("bigint" if narrow else "decimal(28,0)")
     return payments.withColumn("cents", cents).drop("amount")
 

@@ -50,11 +50,12 @@ def fits_one_task(df: DataFrame) -> bool:
 
     Operators use this to skip probing for skew. It never changes a result.
     """
-    budget = min_task_rows(df.sparkSession) * STORED_BYTES_PER_ROW
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and inputs.hasNext():
-        budget -= int(str(inputs.next().stats().sizeInBytes()))
-    return budget >= 0
+    return _reads_at_most(df, min_task_rows(df.sparkSession) * STORED_BYTES_PER_ROW)
+
+
+def is_broadcastable(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within the size up to which Spark broadcasts a table."""
+    return _reads_at_most(df, df.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def local_rows(
@@ -75,3 +76,10 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [submit(pool, spark, action) for action in actions]
     return [future.result() for future in futures]
+
+
+def _reads_at_most(df: DataFrame, limit_bytes: int) -> bool:
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while limit_bytes >= 0 and inputs.hasNext():
+        limit_bytes -= int(str(inputs.next().stats().sizeInBytes()))
+    return limit_bytes >= 0

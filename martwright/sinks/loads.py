@@ -7,8 +7,9 @@ from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.columns import Expression, Names
+from martwright.columns import Expression, Names, to_names
 from martwright.operators.managed import ManagedColumn, add_managed_columns, has_identity
 from martwright.operators.merge import (
     MergeOptions,
@@ -27,6 +28,7 @@ from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
 
 STRATEGIES = ("merge", "delete+insert")
+FIRST_LOOK = 10_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -169,7 +171,10 @@ class _Load:
         """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
         if self.spec.merge.action_column or fits_one_task(self.target):
             return False
-        return under_keys_of(self.target, self.source, self.spec.unique_key).isEmpty()
+        # A few delivered keys usually turn up a match, and spare the full comparison.
+        key = to_names(self.spec.unique_key)
+        first_look = self.target.join(F.broadcast(self.source.limit(FIRST_LOOK)), key, "left_semi")
+        return first_look.isEmpty() and under_keys_of(self.target, self.source, key).isEmpty()
 
     def append(self) -> None:
         rows = _ready_to_insert(self.source, self.spec, self.target)

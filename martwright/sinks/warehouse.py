@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.operators.schema import evolve_schema
 from martwright.storage import Folder, OwnFolder, scratch_folder
 
 DEFAULT_LABEL = "load"
@@ -104,6 +105,7 @@ class Warehouse:
 
     def replace_view(self, name: str, query: str) -> None:
         """Publish a SQL query as a view, in place of whatever has the name."""
+        self.spark.sql(query)  # Fails on a broken query before anything is dropped.
         if self._describe(name).get("Type") != "VIEW":
             self._vacate(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -141,11 +143,19 @@ class Warehouse:
         if version is None:
             self._start_version(load)
             return
+        try:
+            self._extend_version(version, load)
+        finally:
+            load.discard()
+
+    def _extend_version(self, version: Folder, load: PendingLoad) -> None:
         if not self._has_schema(load.table, load.schema):
+            evolved = evolve_schema(self.read(load.table).schema, load.schema, "append_new_columns")
+            if evolved.simpleString() != load.schema.simpleString():
+                raise ValueError(f"rows for {load.table} must be {evolved.simpleString()}")
             self._declare(load.table, version, load.schema)
         number = int(version.last_child().split("-")[0]) + 1
         load.files.move_to(version / _load_name(number, load.label))
-        load.discard()
         self.spark.catalog.refreshTable(self.qualified(load.table))
 
     def _start_version(self, load: PendingLoad) -> None:

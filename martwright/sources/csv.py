@@ -7,7 +7,7 @@ expressions, which is just as splittable and stays in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,14 +17,20 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from martwright.columns import any_of, to_column
-from martwright.functions.casts import DATE_SHAPE, cast_if_shaped, safe_cast
+from martwright.functions.casts import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, safe_cast
 from martwright.storage import pinned
 
 # A field is wholly in double quotes, with inner quotes doubled, or has no quote at all.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# How values are written, for the types that inference tries, in the order in which it does.
-FIELD_SHAPES = {"bigint": r"-?\d+", "double": r"-?\d+(?:\.\d+)?", "date": DATE_SHAPE}
+# How values must be written. Those of other types only have to survive a cast.
+FIELD_SHAPES = {
+    "bigint": r"-?\d+",
+    "double": r"-?\d+(?:\.\d+)?",
+    "date": DATE_SHAPE,
+    "timestamp_ntz": rf"{DATE_SHAPE}(?:[ T]{TIME_SHAPE}(?:\.\d{{1,6}})?)?",
+    "boolean": "(?i)true|false",
+}
 
 # What follows the table's name in the name of one of its files.
 FILE_NAME_TAIL = r"(?:[_-]\d+)*\.csv(?:\.\w+)?$"
@@ -145,12 +151,16 @@ def parse_lines(lines: DataFrame, tables: Mapping[str, str]) -> DataFrame:
     return split.withColumns(records).withColumn("reject_reason", reason).drop("_fields", *texts)
 
 
-def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
+def infer_column_types(
+    lines: DataFrame,
+    overrides: Mapping[str, str] | None = None,
+    candidates: Sequence[str] = tuple(FIELD_SHAPES),
+) -> DataFrame:
     """Infer the type of each column of each file from all of its values.
 
     ``lines`` has ``file_name``, ``line_text`` and ``is_header``. Lines with broken quoting or with
-    another number of fields than their header are ignored. ``inferred_type`` is the first of
-    bigint, double, date and string that fits every non-empty field. ``final_type`` is the same,
+    another number of fields than their header are ignored. ``inferred_type`` is the first of the
+    ``candidates`` that fits every non-empty field, or else string. ``final_type`` is the same,
     unless ``overrides`` has the column's name.
 
     Grouping by the number of fields brings each header together with the lines that agree with
@@ -168,7 +178,7 @@ def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = N
     is_value = ~F.col("is_header") & (text != "")
     fitting = [
         F.bool_and(F.when(is_value, parse_field(text, name).isNotNull())).alias(name)
-        for name in FIELD_SHAPES
+        for name in candidates
     ]
     # With the name among the keys, the pass over all cells is a hash aggregate and needs no sort.
     keys, name = ["file_name", "width", "index"], F.col("column_name")
@@ -179,7 +189,7 @@ def infer_column_types(lines: DataFrame, overrides: Mapping[str, str] | None = N
         F.max(name).alias("column_name"),
         F.sum("n_values").alias("n_values"),
         F.coalesce(
-            *(F.when(F.bool_and(type_name), type_name) for type_name in FIELD_SHAPES),
+            *(F.when(F.bool_and(type_name), type_name) for type_name in candidates),
             F.lit("string"),
         ).alias("inferred_type"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.skew import lookup_join, under_keys_of
+from martwright.operators.skew import lookup_join, narrowed_for
 from martwright.plans.marts import PAYMENT_METHODS, customer_payments
 from martwright.plans.money import MONEY
 from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
@@ -27,7 +27,7 @@ def total_by_customer(
     orders = STG_ORDERS.transform(raw_orders)
 
     def apply(delivery: Delivery) -> None:
-        added = customer_payments(under_keys_of(orders, delivery.rows, "order_id"), delivery.rows)
+        added = customer_payments(narrowed_for(orders, delivery.rows, "order_id"), delivery.rows)
         delivery.accumulate(
             CUSTOMER_TOTALS,
             added,
@@ -66,7 +66,7 @@ def with_failed_checks(payments: DataFrame, known_orders: DataFrame) -> DataFram
     ``known_orders`` has an ``id`` column, whose values may repeat.
     """
     order_ids = known_orders.selectExpr("id AS order_id", "true AS _known")
-    known = under_keys_of(order_ids, payments, "order_id").distinct()
+    known = narrowed_for(order_ids, payments, "order_id").distinct()
     rules = {
         "id_null": F.col("id").isNull(),
         "amount_null": F.col("amount").isNull(),

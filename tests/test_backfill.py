@@ -1,5 +1,7 @@
 """Backfills load each row once, in order, and resume from the table alone."""
 
+from datetime import date
+
 import pytest
 
 from martwright.sinks.backfill import Backfill, insert_by_period, period_boundaries
@@ -38,6 +40,14 @@ def test_slices_meet_after_a_short_month_and_a_second_run_adds_nothing(warehouse
     assert_rows(warehouse.read(NAME), *rows(*IN_RANGE))
 
 
+def test_dates_are_sliced_as_their_midnights(warehouse, table):
+    days = [(date(2024, 1, day),) for day in (1, 2, 8, 9, 15)]
+    weekly = Backfill("day", date(2024, 1, 1), date(2024, 1, 15))
+    inserted = insert_by_period(warehouse, NAME, table("day date", *days), weekly)
+    assert list(inserted.values()) == [2, 1, 0]
+    assert_rows(warehouse.read(NAME), *days[1:4])
+
+
 def test_no_slice_is_committed_after_one_that_failed(warehouse, source):
     def fails_in_march(events, piece):
         if piece.number == 1:

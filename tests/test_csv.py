@@ -71,6 +71,12 @@ def test_types_are_inferred_from_all_files_of_a_table(warehouse, exports):
     assert_rows(prices, (1, 2.0, date(2024, 1, 1), "01234", None), (2, 2.5, None, "98765", None))
 
 
+def test_times_and_flags_are_inferred(spark, exports):
+    (exports / "t.csv").write_text("seen,active\n2024-01-01,TRUE\n2024-01-01 08:00:00.5,false\n")
+    inferred = infer_seed_tables(spark, CsvFolder(str(exports)))
+    assert inferred == {"t": "`seen` timestamp_ntz, `active` boolean"}
+
+
 def test_files_of_one_table_must_agree_to_be_inferred(spark, exports):
     (exports / "t_1.csv").write_text("a,b\n")
     (exports / "t_2.csv").write_text("a\n")

@@ -178,7 +178,7 @@ def test_url_pieces(table, url, host, path, source):
 def test_pivot_with_other_aggregates_comparisons_and_names(table):
     shirts = table("colour string, size int", *[("it's red", 1)] * 2, ("v1.0", 3), (None, 5))
     wide = shirts.agg(
-        *M.pivot("colour", ["v1.0", "green"]),
+        *M.pivot("colour", ["V1.0", "green"], compare=F.ilike),
         *M.pivot(
             "colour",
             ["it's red"],
@@ -189,7 +189,7 @@ def test_pivot_with_other_aggregates_comparisons_and_names(table):
         ),
         *M.pivot("size", [3], compare=operator.ge, prefix="from_", suffix="_up"),
     )
-    assert wide.first().asDict() == {"v1.0": 1, "green": 0, "its_red": 1, "from_3_up": 2}
+    assert wide.first().asDict() == {"V1.0": 1, "green": 0, "its_red": 1, "from_3_up": 2}
 
 
 @pytest.mark.parametrize(

@@ -45,6 +45,17 @@ def test_tables_and_views_replace_each_other(spark, warehouse):
     assert_rows(warehouse.read(NAME), (2,))
 
 
+def test_a_broken_view_or_a_misshapen_append_leaves_the_table(spark, warehouse, table):
+    warehouse.replace_table(NAME, spark.range(1))
+    with pytest.raises(PySparkException):
+        warehouse.replace_view(NAME, "SELECT absent")
+    for schema in ("id int", "other long"):
+        with pytest.raises(ValueError):
+            warehouse.append(NAME, table(schema, (1,)))
+    assert_rows(warehouse.read(NAME), (0,))
+    assert folders_of(warehouse) == ["v00000001"]
+
+
 def test_a_view_follows_its_table(spark, warehouse):
     warehouse.replace_table(NAME, spark.range(1))
     warehouse.replace_view("shop.seen", f"SELECT id FROM {warehouse.qualified(NAME)}")
