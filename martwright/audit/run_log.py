@@ -88,6 +88,7 @@ class RunLog:
 
     @property
     def run_id(self) -> int:
+        """The run under which the steps are logged."""
         return self._header.run_id
 
     @contextmanager

@@ -37,6 +37,7 @@ class Check(ABC):
         return violations.agg(F.count("*").alias("failures"))
 
     def rows_in_scope(self, table: DataFrame) -> DataFrame:
+        """The rows to which the rule applies."""
         return table if self.where is None else table.where(to_expression(self.where))
 
     @abstractmethod

@@ -14,6 +14,7 @@ from martwright.session import build_session
 from martwright.sinks.seeds import infer_seed_tables, load_seeds
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import CsvFolder
+from martwright.streaming.exports import ingest_exports
 
 log = logging.getLogger("martwright")
 
@@ -40,6 +41,13 @@ def _load(args: argparse.Namespace) -> int:
     return 0
 
 
+def _ingest(args: argparse.Namespace) -> int:
+    """Append the CSV exports that have not been ingested before to the raw tables."""
+    warehouse, exports = _warehouse(args), CsvFolder(args.csv)
+    ingest_exports(warehouse, exports, shop.EXPORTED_TABLES, every=args.every).awaitTermination()
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
     """Build the staging views and marts as an audited run."""
     warehouse = _warehouse(args)
@@ -87,7 +95,7 @@ def _show(result: SuiteResult) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Build and check data marts.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    handlers = {"load": _load, "run": _run, "check": _check, "build": _build}
+    handlers = {"load": _load, "ingest": _ingest, "run": _run, "check": _check, "build": _build}
     sub = {}
     for name, handler in {**handlers, "jobs": _jobs, "job": _job}.items():
         sub[name] = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -95,13 +103,14 @@ def _parser() -> argparse.ArgumentParser:
     for name in handlers:
         sub[name].add_argument("--warehouse", required=True, help="root folder of the tables")
         sub[name].add_argument("--prefix", default="", help="put before the name of every schema")
-    for name in ("load", "build"):
+    for name in ("load", "ingest", "build"):
         sub[name].add_argument("--csv", required=True, help="folder of the CSV exports")
     for name in ("run", "build"):
         sub[name].add_argument("--full-refresh", action="store_true", help="rebuild, don't merge")
     for name in ("run", "check"):
         sub[name].add_argument("--data", help="folder of Parquet raw tables; default: loaded ones")
     sub["load"].add_argument("--infer", action="store_true", help="infer tables and their types")
+    sub["ingest"].add_argument("--every", help="keep watching at this interval, like '1 minute'")
     sub["run"].add_argument("--restart-id", type=int, help="the failed run to try again")
     sub["job"].add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")
     sub["job"].add_argument("--data", required=True, help="folder of the Parquet source tables")

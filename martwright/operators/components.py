@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while edges.count() > min_task_rows(edges.sparkSession):
         merges.append(pin(_choose_parents(edges, seed=len(merges))))
-        edges = pin(_contract(edges, merges[-1]))
+        edges = pin(_between_parents(edges, merges[-1]))
     roots = _solve_remainder(edges)
     if not merges:
         return roots
@@ -72,6 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
@@ -81,7 +83,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("winner", rank("winner")).alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """The distinct edges between different parents."""
     for end in ("node", "neighbour"):
         edges = lookup_join(edges, parents.withColumnRenamed("node", end), end, "inner")
@@ -91,6 +93,8 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _solve_remainder(edges: DataFrame) -> DataFrame:
+    """The roots for edges that have been counted and found few enough for one task."""
+
     # Nested, so that it is shipped by value and executors don't need this package installed.
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]

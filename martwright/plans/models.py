@@ -28,6 +28,7 @@ class ViewModel:
         return source.selectExpr(*self.columns)
 
     def build(self, warehouse: Warehouse, full_refresh: bool = False) -> None:
+        """Publish the view."""
         query = f"SELECT {', '.join(self.columns)} FROM {warehouse.qualified(self.source)}"
         warehouse.replace_view(self.target, query)
 
@@ -47,6 +48,7 @@ class TableModel:
     incremental: bool = False
 
     def build(self, warehouse: Warehouse, full_refresh: bool = False) -> None:
+        """Store the table, or bring it up to date."""
         rows = self.transform(*map(warehouse.read, self.sources))
         rebuild = full_refresh or not self.incremental
         load_incremental(warehouse, self.target, rows, self.spec, full_refresh=rebuild)

@@ -94,7 +94,8 @@ def _fit(training: DataFrame) -> Column:
     if len(orders) < 2:
         # With one class or none there is nothing to learn but the base rate.
         return F.lit((orders.get(1, 0) + 1) / (sum(orders.values()) + 2))
-    # Adding the few rows in a fixed order makes the weights repeatable to the last bit.
+    # There is at most one row per step of the return rate (201) and of the amount (under 700) for
+    # each label and set of methods. A fixed order makes the weights repeatable to the last bit.
     in_order = training.coalesce(1).sortWithinPartitions("label", *FEATURES)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(in_order)
     model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(vectors)

@@ -28,6 +28,8 @@ from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
 from martwright.storage import pin, pinned
 
 STRATEGIES = ("merge", "delete+insert")
+
+# The number of delivered keys that are tried against a table before all of them are.
 FIRST_LOOK = 10_000
 
 

@@ -43,9 +43,11 @@ class PendingLoad:
 
     @property
     def files(self) -> OwnFolder:
+        """The folder of the Parquet files."""
         return self.folder / _load_name(1, self.label)
 
     def discard(self) -> None:
+        """Remove whatever of the load has not been committed."""
         self.folder.remove()
 
 
@@ -83,6 +85,7 @@ class Warehouse:
         return (self.prefix + name).lower()
 
     def exists(self, name: str) -> bool:
+        """Whether the name is that of a table or view."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def is_table(self, name: str) -> bool:
@@ -95,6 +98,7 @@ class Warehouse:
         return version is not None and version.last_child(f"{'?' * 8}-{label}") is not None
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
     def attach(self, name: str, path: str, schema: str) -> None:

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from martwright.columns import any_of, to_column
+from martwright.columns import all_of, any_of, to_column
 from martwright.functions.casts import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, safe_cast
 from martwright.storage import pinned
 
@@ -32,7 +33,8 @@ FIELD_SHAPES = {
     "boolean": "(?i)true|false",
 }
 
-# What follows the table's name in the name of one of its files.
+# The names of exports, and the part of them that follows the table's name.
+FILE_NAME_GLOB = "*.{csv,csv.gz,csv.bz2}"
 FILE_NAME_TAIL = r"(?:[_-]\d+)*\.csv(?:\.\w+)?$"
 
 
@@ -66,7 +68,7 @@ class CsvFolder:
             # A partition folder cannot tell an empty name from a missing one.
             table, file = (F.coalesce(name, F.lit("")) for name in ("table_name", "file_name"))
         else:
-            reader = reader.option("pathGlobFilter", "{*.csv,*.csv.*}")
+            reader = reader.option("pathGlobFilter", FILE_NAME_GLOB)
             file = _unescape(F.col("_metadata.file_name"))
             table = F.regexp_replace(file, FILE_NAME_TAIL, "")
         opens_file = F.col("_metadata.file_block_start") == 0
@@ -130,25 +132,24 @@ def parse_lines(lines: DataFrame, tables: Mapping[str, str]) -> DataFrame:
     ``unknown_table``, ``empty_line``, ``bad_quoting``, ``field_count`` and ``bad_value``.
     """
     schemas = {table: StructType.fromDDL(columns) for table, columns in tables.items()}
+    fields = F.col("_fields")
     width = max(len(schema) for schema in schemas.values())
-    fields, records, bad_values = F.col("_fields"), {}, []
-    texts = {f"_text_{index}": unquote(F.get(fields, index)) for index in range(width)}
-    for table, schema in schemas.items():
-        record, pairs = record_column(table), list(zip(map(F.col, texts), schema))
-        values = (parse_field(text, f.dataType.simpleString()).alias(f.name) for text, f in pairs)
-        fits = (F.col("table_name") == table) & (F.array_size(fields) == len(schema))
-        records[f"record_{table}"] = F.when(fits, F.struct(*values))
-        lost = any_of((text != "") & record[field.name].isNull() for text, field in pairs)
-        bad_values.append(record.isNotNull() & lost)
+    texts = {_text(index): unquote(F.get(fields, index)) for index in range(width)}
+    records = {f"record_{table}": _record(table, schema) for table, schema in schemas.items()}
     reason = (
         F.when(~F.col("table_name").isin(list(schemas)), "unknown_table")
         .when(F.col("line_text") == "", "empty_line")
         .when(fields.isNull(), "bad_quoting")
-        .when(~any_of(record_column(table).isNotNull() for table in schemas), "field_count")
-        .when(any_of(bad_values), "bad_value")
+        .when(all_of(record_column(table).isNull() for table in schemas), "field_count")
+        .when(any_of(starmap(_loses_a_value, schemas.items())), "bad_value")
+    )
+    return (
+        lines.withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumns(texts)
+        .withColumns(records)
+        .withColumn("reject_reason", reason)
+        .drop("_fields", *texts)
     )
-    split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumns(texts)
-    return split.withColumns(records).withColumn("reject_reason", reason).drop("_fields", *texts)
 
 
 def infer_column_types(
@@ -166,15 +167,7 @@ def infer_column_types(
     Grouping by the number of fields brings each header together with the lines that agree with
     it, so it takes no join and a large file is summarised by many tasks.
     """
-    cells = lines.select(
-        "file_name", "is_header", split_fields(F.col("line_text")).alias("fields")
-    ).select(
-        "file_name",
-        "is_header",
-        F.array_size("fields").alias("width"),
-        F.posexplode_outer("fields").alias("index", "text"),
-    )
-    cells, text = cells.withColumn("text", unquote(F.col("text"))), F.col("text")
+    text = F.col("text")
     is_value = ~F.col("is_header") & (text != "")
     fitting = [
         F.bool_and(F.when(is_value, parse_field(text, name).isNotNull())).alias(name)
@@ -182,9 +175,8 @@ def infer_column_types(
     ]
     # With the name among the keys, the pass over all cells is a hash aggregate and needs no sort.
     keys, name = ["file_name", "width", "index"], F.col("column_name")
-    partial = cells.groupBy(*keys, F.when(F.col("is_header"), text).alias("column_name")).agg(
-        F.count_if(is_value).alias("n_values"), *fitting
-    )
+    by_name = _cells(lines).groupBy(*keys, F.when(F.col("is_header"), text).alias("column_name"))
+    partial = by_name.agg(F.count_if(is_value).alias("n_values"), *fitting)
     columns = partial.groupBy(*keys).agg(
         F.max(name).alias("column_name"),
         F.sum("n_values").alias("n_values"),
@@ -204,6 +196,39 @@ def infer_column_types(
     )
 
 
+def _text(index: int) -> str:
+    return f"_text_{index}"
+
+
+def _record(table: str, schema: StructType) -> Column:
+    """The typed fields of a line of this table that has the right number of them."""
+    values = (
+        parse_field(F.col(_text(index)), field.dataType.simpleString()).alias(field.name)
+        for index, field in enumerate(schema)
+    )
+    fits = (F.col("table_name") == table) & (F.array_size("_fields") == len(schema))
+    return F.when(fits, F.struct(*values))
+
+
+def _loses_a_value(table: str, schema: StructType) -> Column:
+    record = record_column(table)
+    return record.isNotNull() & any_of(
+        (F.col(_text(index)) != "") & record[name].isNull()
+        for index, name in enumerate(schema.names)
+    )
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    """One row per field: its ``index`` and ``text``, and the ``width`` of its line."""
+    fields = lines.withColumn("fields", split_fields(F.col("line_text")))
+    return fields.select(
+        "file_name",
+        "is_header",
+        F.array_size("fields").alias("width"),
+        F.posexplode_outer("fields").alias("index", "field"),
+    ).withColumn("text", unquote(F.col("field")))
+
+
 def _unescape(uri_part: Column) -> Column:
     decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
     return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)

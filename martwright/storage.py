@@ -33,6 +33,7 @@ class Folder:
         return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything has this path."""
         files, location = _hadoop_path(self.spark, self.path)
         return files.exists(location)
 
@@ -68,11 +69,13 @@ class OwnFolder(Folder):
         return OwnFolder(self.spark, destination.path)
 
     def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         files, location = _hadoop_path(self.spark, self.path)
         files.cancelDeleteOnExit(location)
         files.delete(location, True)
 
     def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         files, location = _hadoop_path(self.spark, self.path)
         files.mkdirs(location)
         files.deleteOnExit(location)

@@ -30,14 +30,17 @@ class Delivery:
     label: str
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
         if self._is_due(table):
             self.warehouse.append(table, rows, self.label)
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        """Store rows in place of a table."""
         if self._is_due(table):
             self.warehouse.replace_table(table, rows, self.label)
 
     def load(self, table: str, rows: DataFrame, spec: TableSpec) -> None:
+        """Apply rows to a table by an incremental strategy."""
         if self._is_due(table):
             load_incremental(self.warehouse, table, rows, spec, label=self.label)
 

@@ -5,6 +5,7 @@ The broken lines are made up for the tests.
 
 import csv
 import gzip
+import random
 from datetime import date
 
 import pytest
@@ -61,6 +62,35 @@ def test_what_a_csv_writer_wrote_comes_back_from_split_and_zipped_files(spark, w
     assert warehouse.read("raw.rejected_lines").isEmpty()
 
 
+def fields_by_hand(line):
+    """The fields of a line, read character by character; None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "bare":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == '"' or state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state == "quoted" else "bare"
+    return None if state == "quoted" else fields
+
+
+def test_random_lines_in_tiny_blocks_parse_as_by_hand(spark, warehouse, exports):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices('"",,é\r', k=rng.randrange(8))) for _ in range(1_500)]
+    (exports / "pairs.csv").write_bytes("".join(f"{line}\r\n" for line in ["", *lines]).encode())
+    folder = CsvFolder(str(exports), line_sep="\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 499}):
+        load_seeds(warehouse, folder, {"pairs": "a string, b string"})
+    pairs = [fields for fields in map(fields_by_hand, lines) if fields and len(fields) == 2]
+    assert_rows(warehouse.read("raw.pairs"), *((a or None, b or None) for a, b in pairs))
+    assert warehouse.read("raw.rejected_lines").count() == len(lines) - len(pairs)
+
+
 def test_types_are_inferred_from_all_files_of_a_table(warehouse, exports):
     (exports / "prices_1.csv").write_text("id,price,since,zip,unit price\n1,2,2024-01-01,01234,\n")
     (exports / "prices_2.csv").write_text("id,price,since,zip,unit price\n2,2.5,,98765,\n")

@@ -71,6 +71,17 @@ def test_commands_work_alone_and_in_turn(spark, warehouse, tmp_path, capsys):
     assert built.read(shop.CHECK_REPORT).count() == 20
 
 
+@pytest.mark.parametrize("command", [["ingest"], ["load", "--infer"]])
+def test_repeating_a_load_command_doubles_nothing(warehouse, tmp_path, command):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "raw_orders.csv").write_text(EXPORTS["raw_orders.csv"])
+    target = ["--warehouse", warehouse.root.path, "--prefix", warehouse.prefix]
+    for _ in range(2):
+        assert main([*command, *target, "--csv", str(exports)]) == 0
+    assert_rows(warehouse.read("raw.raw_orders"), (7, 1, date(2024, 1, 5), "placed"))
+
+
 def test_jobs_can_be_listed_and_run(spark, odd_data, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "keyed_payments: " in capsys.readouterr().out
