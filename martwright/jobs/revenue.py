@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.columns import is_true
@@ -73,17 +73,11 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders, payments = orders_and_payments(spark, data_dir)
     counts = [F.sum(name).alias(name) for name in ("n_payments", "n_null_amounts")]
-    sums = [*counts, F.sum("cents").alias("cents")]
-    listed = is_true(F.col("payment_method").isin(*PAYMENT_METHODS)).alias("listed_method")
-    counted = in_cents(payments).withColumns(
-        {"n_payments": F.lit(1), "n_null_amounts": F.isnull("cents").cast("int")}
-    )
     per_customer = (
-        counted.groupBy("order_id", listed)
-        .agg(*sums)
+        _listed_and_unlisted_per_order(payments)
         .join(orders.withColumn("has_order", F.lit(True)), "order_id", "left")
         .groupBy("customer_id", "has_order", "listed_method")
-        .agg(*sums)
+        .agg(*counts, F.sum("cents").alias("cents"))
     )
     customers = staged_customers(spark, data_dir).withColumn("has_customer", F.lit(True))
     fate = F.when(F.col("has_customer"), "attributed").when(F.col("has_order"), "no_customer")
@@ -99,3 +93,20 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     result = score_returns(*orders_and_payments(spark, data_dir), cutoff=date(2024, 3, 1))
     log.info("area under the ROC curve on the scored orders: %.4f", result.area_under_roc)
     return result.scores
+
+
+def _listed_and_unlisted_per_order(payments: DataFrame) -> DataFrame:
+    """Up to two rows per order, grouped by the order alone so that its join needs no shuffle."""
+
+    def summary(listed: bool) -> Column:
+        belongs = is_true(F.col("payment_method").isin(*PAYMENT_METHODS)) == listed
+        return F.struct(
+            F.lit(listed).alias("listed_method"),
+            F.count_if(belongs).alias("n_payments"),
+            F.count_if(belongs & F.isnull("cents")).alias("n_null_amounts"),
+            F.sum(F.when(belongs, F.col("cents"))).alias("cents"),
+        )
+
+    both = F.array(summary(True), summary(False)).alias("both")
+    per_order = in_cents(payments).groupBy("order_id").agg(both)
+    return per_order.select("order_id", F.inline("both")).where(F.col("n_payments") > 0)

@@ -1,7 +1,8 @@
 """The customers and orders marts, as transforms of the staging models.
 
 Payments are summed per order and orders per customer before they are joined, so an order with
-millions of payments or a customer with millions of orders reaches its join as one row.
+millions of payments or a customer with millions of orders reaches its join as one row. The marts
+also guard against ids that repeat, which nothing prevents in tables loaded from CSV.
 """
 
 from __future__ import annotations
@@ -41,10 +42,14 @@ def orders_model(
     return lookup_join(orders, order_payments(payments, methods), "order_id")
 
 
+def cents_per_order(payments: DataFrame) -> DataFrame:
+    """Per ``order_id``: the sum of its payments in ``cents``; null with nothing to add."""
+    return in_cents(payments).groupBy("order_id").agg(F.sum("cents").alias("cents"))
+
+
 def valued_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each order with the sum of its payments in ``cents``; null with nothing to add."""
-    paid = in_cents(payments).groupBy("order_id").agg(F.sum("cents").alias("cents"))
-    return lookup_join(orders, paid, "order_id")
+    """Orders with unique ids, each with its :func:`cents_per_order`."""
+    return orders.join(cents_per_order(payments), "order_id", "left")
 
 
 def customer_orders(orders: DataFrame, *more: Column) -> DataFrame:
@@ -73,8 +78,8 @@ def customer_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def customers_model(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each customer with their order history and lifetime value, all null without orders."""
-    lifetime_value = total("cents").alias("customer_lifetime_value")
-    history = customer_orders(valued_orders(orders, payments), lifetime_value)
+    valued = lookup_join(orders, cents_per_order(payments), "order_id")
+    history = customer_orders(valued, total("cents").alias("customer_lifetime_value"))
     return lookup_join(customers, history, "customer_id")
 
 

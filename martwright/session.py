@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -16,7 +17,9 @@ T = TypeVar("T")
 
 MIN_TASK_ROWS_SETTING = "spark.martwright.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 200_000
-STORED_BYTES_PER_ROW = 20
+
+# About what a narrow row takes in a compressed file.
+STORED_BYTES_PER_ROW = 10
 
 
 def build_session(
@@ -41,12 +44,19 @@ def build_session(
 
 
 def min_task_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a sort or a join key is not worth splitting over tasks."""
-    return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
+    """The number of rows up to which a sort or a join key is not worth splitting over tasks.
+
+    Unless it is set, it is lowered for a session that asks Spark for very small partitions.
+    """
+    chosen = spark.conf.get(MIN_TASK_ROWS_SETTING, None)
+    if chosen:
+        return int(chosen)
+    rows_per_partition = math.ceil(spark._jconf.filesMaxPartitionBytes() / STORED_BYTES_PER_ROW)
+    return min(DEFAULT_MIN_TASK_ROWS, rows_per_partition)
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is a few megabytes, judged from file sizes without a job.
+    """Whether all that ``df`` reads is within :func:`min_task_rows`, judged by file sizes alone.
 
     Operators use this to skip probing for skew. It never changes a result.
     """

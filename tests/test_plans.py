@@ -35,6 +35,8 @@ def no_broadcasts(spark):
         ("check_cardinality_equality", 1),
         ("check_column_content", 1),
         ("safe_add_amounts", 2),
+        ("width_bucket_histogram", 3),
+        ("mart_reconciliation", 6),
     ],
 )
 def test_jobs_shuffle_no_more_than_they_must(spark, small_data, no_broadcasts, name, expected):
