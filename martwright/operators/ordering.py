@@ -64,20 +64,24 @@ def number_rows(
     """Add a column that counts the rows in order from ``start``, without gaps.
 
     ``tie_break`` orders rows with equal keys but, unlike the keys, is read only once. Each
-    partition of the result is one sorted key range, so it can be stored clustered as it is.
+    partition of the result is one sorted key range, so it can be stored clustered as it is. An input
+    that differs from one reading to the next fails rather than give out a number twice.
     """
     blocks = _Blocks.cut(df, [], to_names(order_by))
-    sizes = dict(blocks.placed().groupBy(_BLOCK).count().collect()) if blocks.edges else {}
-    firsts = accumulate((sizes.get(block, 0) for block in range(len(blocks.edges))), initial=start)
-    first_of_block = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>"), _BLOCK)
     # The low bits of this id count the rows of a partition, which here is a block.
-    inside_block = F.monotonically_increasing_id() % 2**33
-    return (
+    position = F.monotonically_increasing_id() % 2**33
+    numbered = (
         blocks.partitioned()
         .sortWithinPartitions(*ascending([*blocks.order, *to_names(tie_break)]))
-        .withColumn(name, first_of_block + inside_block)
-        .drop(_BLOCK, _TIE)
+        .withColumn(name, start + position)
     )
+    if blocks.edges:
+        offsets, block = blocks.offsets(), F.col(_BLOCK)
+        number = to_column(name) + F.get(offsets, block)
+        unrepeatable = F.raise_error("the rows changed while they were numbered; pin them first")
+        is_free = number < start + F.get(offsets, block + 1)
+        numbered = numbered.withColumn(name, F.when(is_free, number).otherwise(unrepeatable))
+    return numbered.drop(_BLOCK, _TIE)
 
 
 def running_total(
@@ -167,6 +171,12 @@ class _Blocks:
             return self.rows.coalesce(1).withColumn(_BLOCK, F.spark_partition_id())
         return self.placed().repartitionById(len(self.edges) + 1, _BLOCK)
 
+    def offsets(self) -> Column:
+        """A constant array of the number of rows before each block, and then of all rows."""
+        sizes = dict(self.placed().groupBy(_BLOCK).count().collect())
+        totals = accumulate(sizes.get(block, 0) for block in range(len(self.edges) + 1))
+        return F.from_json(F.lit(json.dumps([0, *totals])), "array<bigint>")
+
     def window(self) -> WindowSpec:
         """The rows of one group inside one block, in order."""
         inside = Window.partitionBy(_BLOCK, *map(to_column, self.group))

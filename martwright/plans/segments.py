@@ -14,7 +14,10 @@ from martwright.storage import pin
 
 MEASURES = ("recency_days", "number_of_orders", "lifetime_value")
 CUSTOMERS_PER_PARTITION = 100_000
-MAX_SEEDS = 10
+MAX_SEEDS = 5
+
+# A fit that leaves more than this share of the variance unexplained is tried with another seed.
+TIGHT_FIT = 0.4
 
 # Means differ in their last bits with the order of the rows; this many decimal places don't.
 SCALE_PLACES = 9
@@ -42,7 +45,7 @@ def segment_customers(customers: DataFrame, as_of: date, segments: int = 5) -> D
     # Seeding samples by position, so the layout has to follow from the customers alone.
     partitions = math.ceil(count / CUSTOMERS_PER_PARTITION)
     laid_out = measured.repartition(partitions, "customer_id").sortWithinPartitions(*MEASURES)
-    model = _fit(laid_out.select(features), segments)
+    model = _fit(laid_out.select(features), segments, total_variance=count * len(scaled))
     return model.transform(measured.select("*", features)).drop("features")
 
 
@@ -59,12 +62,14 @@ def _standardised(measured: DataFrame) -> tuple[int, list[Column]]:
     return count, scaled
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit k-means, seeding it again while it leaves a segment empty that could be filled."""
+def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    """The best of a few k-means fits; the first will do if it is tight and uses every segment."""
     kmeans = KMeans(k=segments, initSteps=3, maxIter=50, tol=0.01, predictionCol="segment")
+    models = []
     for seed in range(MAX_SEEDS):
-        model = kmeans.setSeed(seed).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled == points.distinct().count():
+        models.append(kmeans.setSeed(seed).fit(points))
+        fit = models[-1].summary
+        all_used = sum(size > 0 for size in fit.clusterSizes) == segments
+        if fit.trainingCost <= total_variance * (TIGHT_FIT if all_used else 0):
             break
-    return model
+    return min(models, key=lambda model: model.summary.trainingCost)

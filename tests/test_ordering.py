@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.operators.ordering import (
@@ -83,6 +84,14 @@ def test_identical_rows_are_numbered_by_several_tasks(spark, hot_key):
     assert largest_share(numbered) < 0.25
 
 
+def test_an_input_that_changes_never_gets_a_number_twice(spark, splitting):
+    growing = spark.range(5_000).where("id < 3000 OR current_timezone() = 'UTC'")
+    numbered = number_rows(growing, "n", "id")
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        with pytest.raises(PySparkException, match="pin them"):
+            numbered.collect()
+
+
 def test_numbering_copes_with_hundreds_of_blocks(spark, monkeypatch, splitting):
     monkeypatch.setattr("martwright.operators.ordering.TARGET_BLOCK_ROWS", 10)
     rows = spark.range(0, 3_000, 1, 2).selectExpr("id DIV 7 AS high", "id % 7 AS low", "id")
