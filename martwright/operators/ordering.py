@@ -64,8 +64,8 @@ def number_rows(
     """Add a column that counts the rows in order from ``start``, without gaps.
 
     ``tie_break`` orders rows with equal keys but, unlike the keys, is read only once. Each
-    partition of the result is one sorted key range, so it can be stored clustered as it is. An input
-    that differs from one reading to the next fails rather than give out a number twice.
+    partition of the result is one sorted key range, so it can be stored clustered as it is. If the
+    input changes between readings, this fails rather than give out a number twice.
     """
     blocks = _Blocks.cut(df, [], to_names(order_by))
     # The low bits of this id count the rows of a partition, which here is a block.

@@ -114,11 +114,10 @@ def load_incremental(
         return
     with pinned(load.source) as source:
         load = replace(load, source=source)
-        load.refuse_ambiguity()
         if load.is_better_appended():
             load.append()
         elif spec.strategy == "merge":
-            load.rewrite(merge(load.target, source, spec.unique_key, spec.merge))
+            load.rewrite(load.merged())
         else:
             load.rewrite(delete_insert(load.target, source, spec.unique_key))
 
@@ -162,12 +161,18 @@ class _Load:
         target, source = conform(stored, schema), conform(rows, schema, fill_missing=False)
         return cls(warehouse, name, target, source, spec, label)
 
-    def refuse_ambiguity(self) -> None:
-        key = self.spec.unique_key
-        if self.spec.strategy == "merge" and repeats_a_key(self.source, key):
-            keys = pin(ambiguous_keys(self.target, self.source, key, self.spec.merge.predicates))
-            if not keys.isEmpty():
-                raise AmbiguousMerge(self.name, keys)
+    def merged(self) -> Outcome:
+        """The outcome of the merge, unless it is ambiguous."""
+        key, options = self.spec.unique_key, self.spec.merge
+        outcome = merge(self.target, self.source, key, options)
+        if not repeats_a_key(self.source, key):
+            return outcome
+        ambiguous = pin(ambiguous_keys(self.target, self.source, key, options.predicates))
+        if not ambiguous.isEmpty():
+            raise AmbiguousMerge(self.name, ambiguous)
+        # New keys may repeat any number of times, so they are kept out of the join that updates.
+        updates = under_keys_of(self.source, self.target, key)
+        return replace(outcome, kept=merge(self.target, updates, key, options).kept)
 
     def is_better_appended(self) -> bool:
         """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
@@ -179,10 +184,12 @@ class _Load:
         return first_look.isEmpty() and under_keys_of(self.target, self.source, key).isEmpty()
 
     def append(self) -> None:
+        """Add the whole delivery to the table."""
         rows = _ready_to_insert(self.source, self.spec, self.target)
         self.warehouse.append(self.name, conform(rows, self.target.schema), self.label)
 
     def rewrite(self, outcome: Outcome) -> None:
+        """Replace the table by the outcome of a strategy."""
         spec, inserted = self.spec, outcome.inserted
         read_again = has_identity(spec.managed) and not fits_one_task(inserted)
         with pinned(inserted) if read_again else nullcontext(inserted) as inserted:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import date_trunc, dateadd, timestamp_literal
+from martwright.functions.dates import date_trunc, dateadd
 from martwright.session import side_by_side
 from martwright.sinks.warehouse import Warehouse
 from martwright.storage import pinned
@@ -18,57 +18,64 @@ SEEN_EVENTS = "live.seen_events"
 
 
 def count_events_hourly(
-    warehouse: Warehouse, events: DataFrame, max_delay_hours: int = 24, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    max_delay_hours: int = 24,
+    memory_days: int = 7,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the number of distinct events per ``hour_start`` and ``event`` in HOURLY_COUNTS.
 
-    Events that have no device time, come from the future or took more than ``max_delay_hours`` to
-    arrive go to QUARANTINED_EVENTS with that ``reason``. Lateness is judged by an event's own two
-    times, so the counts don't depend on how the stream is cut into deliveries.
+    Rows with one ``event_id`` are copies. To know them again, SEEN_EVENTS keeps the ids received
+    up to ``memory_days`` before the newest. That works like a watermark, except that nothing is
+    dropped. Events that are not counted go to QUARANTINED_EVENTS with a ``reason``:
+
+    ===========  ======================================================================
+    ``expired``  received too long before the newest event to tell whether it is a copy
+    ``no_time``  has no device time
+    ``future``   was created after it was received
+    ``late``     was received more than ``max_delay_hours`` after it was created
+    ===========  ======================================================================
     """
     created, received = F.col("created_at"), F.col("received_at")
-    reason = (
-        F.when(created.isNull(), "no_time")
-        .when(created > received, "future")
-        .when(created < dateadd("hour", -max_delay_hours, received), "late")
-    )
+
+    def horizon(ids: DataFrame) -> Column:
+        return ids.agg(dateadd("day", -memory_days, F.max(received))).scalar()
 
     def apply(delivery: Delivery) -> None:
-        with pinned(_first_seen(delivery).withColumn("reason", reason)) as fresh:
-            on_time = fresh.where("reason IS NULL").select(
-                date_trunc("hour", created).alias("hour_start"),
-                "event",
-                F.lit(1).alias("n_events"),
-                F.isnull("user_id").cast("int").alias("n_anonymous"),
-            )
-            sums = {"n_events": F.sum, "n_anonymous": F.sum}
-            side_by_side(
-                warehouse.spark,
-                [
-                    lambda: delivery.accumulate(
-                        HOURLY_COUNTS, on_time, ["hour_start", "event"], **sums
-                    ),
-                    lambda: delivery.append(QUARANTINED_EVENTS, fresh.where("reason IS NOT NULL")),
-                ],
-            )
+        seen = delivery.rows.select("event_id", received).limit(0)
+        if warehouse.exists(SEEN_EVENTS):
+            seen = warehouse.read(SEEN_EVENTS)
+        reason = (
+            F.when(received < horizon(seen), "expired")
+            .when(created.isNull(), "no_time")
+            .when(created > received, "future")
+            .when(created < dateadd("hour", -max_delay_hours, received), "late")
+        )
+        unseen = delivery.rows.distinct().join(seen, "event_id", "left_anti")
+        with pinned(unseen.withColumn("reason", reason)) as judged:
+            _count_or_set_aside(delivery, judged)
             # Last, so that a replayed delivery still finds its own events new.
-            delivery.append(SEEN_EVENTS, fresh.select("event_id", "received_at"))
+            ids = seen.unionByName(judged.select(seen.columns))
+            delivery.replace(SEEN_EVENTS, ids.where(received >= horizon(ids)))
 
     needed = events.select("event_id", "user_id", "event", created, received)
     return start_load(warehouse, "event_counts", needed, apply, every)
 
 
-def _first_seen(delivery: Delivery) -> DataFrame:
-    """One row for each event that no earlier delivery had.
-
-    Rows with one ``event_id`` are copies, so only the ids received in the same span of time are
-    looked at, and the files of older deliveries are skipped by their statistics.
-    """
-    events = delivery.rows.distinct()
-    if not delivery.warehouse.exists(SEEN_EVENTS):
-        return events
-    first, last = delivery.rows.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return events
-    span = F.col("received_at").between(timestamp_literal(first), timestamp_literal(last))
-    return events.join(delivery.warehouse.read(SEEN_EVENTS).where(span), "event_id", "left_anti")
+def _count_or_set_aside(delivery: Delivery, events: DataFrame) -> None:
+    keys, sums = ["hour_start", "event"], {"n_events": F.sum, "n_anonymous": F.sum}
+    on_time = events.where("reason IS NULL").select(
+        date_trunc("hour", "created_at").alias("hour_start"),
+        "event",
+        F.lit(1).alias("n_events"),
+        F.isnull("user_id").cast("int").alias("n_anonymous"),
+    )
+    side_by_side(
+        delivery.warehouse.spark,
+        [
+            lambda: delivery.accumulate(HOURLY_COUNTS, on_time, keys, **sums),
+            lambda: delivery.append(QUARANTINED_EVENTS, events.where("reason IS NOT NULL")),
+        ],
+    )

@@ -74,6 +74,12 @@ def test_a_delivery_of_new_keys_rewrites_no_file_of_a_large_table(load, splittin
     assert_rows(extended, (1, "x", "x", 1), (2, "y", "y", 2), (2, "y", "y", 3))
 
 
+def test_a_new_key_may_repeat_beside_updates(load, splitting):
+    load(KEYED, (1, "x", "x"))
+    merged = load(KEYED, (1, "y", "y"), *[(2, "z", "z")] * 12)
+    assert_rows(merged, (1, "y", "y", 1), *((2, "z", "z", number) for number in range(2, 14)))
+
+
 def test_an_ambiguous_merge_is_refused_before_writing(load, warehouse):
     load(KEYED, (1, "x", "x"))
     with pytest.raises(AmbiguousMerge) as refusal:

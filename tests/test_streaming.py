@@ -1,6 +1,6 @@
 """Streaming loads neither lose nor double rows, whatever arrives late and wherever they crash."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,6 +13,9 @@ from martwright.streaming.delivery import read_inbox
 from tests.support import assert_rows, at
 
 DAY, NOON = date(2024, 3, 10), at("2024-03-10 12:00")
+EVENTS = (
+    "event_id long, user_id long, event string, created_at timestamp_ntz, received_at timestamp_ntz"
+)
 
 
 @pytest.fixture
@@ -116,8 +119,7 @@ def test_events_count_once_across_deliveries(warehouse, feed, fatal_table):
         "no_time": (5, 5, "view", None, NOON),
     }
     feed(
-        "event_id long, user_id long, event string, "
-        "created_at timestamp_ntz, received_at timestamp_ntz",
+        EVENTS,
         lambda stream: events.count_events_hourly(warehouse, stream),
         fatal_table,
         [early, early, set_aside["late"]],
@@ -128,6 +130,22 @@ def test_events_count_once_across_deliveries(warehouse, feed, fatal_table):
     assert_rows(quarantine, *((*row, reason) for reason, row in set_aside.items()))
 
 
+def test_a_copy_of_a_forgotten_event_is_set_aside_rather_than_counted(warehouse, feed):
+    old, recent, newest = (
+        (number, 5, "view", *[NOON + timedelta(days)] * 2) for number, days in enumerate((0, 1, 8))
+    )
+    feed(
+        EVENTS,
+        lambda stream: events.count_events_hourly(warehouse, stream, memory_days=7),
+        events.QUARANTINED_EVENTS,
+        [old, recent, newest],
+        [old, recent],
+    )
+    assert_rows(warehouse.read(events.HOURLY_COUNTS).select("n_events"), (1,), (1,), (1,))
+    assert_rows(warehouse.read(events.SEEN_EVENTS).select("event_id"), (1,), (2,))
+    assert_rows(warehouse.read(events.QUARANTINED_EVENTS), (*old, "expired"))
+
+
 def test_status_does_not_depend_on_the_order_of_calls(warehouse, feed):
     def call(call_id, invocation, hook, step=None):
         return call_id, invocation, hook, NOON.replace(minute=call_id), step, None
