@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.columns import to_column
@@ -43,12 +43,15 @@ class Backfill:
         stop_date: Only rows more than a millisecond earlier are loaded; by default, rows from
             before the start of the run.
         period: The length of a slice.
+        source_is_by_time: The source is partitioned or clustered by the timestamp, so that reading
+            one slice skips the others. Any other source is scanned once and set aside by slice.
     """
 
     timestamp_field: str
     start_date: date | str
     stop_date: date | str | None = None
     period: str = "week"
+    source_is_by_time: bool = False
 
     def __post_init__(self) -> None:
         if not self.timestamp_field or not self.start_date:
@@ -103,9 +106,8 @@ def insert_by_period(
     all, so a run that fails or stops after ``max_slices`` is resumed by running it again. Rows
     that turn up at or before the latest stored time are never loaded, except by a ``full_refresh``.
 
-    The source is scanned once and set aside by slice, rather than once per slice, so pass only the
-    columns that the model needs. Up to ``slices_in_flight`` slices are computed ahead of the
-    commits. A slice without source rows is skipped.
+    Pass only the columns that the model needs. Up to ``slices_in_flight`` slices are computed ahead
+    of the commits. A slice without source rows is skipped.
     """
     if backfill.timestamp_field not in source.columns:
         raise ValueError(f"the source has no column {backfill.timestamp_field!r}")
@@ -120,22 +122,20 @@ def insert_by_period(
     inserted = dict.fromkeys(slices, 0)
     if not slices:
         return inserted
-    with pinned(_with_slice_numbers(source, backfill, slices, stop), _SLICE) as sliced:
-
-        def prepare(time_slice: Slice) -> tuple[PendingLoad, int]:
-            rows = sliced.where(F.col(_SLICE) == time_slice.number).drop(_SLICE)
-            written = Observation()
-            result = conform(model(rows, time_slice), schema)
-            load = warehouse.prepare(name, result.observe(written, F.count("*").alias("rows")))
-            return load, written.get.get("rows", 0)
-
-        numbers = sliced.select(_SLICE).distinct().collect()
-        filled = [slices[number] for (number,) in sorted(numbers)]
-        with closing(_prepared_in_order(warehouse, filled, prepare, slices_in_flight)) as loads:
-            for time_slice, (load, rows) in zip(filled, loads):
+
+    def prepare(time_slice: Slice, rows: DataFrame) -> tuple[PendingLoad, int]:
+        result, written = conform(model(rows, time_slice), schema), Observation()
+        load = warehouse.prepare(name, result.observe(written, F.count("*").alias("rows")))
+        return load, written.get.get("rows", 0)
+
+    due = source.where(to_column(backfill.timestamp_field) < timestamp_literal(stop))
+    with _rows_by_slice(due, backfill, slices) as filled:
+        work = (partial(prepare, time_slice, rows) for time_slice, rows in filled.items())
+        with closing(_prepared_in_order(warehouse.spark, work, slices_in_flight)) as loads:
+            for time_slice, (load, count) in zip(filled, loads):
                 warehouse.commit(load)
-                inserted[time_slice] = rows
-                log.info("%s: %d rows for the slice up to %s", name, rows, time_slice.end)
+                inserted[time_slice] = count
+                log.info("%s: %d rows for the slice up to %s", name, count, time_slice.end)
     log.info("%s: %d rows in %d slices", name, sum(inserted.values()), len(slices))
     return inserted
 
@@ -158,34 +158,39 @@ def _plan_slices(
     return slices[:max_slices], stop
 
 
-def _with_slice_numbers(
-    source: DataFrame, backfill: Backfill, slices: Sequence[Slice], stop: datetime
-) -> DataFrame:
+@contextmanager
+def _rows_by_slice(
+    source: DataFrame, backfill: Backfill, slices: Sequence[Slice]
+) -> Iterator[dict[Slice, DataFrame]]:
+    """The source rows of each slice that has any, in time order."""
     moment, start = to_column(backfill.timestamp_field), timestamp_literal(slices[0].start)
-    in_range = (
-        (moment > start)
-        & (moment <= timestamp_literal(slices[-1].end))
-        & (moment < timestamp_literal(stop))
-    )
+
+    def rows_from(first: Slice, last: Slice) -> DataFrame:
+        after, until = timestamp_literal(first.start), timestamp_literal(last.end)
+        return source.where((moment > after) & (moment <= until))
+
+    if backfill.source_is_by_time:
+        candidates = {time_slice: rows_from(time_slice, time_slice) for time_slice in slices}
+        yield {time_slice: rows for time_slice, rows in candidates.items() if not rows.isEmpty()}
+        return
     # Exactly one edge lies in the row's calendar period; the row is in the slice above or below.
     nearby = datediff(start, moment, backfill.period)
     below = moment <= dateadd(backfill.period, nearby, start)
-    numbered = source.where(in_range).withColumn(_SLICE, nearby - below.cast("int"))
-    return numbered.hint("rebalance", _SLICE)
+    numbered = rows_from(slices[0], slices[-1]).withColumn(_SLICE, nearby - below.cast("int"))
+    with pinned(numbered.hint("rebalance", _SLICE), _SLICE) as sliced:
+        numbers = sorted(number for (number,) in sliced.select(_SLICE).distinct().collect())
+        yield {slices[n]: sliced.where(F.col(_SLICE) == n).drop(_SLICE) for n in numbers}
 
 
 def _prepared_in_order(
-    warehouse: Warehouse,
-    slices: Sequence[Slice],
-    prepare: Callable[[Slice], tuple[PendingLoad, int]],
-    in_flight: int,
+    spark: SparkSession, work: Iterable[Callable[[], tuple[PendingLoad, int]]], in_flight: int
 ) -> Iterator[tuple[PendingLoad, int]]:
     """Yield each slice's load in order while later ones are computed; discard any not taken."""
     ahead: deque[Future[tuple[PendingLoad, int]]] = deque()
     with ThreadPoolExecutor(in_flight) as pool:
         try:
-            for time_slice in slices:
-                ahead.append(submit(pool, warehouse.spark, partial(prepare, time_slice)))
+            for prepare in work:
+                ahead.append(submit(pool, spark, prepare))
                 if len(ahead) == in_flight:
                     yield ahead.popleft().result()
             while ahead:

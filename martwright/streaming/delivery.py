@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.columns import Names, to_names
+from martwright.columns import Names, all_of, to_names
+from martwright.session import fits_one_task, is_broadcastable
 from martwright.sinks.loads import TableSpec, load_incremental
 from martwright.sinks.warehouse import Warehouse
+from martwright.storage import pinned
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,24 @@ class Delivery:
         self, table: str, rows: DataFrame, keys: Names, **combine: Callable[[str], Column]
     ) -> None:
         """Fold partial aggregates into a table, combining each named column with its aggregate."""
-        if self.warehouse.exists(table):
-            rows = self.warehouse.read(table).unionByName(rows)
-        merged = (aggregate(name).alias(name) for name, aggregate in combine.items())
-        self.replace(table, rows.groupBy(to_names(keys)).agg(*merged))
+
+        def folded(parts: DataFrame) -> DataFrame:
+            merged = (aggregate(name).alias(name) for name, aggregate in combine.items())
+            return parts.groupBy(to_names(keys)).agg(*merged)
+
+        if not self.warehouse.exists(table):
+            self.replace(table, folded(rows))
+            return
+        stored = self.warehouse.read(table)
+        if fits_one_task(stored) or not is_broadcastable(self.rows):
+            self.replace(table, folded(stored.unionByName(rows)))
+            return
+        # Of a large table, only the rows that a small delivery touches go through the shuffle.
+        with pinned(folded(rows)) as added:
+            same_key = all_of(stored[key].eqNullSafe(added[key]) for key in to_names(keys))
+            touched = stored.join(added, same_key, "left_semi").unionByName(added)
+            untouched = stored.join(added, same_key, "left_anti")
+            self.replace(table, untouched.unionByName(folded(touched)))
 
     def _is_due(self, table: str) -> bool:
         return not self.warehouse.has_load(table, self.label)

@@ -1,5 +1,6 @@
 """Backfills load each row once, in order, and resume from the table alone."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -28,15 +29,17 @@ def source(table):
     return table("moment timestamp_ntz", (None,), *rows(*IN_RANGE, *OUT_OF_RANGE))
 
 
-def test_slices_meet_after_a_short_month_and_a_second_run_adds_nothing(warehouse, source):
-    inserted = insert_by_period(warehouse, NAME, source, MONTHLY)
+@pytest.mark.parametrize("by_time", [False, True])
+def test_slices_meet_after_a_short_month_and_a_second_run_adds_nothing(warehouse, source, by_time):
+    backfill = replace(MONTHLY, source_is_by_time=by_time)
+    inserted = insert_by_period(warehouse, NAME, source, backfill)
     assert [(str(piece.end.date()), count) for piece, count in inserted.items()] == [
         ("2024-02-29", 2),
         ("2024-03-31", 2),
         ("2024-04-30", 0),
         ("2024-05-31", 1),
     ]
-    assert sum(insert_by_period(warehouse, NAME, source, MONTHLY).values()) == 0
+    assert sum(insert_by_period(warehouse, NAME, source, backfill).values()) == 0
     assert_rows(warehouse.read(NAME), *rows(*IN_RANGE))
 
 

@@ -179,21 +179,22 @@ def test_copied_table_gets_its_managed_columns(spark, data_dir):
     assert len(load_times) <= 1 and all(before <= time <= after for time in load_times)
 
 
-def test_audited_run_reports_each_model(spark, odd_data):
-    steps = {row.step_id: row for row in marts.shop_run_audited(spark, odd_data).collect()}
+def test_audited_run_reports_each_model(spark, data_dir):
+    steps = {row.step_id: row for row in marts.shop_run_audited(spark, data_dir).collect()}
     sql = """
         SELECT sum(amount) * 0.01, sum(amount) FILTER (o.id IS NOT NULL) * 0.01,
-            sum(amount) FILTER (c.id IS NOT NULL) * 0.01, count(*)
+            sum(amount) FILTER (c.id IS NOT NULL) * 0.01, count(*),
+            (SELECT count(*) FROM raw_customers), (SELECT count(*) FROM raw_orders)
         FROM raw_payments p LEFT JOIN raw_orders o ON o.id = p.order_id
         LEFT JOIN raw_customers c ON c.id = o.user_id
     """
-    [(paid, ordered, attributed, payments)] = tuples(run_sql(odd_data, sql))
+    [(paid, ordered, attributed, payments, people, orders)] = tuples(run_sql(data_dir, sql))
     assert {name: (row.row_count, row.total_amount) for name, row in steps.items()} == {
-        "stg_customers": (10, None),
-        "stg_orders": (30, None),
+        "stg_customers": (people, None),
+        "stg_orders": (orders, None),
         "stg_payments": (payments, paid),
-        "customers": (10, attributed),
-        "orders": (30, ordered),
+        "customers": (people, attributed),
+        "orders": (orders, ordered),
     }
     for row in steps.values():
         assert (row.run_id, row.version_id, row.status, row.run_status) == (1, 1, *["success"] * 2)

@@ -5,12 +5,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from martwright.session import MIN_TASK_ROWS_SETTING
 from martwright.sources.csv import CsvFolder
 from martwright.sources.tables import SCHEMAS
 from martwright.streaming import events, exports, orders, payments, runs
-from martwright.streaming.delivery import read_inbox
-from tests.support import assert_rows, at
+from martwright.streaming.delivery import Delivery, read_inbox
+from tests.support import assert_rows, at, settings
 
 DAY, NOON = date(2024, 3, 10), at("2024-03-10 12:00")
 EVENTS = (
@@ -95,6 +97,15 @@ def test_totals_take_each_delivery_once(warehouse, feed, raw_orders):
     )
 
 
+def test_a_small_delivery_is_folded_into_a_large_table(spark, warehouse, table):
+    warehouse.replace_table("live.sums", table("k int, n long", (None, 1), (1, 1), (2, 1)))
+    rows = table("k int, n long", (None, 5), (2, 5), (2, 5), (3, 5))
+    with settings(spark, {MIN_TASK_ROWS_SETTING: 1}):
+        for _ in range(2):
+            Delivery(rows, warehouse, "feed_1").accumulate("live.sums", rows, "k", n=F.sum)
+    assert_rows(warehouse.read("live.sums"), (None, 6), (1, 1), (2, 11), (3, 5))
+
+
 def test_payments_go_to_exactly_one_table(warehouse, feed, raw_orders):
     good, bad = (1, None, None, 5), (None, 9, "cash", None)
     feed(

@@ -124,3 +124,13 @@ def test_pinned_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
         assert file.exists() and Path(file.path).is_relative_to(shared_folder(spark).path)
     assert not file.exists()
     assert pin(spark.range(0)).isEmpty()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
+    configured = {"spark.sql.warehouse.dir": "file:/shared/warehouse"}
+    monkeypatch.setattr(spark.conf, "get", configured.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert shared_folder(spark).path == "file:/shared/warehouse/checkpoints"
+    configured["spark.checkpoint.dir"] = "file:/shared/chosen"
+    assert shared_folder(spark).path == "file:/shared/chosen"
