@@ -175,6 +175,12 @@ def test_url_pieces(table, url, host, path, source):
     assert_rows(table("url string", (url,)).select(*pieces), (host, path, source))
 
 
+def test_any_value_and_bool_or_skip_nulls(table):
+    rows = table("k int, flag boolean", (1, None), (1, False), (2, None))
+    picks = M.any_value("flag"), M.any_value("flag", repeatable=False), M.bool_or("flag")
+    assert_rows(rows.groupBy("k").agg(*picks), (1, False, False, False), (2, None, None, None))
+
+
 def test_pivot_with_other_aggregates_comparisons_and_names(table):
     shirts = table("colour string, size int", *[("it's red", 1)] * 2, ("v1.0", 3), (None, 5))
     wide = shirts.agg(

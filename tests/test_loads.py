@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from martwright.operators.managed import Identity, ManagedColumn, business_columns
-from martwright.operators.merge import MergeOptions, insert_overwrite, merge
+from martwright.operators.merge import MergeOptions, delete_insert, insert_overwrite, merge
 from martwright.operators.schema import LossyTypeChange
 from martwright.sinks.loads import AmbiguousMerge, TableSpec, load_incremental, overwrite_where
 from tests.support import assert_rows, at
@@ -48,6 +48,13 @@ def test_merge_equals_a_row_by_row_upsert_and_is_idempotent(table, stored, deliv
     assert_rows(merge(once, source, "k", options).rows(), *wanted)
 
 
+def test_without_a_key_both_strategies_keep_every_row(table):
+    rows = table(SCHEMA, (1, "x", None))
+    merged = merge(rows, rows, (), MergeOptions(action_column="action")).rows()
+    assert_rows(merged, (1, "x", None, "unchanged"), (1, "x", None, "inserted"))
+    assert_rows(delete_insert(rows, rows, ()).rows(), *[(1, "x", None)] * 2)
+
+
 def test_merged_rows_keep_their_ids_and_null_keys_are_inserted_again(load):
     load(KEYED, (5, "x", "x"), (3, "x", None), (None, "n", "n"))
     merged = load(KEYED, (5, "y", None), (3, "x", "missed"), (4, "new", None), (None, "n", "n"))

@@ -25,6 +25,17 @@ EXPORTS = {
 }
 
 
+@pytest.fixture
+def command(warehouse):
+    """Runs a command. Its own prefix hides the catalog of other commands, like a new process."""
+
+    def run(name, *options):
+        prefix = f"{warehouse.prefix}{name}_"
+        return main([name, "--warehouse", warehouse.root.path, "--prefix", prefix, *options])
+
+    return run
+
+
 def test_a_failed_run_is_finished_by_its_restart(warehouse, odd_data):
     def breaks_while_writing(orders, payments):
         status = F.when(F.col("order_id") < 30, F.col("status")).otherwise(F.raise_error("broken"))
@@ -45,17 +56,12 @@ def test_a_failed_run_is_finished_by_its_restart(warehouse, odd_data):
     assert_matches_sql(warehouse.read(CUSTOMERS.target), odd_data, sql_of(marts.customers_mart))
 
 
-def test_commands_work_alone_and_in_turn(spark, warehouse, tmp_path, capsys):
+def test_commands_work_alone_and_in_turn(spark, warehouse, command, tmp_path, capsys):
     exports = tmp_path / "exports"
     exports.mkdir()
     for name, text in EXPORTS.items():
         (exports / name).write_text(text)
 
-    def command(name, *options):
-        # A prefix of its own hides the catalog of earlier commands, as a new process would.
-        prefix = f"{warehouse.prefix}{name}_"
-        return main([name, "--warehouse", warehouse.root.path, "--prefix", prefix, *options])
-
     assert [command("load", "--csv", str(exports)), command("run"), command("check")] == [0, 0, 0]
 
     (exports / "raw_orders_2.csv").write_text("header\n3,1,2024-01-01,lost\n")
@@ -82,6 +88,12 @@ def test_repeating_a_load_command_doubles_nothing(warehouse, tmp_path, command):
     assert_rows(warehouse.read("raw.raw_orders"), (7, 1, date(2024, 1, 5), "placed"))
 
 
+def test_a_failed_command_is_restarted_and_checked_on_parquet_tables(command, empty_data):
+    assert command("run") == 1
+    assert command("run", "--data", empty_data, "--restart-id", "1") == 0
+    assert command("check", "--data", empty_data) == 0
+
+
 def test_jobs_can_be_listed_and_run(spark, odd_data, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "keyed_payments: " in capsys.readouterr().out

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from martwright.session import MIN_TASK_ROWS_SETTING
+from martwright.sinks.warehouse import VERSIONS_KEPT
 from martwright.sources.csv import CsvFolder
 from martwright.sources.tables import SCHEMAS
 from martwright.streaming import events, exports, orders, payments, runs
@@ -97,6 +98,24 @@ def test_totals_take_each_delivery_once(warehouse, feed, raw_orders):
     )
 
 
+def test_a_running_load_takes_files_as_they_come(spark, warehouse, table, raw_orders, tmp_path):
+    schema, inbox = SCHEMAS["raw_payments"], tmp_path / "inbox"
+    inbox.mkdir()
+    stream = read_inbox(spark, str(inbox), schema, maxFilesPerTrigger="1")
+    query = payments.total_by_customer(warehouse, stream, raw_orders, every="100 milliseconds")
+    try:
+        for count in range(1, 5):
+            table(schema, (count, 1, "coupon", 100)).write.parquet(str(tmp_path / "ready"))
+            (tmp_path / "ready").rename(inbox / str(count))
+            # The first wait may end on a look into the inbox that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(warehouse.read(payments.CUSTOMER_TOTALS), (10, count, Decimal(count)))
+    finally:
+        query.stop()
+    assert len((warehouse.root / "live/customer_totals").children()) == VERSIONS_KEPT
+
+
 def test_a_small_delivery_is_folded_into_a_large_table(spark, warehouse, table):
     warehouse.replace_table("live.sums", table("k int, n long", (None, 1), (1, 1), (2, 1)))
     rows = table("k int, n long", (None, 5), (2, 5), (2, 5), (3, 5))
