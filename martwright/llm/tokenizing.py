@@ -133,7 +133,10 @@ class Vocabulary:
         offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
         content = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         is_cut = _cut_places(content) if self.allows_cuts else np.zeros(len(content) + 1, bool)
-        is_cut[offsets - offsets[0]] = True
+        starts = offsets - offsets[0]
+        # A space that ends a text does not lead the first word of the next.
+        is_cut[starts - 1] = False
+        is_cut[starts] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         chunks = pa.StringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
@@ -141,7 +144,7 @@ class Vocabulary:
         return Chunks(
             chunks.dictionary.to_numpy(zero_copy_only=False).tolist(),
             chunks.indices.to_numpy(),
-            np.searchsorted(cuts, offsets - offsets[0]),
+            np.searchsorted(cuts, starts),
         )
 
 
