@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from martwright.columns import Names, to_column, to_names
-from martwright.session import fits_one_task, min_task_rows
+from martwright.session import min_task_rows
 from martwright.storage import pin
 
 TARGET_BLOCK_ROWS = 5_000_000
@@ -53,11 +53,18 @@ def cluster(df: DataFrame, keys: Names, like: DataFrame | None = None) -> DataFr
     # The input partition breaks ties, so even rows with one and the same key are spread out.
     origin, order = F.hash(F.spark_partition_id()), [*to_names(keys), _TIE]
     measured = (df if like is None else like).select(*map(to_column, to_names(keys)))
-    edges = _sample_keys(measured.withColumn(_TIE, origin), order, _count(measured))[1::2]
+    edges = _sample_keys(measured.withColumn(_TIE, origin), order, measured.count())[1::2]
     blocks = _Blocks(df.withColumn(_TIE, origin), [], order, edges)
     return blocks.partitioned().drop(_BLOCK, _TIE).sortWithinPartitions(*ascending(keys))
 
 
+def sorts_after(later: DataFrame, earlier: DataFrame, keys: Names) -> bool:
+    """Whether no row of ``later`` sorts before a row of ``earlier``."""
+    key = _comparable(to_names(keys))
+    is_early = F.col("first") < earlier.agg(F.max(key)).scalar()
+    return not later.agg(F.min(key).alias("first")).select(is_early).first()[0]
+
+
 def number_rows(
     df: DataFrame, name: str, order_by: Names, start: int = 1, tie_break: Names = ()
 ) -> DataFrame:
@@ -144,7 +151,7 @@ class _Blocks:
 
     @classmethod
     def cut(cls, df: DataFrame, group: list[str], order: list[str]) -> _Blocks:
-        total = _count(df)
+        total = df.count()
         keys = _sample_keys(df, group + order, total)
         if len(set(keys)) < len(keys):
             # One key fills about a block or more. Only a stored row id can cut through it.
@@ -168,7 +175,7 @@ class _Blocks:
     def partitioned(self) -> DataFrame:
         """The rows with their _BLOCK, in one partition per block."""
         if not self.edges:
-            return self.rows.coalesce(1).withColumn(_BLOCK, F.spark_partition_id())
+            return self.rows.repartition(1).withColumn(_BLOCK, F.spark_partition_id())
         return self.placed().repartitionById(len(self.edges) + 1, _BLOCK)
 
     def offsets(self) -> Column:
@@ -236,11 +243,6 @@ class _Blocks:
         return self.rows.select(_comparable(keys)).schema[0].dataType
 
 
-def _count(df: DataFrame) -> int:
-    """The number of rows, or 0 if they are plainly too few to be split."""
-    return 0 if fits_one_task(df) else df.count()
-
-
 def _sample_keys(df: DataFrame, keys: list[str], total: int) -> list[str]:
     """The sorted keys at every half block, so that every second one is an edge.
 

@@ -54,29 +54,37 @@ def column_values(
 
 
 def list_column_values(
-    df: DataFrame | None, column: ColumnOrName, default: Sequence[Any] = (), **ranking: Any
+    df: DataFrame | None,
+    column: ColumnOrName,
+    default: Sequence[Any] = (),
+    max_values: int = MAX_LISTED_VALUES,
+    **ranking: Any,
 ) -> list[Any]:
     """:func:`column_values` as a list from which to build a query.
 
-    A missing (``None``) or empty table gives ``default``. A column with more values than a table
-    can have columns is refused rather than cut short.
+    A missing (``None``) or empty table gives ``default``. A column with more than ``max_values``
+    values is refused rather than cut short.
     """
     if df is None:
         return list(default)
-    rows = column_values(df, column, **ranking).limit(MAX_LISTED_VALUES + 1).collect()
-    if len(rows) > MAX_LISTED_VALUES:
-        raise ValueError(f"the column has more than {MAX_LISTED_VALUES} distinct values")
+    rows = column_values(df, column, **ranking).limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"the column has more than {max_values} distinct values")
     return [row["value"] for row in rows] or list(default)
 
 
-def pivot_discovered(df: DataFrame, group_by: Names, column: str, **options: Any) -> DataFrame:
+def pivot_discovered(
+    df: DataFrame, group_by: Names, column: str, max_values: int = MAX_LISTED_VALUES, **options: Any
+) -> DataFrame:
     """One row per group and one column per non-null value that ``column`` holds, in value order.
 
-    ``options`` are those of :func:`martwright.functions.pivot`. The input is read twice.
+    ``options`` are those of :func:`martwright.functions.pivot`. The input is read twice, and is
+    refused if it would give more than ``max_values`` columns.
     """
     keys, label = [to_column(key) for key in to_names(group_by)], to_column(column)
+    labelled = df.where(label.isNotNull())
     values = list_column_values(
-        df.where(label.isNotNull()), column, rank_by=F.min(label), descending=False
+        labelled, column, max_values=max_values, rank_by=F.min(label), descending=False
     )
     if not values:
         return df.select(keys).distinct()

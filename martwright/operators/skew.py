@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.columns import Names, to_column, to_names
-from martwright.session import fits_one_task, is_broadcastable, min_task_rows
+from martwright.session import is_broadcastable, min_task_rows, reads_little
 
 # Every key outside the 1,000 most frequent ones holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
@@ -27,7 +27,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left"
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup is one of the joins {LOOKUP_JOINS}, not {how!r}")
     keys = to_names(on)
-    is_hot = None if fits_one_task(rows) else _hot_key_test(rows, lookup, keys)
+    is_hot = None if reads_little(rows) else _hot_key_test(rows, lookup, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
@@ -46,7 +46,7 @@ def narrowed_for(table: DataFrame, delivery: DataFrame, on: Names) -> DataFrame:
     Spark cannot broadcast the preserved side of a join, so joining even a tiny delivery to a large
     table shuffles all of the table. A semi join first drops the other rows without a shuffle.
     """
-    if fits_one_task(table) or not is_broadcastable(delivery):
+    if reads_little(table) or not is_broadcastable(delivery):
         return table
     return table.join(delivery, to_names(on), "left_semi")
 

@@ -55,10 +55,11 @@ def min_task_rows(spark: SparkSession) -> int:
     return min(DEFAULT_MIN_TASK_ROWS, rows_per_partition)
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within :func:`min_task_rows`, judged by file sizes alone.
+def reads_little(df: DataFrame) -> bool:
+    """Whether the files that ``df`` reads are so small that it is likely cheap to compute again.
 
-    Operators use this to skip probing for skew. It never changes a result.
+    Bytes say little about rows, so this only ever spares a probe or a copy. How many tasks get the
+    rows is decided by counting them.
     """
     return _reads_at_most(df, min_task_rows(df.sparkSession) * STORED_BYTES_PER_ROW)
 

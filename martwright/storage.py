@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import fits_one_task
+from martwright.session import reads_little
+
+
+class Usage(NamedTuple):
+    """What something takes up in storage."""
+
+    files: int
+    bytes: int
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,12 @@ class Folder:
         entries = self._entries(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def usage(self) -> Usage:
+        """The files at any depth in the folder, and their bytes."""
+        files, location = _hadoop_path(self.spark, self.path)
+        summary = files.getContentSummary(location)
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def new_child(self, prefix: str) -> OwnFolder:
         """A folder inside this one whose name has never been used."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
@@ -84,15 +95,16 @@ class OwnFolder(Folder):
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder for intermediate results that every executor can reach.
 
-    This is ``spark.checkpoint.dir``. Where that is unset, a local session falls back on the
-    machine's temporary folder and a cluster on its SQL warehouse folder.
+    This is ``spark.checkpoint.dir``, or else a folder in the session's SQL warehouse. Spark's
+    default for the latter lies on one machine, so a cluster refuses to fall back on a local path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Folder.at(spark, path)
-    if spark.sparkContext.master.split("[")[0] == "local":
-        return Folder.at(spark, Path(tempfile.gettempdir()).as_uri())
-    return Folder.at(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
+    fallback = Folder.at(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
+    if fallback.path.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return fallback
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -113,7 +125,7 @@ def pin(df: DataFrame, *partition_by: str) -> DataFrame:
 
 def pin_if_large(df: DataFrame) -> DataFrame:
     """:func:`pin` repeatable rows that are read several times, unless recomputing is cheaper."""
-    return df if fits_one_task(df) else pin(df)
+    return df if reads_little(df) else pin(df)
 
 
 @contextmanager

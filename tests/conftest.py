@@ -6,20 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from martwright.session import MIN_TASK_ROWS_SETTING, build_session
+from martwright.session import build_session
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, settings, write_tables
+from tests.support import SPLITTING, arrow_table, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -42,18 +44,24 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def splitting(spark):
     """Has a handful of rows take the paths that are meant for large and skewed tables."""
-    with settings(spark, {MIN_TASK_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, SPLITTING):
         yield
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

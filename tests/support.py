@@ -4,17 +4,24 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.session import MIN_TASK_ROWS_SETTING
 from martwright.sources.tables import SCHEMAS, table_path
 
 at = datetime.fromisoformat
 
+# Settings under which a handful of rows take the paths for large and skewed tables.
+SPLITTING = {MIN_TASK_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def arrow_table(schema, rows):
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -30,8 +37,9 @@ def write_tables(folder, tables):
 def run_sql(data_dir, sql):
     """The result of a DuckDB query over the source tables, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(sql).to_arrow_table()
 
 
@@ -56,6 +64,24 @@ def plan_of(df):
     return explain(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def plans_without(*operators):
+    """Fails any write of Parquet in the block whose plan has one of the operators."""
+
+    def check(df):
+        plan = plan_of(df)
+        assert not [operator for operator in operators if operator in plan]
+
+    def checked_write(writer, *arguments, **options):
+        check(writer._df)
+        write(writer, *arguments, **options)
+
+    write = DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield check
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

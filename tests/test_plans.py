@@ -9,7 +9,9 @@ from martwright.checks import MutuallyExclusiveRanges, SequentialValues
 from martwright.jobs import all_jobs
 from martwright.jobs._inputs import orders_and_payments, staged_customers
 from martwright.operators.merge import merge
+from martwright.operators.ordering import number_rows
 from martwright.plans.marts import customers_model, orders_model
+from martwright.session import reads_little
 from martwright.storage import pin
 from tests.support import plan_of, settings
 
@@ -71,3 +73,9 @@ def test_a_long_sequence_is_checked_by_several_tasks(spark, monkeypatch, splitti
     monkeypatch.setattr("martwright.operators.ordering.TARGET_BLOCK_ROWS", 100)
     violations = check.violations(spark.range(1_000))
     assert violations.rdd.getNumPartitions() >= 10 and violations.isEmpty()
+
+
+def test_a_tiny_file_with_many_rows_is_sorted_by_several_tasks(spark):
+    rows = pin(spark.range(0, 1_000_000, 1, 1).select((F.col("id") % 1_000).alias("id")))
+    assert reads_little(rows)
+    assert number_rows(rows, "number", "id").rdd.getNumPartitions() > 1
