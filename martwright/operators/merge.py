@@ -24,7 +24,7 @@ from martwright.columns import (
 )
 from martwright.operators.skew import lookup_join, narrowed_for, under_keys_of
 
-_CHANGED = "_changed"
+IS_NEW, _CHANGED = "_is_new", "_changed"
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,21 @@ def merge(
     return Outcome(kept.drop(_CHANGED), inserted)
 
 
+def effective_rows(
+    target: DataFrame, source: DataFrame, unique_key: Names, options: MergeOptions = MergeOptions()
+) -> DataFrame:
+    """The source rows that a :func:`merge` would act on, and whether each IS_NEW or an update.
+
+    An update is listed once for each target row that it changes. Predicates on the target alone
+    reach its scan, so stored rows that cannot match are not compared.
+    """
+    keys = to_names(unique_key)
+    pairs = target.alias("target").join(source.alias("source"), _match(keys, options.predicates))
+    updates = pairs.where(_is_update(target, source, options)).select("source.*")
+    new = _unmatched(target, source, keys, options.predicates)
+    return updates.withColumn(IS_NEW, F.lit(False)).unionByName(new.withColumn(IS_NEW, F.lit(True)))
+
+
 def delete_insert(target: DataFrame, source: DataFrame, unique_key: Names) -> Outcome:
     """Delete the target rows whose key is in the source, and insert the whole source.
 
@@ -151,13 +166,7 @@ def _updated(
     target: DataFrame, source: DataFrame, keys: list[str], options: MergeOptions
 ) -> DataFrame:
     """The target's rows with the source's updates, and whether each was _CHANGED."""
-    changeable = {name.lower() for name in to_names(options.update_columns) or source.columns}
-    unknown = changeable - set(map(str.lower, target.columns))
-    if unknown:
-        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
-    update_when = options.update_when
-    if update_when is None:
-        update_when = any_of(_differs(name, options.null_safe) for name in sorted(changeable))
+    changeable = _changeable(source, options)
 
     def value(name: str) -> Column:
         if name.lower() not in changeable:
@@ -168,11 +177,26 @@ def _updated(
     return (
         target.alias("target")
         .join(delivered, _match(keys, options.predicates), "left")
-        .withColumn(_CHANGED, F.col("_found") & to_expression(update_when))
+        .withColumn(_CHANGED, F.col("_found") & _is_update(target, source, options))
         .select(*map(value, target.columns), _CHANGED)
     )
 
 
+def _changeable(source: DataFrame, options: MergeOptions) -> set[str]:
+    return {name.lower() for name in to_names(options.update_columns) or source.columns}
+
+
+def _is_update(target: DataFrame, source: DataFrame, options: MergeOptions) -> Column:
+    """Whether a source row changes the target row that it matches."""
+    changeable = _changeable(source, options)
+    unknown = changeable - set(map(str.lower, target.columns))
+    if unknown:
+        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
+    if options.update_when is not None:
+        return to_expression(options.update_when)
+    return any_of(_differs(name, options.null_safe) for name in sorted(changeable))
+
+
 def _unmatched(
     target: DataFrame, source: DataFrame, keys: list[str], predicates: Sequence[Expression]
 ) -> DataFrame:

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.columns import Expression, Names, to_names
+from martwright.columns import Expression, Names, all_of, to_names
 from martwright.operators.managed import ManagedColumn, add_managed_columns, has_identity
 from martwright.operators.merge import (
+    IS_NEW,
     MergeOptions,
     Outcome,
     ambiguous_keys,
     delete_insert,
+    effective_rows,
     insert_overwrite,
     merge,
     repeats_a_key,
 )
-from martwright.operators.ordering import cluster
+from martwright.operators.ordering import ascending, cluster, sorts_after
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
 from martwright.operators.skew import under_keys_of
-from martwright.session import fits_one_task
-from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
+from martwright.session import is_broadcastable
+from martwright.sinks.warehouse import DEFAULT_LABEL, FILE_GROUP, Warehouse
 from martwright.storage import pin, pinned
 
 STRATEGIES = ("merge", "delete+insert")
@@ -32,6 +34,8 @@ STRATEGIES = ("merge", "delete+insert")
 # The number of delivered keys that are tried against a table before all of them are.
 FIRST_LOOK = 10_000
 
+COMPACTED_FILE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True, kw_only=True)
 class TableSpec:
@@ -84,6 +88,33 @@ def write_table(
     warehouse.replace_table(name, _ready_to_insert(rows, spec), label)
 
 
+def write_temporary_table(name: str, rows: DataFrame, spec: TableSpec = TableSpec()) -> DataFrame:
+    """Store the rows with their managed columns under a name that ends with the session.
+
+    The table belongs to no schema and is not clustered.
+    """
+    pin(add_managed_columns(rows, spec.managed, spec.id_order)).createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def compact_table(
+    warehouse: Warehouse, name: str, cluster_by: Names = (), file_bytes: int = COMPACTED_FILE_BYTES
+) -> None:
+    """Rewrite a table as files of about ``file_bytes``, or clustered, without changing a row.
+
+    The old files stay until :meth:`Warehouse.remove_superseded`. The label of the latest load is
+    kept, so a stream that was stopped before still knows that batch when it is replayed.
+    """
+    rows, loads = warehouse.read(name), warehouse.loads(name)
+    if not loads:
+        raise ValueError(f"{name} is not a table that is stored in this warehouse")
+    if cluster_by:
+        rows = cluster(rows, cluster_by)
+    else:
+        rows = rows.coalesce(math.ceil(sum(load.usage().bytes for load in loads) / file_bytes))
+    warehouse.replace_table(name, rows, warehouse.last_label(name))
+
+
 def load_incremental(
     warehouse: Warehouse,
     name: str,
@@ -99,7 +130,9 @@ def load_incremental(
     Otherwise its columns are widened and extended as the delivery needs, and the strategy is
     applied. Stored rows keep their managed columns and inserted rows get new ones.
 
-    Parquet files cannot be changed, so a delivery that meets a stored key rewrites the table.
+    A load writes as little as Parquet allows, by the same rules at every size. One that changes
+    nothing writes nothing. One that only inserts is appended, unless that would break the table's
+    clustering. Any other writes a new version of the table. The delivery is read more than once.
 
     Raises:
         AmbiguousMerge: Several delivered rows would be merged into one stored row.
@@ -110,16 +143,12 @@ def load_incremental(
         return
     load = _Load.plan(warehouse, name, rows, spec, label)
     if not spec.unique_key:
-        load.append()
-        return
-    with pinned(load.source) as source:
-        load = replace(load, source=source)
-        if load.is_better_appended():
-            load.append()
-        elif spec.strategy == "merge":
-            load.rewrite(load.merged())
-        else:
-            load.rewrite(delete_insert(load.target, source, spec.unique_key))
+        load.insert(load.source)
+    elif spec.strategy == "merge":
+        load.merge()
+    else:
+        with pinned(load.source) as source:
+            replace(load, source=source).delete_insert()
 
 
 def overwrite_where(
@@ -134,7 +163,10 @@ def overwrite_where(
         write_table(warehouse, name, rows, spec)
         return
     load = _Load.plan(warehouse, name, rows, spec, DEFAULT_LABEL)
-    load.rewrite(insert_overwrite(load.target, load.source, predicates))
+    if load.target.alias("target").where(all_of(predicates)).isEmpty():
+        load.insert(load.source)
+    else:
+        load.rewrite(insert_overwrite(load.target, load.source, predicates))
 
 
 @dataclass(frozen=True)
@@ -161,44 +193,67 @@ class _Load:
         target, source = conform(stored, schema), conform(rows, schema, fill_missing=False)
         return cls(warehouse, name, target, source, spec, label)
 
-    def merged(self) -> Outcome:
-        """The outcome of the merge, unless it is ambiguous."""
-        key, options = self.spec.unique_key, self.spec.merge
-        outcome = merge(self.target, self.source, key, options)
-        if not repeats_a_key(self.source, key):
-            return outcome
-        ambiguous = pin(ambiguous_keys(self.target, self.source, key, options.predicates))
-        if not ambiguous.isEmpty():
-            raise AmbiguousMerge(self.name, ambiguous)
-        # New keys may repeat any number of times, so they are kept out of the join that updates.
-        updates = under_keys_of(self.source, self.target, key)
-        return replace(outcome, kept=merge(self.target, updates, key, options).kept)
-
-    def is_better_appended(self) -> bool:
-        """Whether no stored row is affected. A small table is quicker to rewrite than to probe."""
-        if self.spec.merge.action_column or fits_one_task(self.target):
-            return False
+    def merge(self) -> None:
+        """Find the rows that are new or change something, once, and apply only those."""
+        key, options = to_names(self.spec.unique_key), self.spec.merge
+        if repeats_a_key(self.source, key):
+            ambiguous = pin(ambiguous_keys(self.target, self.source, key, options.predicates))
+            if not ambiguous.isEmpty():
+                raise AmbiguousMerge(self.name, ambiguous)
+        with pinned(effective_rows(self.target, self.source, key, options)) as effective:
+            new = effective.where(F.col(IS_NEW)).drop(IS_NEW)
+            updates = effective.where(~F.col(IS_NEW)).drop(IS_NEW)
+            if options.action_column:
+                new = new.withColumn(options.action_column, F.lit("inserted"))
+            if options.action_column or not updates.isEmpty():
+                self.update(updates.dropDuplicates(key), new)
+            elif not new.isEmpty() or self.target.dtypes != self.warehouse.read(self.name).dtypes:
+                self.insert(new)
+
+    def delete_insert(self) -> None:
+        """Replace the stored rows under the delivered keys, if there are any."""
         # A few delivered keys usually turn up a match, and spare the full comparison.
         key = to_names(self.spec.unique_key)
         first_look = self.target.join(F.broadcast(self.source.limit(FIRST_LOOK)), key, "left_semi")
-        return first_look.isEmpty() and under_keys_of(self.target, self.source, key).isEmpty()
-
-    def append(self) -> None:
-        """Add the whole delivery to the table."""
-        rows = _ready_to_insert(self.source, self.spec, self.target)
-        self.warehouse.append(self.name, conform(rows, self.target.schema), self.label)
+        if first_look.isEmpty() and under_keys_of(self.target, self.source, key).isEmpty():
+            self.insert(self.source)
+        else:
+            self.rewrite(delete_insert(self.target, self.source, key))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows to the table, by appending them if that keeps it in order."""
+        if self.spec.cluster_by and not sorts_after(rows, self.target, self.spec.cluster_by):
+            self.rewrite(Outcome(self.target, rows))
+            return
+        ready = _ready_to_insert(rows, self.spec, self.target)
+        self.warehouse.append(self.name, conform(ready, self.target.schema), self.label)
+
+    def update(self, updates: DataFrame, new: DataFrame) -> None:
+        """Write the table with these updates and new rows.
+
+        Where no row changes its place in the cluster order and the updates can be broadcast, each
+        stored file is copied to a new one without a shuffle.
+        """
+        key, order = self.spec.unique_key, to_names(self.spec.cluster_by)
+        stays_put = order and set(order) <= set(to_names(key)) and is_broadcastable(updates)
+        if not (stays_put and sorts_after(new, self.target, order)):
+            self.rewrite(Outcome(merge(self.target, updates, key, self.spec.merge).kept, new))
+            return
+        by_file = self.target.withColumn(FILE_GROUP, F.xxhash64("_metadata.file_path"))
+        kept = merge(by_file, F.broadcast(updates), key, self.spec.merge).kept
+        added = _ready_to_insert(new, self.spec, self.target).withColumn(FILE_GROUP, F.lit(0))
+        rows = Outcome(kept, added).rows().sortWithinPartitions(FILE_GROUP, *ascending(order))
+        self.warehouse.replace_table(self.name, rows, self.label)
 
     def rewrite(self, outcome: Outcome) -> None:
-        """Replace the table by the outcome of a strategy."""
-        spec, inserted = self.spec, outcome.inserted
-        read_again = has_identity(spec.managed) and not fits_one_task(inserted)
-        with pinned(inserted) if read_again else nullcontext(inserted) as inserted:
-            inserted = add_managed_columns(inserted, spec.managed, spec.id_order, self.target)
-            rows = replace(outcome, inserted=inserted).rows()
-            if spec.cluster_by:
-                unmerged = Outcome(self.target, self.source).rows()
-                rows = cluster(rows, spec.cluster_by, like=unmerged)
-            self.warehouse.replace_table(self.name, rows, self.label)
+        """Replace the table by the outcome of a strategy, clustered anew."""
+        spec = self.spec
+        inserted = add_managed_columns(outcome.inserted, spec.managed, spec.id_order, self.target)
+        rows = replace(outcome, inserted=inserted).rows()
+        if spec.cluster_by:
+            unmerged = Outcome(self.target, outcome.inserted).rows()
+            rows = cluster(rows, spec.cluster_by, like=unmerged)
+        self.warehouse.replace_table(self.name, rows, self.label)
 
 
 def _ready_to_insert(

@@ -8,29 +8,40 @@ Every load is written to a pending folder and becomes visible by one rename::
 An append adds a folder to the table's current version. A replacement starts the next version and
 points the catalog at it, so a table can be rebuilt from its own rows while others read it.
 
-Each table takes one writer at a time. A load is as atomic as the file system's rename. One that
-changes the schema declares the table anew, so for a moment the name is missing from the catalog;
-:meth:`Warehouse.open` restores it after a crash just then.
+Each table takes one writer at a time. A load is as atomic as the file system's rename, and is
+undone if the catalog then fails. One that changes column types declares the table anew, so for a
+moment the name is missing; after a crash just then, the table is found again from its folder.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.operators.schema import evolve_schema
-from martwright.storage import Folder, OwnFolder, scratch_folder
+from martwright.storage import Folder, OwnFolder, Usage, scratch_folder
+
+log = logging.getLogger(__name__)
 
 DEFAULT_LABEL = "load"
 
 # The current version, and the one before it for readers that started earlier.
 VERSIONS_KEPT = 2
 
+# Rows that differ in this column are written to different files. The column is not stored.
+FILE_GROUP = "file_group_"
+
+# The versions that this process wrote, oldest first, by the folder of their table.
+_own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class PendingLoad:
@@ -62,7 +73,6 @@ class Warehouse:
         self.spark = spark
         self.root = Folder.at(spark, root)
         self.prefix = prefix
-        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
@@ -89,30 +99,67 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def is_table(self, name: str) -> bool:
-        """Whether the name holds stored rows, rather than a view or nothing."""
+        """Whether the name holds stored rows, rather than a view or nothing.
+
+        A table that the catalog has lost is declared again, so that no load takes it for new.
+        """
+        self._recover(name)
         return self._describe(name).get("Type", "VIEW") != "VIEW"
 
     def has_load(self, name: str, label: str) -> bool:
         """Whether a load with this label is part of the table's current version."""
+        self._recover(name)
         version = self._current_version(name)
         return version is not None and version.last_child(f"{'?' * 8}-{label}") is not None
 
+    def loads(self, name: str) -> list[Folder]:
+        """The folders of the table's current version, oldest first."""
+        version = self._current_version(name)
+        return [version / load for load in version.children()] if version else []
+
+    def last_label(self, name: str) -> str:
+        """The label of the table's latest load."""
+        version = self._current_version(name)
+        return version.last_child().partition("-")[2] if version else DEFAULT_LABEL
+
+    def usage(self, name: str) -> Usage:
+        """What all stored versions of the table take up."""
+        return self._folder(name).usage()
+
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the table's earlier versions that this process wrote; readers of them will fail.
+
+        The library never deletes what another process wrote. Such superseded folders are returned,
+        for a retention job to remove.
+        """
+        current, folder = self._current_version(name), self._folder(name)
+        if current is None:
+            raise ValueError(f"{name} is not a table that is stored in this warehouse")
+        own = _own_versions[folder.path]
+        for version in [version for version in own if version.path != current.path]:
+            version.remove()
+            own.remove(version)
+        paths = ((folder / child).path for child in folder.children())
+        return [path for path in paths if path != current.path]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet files readable by name, without copying or ever changing them."""
-        self._vacate(name)
         location, columns = Folder.at(self.spark, path).path, StructType.fromDDL(schema)
-        self.spark.catalog.createTable(self.qualified(name), location, "parquet", columns)
+        with self._vacated(name):
+            self.spark.catalog.createTable(self.qualified(name), location, "parquet", columns)
 
     def replace_view(self, name: str, query: str) -> None:
         """Publish a SQL query as a view, in place of whatever has the name."""
-        self.spark.sql(query)  # Fails on a broken query before anything is dropped.
-        if self._describe(name).get("Type") != "VIEW":
-            self._vacate(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        statement = f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}"
+        if self._describe(name).get("Type") == "VIEW":
+            self.spark.sql(statement)
+            return
+        with self._vacated(name):
+            self.spark.sql(statement)
 
     def replace_table(self, name: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> None:
         """Store the rows as a table, in place of whatever has the name."""
@@ -124,9 +171,11 @@ class Warehouse:
 
     def prepare(self, name: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> PendingLoad:
         """Write rows beside their table. Several loads may be prepared at the same time."""
-        load = PendingLoad(name, label, rows.schema, self._folder(name).new_child("pending"))
+        schema = StructType([field for field in rows.schema if field.name != FILE_GROUP])
+        grouping = FILE_GROUP if FILE_GROUP in rows.columns else None
+        load = PendingLoad(name, label, schema, self._folder(name).new_child("pending"))
         try:
-            rows.write.parquet(load.files.path)
+            rows.write.parquet(load.files.path, partitionBy=grouping)
         except Exception:
             load.discard()
             raise
@@ -139,68 +188,107 @@ class Warehouse:
         :func:`martwright.operators.schema.evolve_schema`. Earlier files are not rewritten for
         that: Spark widens their values and fills in their missing columns as it reads them.
         """
-        version = self._current_version(load.table)
-        if version is None and self.is_table(load.table):
-            # Files that lie elsewhere are never added to, so the table moves in first.
-            self.replace_table(load.table, self.read(load.table))
-            version = self._current_version(load.table)
-        if version is None:
-            self._start_version(load)
-            return
         try:
-            self._extend_version(version, load)
+            version = self._current_version(load.table) or self._adopt(load.table)
+            if version is None:
+                self._start_version(load)
+            else:
+                self._extend_version(version, load)
         finally:
             load.discard()
 
+    def _adopt(self, name: str) -> Folder | None:
+        """A version for a table that the catalog lost or whose files lie elsewhere; else None."""
+        if not self.is_table(name):
+            return None
+        if self._current_version(name) is None:
+            # Files that lie elsewhere are never added to, so the table moves in first.
+            self.replace_table(name, self.read(name))
+        return self._current_version(name)
+
     def _extend_version(self, version: Folder, load: PendingLoad) -> None:
         if not self._has_schema(load.table, load.schema):
-            evolved = evolve_schema(self.read(load.table).schema, load.schema, "append_new_columns")
-            if evolved.simpleString() != load.schema.simpleString():
-                raise ValueError(f"rows for {load.table} must be {evolved.simpleString()}")
-            self._declare(load.table, version, load.schema)
+            self._evolve(load.table, version, load.schema)
         number = int(version.last_child().split("-")[0]) + 1
-        load.files.move_to(version / _load_name(number, load.label))
-        self.spark.catalog.refreshTable(self.qualified(load.table))
+        added = load.files.move_to(version / _load_name(number, load.label))
+        try:
+            self.spark.catalog.refreshTable(self.qualified(load.table))
+        except Exception:
+            added.move_to(load.files)
+            raise
+
+    def _evolve(self, name: str, version: Folder, schema: StructType) -> None:
+        stored = self.read(name).schema
+        evolved = evolve_schema(stored, schema, "append_new_columns")
+        if evolved.simpleString() != schema.simpleString():
+            raise ValueError(f"rows for {name} must be {evolved.simpleString()}")
+        if evolved[: len(stored)].simpleString() == stored.simpleString():
+            added = evolved[len(stored) :].toDDL()
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
+        else:
+            self._declare(name, version, schema)
 
     def _start_version(self, load: PendingLoad) -> None:
         name, folder = load.table, self._folder(load.table)
         number = int((folder.last_child("v*") or "v0")[1:]) + 1
+        only_moves = self._current_version(name) and self._has_schema(name, load.schema)
         version = load.folder.move_to(folder / f"v{number:08d}")
-        if self._current_version(name) and self._has_schema(name, load.schema):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION ?", [version.path])
-        else:
-            self._declare(name, version, load.schema)
-        # Versions that earlier runs wrote are left to the storage's retention rules.
-        own = self._own_versions[self.qualified(name)]
+        try:
+            if only_moves:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION ?", [version.path])
+            else:
+                self._declare(name, version, load.schema)
+        except Exception:
+            # Left in place, the version would pass for the table when that is next recovered.
+            current = self._current_version(name)
+            if current is None or current.path != version.path:
+                version.move_to(load.folder).remove()
+            raise
+        own = _own_versions[folder.path]
         own.append(version)
         if len(own) > VERSIONS_KEPT:
             own.pop(0).remove()
 
     def _declare(self, name: str, version: Folder, schema: StructType) -> None:
-        self._vacate(name)
-        self.spark.catalog.createTable(
-            self.qualified(name), version.path, "parquet", schema, recursiveFileLookup="true"
-        )
+        with self._vacated(name):
+            self.spark.catalog.createTable(
+                self.qualified(name), version.path, "parquet", schema, recursiveFileLookup="true"
+            )
+
+    @contextmanager
+    def _vacated(self, name: str) -> Iterator[None]:
+        """Free a name for the block, and give it back to its holder if the block fails.
 
-    def _vacate(self, name: str) -> None:
-        """Free a name in the catalog without deleting any file."""
+        No file is deleted, so a table whose files the catalog manages stays under another name.
+        """
         qualified, kind = self.qualified(name), self._describe(name).get("Type")
         if kind is None:
             schema = qualified.split(".")[0]
             folder = self.root / "_managed" / schema
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION ?", [folder.path])
-        elif kind == "MANAGED":
-            aside = f"{qualified}_replaced_{uuid.uuid4().hex[:8]}"
-            self.spark.sql(f"ALTER TABLE {qualified} RENAME TO {aside}")
-        else:
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+            yield
+            return
+        what = "VIEW" if kind == "VIEW" else "TABLE"
+        aside = f"{qualified}_replaced_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"ALTER {what} {qualified} RENAME TO {aside}")
+        try:
+            yield
+        except Exception:
+            self.spark.sql(f"ALTER {what} {aside} RENAME TO {qualified}")
+            raise
+        if kind != "MANAGED":
+            try:
+                self.spark.sql(f"DROP {what} {aside}")
+            except Exception:
+                log.exception("%s was replaced, but its old declaration stays as %s", name, aside)
 
     def _recover(self, name: str) -> None:
         latest = self._folder(name).last_child("v*")
         if latest and not self.exists(name):
             version = self._folder(name) / latest
             newest_load = version / version.last_child()
-            self._declare(name, version, self.spark.read.parquet(newest_load.path).schema)
+            files = self.spark.read.parquet(newest_load.path, recursiveFileLookup=True)
+            self._declare(name, version, files.schema)
 
     def _current_version(self, name: str) -> Folder | None:
         """The folder that the catalog points at, if it is one of the table's versions."""

@@ -3,15 +3,26 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import chain
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martwright.operators.managed import Identity, ManagedColumn, business_columns
 from martwright.operators.merge import MergeOptions, delete_insert, insert_overwrite, merge
 from martwright.operators.schema import LossyTypeChange
-from martwright.sinks.loads import AmbiguousMerge, TableSpec, load_incremental, overwrite_where
+from martwright.plans.changes import in_batches
+from martwright.session import MIN_TASK_ROWS_SETTING
+from martwright.sinks.loads import (
+    AmbiguousMerge,
+    TableSpec,
+    load_incremental,
+    overwrite_where,
+    write_temporary_table,
+)
+from tests import support
 from tests.support import assert_rows, at
 
 NAME, SCHEMA = "shop.things", "k int, a string, b string"
@@ -31,6 +42,14 @@ def load(warehouse, table):
     return deliver
 
 
+def assert_clustered(stored):
+    """Every file is in the order of the keys, and no two files overlap."""
+    place = F.struct("_metadata.row_index", "k")
+    files = stored.groupBy("_metadata.file_path").agg(F.sort_array(F.collect_list(place))["k"])
+    keys = list(chain.from_iterable(sorted(keys for _, keys in files.collect())))
+    assert keys == sorted(keys)
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(KEYED_ROWS, KEYED_ROWS, st.booleans())
 def test_merge_equals_a_row_by_row_upsert_and_is_idempotent(table, stored, delivered, null_safe):
@@ -72,9 +91,66 @@ def test_large_loads_number_and_cluster_across_tasks(load, splitting):
     load(spec, *((k, "old", None) for k in range(0, 40, 2)))
     merged = load(spec, *((k, "new", None) for k in range(40)))
     assert_rows(merged, *((k, "new", None, k // 2 + 1 + 20 * (k % 2)) for k in range(40)))
+    assert len(merged.inputFiles()) > 1
+    assert_clustered(merged)
+
+
+@pytest.mark.parametrize("key", ["k", ()])
+@pytest.mark.parametrize("task_rows", [3, 200_000])
+def test_new_keys_are_appended_only_if_the_table_stays_clustered(spark, load, key, task_rows):
+    spec = TableSpec(unique_key=key, cluster_by="k")
+    with support.settings(spark, {MIN_TASK_ROWS_SETTING: task_rows}):
+        files = set(load(spec, *((k, "x", None) for k in range(0, 40, 2))).inputFiles())
+        assert files < set(load(spec, (50, "x", None), (41, "x", None)).inputFiles())
+        stored = load(spec, (1, "x", None), (45, "x", None))
+    assert stored.count() == 24
+    assert_clustered(stored)
+
+
+def test_a_few_updates_leave_the_rows_of_each_file_together(spark, warehouse, load):
+    def key_ranges(stored):
+        files = stored.groupBy("_metadata.file_path").agg(F.min("k"), F.max("k"))
+        return {(low, high) for _, low, high in files.collect()}
+
+    spec = replace(KEYED, cluster_by="k")
+    with support.settings(spark, {MIN_TASK_ROWS_SETTING: 5}):
+        before = key_ranges(load(spec, *((k, "old", None) for k in range(20))))
+    with support.settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        merged = load(spec, (3, "new", None), (4, "old", None), (20, "new", None))
+    assert len(before) > 1 and key_ranges(merged) == before | {(20, 20)}
+    expected = [(k, "new" if k in (3, 20) else "old", None, k + 1) for k in range(21)]
+    assert_rows(merged, *expected)
+    assert_clustered(merged)
+    reopened = warehouse.open(spark, warehouse.root.path, f"{warehouse.prefix}next_")
+    assert_rows(reopened.read(NAME), *expected)
+
+
+def test_a_merge_that_changes_nothing_writes_nothing(warehouse, load):
+    load(KEYED, (1, "x", "x"), (2, "y", None))
+    before = warehouse.usage(NAME)
+    load(KEYED, (1, "x", "x"), (2, "y", "unseen"))
+    assert warehouse.usage(NAME) == before
+
+
+def test_a_condition_can_decide_which_rows_are_updated(load):
+    spec = TableSpec(unique_key="k", merge=MergeOptions(update_when="source.a > target.a"))
+    load(spec, (1, "m", None), (2, "m", None))
+    assert_rows(load(spec, (1, "a", "x"), (2, "z", "x")), (1, "m", None), (2, "z", "x"))
+
+
+def test_a_temporary_table_has_identities_and_no_schema(spark, table):
+    trial = write_temporary_table("trial", table(SCHEMA, (9, "x", "x"), (8, "y", "y")), KEYED)
+    assert_rows(trial, (8, "y", "y", 1), (9, "x", "x", 2))
+    assert spark.catalog.getTable("trial").isTemporary
+
+
+def test_a_log_may_have_any_number_of_batches(spark):
+    batches = in_batches(spark.range(20_000).toDF("batch_no"))
+    leading = [next(batches) for _ in range(1_002)]
+    assert_rows(leading[0].union(leading[-1]), (0,), (1_001,))
 
 
-def test_a_delivery_of_new_keys_rewrites_no_file_of_a_large_table(load, splitting):
+def test_a_delivery_of_new_keys_rewrites_no_file(load):
     files = set(load(KEYED, (1, "x", "x")).inputFiles())
     extended = load(KEYED, (2, "y", "y"), (2, "y", "y"))
     assert files < set(extended.inputFiles())

@@ -1,14 +1,16 @@
 """Tables are replaced and appended to completely or not at all, and no foreign file is lost."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martwright.sinks.loads import TableSpec, compact_table, load_incremental
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.catalog import find_by_pattern, find_by_prefix, scan_tables
-from martwright.storage import Folder, pin, pinned, shared_folder
+from martwright.storage import Folder, OwnFolder, pin, pinned, shared_folder
 from tests.support import assert_rows
 
 NAME = "shop.things"
@@ -70,12 +72,71 @@ def test_labels_tell_which_loads_were_applied(spark, warehouse):
     assert warehouse.has_load(NAME, "feed_11") and not warehouse.has_load(NAME, "feed_1")
 
 
-def test_only_versions_of_this_run_are_cleared_away(spark, warehouse):
-    warehouse.replace_table(NAME, spark.range(1))
-    next_run = Warehouse.open(spark, warehouse.root.path, warehouse.prefix)
+def test_only_versions_of_this_process_are_cleared_away(spark, warehouse):
+    of_another_process = warehouse.root / "shop/things/v00000001"
+    spark.range(1).write.parquet(f"{of_another_process.path}/00000001-load")
     for _ in range(3):
-        next_run.replace_table(NAME, spark.range(1))
+        opened = Warehouse.open(spark, warehouse.root.path, warehouse.prefix)
+        opened.replace_table(NAME, spark.range(1))
     assert folders_of(warehouse) == ["v00000001", "v00000003", "v00000004"]
+    assert warehouse.remove_superseded(NAME) == [of_another_process.path]
+    assert folders_of(warehouse) == ["v00000001", "v00000004"]
+
+
+def test_compaction_leaves_fewer_files_with_the_same_rows(spark, warehouse):
+    for _ in range(3):
+        warehouse.append(NAME, spark.range(4))
+    before = warehouse.usage(NAME)
+    for _ in range(2):
+        compact_table(warehouse, NAME)
+        assert warehouse.remove_superseded(NAME) == []
+        assert_rows(warehouse.read(NAME), *[(0,), (1,), (2,), (3,)] * 3)
+    assert len(warehouse.read(NAME).inputFiles()) == 1
+    assert warehouse.usage(NAME).bytes < before.bytes
+
+
+@pytest.mark.parametrize("outage", [1, 2])
+@pytest.mark.parametrize(
+    "key, schema, expected",
+    [
+        ("k", "k int, v long, w int", [(1, 7, 7), (2, 2, None)]),
+        ((), "k int, v long, w int", [(1, 1, None), (2, 2, None), (1, 7, 7)]),
+        ((), "k int, v int, w int", [(1, 1, None), (2, 2, None), (1, 7, 7)]),
+    ],
+)
+def test_a_schema_change_may_fail_at_any_step(
+    spark, warehouse, table, key, schema, expected, outage
+):
+    """One change of the catalog or of a folder's name fails, or also the attempt to undo it."""
+    spec = TableSpec(unique_key=key, on_schema_change="append_new_columns")
+
+    def unreliable(action, calls, failing):
+        def act(*arguments, **options):
+            if not str(arguments[0]).startswith("DESCRIBE") and next(calls) in failing:
+                raise OSError("made to fail")
+            return action(*arguments, **options)
+
+        return act
+
+    for step in count():
+        name, calls = f"shop.things_{step}", count()
+        warehouse.replace_table(name, table("k int, v int", (1, 1), (2, 2)))
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(OwnFolder, "move_to", unreliable(OwnFolder.move_to, calls, [step]))
+                catalog = [(spark.catalog, "createTable"), (spark.catalog, "refreshTable")]
+                for owner, method in [(spark, "sql"), *catalog]:
+                    failing = range(step, step + outage)
+                    patch.setattr(owner, method, unreliable(getattr(owner, method), calls, failing))
+                load_incremental(warehouse, name, table(schema, (1, 7, 7)), spec)
+        except OSError:
+            if outage == 1:
+                assert_rows(warehouse.read(name).select("k", "v"), (1, 1), (2, 2))
+            load_incremental(warehouse, name, table(schema, (1, 7, 7)), spec)
+        assert_rows(warehouse.read(name), *expected)
+        if next(calls) <= step:
+            break
+    assert step >= 3
 
 
 def test_replacing_foreign_tables_deletes_none_of_their_files(spark, warehouse, tmp_path):
@@ -127,10 +188,12 @@ def test_pinned_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
-    configured = {"spark.sql.warehouse.dir": "file:/shared/warehouse"}
+    configured = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
     monkeypatch.setattr(spark.conf, "get", configured.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).path == "file:/home/spark-warehouse/checkpoints"
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    assert shared_folder(spark).path == "file:/shared/warehouse/checkpoints"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
     configured["spark.checkpoint.dir"] = "file:/shared/chosen"
     assert shared_folder(spark).path == "file:/shared/chosen"
