@@ -92,17 +92,18 @@ class RunLog:
         return self._header.run_id
 
     @contextmanager
-    def step(self, step_id: str) -> Iterator[None]:
-        """Log the block as the next attempt at a step."""
+    def step(self, step_id: str) -> Iterator[dict[str, Any]]:
+        """Log the block as the next attempt at a step, with what it puts into the dictionary."""
         self._versions[step_id] = self._versions.get(step_id, 0) + 1
         attempt = Attempt(self.run_id, step_id, self._versions[step_id], _now())
         self._insert(DETAILS, attempt)
+        details: dict[str, Any] = {}
         try:
-            yield
+            yield details
         except BaseException as error:
             self._keep_result(attempt, "error", error=type(error).__name__, message=str(error))
             raise
-        result = self._keep_result(attempt, "success")
+        result = self._keep_result(attempt, "success", **details)
         self._update(DETAILS, [replace(result, status="end", step_metadata="")])
 
     def close(self, succeeded: bool) -> None:
@@ -118,7 +119,7 @@ class RunLog:
         )
         self._update(HEADERS, [closed])
 
-    def _keep_result(self, attempt: Attempt, status: str, **details: str) -> Attempt:
+    def _keep_result(self, attempt: Attempt, status: str, **details: Any) -> Attempt:
         metadata = json.dumps({"invoke_id": self._metadata["invoke_id"], **details})
         result = replace(attempt, step_end=_now(), status=status, step_metadata=metadata)
         self._results.append(result)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martwright.audit.run_log import logged_run
-from martwright.sinks.loads import TableSpec, load_incremental
+from martwright.sinks.backfill import Backfill, SliceModel, insert_by_period, unchanged
+from martwright.sinks.loads import TableSpec, load_incremental, write_temporary_table
 from martwright.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,22 @@ class ViewModel:
         warehouse.replace_view(self.target, query)
 
 
+@dataclass(frozen=True)
+class QueryModel:
+    """A view of any SQL ``query``, where ``{orders}`` stands for the source ``schema.orders``."""
+
+    target: str
+    sources: Sequence[str]
+    query: str
+
+    def build(self, warehouse: Warehouse, full_refresh: bool = False) -> None:
+        """Publish the view."""
+        query = self.query
+        for source in self.sources:
+            query = query.replace(f"{{{source.split('.')[1]}}}", warehouse.qualified(source))
+        warehouse.replace_view(self.target, query)
+
+
 @dataclass(frozen=True)
 class TableModel:
     """A stored table: ``transform`` applied to the tables or views ``sources``.
@@ -53,8 +70,33 @@ class TableModel:
         rebuild = full_refresh or not self.incremental
         load_incremental(warehouse, self.target, rows, self.spec, full_refresh=rebuild)
 
+    def try_out(self, name: str, *sources: DataFrame) -> DataFrame:
+        """Build the model from these sources as a temporary table, leaving its target as it is."""
+        return write_temporary_table(name, self.transform(*sources), self.spec)
+
+
+@dataclass(frozen=True)
+class BackfillModel:
+    """A table that is filled from ``source`` one time slice after another, by ``transform``.
+
+    A step that fails keeps the slices that it has committed, and the next one resumes after them.
+    """
+
+    target: str
+    source: str
+    backfill: Backfill
+    transform: SliceModel = unchanged
+
+    def build(self, warehouse: Warehouse, full_refresh: bool = False) -> dict[str, int]:
+        """Load the slices that remain, and return what the audit log records about them."""
+        rows = warehouse.read(self.source)
+        inserted = insert_by_period(
+            warehouse, self.target, rows, self.backfill, self.transform, full_refresh=full_refresh
+        )
+        return {"slices": len(inserted), "rows_inserted": sum(inserted.values())}
+
 
-Model = ViewModel | TableModel
+Model = ViewModel | QueryModel | TableModel | BackfillModel
 
 
 class RunFailed(RuntimeError):
@@ -86,8 +128,8 @@ def run_models(
     with logged_run(warehouse, restart_id, {"full_refresh": full_refresh}) as run:
         for model in models:
             try:
-                with run.step(model_name(model)):
-                    model.build(warehouse, full_refresh)
+                with run.step(model_name(model)) as result:
+                    result.update(model.build(warehouse, full_refresh) or {})
             except Exception as error:
                 raise RunFailed(run.run_id, model_name(model)) from error
             log.info("run %d built %s", run.run_id, model.target)

@@ -44,7 +44,9 @@ class Backfill:
             before the start of the run.
         period: The length of a slice.
         source_is_by_time: The source is partitioned or clustered by the timestamp, so that reading
-            one slice skips the others. Any other source is scanned once and set aside by slice.
+            one slice skips the others. Any other source is set aside by slice first.
+        slices_per_scan: How many slices are set aside at a time. This bounds the copy, and the work
+            that a failure wastes, at the price of one scan of the source for each such group.
     """
 
     timestamp_field: str
@@ -52,6 +54,7 @@ class Backfill:
     stop_date: date | str | None = None
     period: str = "week"
     source_is_by_time: bool = False
+    slices_per_scan: int = 32
 
     def __post_init__(self) -> None:
         if not self.timestamp_field or not self.start_date:
@@ -71,6 +74,11 @@ class Slice:
 SliceModel = Callable[[DataFrame, Slice], DataFrame]
 
 
+def unchanged(rows: DataFrame, _: Slice) -> DataFrame:
+    """The model that loads a slice's rows as they are."""
+    return rows
+
+
 def period_boundaries(target: DataFrame, backfill: Backfill) -> DataFrame:
     """One row that plans the rest of a backfill into ``target``.
 
@@ -94,7 +102,7 @@ def insert_by_period(
     name: str,
     source: DataFrame,
     backfill: Backfill,
-    model: SliceModel = lambda rows, _: rows,
+    model: SliceModel = unchanged,
     *,
     full_refresh: bool = False,
     max_slices: int | None = None,
@@ -129,13 +137,15 @@ def insert_by_period(
         return load, written.get.get("rows", 0)
 
     due = source.where(to_column(backfill.timestamp_field) < timestamp_literal(stop))
-    with _rows_by_slice(due, backfill, slices) as filled:
-        work = (partial(prepare, time_slice, rows) for time_slice, rows in filled.items())
-        with closing(_prepared_in_order(warehouse.spark, work, slices_in_flight)) as loads:
-            for time_slice, (load, count) in zip(filled, loads):
-                warehouse.commit(load)
-                inserted[time_slice] = count
-                log.info("%s: %d rows for the slice up to %s", name, count, time_slice.end)
+    for first in range(0, len(slices), backfill.slices_per_scan):
+        group = slices[first : first + backfill.slices_per_scan]
+        with _rows_by_slice(due, backfill, slices[0].start, group) as filled:
+            work = (partial(prepare, time_slice, rows) for time_slice, rows in filled.items())
+            with closing(_prepared_in_order(warehouse.spark, work, slices_in_flight)) as loads:
+                for time_slice, (load, count) in zip(filled, loads):
+                    warehouse.commit(load)
+                    inserted[time_slice] = count
+                    log.info("%s: %d rows for the slice up to %s", name, count, time_slice.end)
     log.info("%s: %d rows in %d slices", name, sum(inserted.values()), len(slices))
     return inserted
 
@@ -160,10 +170,10 @@ def _plan_slices(
 
 @contextmanager
 def _rows_by_slice(
-    source: DataFrame, backfill: Backfill, slices: Sequence[Slice]
+    source: DataFrame, backfill: Backfill, origin: datetime, slices: Sequence[Slice]
 ) -> Iterator[dict[Slice, DataFrame]]:
-    """The source rows of each slice that has any, in time order."""
-    moment, start = to_column(backfill.timestamp_field), timestamp_literal(slices[0].start)
+    """The source rows of each slice that has any, in time order; slice 0 starts at ``origin``."""
+    moment, start = to_column(backfill.timestamp_field), timestamp_literal(origin)
 
     def rows_from(first: Slice, last: Slice) -> DataFrame:
         after, until = timestamp_literal(first.start), timestamp_literal(last.end)
@@ -178,8 +188,12 @@ def _rows_by_slice(
     below = moment <= dateadd(backfill.period, nearby, start)
     numbered = rows_from(slices[0], slices[-1]).withColumn(_SLICE, nearby - below.cast("int"))
     with pinned(numbered.hint("rebalance", _SLICE), _SLICE) as sliced:
-        numbers = sorted(number for (number,) in sliced.select(_SLICE).distinct().collect())
-        yield {slices[n]: sliced.where(F.col(_SLICE) == n).drop(_SLICE) for n in numbers}
+        numbers = {number for (number,) in sliced.select(_SLICE).distinct().collect()}
+        yield {
+            time_slice: sliced.where(F.col(_SLICE) == time_slice.number).drop(_SLICE)
+            for time_slice in slices
+            if time_slice.number in numbers
+        }
 
 
 def _prepared_in_order(

@@ -1,10 +1,13 @@
 """Backfills load each row once, in order, and resume from the table alone."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from martwright.audit import DETAILS
+from martwright.plans.models import BackfillModel, QueryModel, RunFailed, run_models
 from martwright.sinks.backfill import Backfill, insert_by_period, period_boundaries
 from tests.support import assert_rows, at
 
@@ -29,9 +32,9 @@ def source(table):
     return table("moment timestamp_ntz", (None,), *rows(*IN_RANGE, *OUT_OF_RANGE))
 
 
-@pytest.mark.parametrize("by_time", [False, True])
-def test_slices_meet_after_a_short_month_and_a_second_run_adds_nothing(warehouse, source, by_time):
-    backfill = replace(MONTHLY, source_is_by_time=by_time)
+@pytest.mark.parametrize("reading", [{}, {"slices_per_scan": 3}, {"source_is_by_time": True}])
+def test_slices_meet_after_a_short_month_and_a_second_run_adds_nothing(warehouse, source, reading):
+    backfill = replace(MONTHLY, **reading)
     inserted = insert_by_period(warehouse, NAME, source, backfill)
     assert [(str(piece.end.date()), count) for piece, count in inserted.items()] == [
         ("2024-02-29", 2),
@@ -51,12 +54,28 @@ def test_dates_are_sliced_as_their_midnights(warehouse, table):
     assert_rows(warehouse.read(NAME), *days[1:4])
 
 
-def test_no_slice_is_committed_after_one_that_failed(warehouse, source):
-    def fails_in_march(events, piece):
-        if piece.number == 1:
-            raise OSError("made to fail")
-        return events
+def fails_in_march(events, piece):
+    if piece.number == 1:
+        raise OSError("made to fail")
+    return events
+
+
+def test_a_backfill_is_finished_under_the_id_of_its_failed_run(warehouse, source):
+    warehouse.replace_table("raw.moments", source)
+    query = "SELECT * FROM {moments} WHERE moment IS NOT NULL"
+    known = QueryModel("shop.known", ["raw.moments"], query)
+    history = BackfillModel(NAME, known.target, MONTHLY)
+    with pytest.raises(RunFailed) as failure:
+        run_models(warehouse, [known, replace(history, transform=fails_in_march)])
+    assert run_models(warehouse, [known, history], restart_id=failure.value.run_id) == 1
+    assert_rows(warehouse.read(NAME), *rows(*IN_RANGE))
+    attempts = warehouse.read(DETAILS).where("step_id = 'history'")
+    failed, finished = attempts.sort("version_id").collect()
+    assert (failed.status, finished.status) == ("error", "success")
+    assert json.loads(finished.step_metadata)["rows_inserted"] == 3
+
 
+def test_no_slice_is_committed_after_one_that_failed(warehouse, source):
     with pytest.raises(OSError):
         insert_by_period(warehouse, NAME, source, MONTHLY, fails_in_march)
     assert_rows(warehouse.read(NAME), *rows(*IN_RANGE[:2]))
