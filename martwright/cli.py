@@ -1,4 +1,4 @@
-"""The command line. The exit status is 1 if a run or a check fails."""
+"""The command line. The exit status is 1 if a run or a check fails, or a table is refused."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from martwright.jobs import all_jobs
 from martwright.plans import shop
 from martwright.plans.models import RunFailed
 from martwright.session import build_session
-from martwright.sinks.seeds import infer_seed_tables, load_seeds
+from martwright.sinks.loads import compact_table
+from martwright.sinks.seeds import load_inferred_seeds
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import CsvFolder
 from martwright.streaming.exports import ingest_exports
@@ -34,11 +35,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(args: argparse.Namespace) -> int:
     """Load CSV exports into the raw tables."""
     warehouse, exports = _warehouse(args), CsvFolder(args.csv)
-    if args.infer:
-        load_seeds(warehouse, exports, infer_seed_tables(warehouse.spark, exports))
-    else:
+    if not (args.infer or args.type):
         shop.load(warehouse, exports)
-    return 0
+        return 0
+    refused = load_inferred_seeds(warehouse, exports, dict(args.type)).refused
+    for table in refused:
+        log.error("%s was not loaded: its files don't share one header of distinct names", table)
+    return 1 if refused else 0
 
 
 def _ingest(args: argparse.Namespace) -> int:
@@ -65,6 +68,15 @@ def _build(args: argparse.Namespace) -> int:
     return _show(shop.build(_warehouse(args), CsvFolder(args.csv), full_refresh=args.full_refresh))
 
 
+def _compact(args: argparse.Namespace) -> int:
+    """Rewrite a table as few large files, and list the folders that it no longer uses."""
+    warehouse = _warehouse(args)
+    compact_table(warehouse, args.table, args.cluster_by)
+    for path in warehouse.remove_superseded(args.table):
+        print(path)
+    return 0
+
+
 def _jobs(_: argparse.Namespace) -> int:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -92,10 +104,16 @@ def _show(result: SuiteResult) -> int:
     return 0 if result.passed else 1
 
 
+def _column_type(option: str) -> tuple[str, str]:
+    column, type_name = option.split("=")
+    return column, type_name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Build and check data marts.")
     commands = parser.add_subparsers(required=True, metavar="command")
     handlers = {"load": _load, "ingest": _ingest, "run": _run, "check": _check, "build": _build}
+    handlers["compact"] = _compact
     sub = {}
     for name, handler in {**handlers, "jobs": _jobs, "job": _job}.items():
         sub[name] = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -110,6 +128,16 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("run", "check"):
         sub[name].add_argument("--data", help="folder of Parquet raw tables; default: loaded ones")
     sub["load"].add_argument("--infer", action="store_true", help="infer tables and their types")
+    sub["load"].add_argument(
+        "--type",
+        type=_column_type,
+        action="append",
+        default=[],
+        metavar="[TABLE.]COLUMN=TYPE",
+        help="infer, but give this column this type",
+    )
+    sub["compact"].add_argument("table", help="like raw.raw_orders")
+    sub["compact"].add_argument("--cluster-by", nargs="+", default=(), help="columns to order by")
     sub["ingest"].add_argument("--every", help="keep watching at this interval, like '1 minute'")
     sub["run"].add_argument("--restart-id", type=int, help="the failed run to try again")
     sub["job"].add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")

@@ -2,84 +2,210 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from martwright.columns import quote
+from martwright.columns import is_true, quote, to_column
 from martwright.functions.casts import spark_type
-from martwright.session import side_by_side
+from martwright.operators.sets import stack
+from martwright.session import local_rows, side_by_side
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import (
+    FIELD_SHAPES,
     CsvFolder,
     find_headers,
     infer_column_types,
     parse_lines,
     record_column,
+    repeats_header,
+    split_fields,
+    unquote,
 )
 
 QUARANTINE = "rejected_lines"
 LEDGER = "loaded_files"
 
 
+@dataclass(frozen=True)
+class InferredTables:
+    """What a folder's exports turned out to hold.
+
+    Attributes:
+        tables: The column definitions of each table.
+        header_lines: The lines with which each table's files start.
+        refused: The tables whose files don't share one readable header of distinct names.
+    """
+
+    tables: dict[str, str]
+    header_lines: dict[str, list[str]]
+    refused: list[str]
+
+
 def load_seeds(
-    warehouse: Warehouse, folder: CsvFolder, tables: Mapping[str, str], schema: str = "raw"
+    warehouse: Warehouse,
+    folder: CsvFolder,
+    tables: Mapping[str, str],
+    schema: str = "raw",
+    *,
+    schema_overrides: Mapping[str, str] | None = None,
+    header_lines: Mapping[str, Sequence[str]] | None = None,
 ) -> None:
     """Replace the ``tables``, given with their column definitions, by the folder's exports.
 
-    Beside them, ``rejected_lines`` gets the malformed lines with their reasons, and
-    ``loaded_files`` the number of loaded and rejected lines of each file.
+    They go to ``schema``, unless ``schema_overrides`` names another for a table. Beside them,
+    ``rejected_lines`` gets the malformed lines with their reasons, and ``loaded_files`` the number
+    of loaded and rejected lines of each file.
     """
-    with sort_lines(folder.read(warehouse.spark), tables) as outputs:
+    schemas = schema_overrides or {}
+    with sort_lines(folder.read(warehouse.spark), tables, header_lines) as outputs:
         side_by_side(
             warehouse.spark,
             (
-                partial(warehouse.replace_table, f"{schema}.{table}", rows)
+                partial(warehouse.replace_table, f"{schemas.get(table, schema)}.{table}", rows)
                 for table, rows in outputs.items()
             ),
         )
 
 
+def load_inferred_seeds(
+    warehouse: Warehouse,
+    folder: CsvFolder,
+    column_types: Mapping[str, str] | None = None,
+    candidates: Sequence[str] = tuple(FIELD_SHAPES),
+    schema: str = "raw",
+) -> InferredTables:
+    """Load what :func:`infer_seed_tables` finds. A refused table is left as it was.
+
+    The lines of a refused table are quarantined, and so are lines that repeat a header.
+    """
+    found = infer_seed_tables(warehouse.spark, folder, column_types, candidates)
+    load_seeds(warehouse, folder, found.tables, schema, header_lines=found.header_lines)
+    return found
+
+
 def infer_seed_tables(
-    spark: SparkSession, folder: CsvFolder, column_types: Mapping[str, str] | None = None
-) -> dict[str, str]:
-    """Column definitions for :func:`load_seeds`, inferred from all files of each table.
+    spark: SparkSession,
+    folder: CsvFolder,
+    column_types: Mapping[str, str] | None = None,
+    candidates: Sequence[str] = tuple(FIELD_SHAPES),
+) -> InferredTables:
+    """Give each column the first of the ``candidates`` that fits its values in all files.
 
-    ``column_types`` overrides the types of the columns that it names.
+    ``column_types`` overrides that, for ``table.column`` or for a ``column`` of any table.
     """
+    overrides = column_types or {}
     with find_headers(folder.read(spark)) as lines:
-        by_table = lines.withColumn("file_name", F.col("table_name"))
-        columns = infer_column_types(by_table, column_types).collect()
+        header_lines, refused = _shared_headers(lines.where(F.col("is_header")))
+        usable = lines.where(F.col("table_name").isin(list(header_lines)))
+        by_table = usable.where(F.col("is_header") | ~repeats_header(header_lines))
+        as_one_file = by_table.withColumn("file_name", F.col("table_name"))
+        columns = infer_column_types(as_one_file, overrides, candidates).collect()
     definitions: dict[str, list[str]] = {}
-    for column in sorted(columns):
-        known = definitions.setdefault(column.file_name, [])
-        known.append(f"{quote(column.column_name)} {spark_type(column.final_type)}")
-        if len(known) != column.column_no:
-            raise ValueError(f"the files of {column.file_name} differ in their number of columns")
-    return {table: ", ".join(known) for table, known in definitions.items()}
+    for table, _, name, _, _, final_type in sorted(columns):
+        chosen = spark_type(overrides.get(f"{table}.{name}", final_type))
+        definitions.setdefault(table, []).append(f"{quote(name)} {chosen}")
+    tables = {table: ", ".join(known) for table, known in definitions.items()}
+    return InferredTables(tables, header_lines, refused)
+
+
+def profile_seeds(warehouse: Warehouse, tables: Sequence[str], schema: str = "raw") -> DataFrame:
+    """One row per column of the loaded tables: its type, lines, values, distinct values and sum."""
+    ledger = warehouse.read(f"{schema}.{LEDGER}")
+    columns, cells = [], []
+    for table in tables:
+        stored = warehouse.read(f"{schema}.{table}")
+        names = ("table_name", "column_name", "stored_type")
+        columns += [dict(zip(names, (table, *column))) for column in stored.dtypes]
+        values = F.inline(F.array(*map(_cell, stored.schema)))
+        cells.append(stored.select(F.lit(table).alias("table_name"), values))
+    no_cells = "table_name string, column_name string, text string, number double"
+    measured = (
+        stack(cells or [local_rows(warehouse.spark, [], no_cells)])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("text").alias("n_values"),
+            F.count_distinct("text").alias("n_distinct"),
+            F.sum("number").alias("total"),
+        )
+    )
+    rejected = ledger.groupBy("table_name").agg(F.sum("n_rejected").alias("n_rejected"))
+    declared = "table_name string, column_name string, stored_type string"
+    counts = (F.zeroifnull(n).alias(n) for n in ("n_rows", "n_rejected", "n_values", "n_distinct"))
+    return (
+        local_rows(warehouse.spark, columns, declared)
+        .join(measured, ["table_name", "column_name"], "left")
+        .join(rejected, "table_name", "left")
+        .select("table_name", "column_name", "stored_type", *counts, "total")
+    )
 
 
 @contextmanager
-def sort_lines(lines: DataFrame, tables: Mapping[str, str]) -> Iterator[dict[str, DataFrame]]:
-    """Parse the lines once and give the rows of each table, the quarantine and the ledger."""
-    rejected = F.col("reject_reason").isNotNull()
-    only_if_rejected = F.when(rejected, F.col("line_text"))
-    parsed = parse_lines(lines, tables).withColumn("line_text", only_if_rejected)
-    with find_headers(parsed) as marked:
+def sort_lines(
+    lines: DataFrame,
+    tables: Mapping[str, str],
+    header_lines: Mapping[str, Sequence[str]] | None = None,
+    *,
+    streamed: bool = False,
+    except_files: DataFrame | None = None,
+) -> Iterator[dict[str, DataFrame]]:
+    """Parse the lines once and give the rows of each table, the quarantine and the ledger.
+
+    The parsed lines are set aside by where they go, so each output reads only its own. Files
+    whose ``file_name`` and ``table_name`` are in ``except_files`` are left out of all outputs.
+    """
+    rejected, destination = F.col("reject_reason").isNotNull(), F.col("destination")
+    position = F.array_position(F.lit(list(tables)).cast("array<string>"), F.col("table_name"))
+    parsed = parse_lines(lines, tables, header_lines).withColumns(
+        {
+            "line_text": F.when(rejected, F.col("line_text")),
+            "destination": F.when(rejected, 0).otherwise(position),
+        }
+    )
+    with find_headers(parsed, "destination") as marked:
         body = marked.where(~F.col("is_header"))
+        if except_files is not None:
+            body = body.join(except_files, ["file_name", "table_name"], "left_anti")
         outputs = {
-            table: body.where(~rejected & (F.col("table_name") == table))
-            .select(record_column(table).alias("record"))
+            table: body.where(destination == number)
+            .select(record_column(table, tables).alias("record"))
             .select("record.*")
-            for table in tables
+            for number, table in enumerate(tables, start=1)
         }
-        outputs[QUARANTINE] = body.where(rejected).select(
+        outputs[QUARANTINE] = body.where(destination == 0).select(
             "file_name", "table_name", "line_text", "reject_reason"
         )
         outputs[LEDGER] = body.groupBy("file_name", "table_name").agg(
-            F.count_if(~rejected).alias("n_loaded"), F.count_if(rejected).alias("n_rejected")
+            F.count_if(~rejected).alias("n_loaded"),
+            F.count_if(rejected).alias("n_rejected"),
+            F.lit(streamed).alias("streamed"),
         )
         yield outputs
+
+
+def _shared_headers(headers: DataFrame) -> tuple[dict[str, list[str]], list[str]]:
+    """The header lines of the tables whose files agree on usable names, and the other tables."""
+    names = F.transform(split_fields(F.col("line_text")), lambda field: unquote(field))
+    folded = F.array_remove(F.transform(names, lambda name: F.lower(name)), "")
+    is_usable = is_true(F.array_size(F.array_distinct(folded)) == F.array_size(names))
+    agree = F.bool_and(is_usable) & (F.min(names) == F.max(names))
+    verdicts = dict(headers.groupBy("table_name").agg(agree).collect())
+    accepted = headers.where(F.col("table_name").isin([t for t in verdicts if verdicts[t]]))
+    lines = dict(accepted.groupBy("table_name").agg(F.collect_set("line_text")).collect())
+    return lines, sorted(set(verdicts) - set(lines))
+
+
+def _cell(field: StructField) -> Column:
+    value = to_column(field.name)
+    number = value if isinstance(field.dataType, NumericType) else F.lit(None)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        value.cast("string").alias("text"),
+        number.cast("double").alias("number"),
+    )

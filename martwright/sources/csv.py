@@ -7,6 +7,7 @@ expressions, which is just as splittable and stays in the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from martwright.columns import all_of, any_of, to_column
 from martwright.functions.casts import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, safe_cast
-from martwright.storage import pinned
+from martwright.sources.tables import FILES_OF_ANY_AGE
+from martwright.storage import Folder, pinned
 
 # A field is wholly in double quotes, with inner quotes doubled, or has no quote at all.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -33,9 +35,10 @@ FIELD_SHAPES = {
     "boolean": "(?i)true|false",
 }
 
-# The names of exports, and the part of them that follows the table's name.
+# The names of exports, their ending, and the numbers before it that tell a table's files apart.
 FILE_NAME_GLOB = "*.{csv,csv.gz,csv.bz2}"
-FILE_NAME_TAIL = r"(?:[_-]\d+)*\.csv(?:\.\w+)?$"
+FILE_ENDING = r"\.csv(?:\.\w+)?$"
+FILE_NUMBERS = r"(?:[_-]\d+)*"
 
 
 @dataclass(frozen=True)
@@ -48,19 +51,33 @@ class CsvFolder:
         partitioned: The folder is laid out as ``table_name=<table>/file_name=<export>/<parts>``
             instead, as when a distributed job wrote each export in parts.
         line_sep: What ends a line; by default any of LF, CR and CRLF.
+        table_per_file: Numbers are part of a table's name, so ``events_20240101.csv`` is a table
+            of its own rather than a part of ``events``.
     """
 
     path: str
     partitioned: bool = False
     line_sep: str | None = None
+    table_per_file: bool = False
+
+    def table_names(self, spark: SparkSession) -> list[str]:
+        """The tables that have files in the folder, in order."""
+        folder = Folder.at(spark, self.path)
+        if self.partitioned:
+            return [name.partition("=")[2] for name in folder.children("table_name=*")]
+        return sorted({re.sub(self._tail, "", name) for name in folder.children(FILE_NAME_GLOB)})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each line's ``table_name``, ``file_name`` and ``line_text``, for :func:`find_headers`."""
         return self._lines(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Like :meth:`read`, as a stream that takes each file once."""
-        return self._lines(spark.readStream)
+        """Like :meth:`read`, as a stream that takes each file once, however old it is."""
+        return self._lines(spark.readStream.options(**FILES_OF_ANY_AGE))
+
+    @property
+    def _tail(self) -> str:
+        return FILE_ENDING if self.table_per_file else FILE_NUMBERS + FILE_ENDING
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.partitioned:
@@ -70,7 +87,7 @@ class CsvFolder:
         else:
             reader = reader.option("pathGlobFilter", FILE_NAME_GLOB)
             file = _unescape(F.col("_metadata.file_name"))
-            table = F.regexp_replace(file, FILE_NAME_TAIL, "")
+            table = F.regexp_replace(file, self._tail, "")
         opens_file = F.col("_metadata.file_block_start") == 0
         return reader.text(self.path, lineSep=self.line_sep).select(
             table.alias("table_name"),
@@ -81,13 +98,15 @@ class CsvFolder:
 
 
 @contextmanager
-def find_headers(lines: DataFrame) -> Iterator[DataFrame]:
+def find_headers(lines: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Add ``is_header`` to the unshuffled lines of a :class:`CsvFolder`.
 
     The lines are stored once with the order in which they were read, and the header is the first
-    line of a file's first block. The result can be read any number of times inside the block.
+    line of a file's first block. The result can be read any number of times inside the block, and
+    a filter on the columns ``partition_by`` reads only its own share.
     """
-    with pinned(lines.withColumn("_read_order", F.monotonically_increasing_id())) as stored:
+    in_order = lines.withColumn("_read_order", F.monotonically_increasing_id())
+    with pinned(in_order, *partition_by) as stored:
         firsts = (
             stored.where(F.col("_first_block_of").isNotNull())
             .groupBy("_first_block_of")
@@ -120,27 +139,45 @@ def parse_field(text: Column, type_name: str) -> Column:
     return F.when(text != "", safe_cast(text, type_name))
 
 
-def record_column(table: str) -> Column:
-    """The struct in which :func:`parse_lines` puts the records of a table."""
-    return to_column(f"record_{table}")
+def record_column(table: str, tables: Mapping[str, str]) -> Column:
+    """The struct in which :func:`parse_lines` puts the records of one of the tables."""
+    return F.col(f"record_{list(tables.values()).index(tables[table])}")
+
 
+def repeats_header(header_lines: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a line is one of those with which the files of its table start."""
+    table, line = F.col("table_name"), F.col("line_text")
+    return any_of((table == name) & line.isin(*lines) for name, lines in header_lines.items())
 
-def parse_lines(lines: DataFrame, tables: Mapping[str, str]) -> DataFrame:
+
+def parse_lines(
+    lines: DataFrame,
+    tables: Mapping[str, str],
+    header_lines: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """Add each line's typed record, or the ``reject_reason`` why it has none.
 
-    ``tables`` gives the column definitions of each ``table_name``. The reasons are
-    ``unknown_table``, ``empty_line``, ``bad_quoting``, ``field_count`` and ``bad_value``.
+    ``tables`` gives the column definitions of each ``table_name``; tables with the same ones are
+    parsed together. The reasons are ``unknown_table``, ``empty_line``, ``bad_quoting``,
+    ``field_count``, ``bad_value``, and ``repeated_header`` for any of a table's ``header_lines``.
     """
-    schemas = {table: StructType.fromDDL(columns) for table, columns in tables.items()}
+    layouts = {
+        f"record_{list(tables.values()).index(columns)}": columns for columns in tables.values()
+    }
+    schemas = {record: StructType.fromDDL(columns) for record, columns in layouts.items()}
     fields = F.col("_fields")
-    width = max(len(schema) for schema in schemas.values())
+    width = max(map(len, schemas.values()), default=0)
     texts = {_text(index): unquote(F.get(fields, index)) for index in range(width)}
-    records = {f"record_{table}": _record(table, schema) for table, schema in schemas.items()}
+    records = {
+        record: _record([table for table in tables if tables[table] == layouts[record]], schema)
+        for record, schema in schemas.items()
+    }
     reason = (
-        F.when(~F.col("table_name").isin(list(schemas)), "unknown_table")
+        F.when(~F.col("table_name").isin(list(tables)), "unknown_table")
         .when(F.col("line_text") == "", "empty_line")
+        .when(repeats_header(header_lines or {}), "repeated_header")
         .when(fields.isNull(), "bad_quoting")
-        .when(all_of(record_column(table).isNull() for table in schemas), "field_count")
+        .when(all_of(F.col(record).isNull() for record in schemas), "field_count")
         .when(any_of(starmap(_loses_a_value, schemas.items())), "bad_value")
     )
     return (
@@ -200,18 +237,18 @@ def _text(index: int) -> str:
     return f"_text_{index}"
 
 
-def _record(table: str, schema: StructType) -> Column:
-    """The typed fields of a line of this table that has the right number of them."""
+def _record(tables: list[str], schema: StructType) -> Column:
+    """The typed fields of a line of these tables that has the right number of them."""
     values = (
         parse_field(F.col(_text(index)), field.dataType.simpleString()).alias(field.name)
         for index, field in enumerate(schema)
     )
-    fits = (F.col("table_name") == table) & (F.array_size("_fields") == len(schema))
+    fits = F.col("table_name").isin(tables) & (F.array_size("_fields") == len(schema))
     return F.when(fits, F.struct(*values))
 
 
-def _loses_a_value(table: str, schema: StructType) -> Column:
-    record = record_column(table)
+def _loses_a_value(column: str, schema: StructType) -> Column:
+    record = F.col(column)
     return record.isNotNull() & any_of(
         (F.col(_text(index)) != "") & record[name].isNull()
         for index, name in enumerate(schema.names)

@@ -46,6 +46,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a file stream silently skips a file that is over a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: one Parquet file, or a folder of them."""

@@ -10,7 +10,7 @@ from datetime import date
 
 import pytest
 
-from martwright.sinks.seeds import infer_seed_tables, load_seeds
+from martwright.sinks.seeds import infer_seed_tables, load_inferred_seeds, load_seeds
 from martwright.sources.csv import CsvFolder
 from tests.support import assert_rows, settings
 
@@ -44,7 +44,7 @@ def test_malformed_lines_are_quarantined_with_their_reason(warehouse, exports):
     assert_rows(warehouse.read("raw.notes"), (-1, date(2024, 2, 29), None), (None, None, "NULL"))
     quarantine = warehouse.read("raw.rejected_lines").select("line_text", "reject_reason")
     assert_rows(quarantine, *rejected.items(), ("line", "unknown_table"))
-    ledger = warehouse.read("raw.loaded_files")
+    ledger = warehouse.read("raw.loaded_files").drop("streamed")
     assert_rows(ledger, ("notes.csv", "notes", 2, len(rejected)), ("a+b 50%.csv", "a+b 50%", 0, 1))
 
 
@@ -95,7 +95,7 @@ def test_types_are_inferred_from_all_files_of_a_table(warehouse, exports):
     (exports / "prices_1.csv").write_text("id,price,since,zip,unit price\n1,2,2024-01-01,01234,\n")
     (exports / "prices_2.csv").write_text("id,price,since,zip,unit price\n2,2.5,,98765,\n")
     folder = CsvFolder(str(exports))
-    load_seeds(warehouse, folder, infer_seed_tables(warehouse.spark, folder, {"zip": "string"}))
+    load_inferred_seeds(warehouse, folder, {"zip": "string"})
     prices = warehouse.read("raw.prices")
     assert [kind for _, kind in prices.dtypes] == ["bigint", "double", "date", "string", "string"]
     assert_rows(prices, (1, 2.0, date(2024, 1, 1), "01234", None), (2, 2.5, None, "98765", None))
@@ -104,11 +104,45 @@ def test_types_are_inferred_from_all_files_of_a_table(warehouse, exports):
 def test_times_and_flags_are_inferred(spark, exports):
     (exports / "t.csv").write_text("seen,active\n2024-01-01,TRUE\n2024-01-01 08:00:00.5,false\n")
     inferred = infer_seed_tables(spark, CsvFolder(str(exports)))
-    assert inferred == {"t": "`seen` timestamp_ntz, `active` boolean"}
+    assert inferred.tables == {"t": "`seen` timestamp_ntz, `active` boolean"}
 
 
-def test_files_of_one_table_must_agree_to_be_inferred(spark, exports):
-    (exports / "t_1.csv").write_text("a,b\n")
-    (exports / "t_2.csv").write_text("a\n")
-    with pytest.raises(ValueError):
-        infer_seed_tables(spark, CsvFolder(str(exports)))
+def test_a_table_is_refused_unless_its_files_share_a_usable_header(spark, warehouse, exports):
+    refused = {
+        "blank": ["a,"],
+        "broken": ['a,"b'],
+        "narrower": ["a,b", "a"],
+        "renamed": ["id,city", "id,name"],
+        "twice": ["a,A"],
+    }
+    for name, headers in {**refused, "fine": ["a,b", '"a",b']}.items():
+        for number, header in enumerate(headers):
+            (exports / f"{name}_{number}.csv").write_text(f"{header}\n1,2\n{header}\n")
+    warehouse.replace_table("raw.renamed", spark.range(1))
+    assert load_inferred_seeds(warehouse, CsvFolder(str(exports))).refused == list(refused)
+    assert_rows(warehouse.read("raw.renamed"), (0,))
+    assert_rows(warehouse.read("raw.fine"), (1, 2), (1, 2))
+    reasons = warehouse.read("raw.rejected_lines").groupBy("reject_reason").count()
+    assert_rows(reasons, ("repeated_header", 2), ("unknown_table", 14))
+
+
+def test_types_can_be_overridden_for_one_table(spark, exports):
+    for name in "abc":
+        (exports / f"{name}.csv").write_text("id,n\n1,2\n")
+    overrides = {"a.id": "string", "n": "float", "c.n": "int"}
+    assert infer_seed_tables(spark, CsvFolder(str(exports)), overrides).tables == {
+        "a": "`id` string, `n` double",
+        "b": "`id` bigint, `n` double",
+        "c": "`id` bigint, `n` int",
+    }
+
+
+def test_dated_files_can_be_tables_of_their_own(spark, warehouse, exports):
+    for day in (1, 2):
+        (exports / f"visits_2024010{day}.csv").write_text(f"day\n{day}\n")
+    assert CsvFolder(str(exports)).table_names(spark) == ["visits"]
+    folder = CsvFolder(str(exports), table_per_file=True)
+    tables = dict.fromkeys(folder.table_names(spark), "day int")
+    load_seeds(warehouse, folder, tables, schema_overrides={"visits_20240102": "recent"})
+    assert_rows(warehouse.read("raw.visits_20240101"), (1,))
+    assert_rows(warehouse.read("recent.visits_20240102"), (2,))
