@@ -10,17 +10,66 @@ watermark could ever expire the state without dropping rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.columns import Names, all_of, to_names
-from martwright.session import fits_one_task, is_broadcastable
-from martwright.sinks.loads import TableSpec, load_incremental
-from martwright.sinks.warehouse import Warehouse
-from martwright.storage import pinned
+from martwright.sinks.warehouse import DEFAULT_LABEL, Warehouse
+from martwright.sources.tables import FILES_OF_ANY_AGE
+
+# Whether a table's parts are due to be folded is looked at after every so many loads.
+LOADS_PER_LOOK = 8
+
+
+@dataclass(frozen=True)
+class FoldedTable:
+    """One row per key, kept current by appending partial rows instead of rewriting it.
+
+    The partial rows are stored in :attr:`parts`, and ``name`` is a view that folds those of one key
+    by the SQL aggregates in ``combine``. These must give the same result in any order and when
+    they are applied in stages. Once the appended parts outweigh half of the first, all are stored
+    folded again, so the bytes written over time follow the deliveries and not the table.
+    """
+
+    name: str
+    keys: Sequence[str]
+    combine: Mapping[str, str]
+
+    @property
+    def parts(self) -> str:
+        """The name of the stored table."""
+        return f"{self.name}_parts"
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """One row for each key of some partial rows."""
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self._aggregates()))
+
+    def publish(self, warehouse: Warehouse) -> None:
+        """Declare the view, if there are parts and the catalog does not know it."""
+        if warehouse.exists(self.name) or not warehouse.is_table(self.parts):
+            return
+        columns = ", ".join([*self.keys, *self._aggregates()])
+        query = f"SELECT {columns} FROM {warehouse.qualified(self.parts)} GROUP BY ALL"
+        warehouse.replace_view(self.name, query)
+
+    def compact(self, warehouse: Warehouse) -> None:
+        """Store the parts folded."""
+        folded = self.fold(warehouse.read(self.parts))
+        warehouse.replace_table(self.parts, folded, warehouse.last_label(self.parts))
+
+    def add(self, warehouse: Warehouse, rows: DataFrame, label: str = DEFAULT_LABEL) -> None:
+        """Append partial rows, and fold the parts if they are due."""
+        warehouse.append(self.parts, self.fold(rows), label)
+        first, *appended = warehouse.loads(self.parts)
+        if appended and len(appended) % LOADS_PER_LOOK == 0:
+            if 2 * sum(load.usage().bytes for load in appended) > first.usage().bytes:
+                self.compact(warehouse)
+
+    def _aggregates(self) -> list[str]:
+        return [f"{aggregate} AS {column}" for column, aggregate in self.combine.items()]
 
 
 @dataclass(frozen=True)
@@ -33,53 +82,24 @@ class Delivery:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if self._is_due(table):
+        if not self.warehouse.has_load(table, self.label):
             self.warehouse.append(table, rows, self.label)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Store rows in place of a table."""
-        if self._is_due(table):
-            self.warehouse.replace_table(table, rows, self.label)
-
-    def load(self, table: str, rows: DataFrame, spec: TableSpec) -> None:
-        """Apply rows to a table by an incremental strategy."""
-        if self._is_due(table):
-            load_incremental(self.warehouse, table, rows, spec, label=self.label)
-
-    def accumulate(
-        self, table: str, rows: DataFrame, keys: Names, **combine: Callable[[str], Column]
-    ) -> None:
-        """Fold partial aggregates into a table, combining each named column with its aggregate."""
-
-        def folded(parts: DataFrame) -> DataFrame:
-            merged = (aggregate(name).alias(name) for name, aggregate in combine.items())
-            return parts.groupBy(to_names(keys)).agg(*merged)
-
-        if not self.warehouse.exists(table):
-            self.replace(table, folded(rows))
-            return
-        stored = self.warehouse.read(table)
-        if fits_one_task(stored) or not is_broadcastable(self.rows):
-            self.replace(table, folded(stored.unionByName(rows)))
-            return
-        # Of a large table, only the rows that a small delivery touches go through the shuffle.
-        with pinned(folded(rows)) as added:
-            same_key = all_of(stored[key].eqNullSafe(added[key]) for key in to_names(keys))
-            touched = stored.join(added, same_key, "left_semi").unionByName(added)
-            untouched = stored.join(added, same_key, "left_anti")
-            self.replace(table, untouched.unionByName(folded(touched)))
-
-    def _is_due(self, table: str) -> bool:
-        return not self.warehouse.has_load(table, self.label)
+    def accumulate(self, table: FoldedTable, rows: DataFrame) -> None:
+        """Add partial rows to a folded table."""
+        if not self.warehouse.has_load(table.parts, self.label):
+            table.add(self.warehouse, rows, self.label)
+        table.publish(self.warehouse)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, as a stream with a declared schema.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+    A file is read however old it is. ``options`` go to Spark's file source;
+    ``maxBytesPerTrigger`` cuts a backlog into batches.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(folder)
+    options = {"recursiveFileLookup": "true", **FILES_OF_ANY_AGE, **options}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def start_load(

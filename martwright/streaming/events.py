@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,62 +12,60 @@ from martwright.functions.dates import date_trunc, dateadd
 from martwright.session import side_by_side
 from martwright.sinks.warehouse import Warehouse
 from martwright.storage import pinned
-from martwright.streaming.delivery import Delivery, start_load
+from martwright.streaming.delivery import Delivery, FoldedTable, start_load
 
-HOURLY_COUNTS = "live.hourly_event_counts"
+HOURLY_COUNTS = FoldedTable(
+    "live.hourly_event_counts",
+    keys=["hour_start", "event"],
+    combine={"n_events": "sum(n_events)", "n_anonymous": "sum(n_anonymous)"},
+)
 QUARANTINED_EVENTS = "live.quarantined_events"
 SEEN_EVENTS = "live.seen_events"
 
 
 def count_events_hourly(
-    warehouse: Warehouse,
-    events: DataFrame,
-    *,
-    max_delay_hours: int = 24,
-    memory_days: int = 7,
-    every: str | None = None,
+    warehouse: Warehouse, events: DataFrame, *, max_delay_hours: int = 24, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of distinct events per ``hour_start`` and ``event`` in HOURLY_COUNTS.
 
-    Rows with one ``event_id`` are copies. To know them again, SEEN_EVENTS keeps the ids received
-    up to ``memory_days`` before the newest. That works like a watermark, except that nothing is
-    dropped. Events that are not counted go to QUARANTINED_EVENTS with a ``reason``:
+    Rows with one ``event_id`` are copies, and so share their ``received_at``. Every new id is
+    appended to SEEN_EVENTS with the day on which it was received, and a delivery is compared only
+    with the days that it holds. Deliveries may come in any order and at any delay.
+
+    Events that are not counted go to QUARANTINED_EVENTS with a ``reason``:
 
     ===========  ======================================================================
-    ``expired``  received too long before the newest event to tell whether it is a copy
     ``no_time``  has no device time
     ``future``   was created after it was received
     ``late``     was received more than ``max_delay_hours`` after it was created
     ===========  ======================================================================
     """
     created, received = F.col("created_at"), F.col("received_at")
-
-    def horizon(ids: DataFrame) -> Column:
-        return ids.agg(dateadd("day", -memory_days, F.max(received))).scalar()
+    day = F.coalesce(received.cast("date"), F.lit(date.max)).alias("received_on")
+    reason = (
+        F.when(created.isNull(), "no_time")
+        .when(created > received, "future")
+        .when(created < dateadd("hour", -max_delay_hours, received), "late")
+    )
 
     def apply(delivery: Delivery) -> None:
-        seen = delivery.rows.select("event_id", received).limit(0)
-        if warehouse.exists(SEEN_EVENTS):
-            seen = warehouse.read(SEEN_EVENTS)
-        reason = (
-            F.when(received < horizon(seen), "expired")
-            .when(created.isNull(), "no_time")
-            .when(created > received, "future")
-            .when(created < dateadd("hour", -max_delay_hours, received), "late")
-        )
-        unseen = delivery.rows.distinct().join(seen, "event_id", "left_anti")
+        unseen = delivery.rows.distinct()
+        if warehouse.is_table(SEEN_EVENTS):
+            days = delivery.rows.agg(F.collect_set(day)).first()[0]
+            seen = warehouse.read(SEEN_EVENTS).where(F.col("received_on").isin(days))
+            unseen = unseen.join(seen, "event_id", "left_anti")
         with pinned(unseen.withColumn("reason", reason)) as judged:
             _count_or_set_aside(delivery, judged)
             # Last, so that a replayed delivery still finds its own events new.
-            ids = seen.unionByName(judged.select(seen.columns))
-            delivery.replace(SEEN_EVENTS, ids.where(received >= horizon(ids)))
+            ids = judged.select("event_id", day).sortWithinPartitions("received_on")
+            delivery.append(SEEN_EVENTS, ids)
 
+    HOURLY_COUNTS.publish(warehouse)
     needed = events.select("event_id", "user_id", "event", created, received)
     return start_load(warehouse, "event_counts", needed, apply, every)
 
 
 def _count_or_set_aside(delivery: Delivery, events: DataFrame) -> None:
-    keys, sums = ["hour_start", "event"], {"n_events": F.sum, "n_anonymous": F.sum}
     on_time = events.where("reason IS NULL").select(
         date_trunc("hour", "created_at").alias("hour_start"),
         "event",
@@ -75,7 +75,7 @@ def _count_or_set_aside(delivery: Delivery, events: DataFrame) -> None:
     side_by_side(
         delivery.warehouse.spark,
         [
-            lambda: delivery.accumulate(HOURLY_COUNTS, on_time, keys, **sums),
+            lambda: delivery.accumulate(HOURLY_COUNTS, on_time),
             lambda: delivery.append(QUARANTINED_EVENTS, events.where("reason IS NOT NULL")),
         ],
     )

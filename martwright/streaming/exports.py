@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.session import side_by_side
-from martwright.sinks.seeds import sort_lines
+from martwright.sinks.seeds import LEDGER, sort_lines
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import CsvFolder
 from martwright.streaming.delivery import Delivery, start_load
@@ -21,10 +21,17 @@ def ingest_exports(
     schema: str = "raw",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each new file to its table, the quarantine of rejected lines and the file ledger."""
+    """Append each new file to its table, the quarantine of rejected lines and the file ledger.
+
+    Files that :func:`martwright.sinks.seeds.load_seeds` has loaded already are passed over.
+    """
+    ledger = f"{schema}.{LEDGER}"
 
     def apply(delivery: Delivery) -> None:
-        with sort_lines(delivery.rows, tables) as outputs:
+        loaded = None
+        if warehouse.is_table(ledger):
+            loaded = warehouse.read(ledger).where("NOT streamed")
+        with sort_lines(delivery.rows, tables, streamed=True, except_files=loaded) as outputs:
             appends = (
                 partial(delivery.append, f"{schema}.{table}", rows)
                 for table, rows in outputs.items()

@@ -6,43 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.merge import MergeOptions
-from martwright.plans.changes import latest_saved_orders
-from martwright.sinks.loads import TableSpec
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.delivery import Delivery, start_load
-
-CURRENT_ORDERS = "live.orders"
-
-_NEWER_CHANGE_WINS = TableSpec(
-    unique_key="id",
-    merge=MergeOptions(
-        update_when="target.last_change_id IS NULL OR source.last_change_id > target.last_change_id"
-    ),
+from martwright.streaming.delivery import Delivery, FoldedTable, start_load
+
+_VALUES = ("user_id", "order_date", "status", "channel")
+
+# Inside a struct, the null change id of an unchanged order is the least rather than ignored.
+CURRENT_ORDERS = FoldedTable(
+    "live.orders",
+    keys=["id"],
+    combine={
+        **{name: f"max_by({name}, struct(last_change_id))" for name in _VALUES},
+        "last_change_id": "max(last_change_id)",
+    },
 )
 
 
 def upsert_orders(
     warehouse: Warehouse, order_changes: DataFrame, raw_orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of changes into CURRENT_ORDERS, which starts out as ``raw_orders``.
+    """Upsert a stream of changes into CURRENT_ORDERS, which starts out as ``raw_orders``.
 
     Each order remembers its ``last_change_id``, so changes may arrive late or twice. Drafts, which
     have no order id, are not applied.
     """
-
-    def as_stored(changes: DataFrame) -> DataFrame:
-        last_change_id = F.col("change_id").alias("last_change_id")
-        return changes.select(*raw_orders.columns, "channel", last_change_id)
-
-    def apply(delivery: Delivery) -> None:
-        latest = as_stored(latest_saved_orders(delivery.rows))
-        delivery.load(CURRENT_ORDERS, latest, _NEWER_CHANGE_WINS)
-
-    if not warehouse.exists(CURRENT_ORDERS):
+    if not warehouse.is_table(CURRENT_ORDERS.parts):
         unchanged = {
             "channel": F.lit(None).cast("string"),
             "last_change_id": F.lit(None).cast("bigint"),
         }
-        warehouse.replace_table(CURRENT_ORDERS, raw_orders.withColumns(unchanged))
-    return start_load(warehouse, "order_changes", order_changes, apply, every)
+        warehouse.replace_table(CURRENT_ORDERS.parts, raw_orders.withColumns(unchanged))
+    CURRENT_ORDERS.publish(warehouse)
+
+    def apply(delivery: Delivery) -> None:
+        delivery.accumulate(CURRENT_ORDERS, delivery.rows)
+
+    saved = order_changes.where(F.col("id").isNotNull())
+    changes = saved.select("id", *_VALUES, F.col("change_id").alias("last_change_id"))
+    return start_load(warehouse, "order_changes", changes, apply, every)

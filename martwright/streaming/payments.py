@@ -13,9 +13,13 @@ from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.session import side_by_side
 from martwright.sinks.warehouse import Warehouse
 from martwright.storage import pinned
-from martwright.streaming.delivery import Delivery, start_load
+from martwright.streaming.delivery import Delivery, FoldedTable, start_load
 
-CUSTOMER_TOTALS = "live.customer_totals"
+CUSTOMER_TOTALS = FoldedTable(
+    "live.customer_totals",
+    keys=["customer_id"],
+    combine={"n_payments": "sum(n_payments)", "total_amount": f"sum(total_amount)::{MONEY}"},
+)
 ACCEPTED_PAYMENTS = "live.accepted_payments"
 QUARANTINED_PAYMENTS = "live.quarantined_payments"
 
@@ -28,14 +32,9 @@ def total_by_customer(
 
     def apply(delivery: Delivery) -> None:
         added = customer_payments(narrowed_for(orders, delivery.rows, "order_id"), delivery.rows)
-        delivery.accumulate(
-            CUSTOMER_TOTALS,
-            added,
-            "customer_id",
-            n_payments=F.sum,
-            total_amount=lambda amounts: F.sum(amounts).cast(MONEY),
-        )
+        delivery.accumulate(CUSTOMER_TOTALS, added)
 
+    CUSTOMER_TOTALS.publish(warehouse)
     payments = STG_PAYMENTS.transform(raw_payments).select("order_id", "amount")
     return start_load(warehouse, "customer_totals", payments, apply, every)
 

@@ -7,22 +7,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.audit.replay import STEP_HOOKS, is_failed_result
+from martwright.plans.models import QueryModel
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.delivery import Delivery, start_load
+from martwright.streaming.delivery import Delivery, FoldedTable, start_load
 
-INVOCATION_STATUS = "live.invocation_status"
-STEP_PROGRESS = "live.step_progress"
+STEP_PROGRESS = FoldedTable(
+    "live.step_progress",
+    keys=["invoke_id", "step_id"],
+    combine={
+        "first_call_at": "min(first_call_at)",
+        "last_call_at": "max(last_call_at)",
+        "n_attempts": "sum(n_attempts)",
+        "last_entry": "max(last_entry)",
+        "last_step_call": "max(last_step_call)",
+        "ended": "bool_or(ended)",
+        "failed": "bool_or(failed)",
+    },
+)
 
-# How the progress of one invocation's step is combined. Each of these ignores the order of calls.
-_COMBINE = {
-    "first_call_at": F.min,
-    "last_call_at": F.max,
-    "n_attempts": F.sum,
-    "last_entry": F.max,
-    "last_step_call": F.max,
-    "ended": F.bool_or,
-    "failed": F.bool_or,
-}
+INVOCATION_STATUS = QueryModel(
+    "live.invocation_status",
+    sources=[STEP_PROGRESS.name],
+    query="""
+        SELECT
+            invoke_id,
+            min(first_call_at) AS first_call_at,
+            max(last_call_at) AS last_call_at,
+            sum(n_attempts) AS n_attempts,
+            count_if(step_id IS NOT NULL AND last_entry = last_step_call) AS n_open_steps,
+            CASE
+                WHEN NOT bool_or(ended) THEN 'started'
+                WHEN bool_or(failed) THEN 'fail'
+                ELSE 'success'
+            END AS status
+        FROM {step_progress}
+        GROUP BY invoke_id
+    """,
+)
 
 
 def track_invocations(
@@ -33,10 +54,16 @@ def track_invocations(
     Calls may arrive in any order: a step is open if its call with the greatest id is an entry.
     """
 
+    def publish() -> None:
+        STEP_PROGRESS.publish(warehouse)
+        if warehouse.exists(STEP_PROGRESS.name) and not warehouse.exists(INVOCATION_STATUS.target):
+            INVOCATION_STATUS.build(warehouse)
+
     def apply(delivery: Delivery) -> None:
-        delivery.accumulate(STEP_PROGRESS, delivery.rows, ["invoke_id", "step_id"], **_COMBINE)
-        delivery.replace(INVOCATION_STATUS, _statuses(warehouse.read(STEP_PROGRESS)))
+        delivery.accumulate(STEP_PROGRESS, delivery.rows)
+        publish()
 
+    publish()
     return start_load(warehouse, "invocation_status", _progress(calls), apply, every)
 
 
@@ -53,15 +80,3 @@ def _progress(calls: DataFrame) -> DataFrame:
         (hook == "run_end").alias("ended"),
         is_failed_result().alias("failed"),
     )
-
-
-def _statuses(progress: DataFrame) -> DataFrame:
-    is_open = F.col("step_id").isNotNull() & (F.col("last_entry") == F.col("last_step_call"))
-    status = F.when(~F.bool_or("ended"), "started").when(F.bool_or("failed"), "fail")
-    return progress.groupBy("invoke_id").agg(
-        F.min("first_call_at").alias("first_call_at"),
-        F.max("last_call_at").alias("last_call_at"),
-        F.sum("n_attempts").alias("n_attempts"),
-        F.count_if(is_open).alias("n_open_steps"),
-        status.otherwise("success").alias("status"),
-    )

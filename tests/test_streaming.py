@@ -1,24 +1,27 @@
 """Streaming loads neither lose nor double rows, whatever arrives late and wherever they crash."""
 
+import os
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from martwright.session import MIN_TASK_ROWS_SETTING
-from martwright.sinks.warehouse import VERSIONS_KEPT
+from martwright.sinks.loads import compact_table
+from martwright.sinks.seeds import load_seeds
+from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv import CsvFolder
 from martwright.sources.tables import SCHEMAS
 from martwright.streaming import events, exports, orders, payments, runs
-from martwright.streaming.delivery import Delivery, read_inbox
-from tests.support import assert_rows, at, settings
+from martwright.streaming.delivery import LOADS_PER_LOOK, Delivery, FoldedTable, read_inbox
+from tests.support import assert_rows, at
 
 DAY, NOON = date(2024, 3, 10), at("2024-03-10 12:00")
 EVENTS = (
     "event_id long, user_id long, event string, created_at timestamp_ntz, received_at timestamp_ntz"
 )
+SUMS = FoldedTable("live.sums", ["k"], {"n": "sum(n)"})
 
 
 @pytest.fixture
@@ -70,12 +73,12 @@ def test_an_older_change_never_overwrites_a_newer_one(warehouse, feed, raw_order
     feed(
         SCHEMAS["order_changes"],
         lambda stream: orders.upsert_orders(warehouse, stream, raw_orders),
-        orders.CURRENT_ORDERS,
+        orders.CURRENT_ORDERS.parts,
         [newer, newer],
         [older, draft, new],
     )
     assert_rows(
-        warehouse.read(orders.CURRENT_ORDERS),
+        warehouse.read(orders.CURRENT_ORDERS.name),
         (1, None, DAY, "shipped", "app", 5),
         (2, 20, DAY, "placed", None, None),
         (3, 30, DAY, None, "web", 7),
@@ -86,12 +89,12 @@ def test_totals_take_each_delivery_once(warehouse, feed, raw_orders):
     feed(
         SCHEMAS["raw_payments"],
         lambda stream: payments.total_by_customer(warehouse, stream, raw_orders),
-        payments.CUSTOMER_TOTALS,
+        payments.CUSTOMER_TOTALS.parts,
         [(1, 1, "coupon", 150), (2, 2, "coupon", None)],
         [(1, 1, "coupon", 150), (3, 9, "coupon", -1)],
     )
     assert_rows(
-        warehouse.read(payments.CUSTOMER_TOTALS),
+        warehouse.read(payments.CUSTOMER_TOTALS.name),
         (10, 2, Decimal("3.00")),
         (20, 1, None),
         (None, 1, Decimal("-0.01")),
@@ -110,19 +113,58 @@ def test_a_running_load_takes_files_as_they_come(spark, warehouse, table, raw_or
             # The first wait may end on a look into the inbox that began before the file came.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert_rows(warehouse.read(payments.CUSTOMER_TOTALS), (10, count, Decimal(count)))
+            assert_rows(warehouse.read(payments.CUSTOMER_TOTALS.name), (10, count, Decimal(count)))
     finally:
         query.stop()
-    assert len((warehouse.root / "live/customer_totals").children()) == VERSIONS_KEPT
 
 
-def test_a_small_delivery_is_folded_into_a_large_table(spark, warehouse, table):
-    warehouse.replace_table("live.sums", table("k int, n long", (None, 1), (1, 1), (2, 1)))
-    rows = table("k int, n long", (None, 5), (2, 5), (2, 5), (3, 5))
-    with settings(spark, {MIN_TASK_ROWS_SETTING: 1}):
-        for _ in range(2):
-            Delivery(rows, warehouse, "feed_1").accumulate("live.sums", rows, "k", n=F.sum)
-    assert_rows(warehouse.read("live.sums"), (None, 6), (1, 1), (2, 11), (3, 5))
+def test_parts_are_folded_in_time_and_a_replay_is_still_known(spark, warehouse, table):
+    rows = table("k int, n long", (None, 5), (2, 1), (2, 1))
+    for batch in [*range(LOADS_PER_LOOK + 1), LOADS_PER_LOOK]:
+        Delivery(rows, warehouse, f"feed_{batch}").accumulate(SUMS, rows)
+    totals = (None, 5 * (LOADS_PER_LOOK + 1)), (2, 2 * (LOADS_PER_LOOK + 1))
+    assert_rows(warehouse.read(SUMS.parts), *totals)
+    another_catalog = Warehouse.open(spark, warehouse.root.path, f"{warehouse.prefix}next_")
+    SUMS.publish(another_catalog)
+    assert_rows(another_catalog.read(SUMS.name), *totals)
+
+
+def test_a_delivery_writes_the_same_bytes_whatever_is_stored(spark, warehouse):
+    def sums(count):
+        return spark.range(count).selectExpr("id AS k", "bigint(hash(id)) AS n")
+
+    written = []
+    for stored_keys in (10_000, 100_000):
+        warehouse.replace_table(SUMS.parts, sums(stored_keys))
+        before = warehouse.usage(SUMS.parts).bytes
+        Delivery(sums(100), warehouse, "feed_1").accumulate(SUMS, sums(100))
+        written.append(warehouse.usage(SUMS.parts).bytes - before)
+    assert 0 < written[1] <= 1.1 * written[0]
+
+
+def test_compacting_between_a_crash_and_its_replay_doubles_nothing(spark, warehouse):
+    delivery = Delivery(spark.range(2), warehouse, "feed_7")
+    delivery.append("live.ids", delivery.rows)
+    compact_table(warehouse, "live.ids")
+    delivery.append("live.ids", delivery.rows)
+    assert_rows(warehouse.read("live.ids"), (0,), (1,))
+
+
+def test_files_that_were_written_long_ago_are_loaded_once(
+    spark, warehouse, table, raw_orders, tmp_path
+):
+    schema, parquet, csv = SCHEMAS["raw_payments"], tmp_path / "parquet", tmp_path / "csv"
+    csv.mkdir()
+    for number, age_in_days in enumerate((0, 30, 4_000)):
+        table(schema, (number, 1, "coupon", 100)).write.parquet(str(parquet / str(number)))
+        (csv / f"ids_{number}.csv").write_text(f"id\n{number}\n")
+        for file in [*(parquet / str(number)).iterdir(), csv / f"ids_{number}.csv"]:
+            os.utime(file, (0, time.time() - age_in_days * 86_400))
+        stream = read_inbox(spark, str(parquet), schema)
+        payments.total_by_customer(warehouse, stream, raw_orders).awaitTermination()
+        exports.ingest_exports(warehouse, CsvFolder(str(csv)), {"ids": "id int"}).awaitTermination()
+    assert_rows(warehouse.read(payments.CUSTOMER_TOTALS.name), (10, 3, Decimal(3)))
+    assert_rows(warehouse.read("raw.ids"), (0,), (1,), (2,))
 
 
 def test_payments_go_to_exactly_one_table(warehouse, feed, raw_orders):
@@ -139,7 +181,7 @@ def test_payments_go_to_exactly_one_table(warehouse, feed, raw_orders):
     assert_rows(warehouse.read(payments.QUARANTINED_PAYMENTS), (*bad, reasons))
 
 
-@pytest.mark.parametrize("fatal_table", [events.HOURLY_COUNTS, events.SEEN_EVENTS])
+@pytest.mark.parametrize("fatal_table", [events.HOURLY_COUNTS.parts, events.SEEN_EVENTS])
 def test_events_count_once_across_deliveries(warehouse, feed, fatal_table):
     early = (1, None, "view", at("2024-03-10 02:30"), NOON)
     just_in_time = (2, 5, "view", at("2024-03-10 02:00"), at("2024-03-11 02:00"))
@@ -155,25 +197,26 @@ def test_events_count_once_across_deliveries(warehouse, feed, fatal_table):
         [early, early, set_aside["late"]],
         [early, just_in_time, *set_aside.values()],
     )
-    assert_rows(warehouse.read(events.HOURLY_COUNTS), (at("2024-03-10 02:00"), "view", 2, 1))
+    assert_rows(warehouse.read(events.HOURLY_COUNTS.name), (at("2024-03-10 02:00"), "view", 2, 1))
     quarantine = warehouse.read(events.QUARANTINED_EVENTS)
     assert_rows(quarantine, *((*row, reason) for reason, row in set_aside.items()))
 
 
-def test_a_copy_of_a_forgotten_event_is_set_aside_rather_than_counted(warehouse, feed):
-    old, recent, newest = (
-        (number, 5, "view", *[NOON + timedelta(days)] * 2) for number, days in enumerate((0, 1, 8))
-    )
+@pytest.mark.parametrize(
+    "first, second", [((0, 1), (1, 2, 3)), ((3, 2), (2, 1, 0)), ((0, 3), (3, 1, 0, 2))]
+)
+def test_counts_do_not_depend_on_the_order_of_deliveries(warehouse, feed, first, second):
+    views = [(number, 5, "view", *[NOON + timedelta(40 * number)] * 2) for number in range(4)]
     feed(
         EVENTS,
-        lambda stream: events.count_events_hourly(warehouse, stream, memory_days=7),
+        lambda stream: events.count_events_hourly(warehouse, stream),
         events.QUARANTINED_EVENTS,
-        [old, recent, newest],
-        [old, recent],
+        [views[number] for number in first],
+        [views[number] for number in second],
     )
-    assert_rows(warehouse.read(events.HOURLY_COUNTS).select("n_events"), (1,), (1,), (1,))
-    assert_rows(warehouse.read(events.SEEN_EVENTS).select("event_id"), (1,), (2,))
-    assert_rows(warehouse.read(events.QUARANTINED_EVENTS), (*old, "expired"))
+    counts = warehouse.read(events.HOURLY_COUNTS.name)
+    assert_rows(counts, *((view[3], "view", 1, 0) for view in views))
+    assert warehouse.read(events.QUARANTINED_EVENTS).isEmpty()
 
 
 def test_status_does_not_depend_on_the_order_of_calls(warehouse, feed):
@@ -184,12 +227,12 @@ def test_status_does_not_depend_on_the_order_of_calls(warehouse, feed):
         "call_id long, invoke_id string, hook string, called_at timestamp_ntz, "
         "step_id string, status string",
         lambda stream: runs.track_invocations(warehouse, stream),
-        runs.STEP_PROGRESS,
+        runs.STEP_PROGRESS.parts,
         [call(2, "a", "result", "x"), call(3, "a", "run_end"), call(6, "b", "entry", "x")],
         [call(1, "a", "entry", "x"), call(5, "b", "exit", "x"), call(4, "b", "entry")],
     )
     assert_rows(
-        warehouse.read(runs.INVOCATION_STATUS),
+        warehouse.read(runs.INVOCATION_STATUS.target),
         ("a", NOON.replace(minute=1), NOON.replace(minute=3), 1, 0, "fail"),
         ("b", NOON.replace(minute=4), NOON.replace(minute=6), 2, 1, "started"),
     )
@@ -210,4 +253,20 @@ def test_each_export_is_loaded_once(warehouse, crash_after, tmp_path):
     start().awaitTermination()
     assert_rows(warehouse.read("raw.ids"), (1,), (1,), (2,))
     ledger = warehouse.read("raw.loaded_files")
-    assert_rows(ledger, ("ids_1.csv", "ids", 1, 1), ("ids_2.csv", "ids", 2, 0))
+    assert_rows(ledger, ("ids_1.csv", "ids", 1, 1, True), ("ids_2.csv", "ids", 2, 0, True))
+
+
+def test_ingesting_after_a_load_takes_only_the_new_files(warehouse, crash_after, tmp_path):
+    inbox, tables = tmp_path / "inbox", {"ids": "id bigint"}
+    inbox.mkdir()
+    (inbox / "ids_1.csv").write_text("id\n1\n")
+    load_seeds(warehouse, CsvFolder(str(inbox)), tables)
+    (inbox / "ids_2.csv").write_text("id\n2\n")
+
+    def start():
+        return exports.ingest_exports(warehouse, CsvFolder(str(inbox)), tables)
+
+    crash_after("raw.loaded_files", start)
+    start().awaitTermination()
+    assert_rows(warehouse.read("raw.ids"), (1,), (2,))
+    assert warehouse.read("raw.loaded_files").count() == 2
