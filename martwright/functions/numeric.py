@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 from operator import add
 
@@ -28,9 +29,17 @@ def width_bucket(
     """The value's bucket, from 1, when ``low`` to ``high`` is cut into equal buckets.
 
     A bucket includes its lower edge. Values below ``low`` give 0, and values from ``high`` up
-    give ``buckets + 1``.
+    give ``buckets + 1``. Decimals and integers are placed exactly, whereas Spark's own function
+    works in floating point and puts 0.29 below the edge at 0.29.
     """
-    return F.width_bucket(to_column(value), F.lit(low), F.lit(high), F.lit(buckets)).cast("int")
+    value = to_column(value)
+    low, high = (b if isinstance(b, Column) else F.lit(Decimal(str(b))) for b in (low, high))
+    approximate = F.width_bucket(value, low, high, F.lit(buckets))
+    scaled, span = (value - low) * F.lit(buckets).cast("decimal(10,0)"), high - low
+    is_inside = value.between(F.least(low, high), F.greatest(low, high)) & approximate.isNotNull()
+    exact = (scaled - scaled % span) / span + 1
+    is_exact = F.typeof(scaled % span).startswith("decimal") & is_inside
+    return F.when(is_exact, exact.cast("int")).otherwise(approximate.cast("int"))
 
 
 def haversine_distance(

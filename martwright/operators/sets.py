@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from martwright.columns import to_column
 from martwright.functions.casts import spark_type
-from martwright.operators.schema import conform
+from martwright.operators.schema import LossyTypeChange, conform, wider_type
 
 SOURCE_COLUMN = "_source_relation"
 IN_FIRST, IN_SECOND = "_in_first", "_in_second"
@@ -41,8 +41,11 @@ def union_relations(
     """Stack named tables with different columns, led by a column that names each row's table.
 
     Columns are matched by name whatever their case, come in the order in which they are first
-    seen, and are null where a table lacks them. Each has the type with which it is first seen,
-    unless ``column_override`` gives another.
+    seen, and are null where a table lacks them. Each gets a type that holds all its values, text if
+    any table has it as text, unless ``column_override`` gives one.
+
+    Raises:
+        LossyTypeChange: No type holds all values of a column that has no override.
     """
     if include and exclude:
         raise ValueError("give either columns to include or columns to exclude, not both")
@@ -55,7 +58,9 @@ def union_relations(
     for field in (field for df in relations.values() for field in df.schema):
         name = field.name.lower()
         if name not in excluded and (name in included or not included):
-            chosen.setdefault(name, StructField(field.name, overrides.get(name, field.dataType)))
+            first = chosen.get(name, field)
+            common = overrides[name] if name in overrides else _common_type(first, field)
+            chosen[name] = StructField(first.name, common)
     if not chosen:
         raise ValueError(f"no column of {list(relations)} is left to stack")
     schema = StructType(list(chosen.values()))
@@ -86,3 +91,14 @@ def intersect_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
     """The distinct rows that both tables hold."""
     in_both = F.col(IN_FIRST) & F.col(IN_SECOND)
     return membership(first, second).where(in_both).drop(IN_FIRST, IN_SECOND)
+
+
+def _common_type(first: StructField, other: StructField) -> DataType:
+    types = first.dataType, other.dataType
+    if StringType() in types:
+        return StringType()
+    common = wider_type(*types) or wider_type(*reversed(types))
+    if common is None:
+        both = " and ".join(kind.simpleString() for kind in types)
+        raise LossyTypeChange(f"column {first.name} comes as {both}; give it an override")
+    return common

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import (
@@ -23,16 +23,24 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).toDF("generated_number")
 
 
-def date_spine(spark: SparkSession, part: str, start: date | str, end: date | str) -> DataFrame:
+def date_spine(
+    spark: SparkSession, part: str, start: Column | date | str, end: Column | date | str
+) -> DataFrame:
     """``date_<part>`` from ``start`` in steps of one ``part``, until before the period of ``end``.
 
-    The column holds dates for days and longer parts, and timestamps for shorter ones.
+    A bound may be an expression, such as ``orders.agg(F.min("day")).scalar()``, which is evaluated
+    once; if it is null, the spine is empty. The column holds dates for days and longer parts, and
+    timestamps for shorter ones.
     """
-    part, first = date_part(part), timestamp_literal(start)
-    length = datediff(first, timestamp_literal(end), part)
-    periods = spark.sql("VALUES (0)").select(length).first()[0]
-    if periods < 1:
-        raise ValueError(f"there is no whole {part} from {start} to {end}")
-    moment = dateadd(part, F.col("generated_number") - 1, first)
+    part = date_part(part)
+    bounds = spark.sql("VALUES (0)").select(_moment(start), _moment(end)).toDF("start", "end")
+    first, periods = bounds.select("start", datediff("start", "end", part)).first()
+    if periods is not None and periods < 1:
+        raise ValueError(f"there is no whole {part} from {first} to the end")
+    moment = dateadd(part, F.col("id"), timestamp_literal(first or date.min))
     value = moment if part in MICROSECONDS_IN else moment.cast("date")
-    return generate_series(spark, periods).select(value.alias(f"date_{part}"))
+    return spark.range(periods or 0).select(value.alias(f"date_{part}"))
+
+
+def _moment(bound: Column | date | str) -> Column:
+    return bound.cast("timestamp_ntz") if isinstance(bound, Column) else timestamp_literal(bound)

@@ -147,6 +147,14 @@ def test_buckets_include_their_lower_edge(value):
     assert buckets == [0, 1, 1, 2, 5]
 
 
+def test_every_decimal_edge_lands_in_its_own_bucket(spark):
+    edges = spark.range(-1, 102).withColumn("edge", F.expr("id * 0.01"))
+    upwards, downwards = M.width_bucket("edge", 0, 1, 100), M.width_bucket("edge", 1.0, 0.0, 100)
+    assert edges.select(upwards, downwards, M.width_bucket("edge", 0, 0, 9)).collect() == [
+        (min(cents + 1, 101), min(101 - cents, 101), None) for cents in range(-1, 102)
+    ]
+
+
 def test_distances(value):
     def distance(*degrees, unit="mi"):
         return value(M.haversine_distance(*map(F.lit, degrees), unit=unit))

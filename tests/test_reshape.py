@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators import reshape, sets
 from martwright.operators.projection import cast_columns, empty_to_null, star
+from martwright.operators.schema import LossyTypeChange
 from martwright.sources.generators import date_spine, generate_series
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, settings
 
 
 def test_star_excludes_renames_qualifies_and_groups(table):
@@ -70,6 +71,23 @@ def test_union_takes_first_seen_names_and_types(table):
     assert_rows(ids, ("a", "1"), ("b", "2"))
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_union_widens_rather_than_cuts_values(spark, table, ansi):
+    narrow, wide = table("n int, x int", (1, 2)), table("n long, x double", (52_000_000_075, 2.75))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        union = sets.union_relations({"a": narrow, "b": wide})
+        assert_rows(union, ("a", 1, 2.0), ("b", 52_000_000_075, 2.75))
+        with pytest.raises(LossyTypeChange):
+            sets.union_relations({"a": wide, "b": wide.toDF("x", "n")})
+
+
+def test_a_spine_takes_its_bounds_from_data(spark, table):
+    days = table("day date", (date(2024, 3, 9),), (date(2024, 3, 11),))
+    first, last = (days.agg(extreme("day")).scalar() for extreme in (F.min, F.max))
+    assert_rows(date_spine(spark, "day", first, last), (date(2024, 3, 9),), (date(2024, 3, 10),))
+    assert date_spine(spark, "day", first, F.lit(None)).isEmpty()
+
+
 @pytest.mark.parametrize("choice", [{"include": ["id"], "exclude": ["x"]}, {"exclude": ["id"]}])
 def test_union_refuses_contradictory_or_empty_choices(spark, choice):
     with pytest.raises(ValueError):
