@@ -122,6 +122,19 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(payments, batches, TableSpec(unique_key="id", strategy="delete+insert"))
 
 
+def delete_insert_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply payment corrections to a table with an identity, so that replaced rows get new ids."""
+
+    def as_stored(payments: DataFrame) -> DataFrame:
+        payment_id, amount = F.col("id").alias("payment_id"), F.col("amount").cast("bigint")
+        return payments.select(payment_id, "order_id", "payment_method", amount)
+
+    row_id = ManagedColumn("id", "bigint", identity=Identity())
+    spec = TableSpec(unique_key="payment_id", strategy="delete+insert", managed=[row_id])
+    batches = map(as_stored, in_batches(read_table(spark, data_dir, "payment_batches")))
+    return _loaded(as_stored(read_table(spark, data_dir, "raw_payments")), batches, spec)
+
+
 def insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the unfinished orders from June 2024 on by the newest changes."""
     warehouse = _stored(read_table(spark, data_dir, "raw_orders"))

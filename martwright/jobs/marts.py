@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from martwright.audit import DETAILS, HEADERS
 from martwright.checks import run_suite
+from martwright.columns import all_of
 from martwright.jobs._inputs import orders_and_payments, staged_customers
 from martwright.operators.merge import missed_updates
+from martwright.operators.projection import cast_columns
 from martwright.operators.sets import stack, union_relations
 from martwright.plans import shop
-from martwright.plans.changes import current_orders, current_payments, status_history
-from martwright.plans.marts import CUSTOMERS, ORDERS, customers_model, orders_model
-from martwright.plans.models import model_name
+from martwright.plans.changes import current_orders, current_payments, daily_backlog, status_history
+from martwright.plans.marts import (
+    CUSTOMERS,
+    ORDER_STATUSES,
+    ORDERS,
+    RETURN_PAYMENTS,
+    RETURNED_ORDERS,
+    customers_model,
+    orders_model,
+)
+from martwright.plans.models import model_name, run_models
 from martwright.plans.money import MONEY
 from martwright.plans.staging import STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import load_incremental
@@ -49,6 +59,23 @@ def customers_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CUSTOMERS.target)
 
 
+def customers_mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the later data would change, from a trial build beside the stored mart."""
+    warehouse = _staged_warehouse(spark, data_dir)
+    CUSTOMERS.build(warehouse)
+    sources = staged_customers(spark, data_dir), *_later_orders_and_payments(spark, data_dir)
+    trial = CUSTOMERS.try_out(f"{warehouse.prefix}customers_trial", *sources)
+    names = ("first_order", "most_recent_order", "number_of_orders", "customer_lifetime_value")
+    same = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in names)
+    values = (
+        F.col(f"{side}.{name}").alias(f"{side}_{name.removeprefix('customer_')}")
+        for name in names
+        for side in ("old", "new")
+    )
+    both = warehouse.read(CUSTOMERS.target).alias("old").join(trial.alias("new"), "customer_id")
+    return both.where(~same).select("customer_id", *values)
+
+
 def orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order with what was paid for it, in total and by payment method."""
     warehouse = _staged_warehouse(spark, data_dir)
@@ -76,8 +103,26 @@ def orders_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells that each order spent in each status, from the order log."""
-    return status_history(read_table(spark, data_dir, "order_changes"))
+    """The spells that each order spent in each status, from its stored one through the log."""
+    table = partial(read_table, spark, data_dir)
+    return status_history(table("raw_orders"), table("order_changes"))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stand in each status at the end of each day of the order log."""
+    table = partial(read_table, spark, data_dir)
+    return daily_backlog(table("raw_orders"), table("order_changes"), ORDER_STATUSES)
+
+
+def view_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views of returns in an audited run, and read them after more payments came in."""
+    warehouse, table = Warehouse.scratch(spark), partial(read_table, spark, data_dir)
+    payments = cast_columns(table("raw_payments"), {"amount": "bigint"})
+    warehouse.replace_table(STG_ORDERS.source, table("raw_orders"))
+    warehouse.replace_table(STG_PAYMENTS.source, payments)
+    run_models(warehouse, [STG_ORDERS, STG_PAYMENTS, RETURNED_ORDERS, RETURN_PAYMENTS])
+    load_incremental(warehouse, STG_PAYMENTS.source, table("payment_batches"))
+    return warehouse.read(RETURN_PAYMENTS.target)
 
 
 def shop_run_audited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +173,15 @@ def _reloaded_orders_mart(spark: SparkSession, data_dir: str, full_refresh: bool
 
 
 def _later_orders_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_model(*_later_orders_and_payments(spark, data_dir))
+
+
+def _later_orders_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     table = partial(read_table, spark, data_dir)
     # The mart reads the order ids several times to find hot keys and number its rows.
     orders = pin_if_large(current_orders(table("raw_orders"), table("order_changes")))
     payments = current_payments(table("raw_payments"), table("payment_batches"))
-    return orders_model(STG_ORDERS.transform(orders), STG_PAYMENTS.transform(payments))
+    return STG_ORDERS.transform(orders), STG_PAYMENTS.transform(payments)
 
 
 def _contents(name: str, model: DataFrame) -> DataFrame:

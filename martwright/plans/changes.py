@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import delete_insert
 from martwright.operators.ordering import next_row, previous_value
-from martwright.operators.reshape import latest_per_key, list_column_values
+from martwright.operators.reshape import latest_per_key
+from martwright.sources.generators import date_spine
 from martwright.storage import pin_if_large
 
 
@@ -30,32 +31,81 @@ def current_orders(raw_orders: DataFrame, order_changes: DataFrame) -> DataFrame
     return delete_insert(raw_orders, saved.drop("change_id"), "id").rows()
 
 
-def status_history(order_changes: DataFrame) -> DataFrame:
-    """One row per spell that an order spent in a status, according to the log.
+def status_history(raw_orders: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """One row per spell that an order spent in a status.
 
-    A spell starts with the change that sets its status and lasts until the next spell starts;
-    ``valid_to`` is null for the latest. Saves that keep the status start none.
+    A stored order's first spell has its stored status, and null for ``change_id`` and
+    ``valid_from``. Any other starts with the change that sets its status. A spell lasts until the
+    next starts; ``valid_to`` is null for the latest. Saves that keep the status start none.
     """
-    changes = order_changes.where(F.col("id").isNotNull()).select(
+    stored = raw_orders.select("id", "status")
+    saves = order_changes.where(F.col("id").isNotNull())
+    states = stored.unionByName(saves, allowMissingColumns=True).select(
         F.col("id").alias("order_id"),
+        F.col("change_id").isNotNull().alias("is_change"),
         "change_id",
         F.col("changed_at").alias("valid_from"),
         # Wrapped, so that a null status is carried and compared like any other.
         F.struct("status").alias("state"),
     )
-    compared = previous_value(changes, "before", "state", "change_id", "order_id")
+    order = ["is_change", "change_id"]
+    compared = previous_value(states, "before", "state", order, "order_id")
     spells = pin_if_large(compared.where("state IS DISTINCT FROM before").drop("before"))
-    return next_row(spells, "next", "valid_from", "change_id", "order_id").selectExpr(
+    return next_row(spells, "next", "valid_from", order, "order_id").selectExpr(
         "order_id", "change_id", "state.status", "valid_from", "next.valid_from AS valid_to"
     )
 
 
+def daily_backlog(
+    raw_orders: DataFrame, order_changes: DataFrame, statuses: Sequence[str]
+) -> DataFrame:
+    """For each ``date_day`` of the log, the orders that end it in each status, or in ``n_other``.
+
+    An order stands as its newest change so far left it, or else as it is stored. Orders are not
+    expanded into days: only the moves between statuses are counted, and then summed over time.
+    """
+    day, kinds = F.col("changed_at").cast("date"), [*statuses, "other"]
+    kind = F.when(F.col("status").isin(*statuses), F.col("status")).otherwise("other")
+    last_of_day = (
+        order_changes.where(F.col("id").isNotNull())
+        .groupBy("id", day.alias("date_day"))
+        .agg(F.max(F.struct("change_id", kind.alias("kind"))).alias("state"))
+    )
+    first_day = order_changes.agg(F.min(day)).scalar()
+    no_change = F.lit(None).cast("bigint").alias("change_id")
+    stored = raw_orders.select(
+        "id", first_day.alias("date_day"), F.struct(no_change, kind.alias("kind")).alias("state")
+    )
+    # An order has at most one row per day here, however often it was saved.
+    over_time = Window.partitionBy("id").orderBy("date_day", "state")
+    moves = stored.unionByName(last_of_day).select(
+        "date_day",
+        F.max("state").over(over_time.rowsBetween(Window.unboundedPreceding, -1)).alias("old"),
+        F.max("state").over(over_time.rowsBetween(Window.unboundedPreceding, 0)).alias("new"),
+    )
+    net = {
+        f"n_{name}": F.count_if(F.col("new.kind") == name) - F.count_if(F.col("old.kind") == name)
+        for name in kinds
+    }
+    daily = moves.groupBy("date_day").agg(*(change.alias(name) for name, change in net.items()))
+    after_last_day = order_changes.agg(F.date_add(F.max(day), 1)).scalar()
+    days = date_spine(raw_orders.sparkSession, "day", first_day, after_last_day)
+    # One row per day of the spine, whatever the size of the input.
+    totals = {name: F.sum(F.zeroifnull(name)).over(Window.orderBy("date_day")) for name in net}
+    return days.join(daily, "date_day", "left").withColumns(totals)
+
+
 def current_payments(raw_payments: DataFrame, payment_batches: DataFrame) -> DataFrame:
     """The raw payments together with all that were delivered later."""
     return raw_payments.unionByName(payment_batches.select(raw_payments.columns))
 
 
 def in_batches(deliveries: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each ``batch_no`` in turn, oldest first."""
-    numbers = list_column_values(deliveries, "batch_no")
-    return (deliveries.where(F.col("batch_no") == number) for number in sorted(numbers))
+    """The rows of each ``batch_no`` in turn, oldest first, however many there are."""
+    number, page = F.col("batch_no"), 1_000
+    pending = deliveries.select(number).distinct().orderBy(number)
+    numbers = [found for (found,) in pending.take(page)]
+    while numbers:
+        yield from (deliveries.where(number == found) for found in numbers)
+        more = pending.where(number > numbers[-1]).take(page) if len(numbers) == page else []
+        numbers = [found for (found,) in more]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from martwright.functions.aggregates import pivot
 from martwright.operators.managed import Identity, ManagedColumn
 from martwright.operators.skew import lookup_join
-from martwright.plans.models import TableModel
-from martwright.plans.money import in_cents, total
+from martwright.plans.models import QueryModel, TableModel
+from martwright.plans.money import MONEY, in_cents, total
 from martwright.plans.staging import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS
 from martwright.sinks.loads import TableSpec
 
@@ -105,3 +105,19 @@ ORDERS = TableModel(
     ),
     incremental=True,
 )
+
+RETURNED_ORDERS = QueryModel(
+    target="curated.returned_orders",
+    sources=(STG_ORDERS.target,),
+    query="SELECT * FROM {stg_orders} WHERE status IN ('return_pending', 'returned')",
+)
+
+RETURN_PAYMENTS = QueryModel(
+    target="curated.return_payments",
+    sources=(RETURNED_ORDERS.target, STG_PAYMENTS.target),
+    query=f"""
+        SELECT returned.*, payment_id, payment_method, amount::{MONEY} AS amount
+        FROM {{returned_orders}} returned
+        LEFT JOIN {{stg_payments}} paid ON paid.order_id = returned.order_id
+    """,
+)

@@ -1,37 +1,44 @@
-"""Every job gives the result that its SQL states, on real, odd and empty tables."""
+"""Every job gives the result that its SQL states, on real, odd and empty tables.
+
+The odd tables are also taken along the paths that are meant for large and skewed ones.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martwright.jobs import all_jobs, sql_of
-from tests.support import assert_matches_sql, plan_of
+from tests.support import SPLITTING, assert_matches_sql, plans_without
 
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if sql_of(job)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def compare(spark, job, data_dir):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, sql_of(job))
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Starts all selected comparisons, several at a time: on tiny tables a job mostly waits."""
+
+    def compare(session, job, data_dir):
+        result = job(session, data_dir)
+        assert_matches_sql(result, data_dir, sql_of(job))
+        check_plan(result)
+
+    splitting = spark.newSession()
+    for key, value in SPLITTING.items():
+        splitting.conf.set(key, value)
     tests = (item for item in request.session.items if item.function is test_job_matches_its_sql)
     pool, started = ThreadPoolExecutor(6), {}
-    for test in tests:
-        name, tables = test.callspec.params["name"], test.callspec.params["tables"]
-        data_dir = request.getfixturevalue(f"{tables}_data")
-        started[name, tables] = pool.submit(compare, spark, JOBS_WITH_SQL[name], data_dir)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with plans_without(*UNSCALABLE_OPERATORS) as check_plan:
+        for test in tests:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            session, source = (splitting, "odd") if tables == "split" else (spark, tables)
+            data_dir = request.getfixturevalue(f"{source}_data")
+            started[name, tables] = pool.submit(compare, session, JOBS_WITH_SQL[name], data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["small", "odd", "split", "empty"])
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

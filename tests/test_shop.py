@@ -12,10 +12,11 @@ from martwright.audit import DETAILS, HEADERS
 from martwright.cli import main
 from martwright.jobs import marts, sql_of
 from martwright.plans import shop
+from martwright.plans.changes import status_history
 from martwright.plans.marts import CUSTOMERS, ORDERS, orders_model
 from martwright.plans.models import RunFailed, run_models
 from martwright.sinks.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, at
 
 # The customers are made up for the tests.
 EXPORTS = {
@@ -56,6 +57,26 @@ def test_a_failed_run_is_finished_by_its_restart(warehouse, odd_data):
     assert_matches_sql(warehouse.read(CUSTOMERS.target), odd_data, sql_of(marts.customers_mart))
 
 
+def test_a_save_that_keeps_the_stored_status_starts_no_spell(table):
+    first, second = at("2024-07-01"), at("2024-07-02")
+    changes = table(
+        "id long, change_id long, changed_at timestamp_ntz, status string",
+        (1, 1, first, "placed"),
+        (1, 2, second, "shipped"),
+    )
+    spells = status_history(table("id long, status string", (1, "placed")), changes)
+    assert_rows(spells, (1, None, "placed", None, second), (1, 2, "shipped", second, None))
+
+
+def test_types_are_overridden_and_tables_compacted_by_command(warehouse, command, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/codes.csv").write_text("zip\n01234\n")
+    assert command("load", "--csv", str(tmp_path / "exports"), "--type", "codes.zip=string") == 0
+    assert command("compact", "raw.codes") == 0
+    opened = Warehouse.open(warehouse.spark, warehouse.root.path, warehouse.prefix)
+    assert_rows(opened.read("raw.codes"), ("01234",))
+
+
 def test_commands_work_alone_and_in_turn(spark, warehouse, command, tmp_path, capsys):
     exports = tmp_path / "exports"
     exports.mkdir()
