@@ -25,7 +25,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group with a similarity of 0.8, and all rows without words or id."""
+    """Keep the least id of each group at a similarity of 0.8, and rows without words or id."""
     return drop_near_duplicates(docs, similarity=0.8)
 
 
