@@ -73,7 +73,7 @@ def fit_boosted_trees(
     if not total:
         return model
 
-    binned = [_bin(value, cuts).alias(name) for name, value, cuts in zip(features, values, quantiles)]
+    binned = map(_bin, features, quantiles)
     counts = F.count("*").alias("_rows"), F.count_if(label).alias("_positives")
     with pinned(examples.groupBy(*binned).agg(*counts)) as cells:
         for _ in range(settings.trees):
@@ -84,10 +84,10 @@ def fit_boosted_trees(
     return model
 
 
-def _bin(value: Column, cuts: list[float]) -> Column:
+def _bin(feature: str, cuts: list[float]) -> Column:
     """The least cut at or above the value, which takes the same way through every tree."""
-    reached = [F.when(value <= cut, cut) for cut in sorted(set(cuts))]
-    return F.coalesce(*reached, F.lit(math.inf))
+    reached = [F.when(to_column(feature) <= cut, cut) for cut in sorted(set(cuts))]
+    return F.coalesce(*reached, F.lit(math.inf)).alias(feature)
 
 
 def _grow(cells: DataFrame, features: Sequence[str], settings: Boosting) -> Tree:

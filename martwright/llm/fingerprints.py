@@ -87,7 +87,8 @@ def _vector(paragraph: Column) -> Column:
     digits = F.concat(*(F.sha2(F.concat(F.lit(f"{salt}:"), paragraph), 512) for salt in salts))
 
     def lanes(word: Column) -> Column:
-        return F.array(*(F.shiftright(word, bit).bitwiseAND(255) * 2 - 255 for bit in (24, 16, 8, 0)))
+        octets = (F.shiftright(word, bit).bitwiseAND(255) for bit in (24, 16, 8, 0))
+        return F.array(*(2 * octet - 255 for octet in octets))
 
     return F.flatten(F.transform(_numbers(digits, 2 * LANES, 8), lanes))
 

@@ -102,7 +102,7 @@ class _Dictionary:
         self._compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
     def size_of(self, data: bytes) -> int:
-        """The compressed size; the padding keeps a small gain from being given up as not worth it."""
+        """The compressed size; without padding, a small gain would be given up as not worth it."""
         return len(self._compressor.compress(data + bytes(32 + len(data) // 32)))
 
 
@@ -151,7 +151,7 @@ class _Scanner:
 
     @cached_property
     def _confirmed(self):
-        """Rank the templates for a block and confirm the winners; repeated blocks are remembered."""
+        """Ranks the templates for a block and confirms the winners, remembering recent blocks."""
         unaided = _Dictionary()
 
         @lru_cache(maxsize=None)

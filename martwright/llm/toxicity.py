@@ -1,4 +1,4 @@
-"""Scoring toxicity by how much better a toxic language model explains a text than an ordinary one."""
+"""Scoring toxicity by whether a toxic or an ordinary language model explains a text better."""
 
 from __future__ import annotations
 
@@ -108,7 +108,7 @@ def _calibrate(languages: ClassModels, examples: DataFrame) -> tuple[float, floa
     contrast, label, weight = np.array(sorted(cells.collect()), float).reshape(-1, 3).T
     inputs = np.column_stack([contrast, np.ones_like(contrast)])
     prior, pull = np.array([1.0, -3.0]), 0.1 * np.eye(2)
-    # The curvature of the logistic loss is at most a quarter, so steps of this size never overshoot.
+    # The curvature of the logistic loss is at most a quarter, so such steps never overshoot.
     step_size = np.linalg.inv(inputs.T * weight @ inputs / 4 + pull)
     curve = prior
     for _ in range(5_000):

@@ -120,7 +120,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
         _lower(host).alias("domain"), rule.alias("rule")
     )
     depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(MAX_LABELS)))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    domains = F.transform(
+        depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth)
+    )
     by_host = pin(
         urls.select("host")
         .distinct()

@@ -92,8 +92,9 @@ def write_warc(pages: DataFrame, path: str, options: WarcOptions = WarcOptions()
 
     # Instead of a join, a note that names a page's original is sorted in just before the page.
     notes = _originals(outline.where(F.col("size") >= options.min_revisit_bytes))
+    annotated = rows.unionByName(notes, allowMissingColumns=True)
     ordered = (
-        with_range(rows.unionByName(notes, allowMissingColumns=True), "shard", F.col("place"), edges)
+        with_range(annotated, "shard", F.col("place"), edges)
         .repartitionById(len(edges) + 1, "shard")
         .sortWithinPartitions("place", "page_id", "url", "content", payload.isNotNull())
     )

@@ -58,7 +58,8 @@ def stems_and_words(texts: pa.StringArray) -> Hashes:
 
     def forms(spellings: pa.StringArray) -> list[pa.StringArray]:
         words = _bare(spellings)
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "", "-")
+        beginnings = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
+        stems = pc.binary_join_element_wise(beginnings, "-", "")
         return [pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, ""), words]
 
     return _hash_words(texts, forms)

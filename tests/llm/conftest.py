@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+LETTERS = "abcdefgilmnoprstu"
+
 
 @pytest.fixture
 def prose():
@@ -11,7 +13,7 @@ def prose():
     rng = random.Random(11)
 
     def words(count):
-        return ["".join(rng.choices("abcdefgilmnoprstu", k=rng.randint(3, 6))) for _ in range(count)]
+        return ["".join(rng.choices(LETTERS, k=rng.randint(3, 6))) for _ in range(count)]
 
     return words
 

@@ -13,8 +13,8 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 @pytest.fixture
 def licenses_of(documents):
     def scan(texts, **options):
-        found = rows_of(scan_licenses(documents(*enumerate(texts)), **options), "doc_id", "licenses")
-        return [licenses for _, licenses in sorted(found)]
+        found = scan_licenses(documents(*enumerate(texts)), **options)
+        return [licenses for _, licenses in sorted(rows_of(found, "doc_id", "licenses"))]
 
     return scan
 
@@ -60,9 +60,8 @@ def test_odd_texts_and_empty_tables(licenses_of):
 
 def test_own_templates_need_a_cue(licenses_of):
     beerware = [Template("Beerware", "you can buy me a beer in return")]
-    assert licenses_of(["So you can buy me a beer in return."], templates=beerware, cues="beer") == [
-        ["Beerware"]
-    ]
+    found = licenses_of(["So you can buy me a beer in return."], templates=beerware, cues="beer")
+    assert found == [["Beerware"]]
     with pytest.raises(ValueError):
         licenses_of([], templates=beerware)
 

@@ -33,7 +33,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, corpus, docum
     texts = {number: sentences(12) for number in range(200)}
     toxic, passage, item = set(range(100, 200, 2)), sentences(6), sentences(2)
     texts |= {number: f"You blorg! {texts[number]} Blorg." for number in toxic}
-    texts |= {201: texts[1], 202: f"{texts[2]} Fin.", 203: texts[100], 204: f"{sentences(9)} {item}"}
+    texts |= {201: texts[1], 202: f"{texts[2]} Fin.", 203: texts[100]}
+    texts |= {204: f"{sentences(9)} {item}"}
     texts |= {3: f"{texts[3]} {passage}", 205: f"{passage} Mine.", 206: sentences(1), 207: ""}
     texts |= {208: None, 209: ". ".join(texts[5].split(". ")[:4]) + "."}
     rows = [*texts.items(), (6, texts[6]), (None, texts[7])]

@@ -58,7 +58,8 @@ def test_odd_rows_come_back(spark, table, tmp_path):
     records = read_warc(spark, str(tmp_path)).collect()
     by_id = {record.record_id: record for record in records}
     resolved = ((r, by_id[r.refers_to_record or r.record_id]) for r in by_id.values())
-    assert Counter((r.page_id, r.url, r.record_type, of.page_id, of.payload) for r, of in resolved) == {
+    found = Counter((r.page_id, r.url, r.record_type, of.page_id, of.payload) for r, of in resolved)
+    assert found == {
         (1, "http://a/%20b%0D%0AX:%20é", "response", 1, tricky): 1,
         (1, "http://a/%20b%0D%0AX:%20é", "revisit", 1, tricky): 1,
         (1, "http://a/", "response", 1, b"other"): 1,
