@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
+from martwright.llm.joins import join_marks
 from martwright.operators.skew import lookup_join
 from martwright.storage import pin, pinned
 
@@ -57,7 +58,7 @@ def lexical_features(url: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The block rates of frequent suffixes, the overall rate, and the trees that use them."""
+    """The block rates of suffixes, the overall rate, and the trees that use them."""
 
     suffix_rates: DataFrame
     overall_rate: float
@@ -70,13 +71,10 @@ class UrlModel:
         return features.select(scored.alias("row")).select("row.*")
 
 
-def fit_url_model(
-    labelled: DataFrame, settings: Boosting = Boosting(), max_suffixes: int = 100_000
-) -> UrlModel:
+def fit_url_model(labelled: DataFrame, settings: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows with a ``url`` and a boolean ``blocked`` that is not null.
 
-    The model keeps the rates of the ``max_suffixes`` most frequent suffixes, which bounds its
-    broadcast. A suffix that was seen once would only echo its label, and gets the overall rate.
+    A suffix that was seen once would only echo its label, and gets the overall rate.
     """
     examples = labelled.select("url", "blocked").where(F.col("blocked").isNotNull())
     overall = examples.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
@@ -87,8 +85,6 @@ def fit_url_model(
         .groupBy("suffix")
         .agg(F.count("*").alias("uses"), smoothed.alias("rate"))
         .where(F.col("uses") > 1)
-        .orderBy(F.desc("uses"), "suffix")
-        .limit(max_suffixes)
         .drop("uses")
     )
     described = _features(examples, rates, overall).withColumn("row", F.col("row.blocked"))
@@ -158,8 +154,8 @@ def _features(rows: DataFrame, suffix_rates: DataFrame, overall_rate: float) ->
     url = F.col("row.url")
     described = rows.select(F.struct("*").alias("row"))
     for name, suffix in _suffixes(url).items():
-        rates = F.broadcast(suffix_rates.toDF("suffix", name))
-        described = described.withColumn("suffix", suffix).join(rates, "suffix", "left")
+        rates = suffix_rates.toDF("suffix", name)
+        described = join_marks(described.withColumn("suffix", suffix), rates, "suffix", "left")
     return described.drop("suffix").fillna(overall_rate).withColumns(lexical_features(url))
 
 
