@@ -69,18 +69,23 @@ def fit_class_models(
     """The models of all examples, and those without the ``reserved`` ones, to be tried on them.
 
     An example also has a ``text``, a boolean ``label`` and a ``weight``. Spark counts and tests all
-    expressions. What is collected is the model, whose size is bounded: the ``max_words`` most
-    frequent words, and the ``max_bigrams`` most telling bigrams.
+    expressions. What is collected is the model, whose size is bounded: the ``max_bigrams`` most
+    telling bigrams, and ``max_words`` words, the telling ones first and then the most frequent. All
+    others are one unknown word, which weighs on the comparison like any word that tells nothing.
     """
     columns, label, weight = [F.col(name) for name in _COUNTS], F.col("label"), F.col("weight")
     counted_as = [~label, label, ~label & ~F.col("reserved"), label & ~F.col("reserved")]
     weights = [F.when(test, weight).otherwise(0.0) for test in counted_as]
     weighted = examples.select("text", *weights).toDF("text", *_COUNTS)
 
+    def evidence(totals: np.ndarray) -> Column:
+        return F.greatest(*(_evidence(columns[v], totals[v].tolist(), F.log) for v in _VIEWS))
+
     with pinned(_count(weighted, _words_of)) as word_counts:
-        frequency = columns[0] + columns[1]
-        hashes, known = _collect_top(word_counts.where(frequency > 1), frequency, max_words)
-        unknown = np.maximum(_totals(word_counts) - known.sum(axis=0), 0)
+        totals, frequency = _totals(word_counts), columns[0] + columns[1]
+        merit = F.when(evidence(totals) > 0, frequency).otherwise(-1 / frequency)
+        hashes, known = _collect_top(word_counts.where(frequency > 1), merit, max_words)
+    unknown = np.maximum(totals - known.sum(axis=0), 0)
     words, counts = pd.Index(hashes), np.vstack([_totals(weighted), unknown, known])
 
     def bigrams_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +93,8 @@ def fit_class_models(
         is_known = (previous != _UNKNOWN) & (current >= _FIRST_WORD)
         return _bigram_keys(previous, current)[is_known], bounds_of(is_known)[bounds]
 
-    totals = counts.sum(axis=0).tolist()
-    evidence = F.greatest(*(_evidence(columns[view], totals[view], F.log) for view in _VIEWS))
-    telling = _count(weighted, bigrams_of).where(evidence > 0)
-    bigrams, uses = _collect_top(telling, evidence, max_bigrams)
+    merit = evidence(counts.sum(axis=0))
+    bigrams, uses = _collect_top(_count(weighted, bigrams_of).where(merit > 0), merit, max_bigrams)
     full, trial = (_estimate(words, counts[:, view], bigrams, uses[:, view]) for view in _VIEWS)
     return full, trial
 
