@@ -70,11 +70,11 @@ def number_rows(
 ) -> DataFrame:
     """Add a column that counts the rows in order from ``start``, without gaps.
 
-    ``tie_break`` orders rows with equal keys but, unlike the keys, is read only once. Each
+    ``tie_break`` orders rows with equal keys, and is read only once unless a key is hot. Each
     partition of the result is one sorted key range, so it can be stored clustered as it is. If the
     input changes between readings, this fails rather than give out a number twice.
     """
-    blocks = _Blocks.cut(df, [], to_names(order_by))
+    blocks = _Blocks.cut(df, [], to_names(order_by), tie_break)
     # The low bits of this id count the rows of a partition, which here is a block.
     position = F.monotonically_increasing_id() % 2**33
     numbered = (
@@ -150,12 +150,13 @@ class _Blocks:
     edges: list[str]
 
     @classmethod
-    def cut(cls, df: DataFrame, group: list[str], order: list[str]) -> _Blocks:
+    def cut(cls, df: DataFrame, group: list[str], order: list[str], ties: Names = ()) -> _Blocks:
         total = df.count()
         keys = _sample_keys(df, group + order, total)
         if len(set(keys)) < len(keys):
             # One key fills about a block or more. Only a stored row id can cut through it.
-            df, order = pin(df.withColumn(_TIE, F.monotonically_increasing_id())), [*order, _TIE]
+            df = pin(df.withColumn(_TIE, F.monotonically_increasing_id()))
+            order = [*dict.fromkeys([*order, *to_names(ties)]), _TIE]
             keys = _sample_keys(df, group + order, total)
         return cls(df, group, order, edges=keys[1::2])
 

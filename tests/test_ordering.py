@@ -105,3 +105,9 @@ def test_clustering_spreads_one_key_and_keeps_ranges_apart(spark, splitting, sim
     keys = [row.key for row in clustered.collect()]
     assert keys == sorted(keys) and len(keys) == 9_000
     assert largest_share(clustered) < 0.4
+
+
+def test_ties_are_broken_inside_a_hot_key(spark, splitting):
+    rows = spark.range(60).selectExpr("0 AS key", "id * 7 % 60 AS tie")
+    numbered = number_rows(rows, "number", "key", start=0, tie_break="tie")
+    assert numbered.where("number = tie").count() == 60
