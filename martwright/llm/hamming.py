@@ -88,8 +88,9 @@ def parity_bits(shingle_set: np.ndarray) -> bytes:
     Two sets differ in at least as many shingles as their bits do.
     """
     bins = max(512, 1 << (4 * len(shingle_set)).bit_length())
-    counts = np.bincount((shingle_set % np.uint64(bins)).astype(np.int64), minlength=bins)
-    return np.packbits(counts % 2).tobytes()
+    is_odd = np.zeros(bins, np.uint8)
+    np.bitwise_xor.at(is_odd, (shingle_set % np.uint64(bins)).astype(np.int64), np.uint8(1))
+    return np.packbits(is_odd).tobytes()
 
 
 def fold_parities(parities: list[bytes]) -> np.ndarray:

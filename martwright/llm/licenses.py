@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -86,24 +86,33 @@ def scan_licenses(
     return scanned.select("doc_id", licenses, "notices")
 
 
-class _Dictionary:
-    """A template as a raw zstandard dictionary."""
+class _Compressor:
+    """Zstandard with some words as its raw dictionary."""
 
-    def __init__(self, template: Template | None = None) -> None:
-        self.license = template and template.license
-        self.words = [_plain(word) for word in _WORD.findall(template.wording)] if template else []
-        content = zstandard.ZstdCompressionDict(
-            _as_bytes(self.words).rjust(8), zstandard.DICT_TYPE_RAWCONTENT
+    def __init__(self, words: Sequence[str] = ()) -> None:
+        content = _as_bytes(words).rjust(8)
+        # These settings leave unmatched bytes as they are, so only matches change the size.
+        self._zstd = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+            compression_params=zstandard.ZstdCompressionParameters(
+                strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6
+            ),
         )
-        # With these settings nothing is entropy-coded but matches, so only they change the size.
-        settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6
-        )
-        self._compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
     def size_of(self, data: bytes) -> int:
         """The compressed size; without padding, a small gain would be given up as not worth it."""
-        return len(self._compressor.compress(data + bytes(32 + len(data) // 32)))
+        return len(self._zstd.compress(data + bytes(32 + len(data) // 32)))
+
+
+class _Wording:
+    """A template in plain words, with its compressor and the bytes that this saves on them."""
+
+    def __init__(self, template: Template) -> None:
+        self.license = template.license
+        self.words = [_plain(word) for word in _WORD.findall(template.wording)]
+        self.compressor = _Compressor(self.words)
+        own = _as_bytes(self.words)
+        self.full_saving = max(1, _Compressor().size_of(own) - self.compressor.size_of(own))
 
 
 @dataclass
@@ -120,8 +129,8 @@ class _Scanner:
     def notices(self, text: str) -> list[_Notice]:
         """The confirmed notices of a text that no better one overlaps, in the text's order."""
         found = []
-        for words, dictionaries in self._blocks(text):
-            for notice in self._confirmed(tuple(_plain(word[0]) for word in words), dictionaries):
+        for words, wordings in self._blocks(text):
+            for notice in self._confirmed([_plain(word[0]) for word in words], wordings):
                 merit = notice.agreement * (notice.end - notice.start)
                 start, end = words[notice.start].start(), words[notice.end - 1].end()
                 found.append((merit, notice._replace(start=start, end=end)))
@@ -132,47 +141,48 @@ class _Scanner:
                 chosen.append(notice)
         return sorted(chosen, key=lambda notice: notice.start)
 
-    def _blocks(self, text: str) -> Iterator[tuple[list[re.Match], tuple[_Dictionary, ...]]]:
-        """The words around each cue, as far as the templates of each size could reach."""
-        for cue in re.finditer(self.cue_pattern, text):
-            for reach, dictionaries in self._by_reach.items():
-                words = _WORD.finditer(text, max(0, cue.start() - reach), cue.end() + reach)
-                yield list(words), dictionaries
+    def _blocks(self, text: str) -> Iterator[tuple[list[re.Match], list[_Wording]]]:
+        """The words around each cue, as far as the wordings of each size could reach.
+
+        A block has room for the cues that follow closely, so dense cues don't multiply the work.
+        """
+        cues = [cue.start() for cue in re.finditer(self.cue_pattern, text)]
+        for reach, wordings in self._by_reach.items():
+            served_until = -1
+            for cue in cues:
+                if cue > served_until:
+                    served_until = cue + reach // 8
+                    words = _WORD.finditer(text, max(0, cue - reach), served_until + reach)
+                    yield list(words), wordings
+
+    def _confirmed(self, words: list[str], wordings: list[_Wording]) -> Iterator[_Notice]:
+        """Rank the wordings by how much they shrink the block, and confirm the winners."""
+        block = _as_bytes(words)
+        alone = self._unaided.size_of(block)
+        reductions = {w: (alone - w.compressor.size_of(block)) / w.full_saving for w in wordings}
+        for wording in sorted(wordings, key=reductions.get, reverse=True):
+            if reductions[wording] < self.min_reduction:
+                return
+            notice = _compare(words, wording, reductions[wording])
+            if notice and notice.agreement >= self.min_agreement:
+                yield notice
 
     @cached_property
-    def _by_reach(self) -> dict[int, tuple[_Dictionary, ...]]:
-        groups: dict[int, tuple[_Dictionary, ...]] = {}
-        for dictionary in map(_Dictionary, self.templates):
+    def _by_reach(self) -> dict[int, list[_Wording]]:
+        groups: dict[int, list[_Wording]] = {}
+        for wording in map(_Wording, self.templates):
             reach = 128
-            while reach < 1.25 * len(_as_bytes(dictionary.words)):
+            while reach < 1.25 * len(_as_bytes(wording.words)):
                 reach *= 8
-            groups[reach] = (*groups.get(reach, ()), dictionary)
+            groups.setdefault(reach, []).append(wording)
         return groups
 
     @cached_property
-    def _confirmed(self):
-        """Ranks the templates for a block and confirms the winners, remembering recent blocks."""
-        unaided = _Dictionary()
-
-        @lru_cache(maxsize=None)
-        def saving_on_itself(dictionary: _Dictionary) -> int:
-            own = _as_bytes(dictionary.words)
-            return max(1, unaided.size_of(own) - dictionary.size_of(own))
-
-        @lru_cache(maxsize=1024)
-        def confirmed(words: tuple[str, ...], among: tuple[_Dictionary, ...]) -> list[_Notice]:
-            block = _as_bytes(words)
-            alone = unaided.size_of(block)
-            reductions = {d: (alone - d.size_of(block)) / saving_on_itself(d) for d in among}
-            ranked = sorted(among, key=reductions.get, reverse=True)
-            winners = [d for d in ranked if reductions[d] >= self.min_reduction]
-            notices = (_compare(words, winner, reductions[winner]) for winner in winners)
-            return [n for n in notices if n and n.agreement >= self.min_agreement]
-
-        return confirmed
+    def _unaided(self) -> _Compressor:
+        return _Compressor()
 
 
-def _compare(words: Sequence[str], template: _Dictionary, reduction: float) -> _Notice | None:
+def _compare(words: Sequence[str], template: _Wording, reduction: float) -> _Notice | None:
     """Align the template around its longest run in the block; None if the meaning differs."""
     expected = template.words
     run = SequenceMatcher(None, words, expected, autojunk=False).find_longest_match()
