@@ -98,7 +98,7 @@ def orders_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This tells when the orders mart is due for a full refresh.
     """
-    earlier = orders_model(*orders_and_payments(spark, data_dir))
+    earlier = orders_model(*orders_and_payments(spark, data_dir), unique_ids=True)
     return missed_updates(earlier, _later_orders_model(spark, data_dir), "order_id")
 
 
@@ -173,7 +173,7 @@ def _reloaded_orders_mart(spark: SparkSession, data_dir: str, full_refresh: bool
 
 
 def _later_orders_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_model(*_later_orders_and_payments(spark, data_dir))
+    return orders_model(*_later_orders_and_payments(spark, data_dir), unique_ids=True)
 
 
 def _later_orders_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ from martwright.columns import (
     to_expression,
     to_names,
 )
-from martwright.operators.skew import lookup_join, narrowed_for, under_keys_of
+from martwright.operators.skew import has_hot_keys, lookup_join, narrowed_for, under_keys_of
 
 IS_NEW, _CHANGED = "_is_new", "_changed"
 
@@ -90,10 +90,19 @@ def effective_rows(
 
     An update is listed once for each target row that it changes. Predicates on the target alone
     reach its scan, so stored rows that cannot match are not compared.
+
+    This is one outer join, so the source is computed once. Spark cannot split the inner side of
+    such a join, so with a hot key the updates and the new rows are found by a join each.
     """
     keys = to_names(unique_key)
-    pairs = target.alias("target").join(source.alias("source"), _match(keys, options.predicates))
-    updates = pairs.where(_is_update(target, source, options)).select("source.*")
+    match, is_update = _match(keys, options.predicates), _is_update(target, source, options)
+    if not has_hot_keys(target, source, keys):
+        nearby = narrowed_for(target, source, keys).alias("target")
+        pairs = source.alias("source").join(nearby, match, "left")
+        is_new = _target(keys[0]).isNull()
+        return pairs.where(is_new | is_update).select("source.*", is_new.alias(IS_NEW))
+    pairs = target.alias("target").join(source.alias("source"), match)
+    updates = pairs.where(is_update).select("source.*")
     new = _unmatched(target, source, keys, options.predicates)
     return updates.withColumn(IS_NEW, F.lit(False)).unionByName(new.withColumn(IS_NEW, F.lit(True)))
 

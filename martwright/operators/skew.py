@@ -15,19 +15,22 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left", *, is_unique: bool = False
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, without gathering hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregated lookup does not. So the frequent keys of ``rows``, null among them, are found in
     a sample. Their rows stay where they are and meet a broadcast of their few lookup rows, while
     all other rows take an ordinary join. The sample decides only how a row is joined, never
-    whether. Both sides may be read more than once, so they must be repeatable.
+    whether. Both sides may be read more than once, so they must be repeatable. No sample is taken
+    if the caller knows that the key ``is_unique`` in ``rows`` too.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup is one of the joins {LOOKUP_JOINS}, not {how!r}")
     keys = to_names(on)
-    is_hot = None if reads_little(rows) else _hot_key_test(rows, lookup, keys)
+    is_hot = None if is_unique or reads_little(rows) else _hot_key_test(rows, lookup, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
@@ -40,6 +43,13 @@ def under_keys_of(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     return lookup_join(rows, other.select(*map(to_column, keys)).distinct(), keys, "left_semi")
 
 
+def has_hot_keys(first: DataFrame, second: DataFrame, on: Names) -> bool:
+    """Whether a sample shows a key, null included, whose rows in both are too many for a task."""
+    keys = to_names(on)
+    both = first.select(*map(to_column, keys)).union(second.select(*map(to_column, keys)))
+    return not reads_little(both) and _hot_key_test(both, both, keys) is not None
+
+
 def narrowed_for(table: DataFrame, delivery: DataFrame, on: Names) -> DataFrame:
     """At least those rows of a table that a delivery can be joined to.
 

@@ -2,7 +2,8 @@
 
 Payments are summed per order and orders per customer before they are joined, so an order with
 millions of payments or a customer with millions of orders reaches its join as one row. The marts
-also guard against ids that repeat, which nothing prevents in tables loaded from CSV.
+also guard against ids that repeat, which nothing prevents in tables loaded from CSV; where the ids
+are known to be keys, ``unique_ids`` spares the probe for hot ones.
 """
 
 from __future__ import annotations
@@ -36,10 +37,14 @@ def order_payments(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS
 
 
 def orders_model(
-    orders: DataFrame, payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS
+    orders: DataFrame,
+    payments: DataFrame,
+    methods: Sequence[str] = PAYMENT_METHODS,
+    *,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Each order with its :func:`order_payments`, all null if it has none."""
-    return lookup_join(orders, order_payments(payments, methods), "order_id")
+    return lookup_join(orders, order_payments(payments, methods), "order_id", is_unique=unique_ids)
 
 
 def cents_per_order(payments: DataFrame) -> DataFrame:
@@ -76,11 +81,13 @@ def customer_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def customers_model(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def customers_model(
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, *, unique_ids: bool = False
+) -> DataFrame:
     """Each customer with their order history and lifetime value, all null without orders."""
-    valued = lookup_join(orders, cents_per_order(payments), "order_id")
+    valued = lookup_join(orders, cents_per_order(payments), "order_id", is_unique=unique_ids)
     history = customer_orders(valued, total("cents").alias("customer_lifetime_value"))
-    return lookup_join(customers, history, "customer_id")
+    return lookup_join(customers, history, "customer_id", is_unique=unique_ids)
 
 
 _ROW_ID = ManagedColumn("id", "bigint", identity=Identity(start=1, step=1))
