@@ -111,3 +111,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scores = model.score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+JOBS = (
+    near_duplicates,
+    benchmark_leaks,
+    texts_without_repeats,
+    declared_licenses,
+    token_counts,
+    url_verdicts,
+    packed_pieces,
+    archived_pages,
+    toxicity_scores,
+)

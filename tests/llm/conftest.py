@@ -1,12 +1,35 @@
 """Fixtures for the corpus tests."""
 
+import io
+import pickle
 import random
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 LETTERS = "abcdefgilmnoprstu"
 
 
+class BareExecutor(pickle.Unpickler):
+    """Loads a task's code as a machine would that does not have this library."""
+
+    def find_class(self, module, name):
+        assert not module.startswith("martwright"), f"a task imports {module}.{name}"
+        return int if module.endswith("broadcast") else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        data = dumps(serializer, task)
+        BareExecutor(io.BytesIO(data)).load()
+        return data
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def prose():
     """Makes so many random words, the same ones in every run."""

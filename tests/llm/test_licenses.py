@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.llm import jobs
+from martwright.llm.__main__ import main
 from martwright.llm.license_templates import Template, standard_templates
 from martwright.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, given_rows, rows_of
@@ -66,7 +66,8 @@ def test_own_templates_need_a_cue(licenses_of):
         licenses_of([], templates=beerware)
 
 
-def test_the_job_finds_the_notices_of_the_corpus(spark, medium_data):
+def test_the_job_finds_the_notices_of_the_corpus(spark, medium_data, tmp_path):
+    main(["declared_licenses", "--data", medium_data, "--output", f"{tmp_path}/found.parquet"])
     phrases = {
         "Apache-2.0": "Licensed under the Apache License, Version 2.0",
         "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
@@ -74,7 +75,7 @@ def test_the_job_finds_the_notices_of_the_corpus(spark, medium_data):
         RESERVED: "All rights reserved",
         "MIT": "under the MIT License",
     }
-    assert dict(rows_of(jobs.declared_licenses(spark, medium_data), "doc_id", "licenses")) == {
+    assert dict(given_rows(tmp_path, "found", "doc_id", "licenses")) == {
         doc_id: [name for name, phrase in phrases.items() if phrase in text]
         for doc_id, text in given_rows(medium_data, "documents", "doc_id", "text")
     }
