@@ -10,6 +10,7 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -44,7 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     empty text is the end id alone. Every row is a document, whatever its id.
     """
     vocabulary = Vocabulary.from_file(tokenizer_file)
-    memo, end = ChunkMemo(lambda chunks: _encode_chunks(chunks, vocabulary)), pack("<I", end_id)
+    memo = ChunkMemo(docs.sparkSession, lambda chunks: _encode_chunks(chunks, vocabulary))
+    end = pack("<I", end_id)
 
     def compute(batch: pa.RecordBatch) -> Columns:
         chunks = vocabulary.chunks(batch["text"])
@@ -137,17 +139,15 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def _encode_chunks(chunks: list[str], vocabulary: Vocabulary) -> list[bytes]:
-    merge = vocabulary.tokenizer.model.tokenize
-
-    def encode(chunk: str) -> bytes:
-        pre_tokens = vocabulary.pre_tokens(chunk)
+    merge, ids, ends = vocabulary.tokenizer.model.tokenize, [], [0]
+    for chunk, pre_tokens in zip(chunks, map(vocabulary.pre_tokens, chunks)):
         if pre_tokens is None:
-            ids = vocabulary.tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids += vocabulary.tokenizer.encode(chunk, add_special_tokens=False).ids
         else:
-            ids = [token.id for part in pre_tokens for token in merge(part)]
-        return pack(f"<{len(ids)}I", *ids)
-
-    return list(map(encode, chunks))
+            ids += [token.id for part in pre_tokens for token in merge(part)]
+        ends.append(len(ids) * ID_BYTES)
+    encoded = np.array(ids, "<u4").tobytes()
+    return [encoded[start:end] for start, end in pairwise(ends)]
 
 
 def _extended(pattern: Pattern, length: int) -> Pattern:

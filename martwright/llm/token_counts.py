@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     vocabulary = Vocabulary.from_file(tokenizer_file)
     whole = whole_tokens(vocabulary.tokenizer)
-    memo = ChunkMemo(lambda chunks: _count_chunks(chunks, vocabulary, whole))
+    memo = ChunkMemo(docs.sparkSession, lambda chunks: _count_chunks(chunks, vocabulary, whole))
 
     def compute(texts: pa.StringArray) -> Columns:
         chunks = vocabulary.chunks(texts)

@@ -11,19 +11,20 @@ import os
 import re
 import string
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 T = TypeVar("T")
 
-MAX_REMEMBERED_CHUNKS = 500_000
+MAX_REMEMBERED_CHUNKS = 600_000
+MAX_REMEMBERED_LENGTH = 32
 
 # The settings of the word-wise kind of tokenizer, which drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,10 +34,15 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_WORD_NORMALIZERS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
+# What those normalizers do to ASCII. Doing it first leaves fewer distinct chunks.
+_NORMALIZE_ASCII = bytes.maketrans(
+    f"\n{string.ascii_uppercase}".encode(), f" {string.ascii_lowercase}".encode()
 )
 
 _LETTERS = string.ascii_letters.encode()
@@ -79,7 +85,7 @@ class Vocabulary:
         return cls(definition)
 
     def __getstate__(self) -> dict[str, object]:
-        return {"definition": self.definition, "allows_cuts": self.allows_cuts}
+        return {"definition": self.definition, "kind": self.kind}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -91,16 +97,18 @@ class Vocabulary:
         return tokenizer
 
     @cached_property
-    def allows_cuts(self) -> bool:
-        """Whether this is one of the two kinds of tokenizer for which :meth:`chunks` may cut."""
+    def kind(self) -> str | None:
+        """``bytes`` or ``words`` for the two kinds of tokenizer whose texts may be cut."""
         config = json.loads(self.definition)
         splits = _steps(config["pre_tokenizer"], "pretokenizers")
         normalizers = _steps(config["normalizer"], "normalizers")
         if not splits or splits[-1]["type"] != "ByteLevel" or splits[-1]["add_prefix_space"]:
-            return False
-        by_bytes = len(splits) == 1 and splits[0].get("use_regex", True) and not normalizers
-        by_words = splits[:-1] == [_WORD_SPLIT] and all(n in _WORD_NORMALIZERS for n in normalizers)
-        return (by_bytes or by_words) and all(map(_stays_in_one_chunk, config["added_tokens"]))
+            return None
+        if not all(map(_stays_in_one_chunk, config["added_tokens"])):
+            return None
+        if len(splits) == 1 and splits[0].get("use_regex", True) and not normalizers:
+            return "bytes"
+        return "words" if (splits[:-1], normalizers) == ([_WORD_SPLIT], _WORD_NORMALIZERS) else None
 
     @cached_property
     def _spelling(self) -> dict[int, str]:
@@ -114,11 +122,20 @@ class Vocabulary:
 
     def pre_tokens(self, chunk: str) -> list[str] | None:
         """What the model is given for a chunk, or None if it may hold an added token."""
-        if self.allows_cuts and _PLAIN_WORD.fullmatch(chunk):
+        if self.kind == "words" and (word := chunk.lstrip(" ")).isalpha() and word.isascii():
+            return [word.lower()]
+        if self.kind and _PLAIN_WORD.fullmatch(chunk):
             return [chunk.translate(self._spelling)]
         lowered = chunk.lower()
         return None if any(token in lowered for token in self._added_tokens) else self._split(chunk)
 
+    def _simplified(self, content: bytes) -> bytes:
+        """The texts with their ASCII normalized, unless that could make or break an added token."""
+        if self.kind != "words":
+            return content
+        simple = content.translate(_NORMALIZE_ASCII)
+        return content if any(token.encode() in simple for token in self._added_tokens) else simple
+
     def _split(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
@@ -131,8 +148,8 @@ class Vocabulary:
         """
         _, offset_buffer, data = texts.buffers()
         offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
-        content = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        is_cut = _cut_places(content) if self.allows_cuts else np.zeros(len(content) + 1, bool)
+        content = self._simplified(data[offsets[0] : offsets[-1]].to_pybytes() if data else b"")
+        is_cut = _cut_places(content) if self.kind else np.zeros(len(content) + 1, bool)
         starts = offsets - offsets[0]
         # A space that ends a text does not lead the first word of the next.
         is_cut[starts - 1] = False
@@ -148,30 +165,33 @@ class Vocabulary:
         )
 
 
-@dataclass
 class ChunkMemo(Generic[T]):
-    """What ``compute`` gave for the chunks that a task has met, up to a fixed number of them."""
+    """What ``compute`` gave for the chunks that a worker has met, up to a fixed number of them."""
 
-    compute: Callable[[list[str]], Sequence[T]]
-    known: dict[str, T] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, compute: Callable[[list[str]], Sequence[T]]) -> None:
+        self.compute = compute
+        # Each Python worker has its own copy of a broadcast, and keeps it from task to task.
+        self.known = spark.sparkContext.broadcast({})
 
     def look_up(self, chunks: list[str]) -> list[T]:
         """The value of each of some distinct chunks."""
-        if len(self.known) > MAX_REMEMBERED_CHUNKS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), MAX_REMEMBERED_CHUNKS // 2))
-        values = list(map(self.known.get, chunks))
+        known = self.known.value
+        if len(known) > MAX_REMEMBERED_CHUNKS:
+            # Frequent words are met early, so it is the newest that make room.
+            for _ in range(len(known) - MAX_REMEMBERED_CHUNKS * 3 // 4):
+                known.popitem()
+        values = list(map(known.get, chunks))
         missing = [position for position, value in enumerate(values) if value is None]
-        for position, value in zip(missing, self.compute([chunks[at] for at in missing])):
+        new = [chunks[position] for position in missing]
+        for position, chunk, value in zip(missing, new, self.compute(new)):
             values[position] = value
-            if len(chunks[position]) <= 32:
-                self.known[chunks[position]] = value
+            if len(chunk) <= MAX_REMEMBERED_LENGTH:
+                known[chunk] = value
         return values
 
 
-def _cut_places(content: np.ndarray) -> np.ndarray:
+def _cut_places(data: bytes) -> np.ndarray:
     """For each byte, and for the end, whether a chunk starts there."""
-    data = content.tobytes()
 
     def among(members: bytes) -> np.ndarray:
         return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
@@ -187,7 +207,7 @@ def _stays_in_one_chunk(token: dict) -> bool:
     content = token["content"]
     needs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
     has_cuts = any(character.isspace() or character in _STOPS for character in content)
-    return not (needs_context or has_cuts or _PLAIN_WORD.fullmatch(content))
+    return not (needs_context or has_cuts or _PLAIN_WORD.fullmatch(content)) and content.isascii()
 
 
 def _steps(component: dict | None, name: str) -> list[dict]:

@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from martwright.llm import jobs
-from martwright.llm.packing import assemble_sequences, pack_pieces, shortest_pack_first, token_pieces
+from martwright.llm.packing import (
+    assemble_sequences,
+    pack_pieces,
+    shortest_pack_first,
+    token_pieces,
+)
 from martwright.llm.token_counts import count_tokens, whole_tokens
 from martwright.llm.tokenizing import ChunkMemo, Vocabulary, tokenizer_path
 from tests.llm.support import ODD_TEXTS, given_rows, rows_of
@@ -48,7 +53,7 @@ def assert_gapless(placed, capacity):
 @pytest.fixture(params=[jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER, "prefixed"])
 def tokenizer_file(request, tmp_path):
     if request.param != "prefixed":
-        assert Vocabulary.from_file(tokenizer_path(request.param)).allows_cuts
+        assert Vocabulary.from_file(tokenizer_path(request.param)).kind
         return tokenizer_path(request.param)
     config = json.loads(Path(tokenizer_path(jobs.COUNTING_TOKENIZER)).read_text())
     config["pre_tokenizer"]["add_prefix_space"] = True
@@ -71,16 +76,16 @@ def test_counts_and_ids_equal_the_library(documents, tokenizer_file):
 
 
 def test_a_vocabulary_string_that_the_merges_do_not_reach_is_no_whole_token():
-    vocabulary = {string: number for number, string in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
+    vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
     assert whole_tokens(tokenizer) == {"a", "b", "c", "ab", "bc"}
 
 
-def test_the_memo_stays_bounded(monkeypatch):
+def test_the_memo_stays_bounded(spark, monkeypatch):
     monkeypatch.setattr("martwright.llm.tokenizing.MAX_REMEMBERED_CHUNKS", 10)
-    memo = ChunkMemo(lambda chunks: list(map(int, chunks)))
+    memo = ChunkMemo(spark, lambda chunks: list(map(int, chunks)))
     for number in range(1, 100):
-        assert memo.look_up(["0", str(number)]) == [0, number] and len(memo.known) <= 12
+        assert memo.look_up(["0", str(number)]) == [0, number] and len(memo.known.value) <= 12
 
 
 def test_the_counting_job_equals_the_library_and_uses_the_shortcut(spark, small_data):
