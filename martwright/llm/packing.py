@@ -25,8 +25,8 @@ from martwright.storage import pin
 
 ID_BYTES = 4
 
-# Pieces of one length are ranked in groups of about this many.
-RANK_GROUP_PIECES = 2_000
+# Pieces of one length are ranked in groups of about this many, or in this many larger groups.
+RANK_GROUP_PIECES, MAX_RANK_GROUPS = 256, 200_000
 
 # The lengths in a sequence, longest first, each with the number of times that it is there.
 Pattern = tuple[tuple[int, int], ...]
@@ -128,7 +128,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, padded to ``capacity``, and its pieces' ``lengths``."""
+    """Each ``sequence_id``, its ``ids`` padded to ``capacity``, and its pieces' ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pack("<I", pad_id)))
@@ -179,7 +179,7 @@ def _slots(patterns: Mapping[Pattern, int]) -> Iterator[dict[str, int]]:
 def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the rows of each length from 0, with a frequent length salted over many tasks."""
     salts = [
-        {"length": length, "salts": math.ceil(count / RANK_GROUP_PIECES)}
+        {"length": length, "salts": min(math.ceil(count / RANK_GROUP_PIECES), MAX_RANK_GROUPS)}
         for length, count in histogram.items()
     ]
     per_length = local_rows(rows.sparkSession, salts, "length bigint, salts bigint")
@@ -189,4 +189,5 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     groups = salted.groupBy("length", "salt").count()
     starts = groups.select("length", "salt", (through_group - F.col("count")).alias("before"))
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order"))
-    return salted.join(starts, ["length", "salt"]).withColumn("rank", in_group - 1 + F.col("before"))
+    rank = F.col("before") + in_group - 1
+    return salted.join(starts, ["length", "salt"]).withColumn("rank", rank)
