@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def fit_boosted_trees(
     once no split gains enough. Without examples, every probability is a half.
     """
     values = [to_column(feature).cast("double") for feature in features]
-    shares = [step / settings.bins for step in range(1, settings.bins)]
+    shares = [step / settings.bins for step in range(settings.bins + 1)]
     total, positives, *quantiles = examples.agg(
         F.count("*"), F.count_if(label), *(F.percentile_approx(value, shares) for value in values)
     ).first()
@@ -84,9 +85,13 @@ def fit_boosted_trees(
     return model
 
 
-def _bin(feature: str, cuts: list[float]) -> Column:
-    """The least cut at or above the value, which takes the same way through every tree."""
-    reached = [F.when(to_column(feature) <= cut, cut) for cut in sorted(set(cuts))]
+def _bin(feature: str, quantiles: list[float]) -> Column:
+    """The least cut at or above the value, which takes the same way through every tree.
+
+    Cuts lie halfway between quantiles, so a value that was never seen goes with the nearer one.
+    """
+    cuts = [(low + high) / 2 for low, high in pairwise(sorted(set(quantiles)))]
+    reached = [F.when(to_column(feature) <= cut, cut) for cut in cuts]
     return F.coalesce(*reached, F.lit(math.inf)).alias(feature)
 
 

@@ -61,6 +61,12 @@ def test_boosting_learns_a_rule_that_no_single_tree_can_hold(spark):
     assert {name for tree in model.trees for name, _ in tree.splits.values()} == {"x", "y"}
 
 
+def test_an_unseen_value_goes_with_the_nearer_seen_one(spark, table):
+    examples = spark.range(100).selectExpr("id % 2 * 10 AS x", "id % 2 = 1 AS label")
+    model = fit_boosted_trees(examples, ["x"], "label", Boosting(trees=1, depth=1))
+    assert rows_of(table("x int", (1,), (9,)), model.probability() > 0.5) == [(False,), (True,)]
+
+
 def test_held_out_urls_are_told_apart(table, prose):
     rng = random.Random(8)
 
