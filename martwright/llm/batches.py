@@ -72,3 +72,5 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     firsts = np.unique(bounds_of(sizes)[:-1] // SLICE_BYTES, return_index=True)[1]
     for start, end in pairwise([*firsts, batch.num_rows]):
         yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise keep all the memory that it ever needed.
+    pa.default_memory_pool().release_unused()

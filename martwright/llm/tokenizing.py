@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 T = TypeVar("T")
 
-MAX_REMEMBERED_CHUNKS = 600_000
+MAX_REMEMBERED_CHUNKS = 300_000
 MAX_REMEMBERED_LENGTH = 32
 
 # The settings of the word-wise kind of tokenizer, which drops white space.
