@@ -7,7 +7,9 @@ pairs of a bucket:
 1. Each document is tried against the most central document of its buckets. That joins up most of
    a group of near copies with one comparison per member.
 2. Only members that are still in different components are then compared, in tiles of bounded
-   size. A bucket that holds one component costs nothing.
+   size, and each is tried against its nearest partner. A bucket of one component costs nothing.
+3. Among the members that had a partner at all, any pairs that still lie across components are
+   tried too.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -30,7 +32,8 @@ from martwright.operators.components import connected_components
 from martwright.operators.skew import lookup_join
 from martwright.storage import pin
 
-BLOCK_DOCUMENTS = 1024
+# A bucket is cut into this many blocks, as far as that keeps their size within these limits.
+BLOCKS_PER_BUCKET, MIN_BLOCK_DOCUMENTS, MAX_BLOCK_DOCUMENTS = 24, 128, 2048
 
 
 def near_duplicate_groups(
@@ -60,14 +63,11 @@ def near_duplicate_groups(
     )
     copies = linkable.join(originals, "digest").select("node", F.col("doc_id").alias("neighbour"))
 
-    members = pin(_bucket_members(originals, index))
-    suspects = pin(members.select(F.col("node").alias("doc_id")).distinct())
+    circles = pin(_circles(_bucket_members(originals, index)))
+    suspects = pin(circles.select(F.col("node").alias("doc_id")).distinct())
     sets = pin(_describe(join_marks(texts, suspects, "doc_id", "left_semi"), index, shingle_words))
-    central = pin(_confirm(_pairs_with_centres(members), sets, threshold))
-    tiles = _tiles_across_components(members, pin(connected_components(central)), sets)
-    remaining = _confirm(_close_pairs(tiles, index, threshold), sets, threshold)
 
-    roots = connected_components(copies.union(central).union(remaining))
+    roots = connected_components(copies.union(_spanning_links(circles, sets, index, threshold)))
     component = F.coalesce("root", "doc_id")
     return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -78,7 +78,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with one of any that repeat id and text."""
+    """The rows that :func:`near_duplicate_groups` keeps; of those equal in id and text, one."""
     groups = near_duplicate_groups(docs, similarity).groupBy("doc_id", "kept").count()
     affected = pin(groups.where(~F.col("kept") | (F.col("count") > 1)))
     repeated = join_marks(docs, affected.where("kept"), "doc_id", "left_semi")
@@ -122,10 +122,7 @@ def _describe(texts: DataFrame, index: HammingIndex, shingle_words: int) -> Data
 
 
 def _bucket_members(originals: DataFrame, index: HammingIndex) -> DataFrame:
-    """The ``key``, ``node`` and ``bucket_size`` of each bucket with several members.
-
-    A few near copies share dozens of keys, so of buckets with the same members one is enough.
-    """
+    """The ``key``, ``node`` and ``bucket_size`` of each bucket with several members."""
 
     def compute(batch: pa.RecordBatch) -> Columns:
         keys = index.keys(_signature_rows(batch["signature"]))
@@ -133,37 +130,59 @@ def _bucket_members(originals: DataFrame, index: HammingIndex) -> DataFrame:
 
     entries = map_slices(originals.select("node", "signature"), compute, "key bigint, node bigint")
     shared = pin(without_lone_keys(entries, "key", "node"))
-    buckets = (
-        shared.groupBy("key")
-        .agg(
-            F.count("*").alias("bucket_size"),
-            F.min("node").alias("least"),
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-        )
-        .where(F.col("bucket_size") > 1)
-        .groupBy("bucket_size", "least", "membership")
-        .agg(F.min("key").alias("key"))
-    )
-    return shared.join(buckets.select("key", "bucket_size"), "key")
+    sizes = shared.groupBy("key").agg(F.count("*").alias("bucket_size"))
+    return lookup_join(shared, sizes.where(F.col("bucket_size") > 1), "key", "inner")
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """One pair per document: with the centre of most of its buckets.
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``centre`` of its buckets: their ``keys``, and its ``company`` there.
 
     A bucket's centre is the member that has the most company in all of its own buckets.
     """
-    company = members.groupBy("node").agg(F.sum("bucket_size").alias("company"))
+    members, company = pin(members), F.sum("bucket_size").alias("company")
     centres = (
-        members.join(company, "node")
+        members.join(members.groupBy("node").agg(company), "node")
         .groupBy("key")
-        .agg(F.max_by("node", F.struct("company", "node")).alias("neighbour"))
-    )
-    return (
-        lookup_join(members, centres, "key", "inner")
-        .where(F.col("node") != F.col("neighbour"))
-        .groupBy("node")
-        .agg(F.mode("neighbour", deterministic=True).alias("neighbour"))
+        .agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
     )
+    with_centres = lookup_join(members, centres, "key", "inner")
+    return with_centres.groupBy("centre", "node").agg(F.collect_list("key").alias("keys"), company)
+
+
+def _pairs_with_centres(circles: DataFrame) -> DataFrame:
+    """One pair per document: with the centre of most of its buckets."""
+    closest = F.max_by("centre", F.struct(F.size("keys"), "centre")).alias("neighbour")
+    return circles.where(F.col("node") != F.col("centre")).groupBy("node").agg(closest)
+
+
+def _merged_buckets(circles: DataFrame) -> DataFrame:
+    """Each bucket's ``key`` and members, with a centre's buckets as one where that saves pairs.
+
+    Near copies share dozens of keys, and would else be compared under each of them.
+    """
+    saves_pairs = F.pow(F.count("*"), 2) <= F.sum(F.col("company").cast("double"))
+    centres = pin(circles.groupBy("centre").agg(saves_pairs.alias("is_merged")))
+    keys = F.when(F.col("is_merged"), F.array("centre")).otherwise(F.col("keys"))
+    judged = join_marks(circles, centres, "centre", "inner")
+    return judged.select(F.explode(keys).alias("key"), "node")
+
+
+def _spanning_links(
+    circles: DataFrame, sets: DataFrame, index: HammingIndex, threshold: Fraction
+) -> DataFrame:
+    """Enough confirmed links to connect whatever all the links within the radius connect."""
+    links = pin(_confirm(_pairs_with_centres(circles), sets, threshold))
+    members = pin(_merged_buckets(circles))
+    for nearest_only in (True, False):
+        tiles = _tiles_across_components(members, pin(connected_components(links)), sets)
+        pairs = pin(_close_pairs(tiles, index, threshold, nearest_only))
+        if pairs.isEmpty():
+            break
+        ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
+        untried = pairs.select(*ends).toDF("node", "neighbour").distinct()
+        links = links.union(pin(_confirm(untried, sets, threshold)))
+        members = pairs.select("key", "node").distinct()
+    return links
 
 
 def _tiles_across_components(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
@@ -175,7 +194,8 @@ def _tiles_across_components(members: DataFrame, roots: DataFrame, sets: DataFra
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     def blocks(documents: Column) -> Column:
-        return F.ceil(documents / BLOCK_DOCUMENTS)
+        even = F.greatest(F.sum("count") / BLOCKS_PER_BUCKET, F.lit(MIN_BLOCK_DOCUMENTS))
+        return F.ceil(documents / F.least(even, F.lit(MAX_BLOCK_DOCUMENTS)))
 
     mixed_buckets = pin(
         placed.groupBy("key", "root")
@@ -205,33 +225,49 @@ def _tiles_across_components(members: DataFrame, roots: DataFrame, sets: DataFra
     )
 
 
-def _close_pairs(tiles: DataFrame, index: HammingIndex, threshold: Fraction) -> DataFrame:
-    """The pairs within the index's radius, less those that their parity bits rule out for sure."""
+def _close_pairs(
+    tiles: DataFrame, index: HammingIndex, threshold: Fraction, nearest_only: bool
+) -> DataFrame:
+    """The pairs within the index's radius, less those that their parity bits rule out for sure.
+
+    With ``nearest_only`` a member is the ``node`` of at most one pair per tile.
+    """
     # Similar sets differ in at most this share of the sum of their sizes.
-    slack = (1 - threshold) / (1 + threshold)
+    top, bottom = ((1 - threshold) / (1 + threshold)).as_integer_ratio()
 
     def compare(name: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low_block, high_block = (part.as_py() for part in name)
+        key, low_block, high_block = (part.as_py() for part in name)
         blocks, nodes, roots, sizes = (
             tile[column].to_numpy() for column in ("block", "node", "root", "size")
         )
         signatures = _signature_rows(tile["signature"])
         parities = fold_parities(tile["parity"].to_pylist())
-        opposite, pairs = np.flatnonzero(blocks == high_block), []
-        is_partner = np.greater if low_block == high_block else np.not_equal
-        for one in np.flatnonzero(blocks == low_block):
-            others = opposite[is_partner(roots[opposite], roots[one])]
-            close = others[(signatures[others] != signatures[one]).sum(axis=1) <= index.radius]
-            differing = np.bitwise_count(parities[close] ^ parities[one]).sum(axis=1)
-            possible = differing * slack.denominator <= (sizes[close] + sizes[one]) * slack.numerator
-            pairs += [(nodes[one], neighbour) for neighbour in nodes[close[possible]]]
-        ends = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.table({"node": ends[:, 0], "neighbour": ends[:, 1]})
+        left, right = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
+        # How far each pair is known to differ beyond what a link allows; positive rules it out.
+        excess = np.ones((len(left), len(right)), np.int64)
+        for row, one in zip(excess, left):
+            is_close = (signatures[right] != signatures[one]).sum(axis=1) <= index.radius
+            is_open = is_close & (roots[right] != roots[one])
+            others = right[is_open]
+            differing = np.bitwise_count(parities[others] ^ parities[one]).sum(1, np.int64)
+            row[is_open] = differing * bottom - (sizes[others] + sizes[one]) * top
+        ones, partners = _choose_pairs(excess, nodes[left], nodes[right], nearest_only)
+        return pa.table({"key": np.full(len(ones), key), "node": ones, "neighbour": partners})
 
     by_tile = tiles.groupBy("key", "low_block", "high_block")
-    low, high = F.least("node", "neighbour"), F.greatest("node", "neighbour")
-    pairs = by_tile.applyInArrow(compare, "node bigint, neighbour bigint")
-    return pairs.select(low.alias("node"), high.alias("neighbour")).distinct()
+    return by_tile.applyInArrow(compare, "key bigint, node bigint, neighbour bigint")
+
+
+def _choose_pairs(
+    excess: np.ndarray, left: np.ndarray, right: np.ndarray, nearest_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs that are not ruled out, or the best one for each member on either side."""
+    rows, columns = np.nonzero(excess <= 0)
+    if not (nearest_only and len(rows)):
+        return left[rows], right[columns]
+    rows, columns = np.unique(rows), np.unique(columns)
+    partners = right[excess[rows].argmin(axis=1)], left[excess[:, columns].argmin(axis=0)]
+    return np.concatenate([left[rows], right[columns]]), np.concatenate(partners)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from martwright.jobs import sql_of
-from martwright.llm import jobs
+from martwright.llm import jobs, near_duplicates
 from martwright.llm.hamming import SYMBOL, HammingIndex, fold_parities, parity_bits
 from martwright.llm.joins import without_lone_keys
 from martwright.llm.near_duplicates import near_duplicate_groups
@@ -31,8 +31,9 @@ def groups_by_brute_force(rows, percent):
     ]
 
 
-@pytest.mark.parametrize("index", [HammingIndex(3, 4), HammingIndex(2, 5, 2), HammingIndex(4, 2, 0)])
-def test_every_signature_within_the_radius_shares_a_key(index):
+@pytest.mark.parametrize("chunks, width, errors", [(3, 4, 1), (2, 5, 2), (4, 2, 0)])
+def test_every_signature_within_the_radius_shares_a_key(chunks, width, errors):
+    index = HammingIndex(chunks, width, errors)
     original = np.arange(index.symbols, dtype=SYMBOL)
     places = np.array(list(combinations(range(index.symbols), index.radius)))
     changed = np.tile(original, (len(places), 1))
@@ -55,7 +56,7 @@ def test_signatures_differ_as_often_as_the_sets_do(prose):
 def test_parity_bits_never_overstate_a_difference():
     values = np.random.default_rng(0).integers(0, 2**64, 700, np.uint64)
     for size in (500, 520, 690):
-        ours, theirs = fold_parities([parity_bits(values[:500]), parity_bits(values[10 : 10 + size])])
+        ours, theirs = fold_parities([parity_bits(values[:500]), parity_bits(values[10:][:size])])
         differing = 10 + size - 490
         assert 0.8 * differing <= np.bitwise_count(ours ^ theirs).sum() <= differing
 
@@ -67,7 +68,7 @@ def test_a_hot_key_is_sifted_by_several_tasks(spark):
 
 
 def test_groups_equal_brute_force_on_borderline_and_odd_rows(documents, prose, monkeypatch):
-    monkeypatch.setattr("martwright.llm.near_duplicates.BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr("martwright.llm.near_duplicates.MAX_BLOCK_DOCUMENTS", 16)
     monkeypatch.setattr("martwright.llm.joins.MAX_BROADCAST_MARKS", 0)
     rng, base, chain, edge = random.Random(5), prose(120), prose(400), prose(104)
 
@@ -90,6 +91,19 @@ def test_groups_equal_brute_force_on_borderline_and_odd_rows(documents, prose, m
     assert_rows(groups, *groups_by_brute_force(rows, 80))
 
 
+def test_a_link_is_found_behind_nearer_partners_that_fail(documents, prose, monkeypatch):
+    """Without centres and with blank parity bits, only trying all pairs can find the links."""
+    monkeypatch.setattr(near_duplicates, "parity_bits", lambda _: bytes(64))
+    with_centres = near_duplicates._pairs_with_centres
+    monkeypatch.setattr(near_duplicates, "_pairs_with_centres", lambda c: with_centres(c).limit(0))
+    base = prose(100)
+    cousins = [base + prose(13) for _ in range(12)]
+    rows = list(enumerate(map(" ".join, [*cousins, *(words + prose(1) for words in cousins)])))
+    expected = groups_by_brute_force(rows, 80)
+    assert sum(kept for *_, kept in expected) == 12
+    assert_rows(near_duplicate_groups(documents(*rows)), *expected)
+
+
 def test_the_job_matches_its_sql(spark, medium_data):
     job = jobs.near_duplicates
     assert_matches_sql(job(spark, medium_data), medium_data, sql_of(job))
