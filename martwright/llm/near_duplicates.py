@@ -30,7 +30,7 @@ from martwright.llm.joins import join_marks, without_lone_keys
 from martwright.llm.words import shingles, spaced_words
 from martwright.operators.components import connected_components
 from martwright.operators.skew import lookup_join
-from martwright.storage import pin
+from martwright.storage import pin, pinned
 
 # A bucket is cut into this many blocks, as far as that keeps their size within these limits.
 BLOCKS_PER_BUCKET, MIN_BLOCK_DOCUMENTS, MAX_BLOCK_DOCUMENTS = 24, 128, 2048
@@ -53,28 +53,21 @@ def near_duplicate_groups(
     index = HammingIndex.for_similarity(similarity, miss_rate)
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sketches = pin(_sketch(texts, index, shingle_words))
-
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = pin(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("signature").alias("signature")
-        )
-    )
-    copies = linkable.join(originals, "digest").select("node", F.col("doc_id").alias("neighbour"))
-
-    circles = pin(_circles(_bucket_members(originals, index)))
-    suspects = pin(circles.select(F.col("node").alias("doc_id")).distinct())
-    sets = pin(_describe(join_marks(texts, suspects, "doc_id", "left_semi"), index, shingle_words))
-
-    roots = connected_components(copies.union(_spanning_links(circles, sets, index, threshold)))
     component = F.coalesce("root", "doc_id")
-    return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    with pinned(_sketch(texts, index, shingle_words)) as sketches:
+        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        first_copy = F.min("doc_id").alias("node"), F.first("signature").alias("signature")
+        with pinned(linkable.groupBy("digest").agg(*first_copy)) as originals:
+            circles = pin(_circles(_bucket_members(originals, index)))
+            ids = pin(circles.select(F.col("node").alias("doc_id")).distinct())
+            suspects = join_marks(texts, ids, "doc_id", "left_semi")
+            with pinned(_describe(suspects, index, shingle_words)) as sets:
+                links = _spanning_links(circles, sets, index, threshold)
+            copies = linkable.join(originals, "digest").select("node", "doc_id")
+            roots = connected_components(links.union(copies))
+        rooted = sketches.join(roots, F.col("doc_id") == F.col("node"), "left")
+        return pin(rooted.select("doc_id", "n_shingles", component.alias("component_id"), kept))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

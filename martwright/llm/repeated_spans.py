@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from martwright.llm.batches import Columns, map_slices
 from martwright.llm.joins import without_lone_keys
 from martwright.operators.skew import lookup_join
-from martwright.storage import pin
+from martwright.storage import pin, pinned
 
 # A sentence ends with a line, an ideographic stop, or a stop and closing marks before a space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
@@ -101,7 +101,8 @@ def _cut_texts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         F.struct("*").withField("text", text).alias("row"),
     )
     texts = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "row.text")
-    spans = pin(without_lone_keys(pin(_hash_spans(texts, rule)), "hash", "doc_id", "start"))
+    with pinned(_hash_spans(texts, rule)) as all_spans:
+        spans = pin(without_lone_keys(all_spans, "hash", "doc_id", "start"))
 
     place = F.struct("doc_id", "version", "start")
     firsts = spans.groupBy("hash", "check").agg(F.min(place).alias("first"))
