@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from zlib import crc32
@@ -22,45 +21,61 @@ from martwright.storage import pin, pinned
 
 # A sentence ends with a line, an ideographic stop, or a stop and closing marks before a space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
-_WORD = re.compile(r"(\S+)\s*")
+_WORD = re.compile(r"\s*\S+\s*")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that starts at each sentence reaches.
+    """How a text is cut into sentences, and how many of them make a span.
 
-    It takes ``sentences`` sentences, and more until it has ``min_words`` words, since a few short
-    sentences repeat by chance. It ends sooner once it has ``enough_words``, so that a passage of
-    one or two long sentences is found too. A sentence that is longer still counts as its clauses,
-    or else a passage pasted into it, or into text without stops, would go unseen.
+    A span takes ``sentences`` sentences, and more until it has ``min_words`` words, since a few
+    short sentences repeat by chance. It ends sooner once it has ``enough_words``. A sentence of
+    over ``clause_words`` words counts as its clauses, or else a passage pasted into it, or into
+    text without stops, would go unseen.
+
+    All copies of a passage are cut alike but for ``clause_words`` words at either end, whatever
+    surrounds them. So if it has ``2 * clause_words + enough_words`` words, 50 by default, its later
+    copies are sure to lose all that lies between those ends.
     """
 
     sentences: int = 3
     min_words: int = 15
     enough_words: int = 20
+    clause_words: int = 15
+
+    def __post_init__(self) -> None:
+        if min(self.sentences, self.enough_words, self.clause_words) < 1:
+            raise ValueError("sentences, enough_words and clause_words must be at least 1")
 
     def split(self, text: str) -> list[str]:
         """The sentences, each with the white space after it, so that they add up to the text."""
-        indent = len(text) - len(text.lstrip())
+        indent, limit = len(text) - len(text.lstrip()), self.clause_words
         cuts = [0, *(match.end() for match in _SENTENCE_END.finditer(text, indent)), len(text)]
         sentences = []
         for start, end in pairwise(cuts):
             sentence = text[start:end]
-            if len(sentence) > 2 * self.enough_words and len(sentence.split()) > self.enough_words:
-                sentences += _clauses(sentence)
+            if len(sentence) > 2 * limit and len(sentence.split(maxsplit=limit)) > limit:
+                sentences += _clauses(sentence, limit)
             elif sentence:
                 sentences.append(sentence)
         return sentences
 
-    def ends(self, word_counts: list[int]) -> Iterator[int]:
-        """For each sentence in turn, the one after its span, while the text is long enough."""
-        before = list(accumulate(word_counts, initial=0))
-        for start, words in enumerate(before[:-1]):
-            usual = max(start + self.sentences, bisect_left(before, words + self.min_words))
-            end = bisect_left(before, words + self.enough_words, hi=min(usual, len(before)))
-            if end == len(before):
-                return
-            yield end
+    def spans(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
+        """The first sentence of each span, and the one after its last, in order.
+
+        These are the shortest span from each sentence on and the shortest up to each sentence, so
+        that the spans inside a repeated passage cover it to its very end.
+        """
+        before, start = list(accumulate(word_counts, initial=0)), 0
+        for end, words in enumerate(before):
+            waiting = start
+            while (size := words - before[start]) >= self.enough_words or (
+                size >= self.min_words and end - start >= self.sentences
+            ):
+                yield start, end
+                start += 1
+            if start == waiting > 0:
+                yield start - 1, end
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -102,28 +117,28 @@ def _cut_texts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     )
     texts = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "row.text")
     with pinned(_hash_spans(texts, rule)) as all_spans:
-        spans = pin(without_lone_keys(all_spans, "hash", "doc_id", "start"))
+        spans = pin(without_lone_keys(all_spans, "hash", "doc_id", "number"))
 
-    place = F.struct("doc_id", "version", "start")
+    place = F.struct("doc_id", "version", "number")
     firsts = spans.groupBy("hash", "check").agg(F.min(place).alias("first"))
     repeats = (
         lookup_join(spans, firsts, ["hash", "check"], "inner")
         .where(place != F.col("first"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_set("number").alias("numbers"))
     )
 
-    old, is_cut = F.col("row.text"), F.col("starts").isNotNull()
+    old, is_cut = F.col("row.text"), F.col("numbers").isNotNull()
     new = F.when(is_cut, F.col("cut.text")).otherwise(old)
     return (
         keyed.join(repeats.hint("shuffle_hash"), ["doc_id", "version"], "left")
-        .withColumn("cut", _without_spans(F.when(is_cut, old), F.col("starts"), rule))
+        .withColumn("cut", _without_spans(F.when(is_cut, old), F.col("numbers"), rule))
         .select("row", new.alias("text"), "cut.removed")
     )
 
 
 def _hash_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """One row per span, with its first sentence and the two halves of its 128-bit hash."""
+    """One row per span, with its number in the text and the two halves of its 128-bit hash."""
 
     def compute(batch: pa.RecordBatch) -> Columns:
         digests = [b"".join(_span_digests(text, rule)) for text in batch["text"].to_pylist()]
@@ -134,55 +149,59 @@ def _hash_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
             "check": halves[:, 1],
             "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
             "version": np.repeat(batch["version"].to_numpy(), counts),
-            "start": np.concatenate([np.arange(count, dtype=np.int32) for count in counts]),
+            "number": np.concatenate([np.arange(count, dtype=np.int32) for count in counts]),
         }
 
-    schema = "hash bigint, check bigint, doc_id bigint, version int, start int"
+    schema = "hash bigint, check bigint, doc_id bigint, version int, number int"
     return map_slices(texts, compute, schema)
 
 
-def _clauses(sentence: str) -> list[str]:
-    """Cut after commas and the like, and after one in eight words, which its spelling decides."""
-    cuts = [0]
-    for match in _WORD.finditer(sentence):
-        if match[1][-1] in ",;:" or crc32(match[1].lower().encode()) % 8 == 0:
-            cuts.append(match.end())
-    return [sentence[start:end] for start, end in pairwise([*cuts, len(sentence)]) if start < end]
+def _clauses(sentence: str, limit: int) -> list[str]:
+    """Cut at the best gap of every ``limit`` gaps in a row, which only the words there decide.
+
+    Gaps after commas and the like are the best, and then those after the word with the least hash
+    (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+    """
+    words = _WORD.findall(sentence)
+    gaps = [
+        (word[-1] not in ",;:", crc32(word.encode()), place)
+        for place, word in enumerate(sentence.lower().split(), 1)
+    ]
+    cuts = sorted({min(gaps[first : first + limit])[2] for first in range(len(words) - limit)})
+    return ["".join(words[start:end]) for start, end in pairwise([0, *cuts, len(words)])]
 
 
-def _span_digests(text: str, rule: SpanRule) -> Iterator[bytes]:
+def _span_digests(text: str, rule: SpanRule) -> list[bytes]:
     words = [sentence.lower().split() for sentence in rule.split(text)]
     plain = [" ".join(of_sentence).encode() for of_sentence in words]
-    for start, end in enumerate(rule.ends(list(map(len, words)))):
-        yield xxh3_128_digest(b" ".join(plain[start:end]))
+    spans = rule.spans(list(map(len, words)))
+    return [xxh3_128_digest(b" ".join(plain[start:end])) for start, end in spans]
 
 
-def _without_spans(text: Column, starts: Column, rule: SpanRule) -> Column:
-    """A struct of the text without the spans that start at these sentences, and their count."""
+def _without_spans(text: Column, numbers: Column, rule: SpanRule) -> Column:
+    """A struct of the text without the spans of these numbers, and the sentences ``removed``."""
     fields = pa.struct({"text": pa.string(), "removed": pa.int64()})
 
     def apply(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         pairs = zip(texts, repeats)
-        cuts = (_cut(text.as_py() or "", set(starts.as_py() or ()), rule) for text, starts in pairs)
+        cuts = (_cut(text.as_py() or "", spans.as_py() or (), rule) for text, spans in pairs)
         return pa.array(cuts, fields, size=len(texts))
 
     # The mark keeps the optimizer from running the function once more inside a later filter.
-    return F.arrow_udf(apply, "text string, removed bigint").asNondeterministic()(text, starts)
+    return F.arrow_udf(apply, "text string, removed bigint").asNondeterministic()(text, numbers)
 
 
-def _cut(text: str, starts: set[int], rule: SpanRule) -> tuple[str, int]:
+def _cut(text: str, numbers: Iterable[int], rule: SpanRule) -> tuple[str, int]:
     sentences = rule.split(text)
-    ends = list(rule.ends([len(sentence.split()) for sentence in sentences]))
-    kept, covered_until = [], 0
+    spans = list(rule.spans([len(sentence.split()) for sentence in sentences]))
+    kept, covered = [], {position for number in numbers for position in range(*spans[number])}
     for position, sentence in enumerate(sentences):
-        if position in starts:
-            covered_until = ends[position]
-        if position >= covered_until:
+        if position not in covered:
             kept.append(sentence)
         elif kept and _gap_after(sentence).count("\n") > _gap_after(kept[-1]).count("\n"):
             kept[-1] = kept[-1].rstrip() + _gap_after(sentence)
     remainder = "".join(kept)
-    lost_its_end = covered_until == len(sentences)
+    lost_its_end = len(sentences) - 1 in covered
     return remainder.rstrip() if lost_its_end else remainder, len(sentences) - len(kept)
 
 

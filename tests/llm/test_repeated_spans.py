@@ -1,5 +1,7 @@
 """Repeated spans of sentences are removed everywhere but where they come first."""
 
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,29 +11,40 @@ from tests.llm.support import given_rows, rows_of
 from tests.support import assert_rows
 
 
+def spans_by_brute_force(sentences, rule):
+    """Grows a span forwards and backwards from every sentence, until it is long enough."""
+
+    def is_enough(span):
+        words = sum(map(len, sentences[slice(*span)]))
+        is_usual = span[1] - span[0] >= rule.sentences and words >= rule.min_words
+        return is_usual or words >= rule.enough_words
+
+    spans = set()
+    for at in range(len(sentences)):
+        forwards = ((at, end) for end in range(at + 1, len(sentences) + 1))
+        backwards = ((start, at + 1) for start in range(at, -1, -1))
+        spans |= {next(filter(is_enough, growing), None) for growing in (forwards, backwards)}
+    return sorted(spans - {None})
+
+
 def kept_by_brute_force(rows, rule):
     """The words that stay of each text, going through the corpus in order."""
     seen = set()
     for doc_id, text in sorted(rows):
         sentences, removed = [sentence.split() for sentence in rule.split(text)], set()
-        for start in range(len(sentences)):
-            span = ()
-            for end in range(start, len(sentences)):
-                span += tuple(word.lower() for word in sentences[end])
-                is_usual = end - start + 1 >= rule.sentences and len(span) >= rule.min_words
-                if is_usual or len(span) >= rule.enough_words:
-                    removed.update(range(start, end + 1) if span in seen else ())
-                    seen.add(span)
-                    break
+        for start, end in spans_by_brute_force(sentences, rule):
+            span = tuple(word.lower() for words in sentences[start:end] for word in words)
+            removed.update(range(start, end) if span in seen else ())
+            seen.add(span)
         kept = (words for number, words in enumerate(sentences) if number not in removed)
         yield doc_id, [word for words in kept for word in words], len(removed)
 
 
 @given(st.text('ab ,.!"\n。\u2003'), st.integers(1, 4))
-def test_sentences_add_up_to_the_text(text, enough_words):
-    sentences = SpanRule(enough_words=enough_words).split(text)
+def test_sentences_add_up_to_the_text(text, clause_words):
+    sentences = SpanRule(clause_words=clause_words).split(text)
     assert "".join(sentences) == text
-    assert text.isspace() or all(sentence.split() for sentence in sentences)
+    assert text.isspace() or all(0 < len(part.split()) <= clause_words for part in sentences)
 
 
 def test_where_sentences_end():
@@ -74,6 +87,30 @@ def test_a_passage_pasted_into_text_without_stops_is_found(documents, prose):
         assert text.startswith(head) and text.endswith(tail) and len(text.split()) < 120
 
 
+def test_no_passage_of_fifty_words_escapes_wherever_it_is_pasted(documents, prose):
+    rng = random.Random(5)
+
+    def punctuated(count, stops):
+        marks = rng.choices([".", ",", ""], [stops, 0.05, 1], k=count)
+        return [word + mark for word, mark in zip(prose(count), marks)]
+
+    passages = [punctuated(50, stops) for stops in (0, 0.03, 0.07, 0.3) for _ in range(150)]
+    passages += [prose(period) * (50 // period) for period in (1, 2, 5)]
+    copies = [
+        " ".join(punctuated(30, 0.07) + passage + punctuated(30, 0.07)) for passage in passages * 2
+    ]
+    texts = dict(rows_of(remove_repeated_spans(documents(*enumerate(copies))), "doc_id", "text"))
+    for doc_id, passage in enumerate(passages, len(passages)):
+        assert len(texts[doc_id].split()) <= 90
+        assert len(set(passage)) <= 5 or " ".join(passage[15:35]) not in texts[doc_id]
+
+
+def test_a_copy_loses_even_a_short_last_sentence(documents, prose):
+    text = " ".join(" ".join(prose(count)) + "." for count in (12, 12, 3))
+    result = remove_repeated_spans(documents((1, text), (2, text), (3, f"{text} Mine.")))
+    assert_rows(result.select("doc_id", "text"), (1, text), (2, ""), (3, "Mine."))
+
+
 def test_the_job_equals_brute_force(spark, medium_data):
     result = jobs.texts_without_repeats(spark, medium_data)
     found = rows_of(result, "doc_id", "text", "removed_sentences")
