@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from martwright.columns import (
     to_names,
 )
 from martwright.operators.skew import has_hot_keys, lookup_join, narrowed_for, under_keys_of
+from martwright.session import min_task_rows, side_by_side
 
 IS_NEW, _CHANGED = "_is_new", "_changed"
 
@@ -58,6 +61,18 @@ class MergeOptions:
     action_column: str | None = None
 
 
+class KeyProfile(NamedTuple):
+    """What has to be known of the keys before a merge is safe to run.
+
+    Attributes:
+        repeats: A key without nulls occurs twice in the source; if not, no merge is ambiguous.
+        is_skewed: On one of the sides a key, null included, has too many rows for a task.
+    """
+
+    repeats: bool
+    is_skewed: bool
+
+
 def merge(
     target: DataFrame, source: DataFrame, unique_key: Names, options: MergeOptions = MergeOptions()
 ) -> Outcome:
@@ -84,19 +99,25 @@ def merge(
 
 
 def effective_rows(
-    target: DataFrame, source: DataFrame, unique_key: Names, options: MergeOptions = MergeOptions()
+    target: DataFrame,
+    source: DataFrame,
+    unique_key: Names,
+    options: MergeOptions = MergeOptions(),
+    *,
+    is_skewed: bool = True,
 ) -> DataFrame:
     """The source rows that a :func:`merge` would act on, and whether each IS_NEW or an update.
 
     An update is listed once for each target row that it changes. Predicates on the target alone
     reach its scan, so stored rows that cannot match are not compared.
 
-    This is one outer join, so the source is computed once. Spark cannot split the inner side of
-    such a join, so with a hot key the updates and the new rows are found by a join each.
+    Where the :func:`key_profile` rules out that a side ``is_skewed``, this is one outer join, so
+    the source is computed once. Spark cannot split the inner side of such a join, so otherwise the
+    updates and the new rows are found by a join each.
     """
     keys = to_names(unique_key)
     match, is_update = _match(keys, options.predicates), _is_update(target, source, options)
-    if not has_hot_keys(target, source, keys):
+    if not is_skewed:
         nearby = narrowed_for(target, source, keys).alias("target")
         pairs = source.alias("source").join(nearby, match, "left")
         is_new = _target(keys[0]).isNull()
@@ -144,11 +165,17 @@ def missed_updates(target: DataFrame, source: DataFrame, unique_key: Names) -> D
     return missed.select(*map(_target, keys), stale.alias("stale_columns"))
 
 
-def repeats_a_key(source: DataFrame, unique_key: Names) -> bool:
-    """Whether a key without nulls occurs twice; if not, no merge of the source is ambiguous."""
-    keys = to_names(unique_key)
-    per_key = source.where(_has_key(keys)).groupBy(*map(to_column, keys))
-    return per_key.agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).count() > 0
+def key_profile(target: DataFrame, source: DataFrame, unique_key: Names) -> KeyProfile:
+    """Count the source's keys in one pass, while those of the target are sampled."""
+    spark, keys, rows = source.sparkSession, to_names(unique_key), F.col("_rows")
+    per_key = source.groupBy(*map(to_column, keys)).agg(F.count("*").alias("_rows"))
+    findings = per_key.agg(
+        F.count_if(_has_key(keys) & (rows > 1)), F.count_if(rows > min_task_rows(spark))
+    )
+    (repeated, hot), target_is_skewed = side_by_side(
+        spark, [findings.first, partial(has_hot_keys, target, keys)]
+    )
+    return KeyProfile(repeats=repeated > 0, is_skewed=hot > 0 or target_is_skewed)
 
 
 def ambiguous_keys(

@@ -43,11 +43,9 @@ def under_keys_of(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     return lookup_join(rows, other.select(*map(to_column, keys)).distinct(), keys, "left_semi")
 
 
-def has_hot_keys(first: DataFrame, second: DataFrame, on: Names) -> bool:
-    """Whether a sample shows a key, null included, whose rows in both are too many for a task."""
-    keys = to_names(on)
-    both = first.select(*map(to_column, keys)).union(second.select(*map(to_column, keys)))
-    return not reads_little(both) and _hot_key_test(both, both, keys) is not None
+def has_hot_keys(rows: DataFrame, on: Names) -> bool:
+    """Whether a sample shows a key, null included, whose rows are too many for a task."""
+    return not reads_little(rows) and _hot_key_test(rows, rows, to_names(on)) is not None
 
 
 def narrowed_for(table: DataFrame, delivery: DataFrame, on: Names) -> DataFrame:

@@ -19,15 +19,15 @@ from martwright.operators.merge import (
     delete_insert,
     effective_rows,
     insert_overwrite,
+    key_profile,
     merge,
-    repeats_a_key,
 )
 from martwright.operators.ordering import ascending, cluster, sorts_after
 from martwright.operators.schema import SCHEMA_CHANGE_MODES, conform, evolve_schema
 from martwright.operators.skew import under_keys_of
 from martwright.session import is_broadcastable
 from martwright.sinks.warehouse import DEFAULT_LABEL, FILE_GROUP, Warehouse
-from martwright.storage import pin, pinned
+from martwright.storage import pin, pinned, pinned_if_large
 
 STRATEGIES = ("merge", "delete+insert")
 
@@ -132,7 +132,8 @@ def load_incremental(
 
     A load writes as little as Parquet allows, by the same rules at every size. One that changes
     nothing writes nothing. One that only inserts is appended, unless that would break the table's
-    clustering. Any other writes a new version of the table. The delivery is read more than once.
+    clustering. Any other writes a new version of the table. The delivery is read more than once,
+    so :func:`martwright.storage.pin` it first if it is not repeatable.
 
     Raises:
         AmbiguousMerge: Several delivered rows would be merged into one stored row.
@@ -147,7 +148,7 @@ def load_incremental(
     elif spec.strategy == "merge":
         load.merge()
     else:
-        with pinned(load.source) as source:
+        with pinned_if_large(load.source) as source:
             replace(load, source=source).delete_insert()
 
 
@@ -196,11 +197,13 @@ class _Load:
     def merge(self) -> None:
         """Find the rows that are new or change something, once, and apply only those."""
         key, options = to_names(self.spec.unique_key), self.spec.merge
-        if repeats_a_key(self.source, key):
+        profile = key_profile(self.target, self.source, key)
+        if profile.repeats:
             ambiguous = pin(ambiguous_keys(self.target, self.source, key, options.predicates))
             if not ambiguous.isEmpty():
                 raise AmbiguousMerge(self.name, ambiguous)
-        with pinned(effective_rows(self.target, self.source, key, options)) as effective:
+        rows = effective_rows(self.target, self.source, key, options, is_skewed=profile.is_skewed)
+        with pinned(rows) as effective:
             new = effective.where(F.col(IS_NEW)).drop(IS_NEW)
             updates = effective.where(~F.col(IS_NEW)).drop(IS_NEW)
             if options.action_column:

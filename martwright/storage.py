@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -138,6 +138,11 @@ def pinned(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def pinned_if_large(df: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Like :func:`pin_if_large`, for rows that are needed only until the block ends."""
+    return nullcontext(df) if reads_little(df) else pinned(df)
+
+
 def _write_and_read(df: DataFrame, folder: Folder, partition_by: tuple[str, ...]) -> DataFrame:
     path = f"{folder.path}/rows"
     df.write.parquet(path, partitionBy=list(partition_by) or None)

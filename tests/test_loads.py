@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martwright.operators.managed import Identity, ManagedColumn, business_columns
-from martwright.operators.merge import MergeOptions, delete_insert, insert_overwrite, merge
+from martwright.operators.merge import (
+    MergeOptions,
+    delete_insert,
+    insert_overwrite,
+    key_profile,
+    merge,
+)
 from martwright.operators.schema import LossyTypeChange
 from martwright.plans.changes import in_batches
 from martwright.session import MIN_TASK_ROWS_SETTING
@@ -247,6 +253,25 @@ def test_an_attached_table_is_copied_in_rather_than_added_to(load, warehouse, ta
     assert warehouse.spark.read.parquet(outside).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("stored", "delivered", "repeats", "is_skewed"),
+    [
+        ([1, 2], [], False, False),
+        ([1, 1], [1, None, None], False, False),
+        ([1, 2], [3, 3], True, False),
+        ([1, 2], [None] * 9, False, True),
+        ([1] * 9, [1, 2], False, True),
+    ],
+)
+def test_repeated_and_hot_keys_are_told_apart(
+    table, splitting, stored, delivered, repeats, is_skewed
+):
+    target, source = (
+        table(SCHEMA, *((key, "x", "x") for key in keys)) for keys in (stored, delivered)
+    )
+    assert key_profile(target, source, "k") == (repeats, is_skewed)
+
+
 def test_managed_columns_cannot_be_added_by_a_merge(load):
     load(TableSpec(), (1, "x", "x"))
     with pytest.raises(ValueError, match="full refresh"):
