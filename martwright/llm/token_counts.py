@@ -6,37 +6,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from martwright.llm.batches import Columns, bounds_of, per_text
-from martwright.llm.tokenizing import ChunkMemo, Vocabulary
+from martwright.llm.tokenizing import ChunkMemo
+from martwright.llm.vocabularies import BYTE_LEVEL_PATTERN, AnyVocabulary, read_vocabulary
 
 # A chunk's two counts are added up as one number, with those of the shortcut in its upper half.
 _SHORTCUT = 2**32
 
 
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
+def whole_tokens(vocabulary: AnyVocabulary) -> frozenset[str]:
     """The vocabulary strings that encode alone as one token.
 
     Being in the vocabulary is not enough, since the merges may take a string apart in another
     way. So each one is put through the model once.
     """
-    strings = tokenizer.get_vocab(with_added_tokens=False)
-    merge = tokenizer.model.tokenize
-    return frozenset(string for string in strings if len(merge(string)) == 1)
+    merge = vocabulary.merge
+    return frozenset(string for string in vocabulary.strings() if len(merge(string)) == 1)
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, pattern: str = BYTE_LEVEL_PATTERN
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_whole_tokens``.
 
-    ``n_tokens`` is what the ``tokenizers`` library gives for the whole text without adding special
-    tokens; a special token's string inside a text is that token. ``n_whole_tokens`` of them were
-    pre-tokens found among the :func:`whole_tokens`, which is worked out before the job starts.
+    The file is BPE JSON of ``tokenizers``, a ``.model`` of ``sentencepiece``, or ``.tiktoken``
+    ranks, which take the ``pattern`` of their pre-tokens. ``n_tokens`` is what that library gives
+    for the whole text without adding special tokens; only with ``tokenizers`` is a special token's
+    string inside a text that token. ``n_whole_tokens`` of them were pre-tokens found among the
+    :func:`whole_tokens`, which is worked out before the job starts.
 
     A null or empty text has no bytes and no tokens. Every row is counted, whatever its id.
     """
-    vocabulary = Vocabulary.from_file(tokenizer_file)
-    whole = whole_tokens(vocabulary.tokenizer)
+    vocabulary = read_vocabulary(tokenizer_file, pattern)
+    whole = whole_tokens(vocabulary)
     memo = ChunkMemo(docs.sparkSession, lambda chunks: _count_chunks(chunks, vocabulary, whole))
 
     def compute(texts: pa.StringArray) -> Columns:
@@ -51,8 +54,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "counts.*")
 
 
-def _count_chunks(chunks: list[str], vocabulary: Vocabulary, whole: frozenset[str]) -> list[int]:
-    merge = vocabulary.tokenizer.model.tokenize
+def _count_chunks(chunks: list[str], vocabulary: AnyVocabulary, whole: frozenset[str]) -> list[int]:
+    merge = vocabulary.merge
 
     def count(chunk: str) -> int:
         pre_tokens = vocabulary.pre_tokens(chunk)

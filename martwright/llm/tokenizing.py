@@ -19,7 +19,7 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 T = TypeVar("T")
 
@@ -110,6 +110,15 @@ class Vocabulary:
             return "bytes"
         return "words" if (splits[:-1], normalizers) == ([_WORD_SPLIT], _WORD_NORMALIZERS) else None
 
+    @property
+    def merge(self) -> Callable[[str], list[Token]]:
+        """Turns a pre-token into its tokens."""
+        return self.tokenizer.model.tokenize
+
+    def strings(self) -> list[str]:
+        """The tokens of the model, as it spells them."""
+        return list(self.tokenizer.get_vocab(with_added_tokens=False))
+
     @cached_property
     def _spelling(self) -> dict[int, str]:
         """How the model spells each character of a plain word."""
@@ -166,19 +175,24 @@ class Vocabulary:
 
 
 class ChunkMemo(Generic[T]):
-    """What ``compute`` gave for the chunks that a worker has met, up to a fixed number of them."""
-
-    def __init__(self, spark: SparkSession, compute: Callable[[list[str]], Sequence[T]]) -> None:
-        self.compute = compute
+    """What ``compute`` gave for the chunks that a worker has met, up to about ``limit`` of them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        compute: Callable[[list[str]], Sequence[T]],
+        limit: int = MAX_REMEMBERED_CHUNKS,
+    ) -> None:
+        self.compute, self.limit = compute, limit
         # Each Python worker has its own copy of a broadcast, and keeps it from task to task.
         self.known = spark.sparkContext.broadcast({})
 
     def look_up(self, chunks: list[str]) -> list[T]:
         """The value of each of some distinct chunks."""
         known = self.known.value
-        if len(known) > MAX_REMEMBERED_CHUNKS:
+        if len(known) > self.limit:
             # Frequent words are met early, so it is the newest that make room.
-            for _ in range(len(known) - MAX_REMEMBERED_CHUNKS * 3 // 4):
+            for _ in range(len(known) - self.limit * 3 // 4):
                 known.popitem()
         values = list(map(known.get, chunks))
         missing = [position for position, value in enumerate(values) if value is None]

@@ -1,5 +1,6 @@
 """Token counts and packed pieces agree with the tokenizer library, whatever the text."""
 
+import base64
 import json
 import random
 import zlib
@@ -8,8 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from martwright.llm import jobs
@@ -21,6 +24,7 @@ from martwright.llm.packing import (
 )
 from martwright.llm.token_counts import count_tokens, whole_tokens
 from martwright.llm.tokenizing import ChunkMemo, Vocabulary, tokenizer_path
+from martwright.llm.vocabularies import BYTE_LEVEL_PATTERN
 from tests.llm.support import ODD_TEXTS, given_rows, rows_of
 from tests.support import assert_rows
 
@@ -40,6 +44,16 @@ def ids_by_library(path, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def encoder_of(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding(
+        "test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
+
+
 def assert_gapless(placed, capacity):
     """Takes each piece's sequence, offset and length, and returns the share of padding."""
     filled = defaultdict(int)
@@ -61,6 +75,18 @@ def tokenizer_file(request, tmp_path):
     return str(tmp_path / "prefixed.json")
 
 
+@pytest.mark.parametrize(
+    "name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+)
+def test_counts_equal_those_of_the_other_libraries(documents, name):
+    texts, path = [*tricky_texts(), "<s>a ▁b▁ <0x41></s> <unk>", "the cat"], tokenizer_path(name)
+    counts, encode = count_tokens(documents(*enumerate(texts)).coalesce(1), path), encoder_of(path)
+    found = sorted(rows_of(counts, "doc_id", "n_tokens", "n_whole_tokens"))
+    assert [row[1] for row in found] == [len(encode(text or "")) for text in texts]
+    assert found[-1][1:] == (2, 2)
+    assert_rows(count_tokens(documents((1, None)), path), (1, 0, 0, 0))
+
+
 def test_counts_and_ids_equal_the_library(documents, tokenizer_file):
     texts = tricky_texts()
     docs, expected = documents(*enumerate(texts)).coalesce(1), ids_by_library(tokenizer_file, texts)
@@ -78,12 +104,11 @@ def test_counts_and_ids_equal_the_library(documents, tokenizer_file):
 def test_a_vocabulary_string_that_the_merges_do_not_reach_is_no_whole_token():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
-    assert whole_tokens(tokenizer) == {"a", "b", "c", "ab", "bc"}
+    assert whole_tokens(Vocabulary(tokenizer.to_str())) == {"a", "b", "c", "ab", "bc"}
 
 
-def test_the_memo_stays_bounded(spark, monkeypatch):
-    monkeypatch.setattr("martwright.llm.tokenizing.MAX_REMEMBERED_CHUNKS", 10)
-    memo = ChunkMemo(spark, lambda chunks: list(map(int, chunks)))
+def test_the_memo_stays_bounded(spark):
+    memo = ChunkMemo(spark, lambda chunks: list(map(int, chunks)), limit=10)
     for number in range(1, 100):
         assert memo.look_up(["0", str(number)]) == [0, number] and len(memo.known.value) <= 12
 
