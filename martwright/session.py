@@ -37,6 +37,10 @@ def build_session(
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A load is many short jobs that recur with each delivery, so keep their compiled code,
+            # and compile it without looking for the classes of a session's own.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
